@@ -28,7 +28,7 @@ _BATCH_MOMENTS = "a int, b int, n double, mean_a double, mean_b double, spread_a
 
 def pair_moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, means, spreads and co-spread for the column positions ``a <= b`` that share a row."""
-    return _merged_moments(frame.selectExpr("1D", *(f"double({quoted(name)})" for name in columns)), len(columns), 0)
+    return _merged_moments(frame.selectExpr("1D AS _rows", *(f"double({quoted(name)})" for name in columns)), len(columns), 0)
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str], history: History | None = None) -> DataFrame:
