@@ -12,6 +12,10 @@ BORROWER = "documento_pessoa"
 VALUE = "soma_total_maximos"
 CONTRACT_COUNT = "contagem_contratos"
 MODEL = "modelo"
+FEED_ID = "feed_id"
+PROPOSAL_ID = "proposal_id"
+SCORE_ID = "score_id"
+SENT_AT = "sent_at"
 
 TEXTS = (CATEGORY, PURPOSE, PRODUCT)
 CODES = (CENTRAL, COOPERATIVE, BRANCH)

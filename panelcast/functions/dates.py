@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import as_column, double
+from panelcast.functions.sql import as_column, double_array
 
 SEASON_FEATURES = ("periodo_sin", "periodo_cos")
 DATE_PARTS = ("mes", "ano")
@@ -32,10 +32,16 @@ def parse_period(text: Column | str, strict: bool = False) -> Column:
 
 def wall_clock(moment: date | datetime | None) -> Column:
     """A literal timestamp without time zone."""
-    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS timestamp_ntz)")
+
+
+def calendar_date(day: date | None) -> Column:
+    """A literal date. It is passed as text, which no time zone or calendar can shift on the way."""
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "date(NULL)")
 
 
 def month_start(period: Column | str) -> Column:
+    """The first day of the month, as a date."""
     return F.trunc(as_column(period).cast("date"), "month")
 
 
@@ -44,10 +50,9 @@ def month_offset(period: Column | str, months: Column | int) -> Column:
     return F.add_months(as_column(period).cast("date"), months)
 
 
-def month_number(period: Column | str) -> Column:
-    """A count of months that rises by one from each calendar month to the next."""
-    day = as_column(period).cast("date")
-    return F.year(day) * 12 + F.month(day)
+def months_apart(earlier: Column | str, later: Column | str) -> Column:
+    """The number of calendar months from one date's month to another's."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
 def shift_month(month: date, months: int) -> date:
@@ -68,9 +73,9 @@ def cyclical_month(period: Column | str) -> dict[str, Column]:
     The twelve values lose their last two digits, so that months at the same height on the circle
     are exactly equal and a model cannot tell them apart by floating-point noise.
     """
-    month = F.month(as_column(period).cast("date"))
+    index = F.month(as_column(period).cast("date")) - 1
     features = {}
     for name, wave in zip(SEASON_FEATURES, (math.sin, math.cos)):
         heights = (round(wave(math.tau * number / 12), 14) + 0.0 for number in range(1, 13))
-        features[name] = F.element_at(F.expr(f"array({', '.join(map(double, heights))})"), month)
+        features[name] = F.get(F.expr(double_array(heights)), index)
     return features

@@ -47,10 +47,12 @@ class Bands:
         return band
 
     def label(self, number: Column | str) -> Column:
-        return F.element_at(F.lit(list(self.labels)), as_column(number))
+        """The label of a band number; null for no band."""
+        return F.get(F.lit(list(self.labels)), as_column(number) - 1)
 
 
 def value_segment(small_limit: Column | str, whale_limit: Column | str) -> Column:
+    """Whether the actual is inactive, small, medium or a whale."""
     actual = F.col(ACTUAL)
     return (
         F.when(actual <= 0, INACTIVE)

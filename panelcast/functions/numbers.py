@@ -1,22 +1,35 @@
-"""Missing numbers, and moments that can be merged from pre-aggregated groups.
+"""Missing numbers, and moments that can be merged from pre-aggregated groups, as SQL text.
 
-The moment functions take and return SQL text. A *spread* is a sum of squared deviations from the
-mean, and a *co-spread* the sum of products of two columns' deviations.
+A *spread* is a sum of squared deviations from the mean, and a *co-spread* the sum of products of two
+columns' deviations.
 """
 
 from __future__ import annotations
 
-import math
+from panelcast.functions.sql import double
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_INFINITY = double(float("inf"))
 
-from panelcast.functions.sql import as_column
 
+def is_finite(value: str) -> str:
+    """A test that Parquet can apply while scanning. Spark orders NaN above infinity."""
+    return f"({value} > -{_INFINITY} AND {value} < {_INFINITY})"
 
-def finite(column: Column | str) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(column) < math.inf, as_column(column))
+
+def finite(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
+    return f"IF(abs({value}) < {_INFINITY}, {value}, NULL)"
+
+
+def moments_of(value: str) -> dict[str, str]:
+    """Aggregates for the count ``n``, ``mean``, ``spread``, ``low`` and ``high`` of a group's non-null values."""
+    return {
+        "n": f"count({value})",
+        "mean": f"avg({value})",
+        "spread": f"var_pop({value}) * count({value})",
+        "low": f"min({value})",
+        "high": f"max({value})",
+    }
 
 
 def weighted_mean(value: str, weight: str) -> str:
@@ -41,8 +54,3 @@ def pooled_variance(count: str, mean: str, spread: str = "0") -> str:
     counted = f"{count} > 0 AND {mean} IS NOT NULL"
     total = f"sum(IF({counted}, {spread}, NULL)) + abs({weighted_cospread(mean, mean, count)})"
     return f"try_divide({total}, sum(IF({counted}, {count}, NULL)))"
-
-
-def spread_of(value: str) -> str:
-    """The spread of a group's non-null values."""
-    return f"var_pop({value}) * count({value})"

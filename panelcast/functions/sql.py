@@ -6,6 +6,7 @@ object is a call into the JVM and hundreds of them cost more than planning the q
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,10 +28,15 @@ def name_list(names: Iterable[str]) -> str:
 
 def double(value: float | None) -> str:
     """A double literal that keeps every bit of ``value``."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
-def stacked(names: Iterable[str], as_type: str) -> Column:
-    """A generator of one ``(position, value)`` row per named column."""
-    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in names)
-    return F.posexplode(F.expr(f"array({values})"))
+def double_array(values: Iterable[float | None]) -> str:
+    return f"array({', '.join(map(double, values))})"
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import ROW_ID
-from panelcast.functions.numbers import pooled_variance, spread_of, weighted_mean
-from panelcast.functions.sql import double, quoted, stacked
+from panelcast.functions.numbers import moments_of, pooled_variance, weighted_mean
+from panelcast.functions.sql import double_array, named, quoted
 from panelcast.ml.stages import Learned, Learner
 from panelcast.operators.joins import join_staged
 from panelcast.operators.ordering import with_running_total
+from panelcast.operators.reshaping import COLUMN, VALUE, long_form
 from panelcast.operators.staging import Staged, stage, stage_parts
 
 MISSING_TEXT = "missing"
@@ -33,12 +34,14 @@ class OrdinalEncoder(Learner):
     def _fit(self, dataset: DataFrame) -> Vocabularies:
         if not self.columns:
             return Vocabularies({}, self.output)
-        texts = dataset.select(stacked(self.columns, "string").alias("_column", "_text")).fillna(MISSING_TEXT).distinct()
-        starts = F.expr(f"array({', '.join(f'count_if(_column < {index})' for index in range(len(self.columns)))})")
-        distinct = stage(texts, starts=starts)
-        numbered = with_running_total(distinct, ["_column", "_text"], F.lit(1), "_code")
-        codes = numbered.withColumn("_code", F.col("_code") - F.lit(distinct.measures["starts"])[F.col("_column")])
-        return Vocabularies(dict(zip(self.columns, stage_parts(codes, "_column", len(self.columns)))), self.output)
+        texts = long_form(dataset, self.columns, "string").fillna(MISSING_TEXT).distinct()
+        # All columns are numbered in one run, and each then starts over by subtracting the texts before it.
+        earlier_texts = ", ".join(f"count_if({COLUMN} < {index})" for index in range(len(self.columns)))
+        distinct = stage(texts, starts=f"array({earlier_texts})")
+        start = F.get(F.lit(distinct.measures["starts"]), COLUMN)
+        numbered = with_running_total(distinct, [COLUMN, VALUE], F.lit(1), "_code")
+        tables = stage_parts(numbered.withColumn("_code", F.col("_code") - start), COLUMN, len(self.columns))
+        return Vocabularies(dict(zip(self.columns, tables)), self.output)
 
 
 @dataclass(eq=False)
@@ -50,9 +53,9 @@ class Vocabularies(Learned):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for name, table in self.tables.items():
-            keyed = dataset.selectExpr("*", f"coalesce(string({quoted(name)}), '{MISSING_TEXT}') AS _text")
+            keyed = dataset.selectExpr("*", f"coalesce(string({quoted(name)}), '{MISSING_TEXT}') AS {VALUE}")
             code = f"coalesce(_code, {UNSEEN_CODE}) AS {quoted(self.output.format(name))}"
-            dataset = join_staged(keyed, table, ["_text"]).selectExpr("* EXCEPT (_text, _code)", code)
+            dataset = join_staged(keyed, table, [VALUE]).selectExpr(f"* EXCEPT ({VALUE}, _code)", code)
         return dataset
 
 
@@ -74,28 +77,34 @@ class TargetEncoder(Learner):
     def _fit(self, dataset: DataFrame) -> TargetMeans:
         if not self.columns:
             return TargetMeans({}, [None] * (self.folds + 1), self.output, self.row_id)
-        label = quoted(self.label)
-        cells = (
-            dataset.where(f"{label} IS NOT NULL")
-            .groupBy(*self.columns, fold_of(self.row_id, self.folds).alias("_fold"))
-            .agg(*map(F.expr, ["count(1) AS _n", f"avg({label}) AS _mean", f"{spread_of(label)} AS _spread"]))
+        of_all_rows = f"collect_list(IF({COLUMN} = {len(self.columns)}, array(_omitted, mean, variance), NULL))"
+        moments = stage_parts(self._moments(dataset), COLUMN, len(self.columns), overall=of_all_rows)
+        overall = {int(omitted): (mean, variance) for omitted, mean, variance in moments[0].measures["overall"]}
+        means, variances = zip(*(overall.get(omitted, (None, None)) for omitted in range(self.folds + 1)))
+
+        prior, evidence = f"{double_array(means)}[_omitted]", f"{double_array(variances)}[_omitted] * n"
+        encoding = f"{prior} + (mean - {prior}) * try_divide({evidence}, {evidence} + variance) AS _encoding"
+        tables = [replace(part, frame=part.frame.selectExpr(VALUE, "_omitted", encoding)) for part in moments]
+        return TargetMeans(dict(zip(self.columns, tables)), means, self.output, self.row_id)
+
+    def _moments(self, dataset: DataFrame) -> DataFrame:
+        """The label's moments per column, code and ``_omitted`` fold. The number after the last fold omits none.
+
+        One more column has the same code on every row, and so yields the overall moments.
+        """
+        fold, types = fold_of(self.row_id, self.folds), {dict(dataset.dtypes)[name] for name in self.columns}
+        labelled = dataset.where(F.col(self.label).isNotNull()).withColumns({"_fold": fold, "_same": F.lit(None)})
+        code_type = types.pop() if len(types) == 1 else "string"
+        pooled = named(n="sum(n)", mean=weighted_mean("mean", "n"), variance=pooled_variance("n", "mean", "spread"))
+        return (
+            long_form(labelled, [*self.columns, "_same"], code_type, keep=["_fold", self.label])
+            .groupBy(COLUMN, VALUE, "_fold")
+            .agg(*named(**moments_of(quoted(self.label))))
+            .selectExpr("*", f"explode(sequence(0, {self.folds})) AS _omitted")
+            .where("_omitted != _fold")
+            .groupBy(COLUMN, VALUE, "_omitted")
+            .agg(*pooled)
         )
-        # Entry i of each list leaves fold i out. The last entry names no fold, so it uses every row.
-        counts = [f"IF(_fold = {fold}, NULL, _n)" for fold in range(self.folds + 1)]
-        means = [weighted_mean("_mean", count) for count in counts]
-        variances = [pooled_variance(count, "_mean", "_spread") for count in counts]
-        cells = stage(cells, means=_array(means), variances=_array(variances))
-        overall = cells.measures
-
-        encodings = []
-        for count, mean, variance, prior, prior_variance in zip(counts, means, variances, overall["means"], overall["variances"]):
-            evidence = f"{double(prior_variance)} * sum({count})"
-            trust = f"try_divide({evidence}, {evidence} + {variance})"
-            encodings.append(f"{trust} * {mean} + (1 - {trust}) * {double(prior)}")
-        codes = cells.frame.select("_fold", "_n", "_mean", "_spread", stacked(self.columns, "string").alias("_column", "_code"))
-        table = codes.groupBy("_column", "_code").agg(_array(encodings).alias("_encodings"))
-        tables = dict(zip(self.columns, stage_parts(table, "_column", len(self.columns))))
-        return TargetMeans(tables, overall["means"], self.output, self.row_id)
 
 
 @dataclass(eq=False)
@@ -118,20 +127,17 @@ class TargetMeans(Learned):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._encode(dataset, F.lit(self.folds))
 
-    def _encode(self, dataset: DataFrame, entry: Column) -> DataFrame:
-        encoded = dataset.withColumn("_entry", entry)
-        encoding = f"coalesce(_encodings[_entry], array({', '.join(map(double, self.overall_means))})[_entry])"
+    def _encode(self, dataset: DataFrame, omitted: Column) -> DataFrame:
+        encoded = dataset.withColumn("_omitted", omitted)
+        encoding = f"coalesce(_encoding, {double_array(self.overall_means)}[_omitted])"
         for name, table in self.tables.items():
-            # Codes are stored as text, which is turned back so that the many rows need no conversion.
-            keyed = table.frame.select(F.col("_code").try_cast(dataset.schema[name].dataType).alias(name), "_encodings")
-            encoded = join_staged(encoded, Staged(keyed, table.rows, table.size), [name])
-            encoded = encoded.selectExpr("* EXCEPT (_encodings)", f"{encoding} AS {quoted(self.output.format(name))}")
-        return encoded.drop("_entry")
+            keyed = encoded.selectExpr("*", f"CAST({quoted(name)} AS {dict(table.frame.dtypes)[VALUE]}) AS {VALUE}")
+            encoded = join_staged(keyed, table, [VALUE, "_omitted"]).selectExpr(
+                f"* EXCEPT ({VALUE}, _encoding)", f"{encoding} AS {quoted(self.output.format(name))}"
+            )
+        return encoded.drop("_omitted")
 
 
 def fold_of(row_id: str, folds: int) -> Column:
+    """The fold that a row belongs to when codes are cross-fitted."""
     return F.pmod(row_id, F.lit(folds)).cast("int")
-
-
-def _array(expressions: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(expressions)})")

@@ -2,70 +2,37 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields, replace
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH, PREDICTION
 from panelcast.functions.numbers import finite
-from panelcast.ml.boosting import BoostedTrees
-from panelcast.ml.encoders import TargetMeans, Vocabularies
-from panelcast.ml.linear import LinearModel
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
-from panelcast.ml.stages import Calibrator, Medians, Scales
-from panelcast.ml.training import Regressor, TrainingSet
-from panelcast.operators.profiling import union_all
-from panelcast.operators.staging import Staged, stage_parts
+from panelcast.ml.stages import Calibrator
+from panelcast.ml.training import Candidate, TrainingSet
 from panelcast.operators.temporal import History
-from panelcast.session import concurrently
-from panelcast.sources.store import VersionedTable
 from panelcast.sources.tables import summary_frame
 
 LOG_PREDICTION = "log_prediction"
 
-_MODELS = {model.__name__: model for model in (LinearModel, BoostedTrees)}
-
-
-@dataclass(frozen=True, repr=False)
-class SparkRegressor:
-    """Any ``pyspark.ml`` regressor as a candidate, such as a random forest."""
-
-    estimator: Estimator
-
-    def fit(self, data: TrainingSet) -> PipelineModel:
-        estimator = self.estimator.copy().setLabelCol(data.label).setPredictionCol(PREDICTION)
-        assembler = VectorAssembler(inputCols=data.inputs, outputCol=estimator.getFeaturesCol(), handleInvalid="keep")
-        return Pipeline(stages=[assembler, estimator]).fit(data.frame)
-
-    def __repr__(self) -> str:
-        chosen = {param.name: value for param, value in self.estimator.extractParamMap().items() if self.estimator.isSet(param)}
-        return f"{type(self.estimator).__name__}({dict(sorted(chosen.items()))})"
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A regressor, and whether it learns ln(1 + label) to tame the label's tail."""
-
-    regressor: Regressor
-    log_target: bool = False
-
 
 @dataclass(frozen=True)
 class Forecaster:
+    """Predicts contract values. With ``log_target`` the model predicts ln(1 + value), which is turned back."""
+
     preparation: Preparation
     model: Transformer
     log_target: bool = False
     factor: float = 1.0
 
     @classmethod
-    def fit(cls, rows: DataFrame, history: History, roles: ColumnRoles, candidate: Candidate, factor: float = 1.0) -> Forecaster:
+    def fit(
+        cls, rows: DataFrame, history: History, roles: ColumnRoles, candidate: Candidate, factor: float = 1.0
+    ) -> Forecaster:
         """Fit the preparation and the candidate on training rows."""
         rows = with_label(rows, roles, candidate.log_target)
         preparation = Preparation.fit(rows, history, roles)
@@ -73,71 +40,35 @@ class Forecaster:
             return cls(preparation, candidate.regressor.fit(data), candidate.log_target, factor)
 
     def score(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DataFrame:
-        """A table or stream of contracts with their ``prediction`` and its ``calibrated`` value; null if undated."""
+        """A table or stream of contracts with their ``prediction`` and its ``calibrated`` value.
+
+        Both are null for an undated row and for a prediction that overflows.
+        """
         return self.score_prepared(self.preparation.transform(rows, history, was_fitted_on))
 
     def score_prepared(self, matrix: DataFrame) -> DataFrame:
+        """``score`` for rows that already have their inputs."""
         scored = self.model.transform(matrix)
         if self.log_target:
-            scored = scored.withColumnRenamed(PREDICTION, LOG_PREDICTION).withColumn(PREDICTION, F.expm1(LOG_PREDICTION))
-        scored = scored.withColumn(PREDICTION, F.when(F.col(MONTH).isNotNull(), finite(PREDICTION)))
+            scored = scored.withColumns({LOG_PREDICTION: F.col(PREDICTION), PREDICTION: F.expm1(PREDICTION)})
+        scored = scored.withColumn(PREDICTION, F.expr(f"IF({MONTH} IS NULL, NULL, {finite(PREDICTION)})"))
         return Calibrator(self.factor).transform(scored)
 
     def importances(self) -> dict[str, float]:
         """Each input's coefficient or split gain; empty for a model that has neither."""
         if not isinstance(self.model, PipelineModel):
             return dict(zip(self.preparation.inputs, self.model.importances()))
-        regressor = self.model.stages[-1]
-        offered = (getattr(regressor, name) for name in ("coefficients", "featureImportances") if hasattr(regressor, name))
-        return next((dict(zip(self.preparation.inputs, values.toArray().tolist())) for values in offered), {})
+        for attribute in ("coefficients", "featureImportances"):
+            if (values := getattr(self.model.stages[-1], attribute, None)) is not None:
+                return dict(zip(self.preparation.inputs, values.toArray().tolist()))
+        return {}
 
     def top_features(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """The inputs of the largest absolute importance. Those that agree to five digits are ordered by name."""
         ranked = sorted(self.importances().items(), key=lambda item: (-float(f"{abs(item[1]):.4e}"), item[0]))
         rows = [(rank, name, value, abs(value)) for rank, (name, value) in enumerate(ranked[:count], start=1)]
-        return summary_frame(spark, rows, "importance_rank int, feature string, importance double, abs_importance double")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forecaster as the newest version in ``path``: numbers as JSON, encoder tables as Parquet."""
-        vocabularies, target_means = self.preparation.vocabularies, self.preparation.target_means
-        is_spark_model = isinstance(self.model, PipelineModel)
-        manifest = {
-            "medians": self.preparation.medians.medians,
-            "scales": self.preparation.scales.scales,
-            "vocabularies": _state(vocabularies) | {"tables": list(vocabularies.tables)},
-            "target_means": _state(target_means) | {"tables": list(target_means.tables)},
-            "model_type": type(self.model).__name__,
-            "model": None if is_spark_model else _state(self.model),
-            "log_target": self.log_target,
-            "factor": self.factor,
-        }
-
-        def fill(folder: str) -> None:
-            writes = [
-                partial(summary_frame(spark, [[json.dumps(manifest)]], "value string").write.text, f"{folder}/manifest"),
-                partial(_write_tables, vocabularies.tables, f"{folder}/vocabularies"),
-                partial(_write_tables, target_means.tables, f"{folder}/target_means"),
-            ]
-            concurrently(spark, writes + [partial(self.model.save, f"{folder}/model")] if is_spark_model else writes)
-
-        VersionedTable(spark, path).commit(fill)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Forecaster:
-        """The newest complete forecaster in ``path``."""
-        folder = VersionedTable(spark, path).latest_folder()
-        manifest = json.loads(spark.read.text(f"{folder}/manifest").first()[0])
-
-        def read_encoder(encoder: type, name: str):
-            return encoder(**manifest[name] | {"tables": _read_tables(spark, manifest[name]["tables"], f"{folder}/{name}")})
-
-        encoders = concurrently(
-            spark, [partial(read_encoder, Vocabularies, "vocabularies"), partial(read_encoder, TargetMeans, "target_means")]
-        )
-        state = manifest["model"]
-        model = _MODELS[manifest["model_type"]](**state) if state else PipelineModel.load(f"{folder}/model")
-        preparation = Preparation(Medians(manifest["medians"]), Scales(manifest["scales"]), *encoders)
-        return cls(preparation, model, manifest["log_target"], manifest["factor"])
+        schema = "importance_rank int, feature string, importance double, abs_importance double"
+        return summary_frame(spark, rows, schema)
 
 
 def with_label(rows: DataFrame, roles: ColumnRoles, log_target: bool) -> DataFrame:
@@ -148,16 +79,3 @@ def with_label(rows: DataFrame, roles: ColumnRoles, log_target: bool) -> DataFra
 def training_set(preparation: Preparation, rows: DataFrame, history: History, roles: ColumnRoles) -> TrainingSet:
     """The rows that a preparation was fitted on, prepared for a regressor."""
     return TrainingSet(preparation.transform(rows, history, F.lit(True)), preparation.inputs, roles.label, roles.row_id)
-
-
-def _state(stage: Transformer) -> dict:
-    return {field.name: getattr(stage, field.name) for field in fields(stage)}
-
-
-def _write_tables(tables: Mapping[str, Staged], path: str) -> None:
-    if tables:
-        union_all(table.frame.withColumn("part", F.lit(part)) for part, table in enumerate(tables.values())).write.parquet(path)
-
-
-def _read_tables(spark: SparkSession, names: Sequence[str], path: str) -> dict[str, Staged]:
-    return dict(zip(names, stage_parts(spark.read.parquet(path), "part", len(names)))) if names else {}

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PREDICTION
-from panelcast.functions.numbers import finite
 from panelcast.functions.sql import double, quoted
-from panelcast.ml import tweedie
+from panelcast.ml.blocks import Block, Blocks
 from panelcast.ml.stages import Learned
-from panelcast.ml.training import Blocks, TrainingSet
+from panelcast.ml.training import NoTrainingRows, TrainingSet
+from panelcast.ml.tweedie import check_power, derivatives, deviance, summarise_labels
 from panelcast.operators.correlation import pair_moments
 
 log = logging.getLogger(__name__)
@@ -25,13 +25,9 @@ log = logging.getLogger(__name__)
 _LOWEST_SCORE = -700.0
 
 
-class NoTrainingRows(ValueError):
-    """A model was fitted on an empty table."""
-
-
 @dataclass(eq=False)
 class LinearModel(Learned):
-    """Predicts an intercept plus weighted inputs or, with ``log_link``, its exponential; null on overflow."""
+    """Predicts an intercept plus weighted inputs or, with ``log_link``, the exponential of that."""
 
     inputs: Sequence[str]
     coefficients: Sequence[float]
@@ -42,19 +38,18 @@ class LinearModel(Learned):
         return list(self.coefficients)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (f"{double(weight)} * {quoted(name)}" for name, weight in zip(self.inputs, self.coefficients))
-        score = F.expr(" + ".join([double(self.intercept), *terms]))
-        if not self.log_link:
-            return dataset.withColumn(PREDICTION, score)
-        predicted = dataset.withColumn(PREDICTION, F.exp(F.greatest(score, F.lit(_LOWEST_SCORE))))
-        return predicted.withColumn(PREDICTION, finite(PREDICTION))
+        terms = [f"{double(weight)} * {quoted(name)}" for name, weight in zip(self.inputs, self.coefficients)]
+        score = _balanced_sum([double(self.intercept), *terms])
+        linked = f"exp(greatest({score}, {double(_LOWEST_SCORE)}))" if self.log_link else score
+        return dataset.withColumn(PREDICTION, F.expr(linked))
 
 
 @dataclass(frozen=True)
 class Ridge:
     """Minimises the sum of squared errors plus ``penalty`` times the sum of squared coefficients.
 
-    The intercept is free and the inputs are not rescaled. One pass over the rows serves every penalty.
+    The intercept is free and the inputs are not rescaled. One pass over the rows serves every penalty,
+    where Spark's ``LinearRegression`` would take two for each.
     """
 
     penalty: float = 1.0
@@ -78,33 +73,39 @@ class TweedieLinear:
     max_steps: int = 200
 
     def __post_init__(self) -> None:
-        tweedie.check_power(self.power)
+        check_power(self.power)
 
     def fit(self, data: TrainingSet) -> LinearModel:
-        blocks, size = data.derived(_dense_blocks), len(data.inputs) + 1
-        rows, label_sum, negatives = blocks.total(lambda block: tweedie.label_summary(block[1]), (3,))
-        tweedie.check_labels(rows, label_sum, negatives)
-
-        weights, step, lowest = np.append(np.zeros(size - 1), np.log(label_sum / rows)), np.zeros(size), np.inf
+        blocks = data.derived(_dense_blocks)
+        _, mean_label = summarise_labels(blocks)
+        weights = np.append(np.zeros(len(data.inputs)), np.log(mean_label))
+        step, lowest = np.zeros_like(weights), np.inf
         for _ in range(self.max_steps):
-            sums = blocks.total(partial(_newton_sums, weights=weights + step, power=self.power), (size + 1, size + 1))
-            curvature, gradient, deviance = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
-            if not deviance <= lowest:
+            sums = blocks.total(partial(_newton_sums, weights=weights + step, power=self.power))
+            curvature, gradient, reached = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
+            if not reached <= lowest:
                 step /= 4
                 continue
-            weights, lowest, step = weights + step, deviance, _solve(curvature, -gradient)
-            if -gradient @ step <= self.tolerance * deviance + np.finfo(float).eps * curvature[-1, -1]:
+            weights, lowest, step = weights + step, reached, _solve(curvature, -gradient)
+            if -gradient @ step <= self.tolerance * lowest + np.finfo(float).eps * curvature[-1, -1]:
                 break
         else:
             log.warning("The Tweedie model has not converged after %d steps", self.max_steps)
         return LinearModel(data.inputs, weights[:-1].tolist(), float(weights[-1]), log_link=True)
 
 
+def _balanced_sum(terms: Sequence[str]) -> str:
+    """A sum nested by halves. Spark analyses one level of nesting at a time, so a long chain is slow to plan."""
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+
+
 def _moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     """The means and co-spreads of the inputs and, last, the label."""
     columns = [*data.inputs, data.label]
-    pairs = pair_moments(data.frame, columns).selectExpr("a", "b", "mean_a", "IF(spread_a * spread_b > 0, cospread, 0D)")
-    a, b, mean, cospread = (column.to_numpy() for column in pairs.toArrow().columns)
+    pairs = pair_moments(data.frame, columns)
+    needed = pairs.selectExpr("a", "b", "mean_a", "IF(spread_a > 0 AND spread_b > 0, cospread, 0D)")
+    a, b, mean, cospread = (column.to_numpy() for column in needed.toArrow().columns)
     if not len(a):
         raise NoTrainingRows("There are no training rows")
     means, cospreads = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
@@ -113,26 +114,22 @@ def _moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dense_blocks(data: TrainingSet) -> Blocks:
-    """Blocks of the inputs, with a last input of ones for the intercept, and of the labels."""
-
-    def to_block(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        labels, matrix[-1] = matrix[-1].copy(), 1
-        return matrix, labels
-
-    blocks = Blocks.pack(data.frame.selectExpr(*map(quoted, [*data.inputs, data.label])), to_block)
+    """Blocks of the labels and of the inputs, with a last input of ones for the intercept."""
+    columns = data.frame.selectExpr(*map(quoted, [data.label, *data.inputs]), "1D AS _intercept")
+    blocks = Blocks.pack(columns, lambda matrix: (matrix[0], matrix[1:]))
     data.callback(blocks.release)
     return blocks
 
 
-def _newton_sums(block: tuple[np.ndarray, np.ndarray], weights: np.ndarray, power: float) -> np.ndarray:
+def _newton_sums(block: Block, weights: np.ndarray, power: float) -> np.ndarray:
     """A block's curvature matrix, with its gradient as an extra row that ends in its deviance."""
-    inputs, labels = block
+    labels, inputs = block
     scores = np.clip(weights @ inputs, _LOWEST_SCORE / 2, -_LOWEST_SCORE / 2)
-    gradient, curvature = tweedie.derivatives(labels, scores, power)
+    gradient, curvature = derivatives(labels, scores, power)
     sums = np.zeros((len(weights) + 1, len(weights) + 1))
     weighted = inputs * np.sqrt(curvature)
     sums[:-1, :-1] = weighted @ weighted.T
-    sums[-1] = np.append(inputs @ gradient, tweedie.deviance(labels, scores, power).sum())
+    sums[-1] = np.append(inputs @ gradient, deviance(labels, scores, power).sum())
     return sums
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH
 from panelcast.functions.dates import DATE_PARTS
@@ -14,8 +13,8 @@ from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, TargetMeans, Vo
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.stages import DateParts, MedianImputer, Medians, Scales, StandardScaler
 from panelcast.operators.joins import join_staged
-from panelcast.operators.staging import checkpoint
-from panelcast.operators.temporal import History
+from panelcast.operators.staging import Staged, stage
+from panelcast.operators.temporal import CELL, NO_CELL, History
 from panelcast.session import concurrently
 
 # Formats of the input names, by the kind of preparation.
@@ -27,8 +26,11 @@ CODE_INPUT = "tr_cods__{}"
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted preparation. Panel features are imputed and standardised, texts numbered, the month and year
-    standardised, and codes target-encoded."""
+    """A fitted preparation.
+
+    Panel features are imputed and standardised, texts numbered, the month and year standardised, and
+    codes target-encoded.
+    """
 
     medians: Medians
     scales: Scales
@@ -38,21 +40,11 @@ class Preparation:
     @classmethod
     def fit(cls, rows: DataFrame, history: History, roles: ColumnRoles) -> Preparation:
         """Learn from training rows. The three kinds of statistics scan different columns, side by side."""
-
-        def fit_numbers() -> tuple[Medians, Scales]:
-            # Features are the same for all rows of a panel cell, so a cell with its row count stands for them.
-            cells = checkpoint(history.attach(rows.groupBy(*history.keys).agg(F.count("*").alias("_rows_in_cell"))))
-            medians = MedianImputer(history.features, "_rows_in_cell").fit(cells)
-            filled = DateParts(MONTH).transform(medians.transform(cells))
-            return medians, StandardScaler([*history.features, *DATE_PARTS], "_rows_in_cell").fit(filled)
-
         numbers, vocabularies, target_means = concurrently(
             rows.sparkSession,
-            [
-                fit_numbers,
-                lambda: OrdinalEncoder(roles.categorical(rows.columns), TEXT_INPUT).fit(rows),
-                lambda: _fit_codes(rows, roles),
-            ],
+            lambda: _fit_numbers(rows, history),
+            lambda: OrdinalEncoder(roles.categorical(rows.columns), TEXT_INPUT).fit(rows),
+            lambda: _fit_codes(rows, roles),
         )
         return cls(*numbers, vocabularies, target_means)
 
@@ -71,29 +63,36 @@ class Preparation:
         ]
 
     def transform(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DataFrame:
-        """The rows with their inputs. Rows that the preparation ``was_fitted_on`` get cross-fitted encodings.
-
-        Features are prepared once, on the panel, and the rows only copy them. Rows outside the panel copy an
-        extra row whose features were all missing. Preparing forty features per row instead would
-        generate a method too large for the JVM to compile, and run several times slower.
-        """
-        codes, encoded = self.target_means, self.vocabularies.transform(rows)
+        """The rows with their inputs. Rows that the preparation ``was_fitted_on`` get cross-fitted encodings."""
+        codes, encoded = self.target_means, self.vocabularies.transform(history.locate(rows))
         encoded = codes.transform(encoded) if was_fitted_on is None else codes.cross_fit(encoded, was_fitted_on)
-        dated = self.scales.transform(DateParts(MONTH).transform(encoded))
+        wide = join_staged(DateParts(MONTH).transform(encoded), self._prepared_panel(history), [CELL], "inner")
 
-        cell = {key: f"_cell_{index}" for index, key in enumerate(history.keys)}
-        panel = history.panel.frame.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
-        prepared = self.scales.transform(self.medians.transform(panel)).selectExpr(
-            *(f"{quoted(key)} AS {name}" for key, name in cell.items()),
-            *(f"coalesce({quoted(name)}, 0D) AS {quoted(NUMERIC_INPUT.format(name))}" for name in self.medians.medians),
-        )
-        placed = history.mark(dated, "_in_panel").selectExpr(
-            "*",
-            *(f"IF(_in_panel, {quoted(key)}, NULL) AS {name}" for key, name in cell.items()),
-            *(f"{name} AS {DATE_INPUT.format(name)}" for name in DATE_PARTS),
+        inputs = {name: quoted(name) for name in self.inputs}
+        inputs |= {name: f"double({quoted(name)})" for name in map(TEXT_INPUT.format, self.vocabularies.tables)}
+        inputs |= {DATE_INPUT.format(part): self.scales.scaled(part, part) for part in DATE_PARTS}
+        return wide.selectExpr(*map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in inputs.items()))
+
+    def _prepared_panel(self, history: History) -> Staged:
+        """The numeric inputs of every panel cell, and of rows outside the panel, whose features are all missing.
+
+        Features are prepared once per cell and the rows only copy them. Preparing forty features per row
+        would generate a method too large for the JVM to compile, and run several times slower.
+        """
+        outside = history.panel.frame.sparkSession.range(NO_CELL, NO_CELL + 1, numPartitions=1).toDF(CELL)
+        prepared = {name: self.scales.scaled(name, self.medians.filled(name)) for name in self.medians.medians}
+        panel = history.panel.frame.unionByName(outside, allowMissingColumns=True).selectExpr(
+            CELL, *(f"coalesce({sql}, 0D) AS {quoted(NUMERIC_INPUT.format(name))}" for name, sql in prepared.items())
         )
-        wide = join_staged(placed, replace(history.panel, frame=prepared), list(cell.values()), "inner")
-        return wide.selectExpr(*map(quoted, rows.columns), *(f"double({name}) AS {name}" for name in map(quoted, self.inputs)))
+        return replace(history.panel, frame=panel, rows=history.panel.rows + 1)
+
+
+def _fit_numbers(rows: DataFrame, history: History) -> tuple[Medians, Scales]:
+    """Features are the same for all rows of a panel cell, so a cell with its row count stands for them."""
+    cells = stage(history.attach(rows.groupBy(*history.keys).count()))
+    medians = MedianImputer(history.features, weight="count", most_rows=cells.rows).fit(cells.for_grouping())
+    filled = DateParts(MONTH).transform(medians.transform(cells.for_grouping()))
+    return medians, StandardScaler([*history.features, *DATE_PARTS], weight="count").fit(filled)
 
 
 def _fit_codes(rows: DataFrame, roles: ColumnRoles) -> TargetMeans:

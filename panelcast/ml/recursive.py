@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH, TOTAL
-from panelcast.functions.dates import month_offset, wall_clock
+from panelcast.functions.dates import calendar_date, month_offset
 from panelcast.functions.rolling import LEVEL, RollingFeatures
-from panelcast.functions.sql import double
-from panelcast.ml.linear import LinearModel, NoTrainingRows, Ridge
-from panelcast.ml.training import TrainingSet
+from panelcast.functions.sql import double, double_array
+from panelcast.ml.linear import LinearModel, Ridge
+from panelcast.ml.training import NoTrainingRows, TrainingSet
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.temporal import feature_panel
 
@@ -25,10 +25,10 @@ def recursive_forecast(series: MonthlySeries, features: RollingFeatures, ridge:
     """
     levels = replace(features, statistics=(LEVEL,))
     inputs = levels.names("_".join(series.keys))
-    last_month = wall_clock(series.last)
+    last_month = calendar_date(series.last)
     recent = series.dense().where(F.col(MONTH) > month_offset(last_month, -levels.reach))
     try:
-        with TrainingSet(feature_panel(series, levels).dropna(subset=inputs), inputs, TOTAL, MONTH) as data:
+        with TrainingSet(feature_panel(series, levels).dropna(subset=inputs), inputs, TOTAL) as data:
             model = ridge.fit(data)
     except NoTrainingRows:
         model, recent = LinearModel(inputs, [0.0] * len(inputs), 0.0), recent.where(F.lit(False))
@@ -38,9 +38,11 @@ def recursive_forecast(series: MonthlySeries, features: RollingFeatures, ridge:
     windows = [(shift, width) for shift in levels.shifts for width in (1, *levels.widths)]
     for (shift, width), coefficient in zip(windows, model.coefficients):
         weights[shift - 1 : shift - 1 + width] += coefficient / width
-    next_total = " + ".join([double(model.intercept), *(f"{double(weight)} * past[{back}]" for back, weight in enumerate(weights))])
-    extended = f"aggregate(sequence(1, {horizon}), totals, (past, step) -> array_prepend(past, greatest({next_total}, 0D)))"
+    terms = f"zip_with({double_array(weights)}, slice(past, 1, {len(weights)}), (weight, total) -> weight * total)"
+    next_total = f"greatest(aggregate({terms}, {double(model.intercept)}, (sum, term) -> sum + term), 0D)"
+    extended = f"aggregate(sequence(1, {horizon}), totals, (past, step) -> concat(array({next_total}), past))"
 
+    # A series brings only the few months that its features can reach.
     newest_first = F.sort_array(F.collect_list(F.struct(MONTH, TOTAL)), asc=False)[TOTAL]
     return (
         recent.groupBy(*series.keys)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from panelcast.columns import PREDICTION
 from panelcast.functions.numbers import finite
 from panelcast.functions.sql import quoted
-from panelcast.ml.forecaster import Candidate, Forecaster, training_set, with_label
+from panelcast.ml.forecaster import Forecaster, training_set, with_label
 from panelcast.ml.preparation import Preparation
-from panelcast.ml.training import Regressor
+from panelcast.ml.roles import ColumnRoles
+from panelcast.ml.training import Candidate, Regressor
 from panelcast.operators.ordering import OrderedRows
 from panelcast.operators.splits import expanding_folds
 from panelcast.operators.temporal import History
@@ -34,7 +35,7 @@ log = logging.getLogger(__name__)
 
 METRIC = "neg_mean_absolute_error"
 # Candidates of a fold that are fitted side by side, validated in one pass and recorded together.
-CANDIDATES_AT_ONCE = 4
+CANDIDATES_AT_ONCE = 3
 
 
 def parameter_grid(regressor: Regressor, **choices: Sequence) -> list[Candidate]:
@@ -54,49 +55,51 @@ class SearchResult:
     winner: Forecaster
 
     def table(self, spark: SparkSession, **described: str) -> DataFrame:
-        """One row per candidate with its errors. ``described`` maps attributes, of the candidate, its
-        regressor or this result, to the SQL types of their columns."""
+        """One row per candidate with its errors.
+
+        ``described`` maps attributes of the candidate, of its regressor or of this result to the SQL types
+        of their columns. A regressor without such an attribute has null.
+        """
         folds = [f"mae_{fold} double" for fold in range(len(self.fold_errors[0]))]
         schema = ["candidate int", *map(" ".join, described.items()), *folds, "mean_mae double", "is_best boolean"]
         rows = []
         for number, (candidate, errors) in enumerate(zip(self.candidates, self.fold_errors)):
-            facts = vars(self) | vars(candidate) | vars(candidate.regressor)
+            facts = vars(self) | vars(candidate) | vars(candidate.regressor) | {"regressor": repr(candidate.regressor)}
             rows.append([number, *map(facts.get, described), *errors, _mean_error(errors), number == self.best])
         return summary_frame(spark, rows, ", ".join(schema))
 
     def trials(self, spark: SparkSession) -> DataFrame:
         """The search as a trial log, for the reports of ``operators.trials``."""
-        rows = [
-            (number, 0, METRIC, repr(candidate.regressor), candidate.log_target, [error and -error for error in errors])
-            for number, (candidate, errors) in enumerate(zip(self.candidates, self.fold_errors))
-        ]
-        schema = "trial_id long, search_id long, metric string, regressor string, log_target boolean, fold_scores array<double>"
-        return summary_frame(spark, rows, schema)
-
+        scores = ", ".join(f"-mae_{fold}" for fold in range(len(self.fold_errors[0])))
+        return self.table(spark, regressor="string", log_target="boolean").selectExpr(
+            "bigint(candidate) AS trial_id",
+            "0L AS search_id",
+            f"'{METRIC}' AS metric",
+            "regressor",
+            "log_target",
+            f"array({scores}) AS fold_scores",
+        )
 
-class ScoreLog:
-    """The fold errors of one search on one data set, stored as they are found so that a restart skips them."""
 
-    SCHEMA = "search string, candidate string, fold int, mae double"
+class FoldScores:
+    """The errors of the candidates on one fold, stored as they are found so that a restart skips them."""
 
-    def __init__(self, table: VersionedTable, search: str) -> None:
-        self._table, self._search = table, search
-        stored = table.appended()
-        finished = stored.where(F.col("search") == search).collect() if stored else []
-        self._errors = {(row.candidate, row.fold): row.mae for row in finished}
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = VersionedTable(spark, path)
+        stored = self._table.appended()
+        self._errors: dict[str, float | None] = {} if stored is None else dict(stored.collect())
 
-    def has(self, candidate: Candidate, fold: int) -> bool:
-        return (repr(candidate), fold) in self._errors
+    def __contains__(self, candidate: Candidate) -> bool:
+        return repr(candidate) in self._errors
 
-    def error(self, candidate: Candidate, fold: int) -> float | None:
-        return self._errors[repr(candidate), fold]
+    def __getitem__(self, candidate: Candidate) -> float | None:
+        return self._errors[repr(candidate)]
 
-    def record(self, candidates: Sequence[Candidate], fold: int, errors: Sequence[float | None]) -> None:
-        rows = [(self._search, repr(candidate), fold, error) for candidate, error in zip(candidates, errors)]
-        self._table.write(summary_frame(self._table.spark, rows, self.SCHEMA))
-        for _, candidate, _, error in rows:
-            self._errors[candidate, fold] = error
-            log.info("Fold %d of %s: MAE %s", fold, candidate, error)
+    def record(self, candidates: Sequence[Candidate], errors: Sequence[float | None]) -> None:
+        found = dict(zip(map(repr, candidates), errors))
+        self._table.write(summary_frame(self._table.spark, found.items(), "candidate string, mae double"))
+        self._errors |= found
+        log.info("Recorded in %s: %s", self._table.path, found)
 
 
 def grid_search(
@@ -104,70 +107,94 @@ def grid_search(
 ) -> SearchResult:
     """Score every candidate on the training rows' expanding folds, and refit the one with the lowest mean error.
 
-    Each fold fits its own preparation once for all candidates. A search that was stopped resumes from
-    ``progress_dir``; errors recorded for other rows or settings are ignored.
+    A search that was stopped resumes from ``progress_dir``. Errors that were recorded there for other
+    rows or settings are ignored.
     """
+    if not candidates:
+        raise ValueError("A search needs at least one candidate")
     spark, roles = rows.sparkSession, settings.roles
     ordered, fingerprint = concurrently(
-        spark, [partial(OrderedRows.of, rows, settings.row_order), partial(_fingerprint, rows, history, settings)]
+        spark, lambda: OrderedRows.of(rows, settings.row_order), lambda: _fingerprint(rows, history, settings)
     )
     folds = expanding_folds(ordered.count, settings.folds, settings.gap)
-    cuts = sorted({position for fold in folds for position in fold})
-    before = dict(zip(cuts, ordered.before(cuts)))
-    scores = ScoreLog(VersionedTable(spark, progress_dir), fingerprint)
-
-    def run_fold(number: int) -> None:
-        fold, preparation = folds[number], None
-        validation = rows.where(~before[fold.start] & before[fold.end])
-        for log_target in (False, True):
-            waiting = [each for each in candidates if each.log_target == log_target and not scores.has(each, number)]
-            if not waiting:
-                continue
-            train = with_label(rows.where(before[fold.train_end]), roles, log_target)
-            preparation = preparation.relabelled(train, roles) if preparation else Preparation.fit(train, history, roles)
-            matrix = preparation.transform(validation, history)
-            with training_set(preparation, train, history, roles) as data:
-                for start in range(0, len(waiting), CANDIDATES_AT_ONCE):
-                    batch = waiting[start : start + CANDIDATES_AT_ONCE]
-                    models = concurrently(spark, [partial(each.regressor.fit, data) for each in batch])
-                    forecasters = [Forecaster(preparation, model, log_target) for model in models]
-                    scores.record(batch, number, _mean_absolute_errors(matrix, roles.label, forecasters))
+    scores = [FoldScores(spark, f"{progress_dir}/{fingerprint}/fold_{number}") for number in range(len(folds))]
+
+    def validate_folds() -> None:
+        cuts = sorted({position for fold in folds for position in fold})
+        before = dict(zip(cuts, ordered.before(cuts)))
+        steps = []
+        for fold, errors in zip(folds, scores):
+            train, validation = rows.where(before[fold.train_end]), rows.where(~before[fold.start] & before[fold.end])
+            steps.append(partial(_validate, candidates, train, validation, history, roles, errors))
+        concurrently(spark, *steps)
 
     # The final preparation is the same whichever regressor wins, so it is fitted while the folds run.
-    steps = [partial(Preparation.fit, rows, history, roles), *(partial(run_fold, number) for number in range(len(folds)))]
-    preparation, *_ = concurrently(spark, steps)
+    preparation, _ = concurrently(spark, lambda: Preparation.fit(rows, history, roles), validate_folds)
 
-    fold_errors = [[scores.error(each, number) for number in range(len(folds))] for each in candidates]
-    finishers = [(mean, number) for number, mean in enumerate(map(_mean_error, fold_errors)) if mean is not None]
-    if not finishers:
-        raise ValueError("No candidate has a finite error on every fold")
-    best = min(finishers)[1]
-    chosen = candidates[best]
-    train = with_label(rows, roles, chosen.log_target)
-    if chosen.log_target:
+    fold_errors = [[errors[candidate] for errors in scores] for candidate in candidates]
+    best = _lowest_mean(fold_errors)
+    regressor, log_target = candidates[best].regressor, candidates[best].log_target
+    train = with_label(rows, roles, log_target)
+    if log_target:
         preparation = preparation.relabelled(train, roles)
     with training_set(preparation, train, history, roles) as data:
-        winner = Forecaster(preparation, chosen.regressor.fit(data), chosen.log_target, settings.factor)
+        winner = Forecaster(preparation, regressor.fit(data), log_target, settings.factor)
     return SearchResult(candidates, fold_errors, ordered.count, folds[0].end - folds[0].start, best, winner)
 
 
+def _validate(
+    candidates: Sequence[Candidate],
+    train: DataFrame,
+    validation: DataFrame,
+    history: History,
+    roles: ColumnRoles,
+    scores: FoldScores,
+) -> None:
+    """Record the error of each candidate that has none on this fold yet. They share the fold's preparation."""
+    preparation = None
+    for log_target in (False, True):
+        waiting = [each for each in candidates if each.log_target == log_target and each not in scores]
+        if not waiting:
+            continue
+        rows = with_label(train, roles, log_target)
+        preparation = preparation.relabelled(rows, roles) if preparation else Preparation.fit(rows, history, roles)
+        matrix = preparation.transform(validation, history)
+        with training_set(preparation, rows, history, roles) as data:
+            for start in range(0, len(waiting), CANDIDATES_AT_ONCE):
+                batch = waiting[start : start + CANDIDATES_AT_ONCE]
+                models = concurrently(train.sparkSession, *(partial(each.regressor.fit, data) for each in batch))
+                forecasters = [Forecaster(preparation, model, log_target) for model in models]
+                scores.record(batch, _mean_absolute_errors(matrix, roles.label, forecasters))
+
+
 def _mean_absolute_errors(matrix: DataFrame, label: str, forecasters: Sequence[Forecaster]) -> list[float | None]:
     """Each forecaster's error on prepared rows, from one pass; None if it or any prediction overflows."""
     names = [f"_error_{number}" for number in range(len(forecasters))]
     for name, forecaster in zip(names, forecasters):
         error = f"abs({quoted(label)} - {PREDICTION}) AS {name}"
         matrix = forecaster.score_prepared(matrix).selectExpr(*map(quoted, matrix.columns), error)
-    return list(matrix.agg(*(F.when(F.count(name) == F.count("*"), finite(F.avg(name))) for name in names)).first())
+    means = (f"IF(count({name}) = count(1), {finite(f'avg({name})')}, NULL)" for name in names)
+    return list(matrix.selectExpr(*means).first())
 
 
 def _mean_error(errors: Sequence[float | None]) -> float | None:
     return None if None in errors else fmean(errors)
 
 
+def _lowest_mean(fold_errors: Sequence[Sequence[float | None]]) -> int:
+    """The number of the first candidate with the lowest mean error."""
+    finishers = [(mean, number) for number, mean in enumerate(map(_mean_error, fold_errors)) if mean is not None]
+    if not finishers:
+        raise ValueError("No candidate has a finite error on every fold")
+    return min(finishers)[1]
+
+
 def _fingerprint(rows: DataFrame, history: History, settings: ForecastSettings) -> str:
-    """Changes if the training rows, their features or the folds do. Features are hashed in single precision,
-    below which their sums may differ from run to run."""
-    features = [*map(quoted, history.keys), *(f"float({quoted(name)})" for name in history.features)]
-    hashes = rows.selectExpr("xxhash64(*) AS hash").union(history.panel.frame.selectExpr(f"xxhash64({', '.join(features)})"))
-    content = hashes.agg(F.bit_xor("hash")).first()[0]
-    return hashlib.sha256(repr((content, settings.row_order, settings.folds, settings.gap, settings.roles)).encode()).hexdigest()
+    """A name that changes if the training rows, their features or the folds do.
+
+    Features are hashed in single precision, below which their sums may differ from run to run.
+    """
+    features = ", ".join([*map(quoted, history.keys), *(f"float({quoted(name)})" for name in history.features)])
+    hashes = rows.selectExpr("xxhash64(*) AS hash").union(history.panel.frame.selectExpr(f"xxhash64({features})"))
+    identity = (hashes.agg(F.bit_xor("hash")).first()[0], settings.row_order, settings.folds, settings.gap)
+    return hashlib.sha256(repr((*identity, settings.roles)).encode()).hexdigest()[:16]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from panelcast.columns import CALIBRATED, PERIOD, PREDICTION
 from panelcast.functions.dates import date_parts
 from panelcast.functions.numbers import pooled_variance, weighted_mean
-from panelcast.functions.sql import double, quoted, stacked
+from panelcast.functions.sql import double, quoted
 from panelcast.operators.quantiles import exact_quantiles
+from panelcast.operators.reshaping import COLUMN, VALUE, long_form
 
 
 @dataclass(eq=False)
@@ -37,15 +38,21 @@ class Learned(Transformer):
 
 @dataclass(eq=False)
 class MedianImputer(Learner):
-    """Learns each column's exact, interpolated median. ``weight`` counts the rows that a row stands for."""
+    """Learns each column's exact, interpolated median, where Spark's ``Imputer`` takes an approximate one.
+
+    Attributes:
+        weight: A column that counts the rows that a row stands for.
+        most_rows: The number of rows to learn from, if it is known. Few rows take one pass instead of two.
+    """
 
     columns: Sequence[str]
     weight: str | None = None
+    most_rows: int | None = None
 
     def _fit(self, dataset: DataFrame) -> Medians:
-        values = _long_form(dataset, self.columns, self.weight)
-        medians = dict(exact_quantiles(values, ["position"], "value", {"median": 0.5}, self.weight).collect())
-        return Medians({name: medians.get(position) for position, name in enumerate(self.columns)})
+        values = long_form(dataset, self.columns, "double", keep=[self.weight] if self.weight else [])
+        found = dict(exact_quantiles(values, [COLUMN], VALUE, {"median": 0.5}, self.weight, self.most_rows).collect())
+        return Medians({name: found.get(position) for position, name in enumerate(self.columns)})
 
 
 @dataclass(eq=False)
@@ -54,14 +61,13 @@ class Medians(Learned):
 
     medians: dict[str, float | None]
 
+    def filled(self, name: str) -> str:
+        """SQL for the filled column."""
+        median = self.medians[name]
+        return double(None) if median is None else f"coalesce({quoted(name)}, {double(median)})"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _replace(
-            dataset,
-            {
-                name: double(None) if median is None else f"coalesce(double({quoted(name)}), {double(median)})"
-                for name, median in self.medians.items()
-            },
-        )
+        return _replace(dataset, {name: self.filled(name) for name in self.medians})
 
 
 @dataclass(eq=False)
@@ -72,13 +78,14 @@ class StandardScaler(Learner):
     weight: str | None = None
 
     def _fit(self, dataset: DataFrame) -> Scales:
+        values = long_form(dataset, self.columns, "double", keep=[self.weight] if self.weight else [])
         if self.weight:
-            mean, variance = weighted_mean("value", quoted(self.weight)), pooled_variance(quoted(self.weight), "value")
+            mean, variance = weighted_mean(VALUE, quoted(self.weight)), pooled_variance(quoted(self.weight), VALUE)
         else:
-            mean, variance = "avg(value)", "var_pop(value)"
-        scale = f"IF(min(value) < max(value), array({mean}, sqrt({variance})), array(min(value), 1D))"
-        scales = dict(_long_form(dataset, self.columns, self.weight).groupBy("position").agg(F.expr(scale)).collect())
-        return Scales({name: scales.get(position, [None, 1.0]) for position, name in enumerate(self.columns)})
+            mean, variance = f"avg({VALUE})", f"var_pop({VALUE})"
+        scale = f"IF(min({VALUE}) < max({VALUE}), array({mean}, sqrt({variance})), array(min({VALUE}), 1D))"
+        found = dict(values.groupBy(COLUMN).agg(F.expr(scale)).collect())
+        return Scales({name: found.get(position, [None, 1.0]) for position, name in enumerate(self.columns)})
 
 
 @dataclass(eq=False)
@@ -87,14 +94,13 @@ class Scales(Learned):
 
     scales: dict[str, Sequence[float | None]]
 
+    def scaled(self, name: str, value: str) -> str:
+        """SQL that puts a value on the scale of the named column."""
+        mean, deviation = self.scales[name]
+        return f"({value} - {double(mean)}) * {double(1 / (deviation or 1))}"
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _replace(
-            dataset,
-            {
-                name: f"(double({quoted(name)}) - {double(mean)}) * {double(1 / (deviation or 1))}"
-                for name, (mean, deviation) in self.scales.items()
-            },
-        )
+        return _replace(dataset, {name: self.scaled(name, quoted(name)) for name in self.scales})
 
 
 class DateParts(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -121,10 +127,8 @@ class Calibrator(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), self.getOrDefault(self.factor) * F.col(self.getInputCol()))
 
 
-def _long_form(dataset: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
-    """One row per row and column, so that a single narrow aggregate serves any number of columns."""
-    return dataset.select(stacked(columns, "double").alias("position", "value"), *([weight] if weight else []))
-
-
 def _replace(dataset: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    return dataset.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns))
+    if absent := [name for name in expressions if name not in dataset.columns]:
+        raise ValueError(f"The frame lacks columns that the stage was fitted on: {', '.join(absent)}")
+    columns = (f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns)
+    return dataset.selectExpr(*columns)

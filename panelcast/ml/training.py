@@ -1,36 +1,34 @@
-"""What a regressor is fitted on, and how an iterative one passes over it."""
+"""What a regressor is, and what it is fitted on."""
 
 from __future__ import annotations
 
-import pickle
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 from typing import Any, Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import as_matrix
-from panelcast.operators.staging import checkpoint
+from panelcast.columns import PREDICTION, ROW_ID
 
-# Up to this many tasks hand in their sums directly. Beyond it, a shuffle adds them up first.
-DIRECT_SUM_TASKS = 16
+
+class NoTrainingRows(ValueError):
+    """A model was fitted on an empty table."""
 
 
 class TrainingSet(ExitStack):
     """Prepared training rows with complete numeric inputs. Use it as a context, which frees its caches."""
 
-    def __init__(self, frame: DataFrame, inputs: Sequence[str], label: str, row_id: str) -> None:
+    def __init__(self, frame: DataFrame, inputs: Sequence[str], label: str, row_id: str = ROW_ID) -> None:
         super().__init__()
         self.frame, self.inputs, self.label, self.row_id = frame, list(inputs), label, row_id
         self._derived: dict[tuple, Any] = {}
         self._lock = threading.RLock()
 
-    def derived(self, build: Callable[..., Any], *options: Any) -> Any:
+    def derived(self, build: Callable[..., Any], *options: Hashable) -> Any:
         """``build(self, *options)``, computed once however many candidates ask for it."""
         with self._lock:
             if (build, options) not in self._derived:
@@ -39,61 +37,32 @@ class TrainingSet(ExitStack):
 
 
 class Regressor(Protocol):
+    """The settings of a model. Its ``repr`` must name them all, because a search records its scores under it."""
+
     def fit(self, data: TrainingSet) -> Transformer:
         """A model that adds the column ``prediction`` to a frame with the same inputs."""
 
 
-class Blocks:
-    """A cached DataFrame whose rows each hold one Arrow batch, packed into numpy arrays.
-
-    Rows are converted once, so that the many passes of an iterative fit cost arithmetic only. The
-    cache keeps its lineage, and a lost executor's blocks are rebuilt.
-    """
-
-    def __init__(self, packed: DataFrame) -> None:
-        self._packed = packed.persist()
-        self._tasks = self._packed.select(F.spark_partition_id().alias("task")).agg(F.max("task") + 1).first()[0] or 0
-
-    @classmethod
-    def pack(cls, frame: DataFrame, to_block: Callable[[np.ndarray], Any]) -> Blocks:
-        """``to_block`` gets each batch of the numeric frame as a matrix with one row per column."""
-
-        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_as_row(to_block(as_matrix(batch.columns))) for batch in batches)
-
-        return cls(frame.mapInArrow(pack_batches, "block binary"))
-
-    def total(self, statistic: Callable[[Any], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum over all blocks of an array whose shape does not depend on the data."""
-
-        def sum_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for block in _blocks(rows):
-                sums += statistic(block)
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"slot": slots, "value": sums.ravel()[slots]})
-
-        sums = self._packed.mapInArrow(sum_blocks, "slot long, value double")
-        if self._tasks > DIRECT_SUM_TASKS:
-            sums = sums.groupBy("slot").sum("value")
-        slots, values = (column.to_numpy() for column in sums.toArrow().columns)
-        return np.bincount(slots, values, np.prod(shape)).reshape(shape)
-
-    def updated(self, change: Callable[[Any], Any]) -> Blocks:
-        """Changed blocks, checkpointed so that lineage does not grow from one update to the next."""
-
-        def change_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_as_row(change(block)) for block in _blocks(rows))
+@dataclass(frozen=True, repr=False)
+class SparkRegressor:
+    """Any ``pyspark.ml`` regressor, such as a random forest, as a ``Regressor``."""
 
-        return Blocks(checkpoint(self._packed.mapInArrow(change_blocks, "block binary")))
+    estimator: Estimator
 
-    def release(self) -> None:
-        self._packed.unpersist()
+    def fit(self, data: TrainingSet) -> PipelineModel:
+        estimator = self.estimator.copy().setLabelCol(data.label).setPredictionCol(PREDICTION)
+        assembler = VectorAssembler(inputCols=data.inputs, outputCol=estimator.getFeaturesCol(), handleInvalid="keep")
+        return Pipeline(stages=[assembler, estimator]).fit(data.frame)
 
+    def __repr__(self) -> str:
+        chosen = filter(self.estimator.isSet, self.estimator.params)
+        settings = ", ".join(f"{param.name}={self.estimator.getOrDefault(param)!r}" for param in chosen)
+        return f"{type(self.estimator).__name__}({settings})"
 
-def _as_row(block: Any) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([pickle.dumps(block, protocol=5)], pa.binary())})
 
+@dataclass(frozen=True)
+class Candidate:
+    """A regressor, and whether it learns ln(1 + label) to tame the label's tail."""
 
-def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(value.as_buffer()) for batch in rows for value in batch["block"])
+    regressor: Regressor
+    log_target: bool = False

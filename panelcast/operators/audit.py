@@ -19,18 +19,19 @@ from panelcast.operators.ordering import tail_rows
 from panelcast.operators.profiling import PERCENTILE_ACCURACY
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.staging import stage
+from panelcast.session import concurrently
 
 # Report defaults: the value that parts small from large contracts, and how many rows and months count as recent.
 THRESHOLD = 100_000
 RECENT_ROWS = 100
 RECENT_MONTHS = 5
 
-SCORED_ROWS = "scored_rows"
+VOLUMES = SCORED_ROWS, ACTUAL_TOTAL, PREDICTED_TOTAL = "scored_rows", "actual_total", "predicted_total"
 
 
 def volume_totals() -> list[Column]:
     """Aggregates for the row count and the actual and predicted volume."""
-    return [F.count("*").alias(SCORED_ROWS), F.sum(ACTUAL).alias("actual_total"), F.sum(PREDICTION).alias("predicted_total")]
+    return [total.alias(name) for total, name in zip((F.count("*"), F.sum(ACTUAL), F.sum(PREDICTION)), VOLUMES)]
 
 
 def error_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -63,14 +64,16 @@ def with_errors(scored: DataFrame, bands: Bands = Bands()) -> DataFrame:
 
 def with_segments(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows with their group's exact percentiles of actuals, and the value segment these put them in."""
-    limits = stage(exact_quantiles(scored, by, ACTUAL, SEGMENT_QUANTILES))
-    return join_staged(scored, limits, by).withColumn("segment", errors.value_segment(*SEGMENT_QUANTILES))
+    return _segmented(scored, by, exact_quantiles(scored, by, ACTUAL, SEGMENT_QUANTILES))
 
 
 def segment_metrics(segmented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Volume and error per value segment, and the segment's share of the group's absolute error."""
     segments = segmented.groupBy(*by, "segment").agg(
-        *volume_totals(), errors.mae().alias("mae"), errors.bias().alias("bias"), F.sum(errors.absolute_error()).alias("_error")
+        *volume_totals(),
+        errors.mae().alias("mae"),
+        errors.bias().alias("bias"),
+        F.sum(errors.absolute_error()).alias("_error"),
     )
     share = F.try_divide("_error", F.sum("_error").over(Window.partitionBy(*by)))
     return segments.withColumn("error_share", share).drop("_error")
@@ -80,26 +83,25 @@ def approximate_segment_limits(scored: DataFrame, by: Sequence[str] = ()) -> Dat
     """Sketched segment limits, and the exact number of rows that they put in each outer segment."""
     sketch = F.percentile_approx(ACTUAL, list(SEGMENT_QUANTILES.values()), PERCENTILE_ACCURACY)
     limits = scored.groupBy(*by).agg(*(sketch[index].alias(name) for index, name in enumerate(SEGMENT_QUANTILES)))
-    segmented = join_staged(scored, stage(limits), by).withColumn("segment", errors.value_segment(*SEGMENT_QUANTILES))
+    segmented, segment = _segmented(scored, by, limits), F.col("segment")
     return segmented.groupBy(*by).agg(
         F.count("*").alias(SCORED_ROWS),
-        F.count_if(F.col("segment") == errors.INACTIVE).alias("inactive_rows"),
+        F.count_if(segment == errors.INACTIVE).alias("inactive_rows"),
         *(F.max(name).alias(name) for name in SEGMENT_QUANTILES),
-        F.count_if(F.col("segment") == errors.SMALL).alias("small_rows"),
-        F.count_if(F.col("segment") == errors.WHALE).alias("whale_rows"),
+        F.count_if(segment == errors.SMALL).alias("small_rows"),
+        F.count_if(segment == errors.WHALE).alias("whale_rows"),
     )
 
 
 def error_by_band(scored: DataFrame, by: Sequence[str] = (), bands: Bands = Bands()) -> DataFrame:
     """Errors per value band, and the unweighted mean of the bands' percentage errors."""
-    banded = scored.withColumn("band_order", bands.number(ACTUAL)).where(F.col(ACTUAL) > bands.lower_edges[0])
+    banded = scored.where(F.col(ACTUAL) > bands.lower_edges[0]).withColumn("band_order", bands.number(ACTUAL))
     per_band = banded.groupBy(*by, "band_order").agg(
         F.count("*").alias("contracts"), F.avg(errors.percentage_error()).alias("mape"), errors.mae().alias("mae")
     )
-    overall = F.avg("mape").over(Window.partitionBy(*by))
-    return per_band.select(
-        *by, bands.label("band_order").alias("band"), "band_order", "contracts", "mape", "mae", overall.alias("mean_band_mape")
-    )
+    label = bands.label("band_order").alias("band")
+    overall = F.avg("mape").over(Window.partitionBy(*by)).alias("mean_band_mape")
+    return per_band.select(*by, label, "band_order", "contracts", "mape", "mae", overall)
 
 
 def monthly_reconciliation(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -108,46 +110,29 @@ def monthly_reconciliation(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     group = Window.partitionBy(*by)
     return months.withColumns(
         {
-            "monthly_wmape": F.try_divide(F.sum("gap").over(group), F.sum("actual_total").over(group)),
+            "monthly_wmape": F.try_divide(F.sum("gap").over(group), F.sum(ACTUAL_TOTAL).over(group)),
             "in_last_five": F.row_number().over(group.orderBy(F.desc(MONTH))) <= RECENT_MONTHS,
         }
     )
 
 
-def hierarchy_reconciliation(scored: DataFrame, by: Sequence[str], levels: Mapping[str, str]) -> DataFrame:
-    """Actual against predicted volume overall and at each level, given as name and code column from the top down."""
-    codes = list(levels.values())
-    finest = scored.groupBy(*by, *codes).agg(*volume_totals())
-    paths = [[*by, *codes[:depth]] for depth in range(len(codes) + 1)]
-    level = F.lit([*reversed(levels), "all"])[F.bit_count(F.grouping_id())]
-    sums = [name for name in finest.columns if name not in (*by, *codes)]
-    rolled = finest.groupingSets(paths, *by, *codes).agg(level.alias("org_level"), *(F.sum(name).alias(name) for name in sums))
-    return _with_gap(rolled.select(*by, "org_level", *codes, *sums))
-
-
-def head_to_head(scored: DataFrame, model: str, subject: str, latest_by: str) -> DataFrame:
-    """Compare every two models on the subjects that both scored, by each one's latest prediction.
+def hierarchy_reconciliation(
+    scored: DataFrame, by: Sequence[str], members: DataFrame, key: str, levels: Mapping[str, str]
+) -> DataFrame:
+    """Actual against predicted volume overall and at each ``org_level``.
 
-    Repeated predictions collapse first, so a subject carries one error per model however often it was
-    scored. Its matches are tallied in the task that holds it, and only the tallies are shuffled.
+    Args:
+        members: A table with the codes of each ``key``, which is unique in it. Other keys get null codes.
+        levels: Each level's name and code column, from the top down.
     """
-    latest = scored.groupBy(subject, model).agg(F.max_by(errors.absolute_error(), latest_by).alias("error"))
-    entrants = F.sort_array(F.collect_list(F.struct(F.col(model).alias("model"), "error")))
-    matches = (
-        latest.groupBy(subject)
-        .agg(entrants.alias("entrants"))
-        .where(F.size("entrants") > 1)
-        .selectExpr("entrants", "posexplode(entrants) AS (place, a)")
-        .selectExpr("a", "explode(slice(entrants, place + 2, size(entrants))) AS b")
-    )
-    return matches.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
-        F.count("*").alias("shared_contracts"),
-        F.avg("a.error").alias("mae_a"),
-        F.avg("b.error").alias("mae_b"),
-        F.expr("count_if(a.error < b.error) AS wins_a"),
-        F.expr("count_if(a.error > b.error) AS wins_b"),
-        F.expr("count_if(a.error = b.error) AS draws"),
-    )
+    codes, sums = list(levels.values()), [F.sum(name).alias(name) for name in VOLUMES]
+    # Summing first leaves a key one row per group for the join, however often it was scored.
+    per_key = scored.groupBy(key, *by).agg(*volume_totals())
+    finest = per_key.join(members.select(key, *codes).hint("merge"), key, "left").groupBy(*by, *codes).agg(*sums)
+    paths = [[*by, *codes[:depth]] for depth in range(len(codes) + 1)]
+    level = F.get(F.lit([*reversed(levels), "all"]), F.bit_count(F.grouping_id()))
+    rolled = finest.groupingSets(paths, *by, *codes).agg(level.alias("org_level"), *sums)
+    return _with_gap(rolled.select(*by, "org_level", *codes, *VOLUMES))
 
 
 def threshold_split(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -166,10 +151,9 @@ def log_density(scored: DataFrame, by: Sequence[str] = (), cells_per_decade: int
 
     def cell(value: str) -> Column:
         # A logarithm can be rounded up onto a cell's edge, so values that land on an edge are compared directly.
-        height = F.col(f"log_{value}") * cells_per_decade
-        edge = F.floor(height)
-        is_short = (height == edge) & (F.col(value) < F.pow(10.0, edge / cells_per_decade))
-        return (edge - is_short.cast("int")).cast("int").alias(f"{value}_cell")
+        height = f"log_{value} * {cells_per_decade}"
+        is_short = f"{height} = floor({height}) AND {value} < power(10, {height} / {cells_per_decade})"
+        return F.expr(f"int(floor({height})) - int({is_short}) AS {value}_cell")
 
     return (
         log_points(scored)
@@ -206,26 +190,32 @@ def recent_rows(scored: DataFrame, by: Sequence[str], order_by: Sequence[str], c
     )
     candidates = join_staged(scored, stage(timelines), by).where(F.col(MONTH) >= F.col("_from"))
     last = tail_rows(candidates, by, order_by, count, "_from_end")
-    return last.select(*scored.columns, (F.col("_rows") - F.col("_from_end")).alias(POSITION))
+    return last.select(*scored.columns, F.expr(f"_rows - _from_end AS {POSITION}"))
 
 
 def audit_reports(scored: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> dict[str, DataFrame]:
     """The detailed reports of an audit, by name.
 
-    ``rows`` holds every row with its errors, band and segment, and its side of the threshold.
+    ``rows`` holds every row with its errors, band and segment, and its ``side`` of the threshold.
     """
-    segmented = with_segments(scored, by)
+    segmented, recent = concurrently(
+        scored.sparkSession, lambda: with_segments(scored, by), lambda: recent_rows(scored, by, order_by)
+    )
     return {
         "rows": with_errors(segmented).withColumn("side", errors.threshold_side(THRESHOLD)),
         "segments": segment_metrics(segmented, by),
         "bands": error_by_band(scored, by),
         "months": monthly_reconciliation(scored, by),
-        "recent_rows": recent_rows(scored, by, order_by),
+        "recent_rows": recent,
         "extents": extents(scored, by),
         "log_density": log_density(scored, by),
     }
 
 
+def _segmented(scored: DataFrame, by: Sequence[str], limits: DataFrame) -> DataFrame:
+    return join_staged(scored, stage(limits), by).withColumn("segment", errors.value_segment(*SEGMENT_QUANTILES))
+
+
 def _with_gap(totals: DataFrame) -> DataFrame:
-    gap = F.abs(F.col("actual_total") - F.col("predicted_total"))
-    return totals.withColumns({"gap": gap, "gap_share": F.try_divide(gap, "actual_total")})
+    gap = F.abs(F.col(ACTUAL_TOTAL) - F.col(PREDICTED_TOTAL))
+    return totals.withColumns({"gap": gap, "gap_share": F.try_divide(gap, ACTUAL_TOTAL)})

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.functions.sql import named, quoted
 from panelcast.operators.joins import join_staged
 from panelcast.operators.profiling import Z_95
 from panelcast.operators.staging import stage
 
-# Rows that one task resamples at a time.
+# The rows that a task resamples at a time, and the resamples of them that it holds in memory.
 CHUNK_ROWS = 10_000
+RESAMPLES_AT_ONCE = 50
 # Shevtsova's (2011) constant in the Berry-Esseen theorem.
 BERRY_ESSEEN = 0.4748
 
@@ -36,44 +38,46 @@ def bootstrap_mean_interval(
     theorem, its resampled mean is normal to within ``normal_tolerance`` in probability; the default
     is about the sampling error of 1000 resamples.
     """
-    values = frame.dropna(subset=value).select(*by, value, row_id)
+    values = frame.dropna(subset=value).select(*by, row_id, F.expr(f"double({quoted(value)}) AS _value"))
     # The square root of the fourth standardised moment bounds the third absolute one.
-    distance_from_normal = BERRY_ESSEEN * F.sqrt((F.kurtosis(value) + 3) / F.count("*"))
-    groups = stage(
-        values.groupBy(*by).agg(
-            F.count("*").alias("amounts"),
-            F.avg(value).alias("mean_amount"),
-            (Z_95 * F.stddev_pop(value) / F.sqrt(F.count("*"))).alias("_margin"),
-            F.min(value).alias("_least"),
-            F.max(value).alias("_most"),
-            (distance_from_normal > normal_tolerance).alias("_is_resampled"),
-        )
-    )
+    distance_from_normal = f"{BERRY_ESSEEN}D * sqrt((kurtosis(_value) + 3) / count(1))"
+    summary = {
+        "amounts": "count(1)",
+        "mean_amount": "avg(_value)",
+        "_margin": f"{Z_95}D * stddev_pop(_value) / sqrt(count(1))",
+        "_least": "min(_value)",
+        "_most": "max(_value)",
+        "_is_resampled": f"{distance_from_normal} > {normal_tolerance}D",
+    }
+    groups = stage(values.groupBy(*by).agg(*named(**summary)))
+    means = _resampled_means(join_staged(values, groups, by).where("_is_resampled"), by, row_id, resamples, seed)
 
-    def resample_chunk(chunk: pa.Table) -> pa.Table:
-        amounts = np.sort(chunk["_value"].to_numpy())
-        generator = np.random.default_rng([seed, chunk["_seed"][0].as_py() % 2**64])
-        draws = (generator.integers(len(amounts), size=(len(part), len(amounts))) for part in slabs)
-        sums = np.concatenate([amounts.take(drawn).sum(axis=1) for drawn in draws])
-        keys = chunk.select(by).take(np.zeros(resamples, dtype=int))
-        return keys.append_column("_resample", [np.arange(resamples)]).append_column("_part", [sums / chunk["amounts"][0].as_py()])
+    def bound(share: float, sign: str) -> str:
+        resampled = f"percentile_disc({share}) WITHIN GROUP (ORDER BY _mean)"
+        return f"least(greatest(coalesce({resampled}, max(mean_amount {sign} _margin)), max(_least)), max(_most))"
 
-    slabs = np.array_split(np.arange(resamples), resamples // 50 + 1)
-    chunk = F.pmod(F.xxhash64(row_id), F.ceil(F.col("amounts") / CHUNK_ROWS))
-    chunks = (
-        join_staged(values, groups, by)
-        .where("_is_resampled")
-        .select(*by, "amounts", F.col(value).cast("double").alias("_value"), F.xxhash64(*by, chunk).alias("_seed"))
-    )
-    schema = StructType([values.schema[key] for key in by]).add("_resample", "long").add("_part", "double")
-    means = chunks.groupBy(*by, "_seed").applyInArrow(resample_chunk, schema).groupBy(*by, "_resample").agg(F.sum("_part").alias("_mean"))
-    percentiles = means.groupBy(*by).agg(
-        F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY _mean) AS ci_low"),
-        F.expr("percentile_disc(0.975) WITHIN GROUP (ORDER BY _mean) AS ci_high"),
+    # Each group's summary joins its resampled means as one more row.
+    interval = named(
+        amounts="max(amounts)", mean_amount="max(mean_amount)", ci_low=bound(0.025, "-"), ci_high=bound(0.975, "+")
     )
+    return means.unionByName(groups.frame, allowMissingColumns=True).groupBy(*by).agg(*interval)
 
-    def bound(name: str, sign: str) -> str:
-        return f"least(greatest(coalesce({name}, mean_amount {sign} _margin), _least), _most) AS {name}"
 
-    intervals = join_staged(groups.frame, stage(percentiles), by)
-    return intervals.select(*by, "amounts", "mean_amount", F.expr(bound("ci_low", "-")), F.expr(bound("ci_high", "+")))
+def _resampled_means(values: DataFrame, by: Sequence[str], row_id: str, resamples: int, seed: int) -> DataFrame:
+    """The ``_mean`` of each group's resamples, from rows with their ``_value`` and their group's ``amounts``."""
+    batch_sizes = [min(RESAMPLES_AT_ONCE, resamples - done) for done in range(0, resamples, RESAMPLES_AT_ONCE)]
+
+    def resample(chunk: pa.Table) -> pa.Table:
+        # Sorted, so that the draws do not depend on the order in which the rows arrived.
+        shares = np.sort(chunk["_share"].to_numpy())
+        generator = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
+        draws = (generator.integers(len(shares), size=(size, len(shares))) for size in batch_sizes)
+        sums = np.concatenate([shares.take(drawn).sum(axis=1) for drawn in draws])
+        keys = {key: chunk[key].take(np.zeros(resamples, dtype=int)) for key in by}
+        return pa.table(keys | {"_resample": np.arange(resamples), "_share": sums})
+
+    chunk = F.pmod(F.xxhash64(row_id), F.ceil(F.col("amounts") / CHUNK_ROWS))
+    chunks = values.select(*by, F.xxhash64(*by, chunk).alias("_chunk"), F.expr("_value / amounts AS _share"))
+    schema = StructType([values.schema[key] for key in by]).add("_resample", "long").add("_share", "double")
+    shares = chunks.groupBy(*by, "_chunk").applyInArrow(resample, schema)
+    return shares.groupBy(*by, "_resample").agg(F.sum("_share").alias("_mean"))

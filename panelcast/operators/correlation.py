@@ -2,7 +2,7 @@
 
 Forty columns make hundreds of pairs, too many for Spark's aggregate expressions, and
 ``pyspark.ml.stat.Correlation`` cannot skip nulls. So every Arrow batch is reduced to its moments with a
-few matrix products, and Spark merges the moments per pair.
+few matrix products, and Spark merges the moments per pair of columns.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import as_matrix
 from panelcast.functions.numbers import weighted_cospread, weighted_mean
-from panelcast.functions.sql import quoted
+from panelcast.functions.sql import named, quoted
 from panelcast.operators.temporal import History
 from panelcast.sources.tables import summary_frame
 
-_BATCH_MOMENTS = "a int, b int, n double, mean_a double, mean_b double, spread_a double, spread_b double, cospread double"
+_MOMENTS = ("n", "mean_a", "mean_b", "spread_a", "spread_b", "cospread")
 
 
 def pair_moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, means, spreads and co-spread for the column positions ``a <= b`` that share a row."""
-    return _merged_moments(frame.selectExpr("1D AS _rows", *(f"double({quoted(name)})" for name in columns)), len(columns), 0)
+    return _merged_moments(frame.selectExpr("1D AS _rows", *map(_as_double, columns)), len(columns), measures=0)
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str], history: History | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str], history: Histor
         [(min(a, b), max(a, b), name_a, name_b) for a, name_a in positions for b, name_b in positions],
         "a int, b int, column_a string, column_b string",
     )
-    # One row per pair of columns, however many rows the frame has.
+    # What is broadcast has one row per pair of columns, however many rows the frame has.
     matrix = pairs.join(F.broadcast(found), ["a", "b"], "left")
     return matrix.selectExpr("column_a", "column_b", "bigint(coalesce(n, 0)) AS pair_count", "correlation")
 
@@ -77,64 +77,69 @@ def target_correlations(matrix: DataFrame, target: str) -> DataFrame:
     return ranked.select(F.col("column_a").alias("column_name"), "pair_count", "correlation", "correlation_rank")
 
 
+def _as_double(name: str) -> str:
+    return f"double({quoted(name)})"
+
+
 def _cell_summaries(rows: DataFrame, measures: Sequence[str], columns: Sequence[str], history: History) -> DataFrame:
     """Per panel cell and pattern of nulls: the row count, each column's mean and the measures' co-spreads."""
-    values = [f"double({quoted(name)})" for name in measures]
-    varies = {value: f"min({value}) < max({value})" for value in values}
-    means = [f"IF({varies[value]}, avg({value}), min({value})) AS {quoted(name)}" for name, value in zip(measures, values)]
+    values = dict(zip(measures, map(_as_double, measures)))
+    varies = {value: f"min({value}) < max({value})" for value in values.values()}
+    means = {name: f"IF({varies[value]}, avg({value}), min({value}))" for name, value in values.items()}
     inner = {
         f"_inner_{index}": f"IF({varies[first]} AND {varies[second]}, regr_sxy({first}, {second}), 0D)"
-        for index, (first, second) in enumerate(combinations_with_replacement(values, 2))
+        for index, (first, second) in enumerate(combinations_with_replacement(values.values(), 2))
     }
-    aggregates = ["count(1) AS _rows", *means, *(f"{sql} AS {name}" for name, sql in inner.items())]
-    cells = rows.groupBy(*history.keys, *map(F.isnull, measures)).agg(*map(F.expr, aggregates))
-    return history.attach(cells).selectExpr("double(_rows)", *(f"double({quoted(name)})" for name in columns), *inner)
+    cells = rows.groupBy(*history.keys, *map(F.isnull, measures)).agg(*named(_rows="count(1)", **means, **inner))
+    return history.attach(cells).selectExpr(*map(_as_double, ["_rows", *columns]), *inner)
 
 
 def _merged_moments(summaries: DataFrame, width: int, measures: int) -> DataFrame:
     """Merge weighted rows: a weight, ``width`` values, and the inner co-spreads of the first ``measures``."""
-    batches = summaries.mapInArrow(partial(_batch_moments, width=width, measures=measures), _BATCH_MOMENTS)
-    aggregates = ["sum(n) AS n", f"sum(cospread) + {weighted_cospread('mean_a', 'mean_b', 'n')} AS cospread"]
+    schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
+    batches = summaries.mapInArrow(partial(_batch_moments, width=width, measures=measures), schema)
+    merged = {"n": "sum(n)", "cospread": f"sum(cospread) + {weighted_cospread('mean_a', 'mean_b', 'n')}"}
     for mean, spread in (("mean_a", "spread_a"), ("mean_b", "spread_b")):
         is_constant = f"max({spread}) = 0 AND min({mean}) = max({mean})"
-        aggregates += [
-            f"{weighted_mean(mean, 'n')} AS {mean}",
-            f"IF({is_constant}, 0D, sum({spread}) + abs({weighted_cospread(mean, mean, 'n')})) AS {spread}",
-        ]
-    return batches.groupBy("a", "b").agg(*map(F.expr, aggregates))
+        merged[mean] = weighted_mean(mean, "n")
+        merged[spread] = f"IF({is_constant}, 0D, sum({spread}) + abs({weighted_cospread(mean, mean, 'n')}))"
+    return batches.groupBy("a", "b").agg(*named(**merged))
 
 
 def _batch_moments(batches: Iterator[pa.RecordBatch], width: int, measures: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (weights,), values, inner = np.split(as_matrix(batch.columns), [1, 1 + width])
         present = ~np.isnan(values)
-        # Entry [a, b] describes column a on the rows that also have column b.
-        count, mean, spread, cospread = np.zeros((4, width, width))
-
-        missing_together = defaultdict(list)
-        for column, pattern in enumerate(present):
-            missing_together[pattern.tobytes()].append(column)
-        for left, right in combinations_with_replacement(missing_together.values(), 2):
-            shared = present[left[0]] & present[right[0]]
-            if not shared.any():
-                continue
-            both = left if left is right else left + right
-            means, products = _dense_moments(values[both].compress(shared, axis=1), weights[shared])
-            spreads, head, tail = products.diagonal(), slice(len(left)), slice(-len(right), None)
-            for pairs, own, other in ((np.ix_(left, right), head, tail), (np.ix_(right, left), tail, head)):
-                count[pairs], cospread[pairs] = weights[shared].sum(), products[own, other]
-                mean[pairs], spread[pairs] = means[own, None], spreads[own, None]
-
-        for (a, b), within_groups in zip(combinations_with_replacement(range(measures), 2), inner):
-            cospread[a, b] += within_groups.sum()
+        count, mean, spread, cospread = _pairwise_moments(values, present, weights)
+        for (a, b), within_rows in zip(combinations_with_replacement(range(measures), 2), inner):
+            cospread[a, b] += within_rows.sum()
             if a == b:
-                spread[a] += present @ within_groups
-
+                spread[a] += present @ within_rows
         a, b = (index.astype(np.int32) for index in np.nonzero(np.triu(count)))
-        yield pa.record_batch(
-            [a, b, count[a, b], mean[a, b], mean[b, a], spread[a, b], spread[b, a], cospread[a, b]],
-            names=[column.split()[0] for column in _BATCH_MOMENTS.split(",")],
-        )
+        moments = [count[a, b], mean[a, b], mean[b, a], spread[a, b], spread[b, a], cospread[a, b]]
+        yield pa.record_batch([a, b, *moments], names=["a", "b", *_MOMENTS])
+
+
+def _pairwise_moments(values: np.ndarray, present: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Count, mean, spread and co-spread matrices. Entry [a, b] describes column a on the rows that also have b.
+
+    Columns that are missing on the same rows, as most features are, form a set that is handled in one product.
+    """
+    moments = count, mean, spread, cospread = np.zeros((4, len(values), len(values)))
+    missing_together = defaultdict(list)
+    for column, pattern in enumerate(present):
+        missing_together[pattern.tobytes()].append(column)
+    for left, right in combinations_with_replacement(missing_together.values(), 2):
+        shared = present[left[0]] & present[right[0]]
+        if not shared.any():
+            continue
+        both = left if left is right else left + right
+        means, products = _dense_moments(values[both].compress(shared, axis=1), weights[shared])
+        spreads, head, tail = products.diagonal(), slice(len(left)), slice(-len(right), None)
+        for pairs, own, other in ((np.ix_(left, right), head, tail), (np.ix_(right, left), tail, head)):
+            count[pairs], cospread[pairs] = weights[shared].sum(), products[own, other]
+            mean[pairs], spread[pairs] = means[own, None], spreads[own, None]
+    return moments
 
 
 def _dense_moments(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,4 +147,5 @@ def _dense_moments(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     deviations = values - values[:, :1]
     offsets = deviations @ weights / weights.sum()
     deviations -= offsets[:, None]
-    return values[:, 0] + offsets, (deviations * weights) @ deviations.T
+    deviations *= np.sqrt(weights)
+    return values[:, 0] + offsets, deviations @ deviations.T

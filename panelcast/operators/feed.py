@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import AMOUNT, MONTH, PERIOD, ROW_ID
+from panelcast.columns import AMOUNT, FEED_ID, MONTH, PERIOD, ROW_ID, SENT_AT
 from panelcast.functions.dates import parse_period
 from panelcast.operators.joins import join_staged
 from panelcast.operators.panel import period_totals
-from panelcast.operators.staging import Staged, stage
+from panelcast.operators.staging import stage
 
 PARSED_PERIOD = "parsed_period"
 STATUS, ACCEPTED = "status", "ok"
 # Of a contract's versions, the one that is last in this order stands.
-VERSION_ORDER = ("sent_at", "feed_id")
+VERSION_ORDER = (SENT_AT, FEED_ID)
 
 
 def validate_messages(feed: DataFrame) -> DataFrame:
@@ -39,35 +40,35 @@ def standing_versions(versions: DataFrame) -> DataFrame:
     return latest.select(ROW_ID, "latest.*")
 
 
-def upsert(contracts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The contracts with each change replacing or adding a whole row, and each row's ``origin``.
+def upsert(contracts: DataFrame, versions: DataFrame) -> DataFrame:
+    """The contracts with each standing version replacing or adding a whole row, and each row's ``origin``.
 
-    Both frames must be unique in ``row_id``. If the changed ids are few enough to broadcast, the
-    contracts are not shuffled.
+    The contracts must be unique in ``row_id``, so no key is hot. If the changed ids are few enough to
+    broadcast, the contracts are not shuffled.
     """
-    changes = stage(changes.select(contracts.columns)).frame
-    changed = unique_key_side(stage(changes.select(ROW_ID)))
-    kept = contracts.join(changed, ROW_ID, "left_anti").withColumn("origin", F.lit("kept"))
-    replaced = contracts.join(changed, ROW_ID, "left_semi").select(ROW_ID, F.lit("updated").alias("origin"))
-    return kept.unionByName(changes.join(replaced.hint("merge"), ROW_ID, "left").fillna("inserted", "origin"))
-
-
-def update_totals(totals: DataFrame, contracts: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The monthly totals of the contracts, brought up to date with the changes.
-
-    Only the cells that a changed contract leaves or enters are summed again. Subtracting old amounts
-    instead would leave rounding residue, which makes an emptied month look active, and could not be
-    repeated safely.
+    changes = stage(standing_versions(versions).drop(*VERSION_ORDER))
+    changed_ids = changes.only(ROW_ID)
+    kept = contracts.join(changed_ids.for_join(), ROW_ID, "left_anti").withColumn("origin", F.lit("kept"))
+    replaced = contracts.join(changed_ids.for_join(), ROW_ID, "left_semi").selectExpr(ROW_ID, "true AS _existed")
+    # The replaced ids are among the changed ones, whose size therefore bounds theirs.
+    marked = changes.frame.join(replace(changed_ids, frame=replaced).for_join(), ROW_ID, "left")
+    applied = marked.selectExpr("* EXCEPT (_existed)", "IF(_existed, 'updated', 'inserted') AS origin")
+    return kept.unionByName(applied, allowMissingColumns=True)
+
+
+def update_totals(totals: DataFrame, contracts: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The monthly totals of the contracts, brought up to date with new versions of some of them.
+
+    The totals may already include any part of the versions. Only the cells that a changed contract
+    is in or has been in are summed again. Subtracting old amounts instead would leave rounding
+    residue, which makes an emptied month look active, and could not be repeated safely.
     """
     cell = [*keys, MONTH]
     contracts = contracts.select(ROW_ID, *cell, AMOUNT)
-    changes = stage(changes.select(contracts.columns)).frame
-    changed = unique_key_side(stage(changes.select(ROW_ID)))
-    touched = stage(contracts.join(changed, ROW_ID, "left_semi").unionByName(changes).select(cell).distinct())
-    current = join_staged(contracts, touched, cell, "left_semi").join(changed, ROW_ID, "left_anti").unionByName(changes)
-    return join_staged(totals, touched, cell, "left_anti").unionByName(period_totals(current, keys))
-
-
-def unique_key_side(table: Staged) -> DataFrame:
-    """A staged table as the right side of a join on a key that cannot be hot."""
-    return F.broadcast(table.frame) if table.fits_broadcast else table.frame.hint("merge")
+    changes = stage(standing_versions(versions).select(contracts.columns))
+    changed_ids = changes.only(ROW_ID).for_join()
+    superseded = contracts.join(changed_ids, ROW_ID, "left_semi")
+    touched = stage(superseded.select(cell).union(versions.select(cell)).distinct())
+    unchanged = join_staged(contracts, touched, cell, "left_semi").join(changed_ids, ROW_ID, "left_anti")
+    summed_again = period_totals(unchanged.unionByName(changes.frame), keys)
+    return join_staged(totals, touched, cell, "left_anti").unionByName(summed_again)

@@ -4,65 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import quoted
 from panelcast.operators.staging import Staged, stage
 from panelcast.session import group_limit
 
-# A key outside the most frequent 10,000 has under a ten-thousandth of the rows and needs no spreading.
-MOST_HOT_KEYS = 10_000
+# A key outside the most frequent 100,000 has under a hundred-thousandth of the rows. It is shuffled
+# like any other key, which gives the same result.
+MOST_HOT_KEYS = 100_000
 MOST_PIECES = 10_000
-# A key of exactly the group limit shows up this often among the rows inspected for hot keys.
-SIGHTINGS_AT_LIMIT = 100
 
-_PIECES, _SALT = "_pieces", "_salt"
+_KEY_HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
 
 
 def join_staged(rows: DataFrame, table: Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a staged table. Null is a key like any other.
+    """Join rows to a staged table. Null is a key like any other, and ``how`` must not preserve the table's side.
 
-    A table that was measured to be small is broadcast and the rows are not shuffled; a larger one
-    goes through ``salted_join``. Without keys the table must have at most one row.
+    A table that was measured to be small is broadcast and the rows are not shuffled. With a larger
+    one, the rows of each hot key are spread over several tasks, and the table's rows for that key are
+    repeated once per task. Without keys the table must have at most one row.
     """
     if not keys:
         return rows.withColumns({name: table.frame.select(name).scalar() for name in table.frame.columns})
-    if table.fits_broadcast:
-        return _join(rows, F.broadcast(table.frame), keys, how)
-    return salted_join(rows, table.frame, keys, how, strategy="merge")
-
+    # A stream cannot be counted ahead. It relies on its bounded micro-batches instead.
+    hot = None if table.fits_broadcast or rows.isStreaming else hot_keys(rows, keys)
+    if hot is None:
+        return _join(rows, table.for_join(), keys, how)
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", strategy: str | None = None
-) -> DataFrame:
-    """A shuffle join in which the rows of each hot key are spread over several tasks.
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = frame.join(hot, _key_hash(rows, keys) == F.col(_KEY_HASH), "left")
+        return marked.selectExpr(*map(quoted, frame.columns), f"{salt} AS {_SALT}")
 
-    The table's rows for a hot key are repeated once per piece, so any choice of hot keys gives the
-    same result. ``how`` must not preserve the table's side. A stream cannot be inspected ahead, and
-    relies on its bounded micro-batches instead.
-    """
-    hot = None if rows.isStreaming else hot_keys(rows, keys)
-    if hot is not None:
-        pieces = F.coalesce(_PIECES, F.lit(1))
-        rows = _join(rows, hot, keys, "left").withColumn(_SALT, F.spark_partition_id() % pieces).drop(_PIECES)
-        copies = F.explode(F.sequence(F.lit(0), pieces - 1))
-        table = _join(table, hot, keys, "left").withColumn(_SALT, copies).drop(_PIECES)
-        keys = [*keys, _SALT]
-    return _join(rows, table.hint(strategy) if strategy else table, keys, how).drop(_SALT)
+    spread = salted(rows, f"spark_partition_id() % coalesce({_PIECES}, 1)")
+    repeated = salted(table.frame, f"explode(sequence(0, coalesce({_PIECES}, 1) - 1))")
+    return _join(spread, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys estimated to exceed the group limit, ready to broadcast; None if there are none.
+    """The hashes of the keys with more rows than the group limit, ready to broadcast; None if there are none.
 
-    The estimate only decides how work is divided. No result depends on it.
+    They only decide how work is divided, so a key that shares a hot key's hash comes to no harm.
     """
     limit = group_limit(rows.sparkSession)
-    sightings = min(limit, SIGHTINGS_AT_LIMIT)
-    seen = rows.select(*keys).sample(sightings / limit, seed=0).groupBy(*keys).agg(F.count("*").alias("_seen"))
-    frequent = seen.where(F.col("_seen") > sightings).orderBy(F.desc("_seen")).limit(MOST_HOT_KEYS)
-    pieces = F.expr(f"int(least(ceil(_seen / {sightings}), {MOST_PIECES}))")
-    hot = stage(frequent.select(*keys, pieces.alias(_PIECES)))
+    counts = rows.groupBy(_key_hash(rows, keys).alias(_KEY_HASH)).count()
+    frequent = counts.where(f"count > {limit}").orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+    hot = stage(frequent.selectExpr(_KEY_HASH, f"int(least(ceil(count / {limit}), {MOST_PIECES})) AS {_PIECES}"))
     return F.broadcast(hot.frame) if hot.rows else None
 
 
@@ -71,10 +59,18 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows, None
-    return _join(rows, hot, keys, "left_anti"), _join(rows, hot, keys, "left_semi")
+    is_hot = _key_hash(rows, keys) == F.col(_KEY_HASH)
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash of the keys in the types that the rows have, since equal numbers of two types hash differently."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.expr(f"try_cast({quoted(key)} AS {types[key]})") for key in keys))
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     twins = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
-    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    renamed = table.toDF(*(twins.get(name, name) for name in table.columns))
+    return rows.join(renamed, same_key, how).drop(*twins.values())

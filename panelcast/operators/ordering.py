@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import POSITION
+from panelcast.functions.sql import named, quoted
 from panelcast.operators.quantiles import HIGH, LOW, RANK, ROWS, TARGET, bracket_extent, resolve_brackets
 from panelcast.operators.staging import Staged, checkpoint, stage
-from panelcast.session import group_limit
 
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -30,6 +30,7 @@ def sort_order(columns: Sequence[str], ascending: bool = True) -> list[Column]:
 
 
 def head_rows(frame: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """The first rows of the order."""
     return frame.orderBy(sort_order(order_by)).limit(count)
 
 
@@ -56,13 +57,12 @@ def with_positions(frame: DataFrame, order_by: Sequence[str], name: str = POSITI
 
 def with_running_total(table: Staged, order_by: Sequence[str], weight: Column, name: str) -> DataFrame:
     """The table with the summed whole-number weight of all earlier rows."""
-    order = sort_order(order_by)
-    range_count = table.rows // group_limit(table.frame.sparkSession) + 1
-    ranges = table.frame.repartitionByRange(*order) if range_count > 1 else table.frame.repartition(1)
+    order, is_one_range = sort_order(order_by), table.fits_one_task
+    ranges = table.for_grouping() if is_one_range else table.frame.repartitionByRange(*order)
     earlier = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn(_RANGE, F.spark_partition_id())
     ranges = ranges.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
-    return _across_ranges(ranges, name, weight)[0] if range_count > 1 else ranges.drop(_RANGE)
+    return ranges.drop(_RANGE) if is_one_range else _across_ranges(ranges, name, weight)[0]
 
 
 def _across_ranges(ranges: DataFrame, name: str, weight: Column) -> tuple[DataFrame, int]:
@@ -71,8 +71,8 @@ def _across_ranges(ranges: DataFrame, name: str, weight: Column) -> tuple[DataFr
     ranges = checkpoint(ranges)
     sizes = dict(ranges.groupBy(_RANGE).agg(F.sum(weight)).collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[{_RANGE}]")
-    return ranges.withColumn(name, F.col(name) + offset).drop(_RANGE), offsets[-1]
+    offset = f"array({', '.join(f'{value}L' for value in offsets)})[{_RANGE}]"
+    return ranges.withColumn(name, F.expr(f"{quoted(name)} + {offset}")).drop(_RANGE), offsets[-1]
 
 
 @dataclass(frozen=True)
@@ -90,13 +90,13 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[str], cells: DataFrame | None = None) -> OrderedRows:
-        """``cells`` saves a scan if the ``bracket_extent`` of the unique number is already known per cell."""
+        """``cells`` saves a scan if it has the unique number's ``bracket_extent`` by the coarse columns, or finer."""
         *coarse, unique = order_by
-        if cells is None:
-            cells = rows.groupBy(*coarse).agg(*bracket_extent(unique))
+        if cells is not None and set(coarse) <= set(cells.columns):
+            extent = {ROWS: f"sum({ROWS})", LOW: f"min({LOW})", HIGH: f"max({HIGH})"}
         else:
-            cells = cells.groupBy(*coarse).agg(F.sum(ROWS).alias(ROWS), F.min(LOW).alias(LOW), F.max(HIGH).alias(HIGH))
-        return cls(rows, tuple(order_by), stage(cells, count=F.sum(ROWS)))
+            cells, extent = rows, bracket_extent(unique)
+        return cls(rows, tuple(order_by), stage(cells.groupBy(*coarse).agg(*named(**extent)), count=f"sum({ROWS})"))
 
     @property
     def count(self) -> int:
@@ -114,13 +114,13 @@ class OrderedRows:
         *coarse, unique = self.order_by
         brackets = (
             with_running_total(self.cells, coarse, F.col(ROWS), "_start")
-            .withColumn(TARGET, F.explode(F.lit(list(positions)).cast("array<bigint>")))
-            .withColumn(RANK, F.expr(f"{TARGET} - _start + 1"))
+            .selectExpr("*", f"explode(array({', '.join(f'{position}L' for position in positions)})) AS {TARGET}")
+            .selectExpr("* EXCEPT (_start)", f"{TARGET} - _start + 1 AS {RANK}")
             .where(f"{RANK} >= 1 AND {RANK} <= {ROWS}")
-            .drop("_start")
         )
         found = resolve_brackets(self.rows, coarse, unique, brackets)
-        return dict(found.select(TARGET, F.array(*(F.col(name).cast("string") for name in self.order_by))).collect())
+        as_text = ", ".join(f"string({quoted(name)})" for name in self.order_by)
+        return dict(found.selectExpr(TARGET, f"array({as_text})").collect())
 
     def _precedes(self, key: Sequence[str | None]) -> Column:
         earlier = F.lit(False)

@@ -6,32 +6,44 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import AMOUNT, CONTRACTS, MONTH, TOTAL
-from panelcast.functions.dates import month_number
-from panelcast.operators.staging import stage
+from panelcast.functions.dates import calendar_date, months_apart
+from panelcast.functions.sql import named, quoted
+from panelcast.operators.staging import Staged, stage
 
 IS_FILLED = "is_filled"
 
+# Filling the calendar and deriving features is much more work than the size of the totals suggests.
+OBSERVED_MONTHS_PER_TASK = 5_000
 
-def cell_totals(rows: DataFrame, keys: Sequence[str], *extras: Column, value: str = AMOUNT) -> DataFrame:
-    """Row count and summed value per key and month, null keys and months included. No values sum to 0."""
-    total = F.coalesce(F.sum(value), F.lit(0.0))
-    return rows.groupBy(*keys, MONTH).agg(F.count("*").alias(CONTRACTS), total.alias(TOTAL), *extras)
+
+def cell_totals(rows: DataFrame, keys: Sequence[str], value: str = AMOUNT, **extras: str) -> DataFrame:
+    """Row count and summed value per key and month, null keys and months included. No values sum to 0.
+
+    ``extras`` are further aggregates, as SQL.
+    """
+    aggregates = {CONTRACTS: "count(1)", TOTAL: f"coalesce(sum({quoted(value)}), 0D)", **extras}
+    return rows.groupBy(*keys, MONTH).agg(*named(**aggregates))
 
 
 def period_totals(rows: DataFrame, keys: Sequence[str], value: str = AMOUNT) -> DataFrame:
     """``cell_totals`` of the rows that have every key and a month."""
-    return cell_totals(rows.dropna(subset=[*keys, MONTH]), keys, value=value)
+    return cell_totals(rows.where(is_placed(keys)), keys, value)
+
+
+def is_placed(keys: Sequence[str]) -> str:
+    """SQL that tests whether a row belongs to a series and a month."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, MONTH))
 
 
 @dataclass(frozen=True)
 class MonthlySeries:
     """The observed months of many series, and the first and last month of any of them."""
 
-    totals: DataFrame
+    totals: Staged
     keys: tuple[str, ...]
     first: date | None
     last: date | None
@@ -42,8 +54,8 @@ class MonthlySeries:
 
     @classmethod
     def from_totals(cls, totals: DataFrame, keys: Sequence[str]) -> MonthlySeries:
-        staged = stage(totals, first=F.min(MONTH), last=F.max(MONTH))
-        return cls(staged.frame, tuple(keys), **staged.measures)
+        staged = stage(totals, first=f"min({MONTH})", last=f"max({MONTH})")
+        return cls(staged, tuple(keys), **staged.measures)
 
     def dense(self, months_ahead: int = 0) -> DataFrame:
         """One row per series and calendar month; months without rows are filled with zeros.
@@ -52,24 +64,27 @@ class MonthlySeries:
         gap before it. So there is no join, and a task holds no more than a calendar's worth of one series.
         """
         timeline = Window.partitionBy(*self.keys).orderBy(MONTH)
-        previous, following = F.lag(MONTH).over(timeline), F.lead(MONTH).over(timeline)
-        start = F.when(previous.isNull(), self._month(self.first)).otherwise(F.col(MONTH))
-        stop = F.coalesce(following, F.add_months(self._month(self.last), months_ahead + 1))
-        here = month_number(MONTH)
-        spans = self.totals.withColumns({"_from": month_number(start) - here, "_to": month_number(stop) - here - 1})
-        return spans.selectExpr("*", "explode(sequence(_from, _to)) AS _offset").select(
-            *self.keys,
-            F.expr(f"add_months({MONTH}, _offset) AS {MONTH}"),
-            F.expr(f"IF(_offset = 0, {CONTRACTS}, 0) AS {CONTRACTS}"),
-            F.expr(f"IF(_offset = 0, {TOTAL}, 0D) AS {TOTAL}"),
-            F.expr(f"_offset != 0 AS {IS_FILLED}"),
+        start = F.when(F.row_number().over(timeline) == 1, calendar_date(self.first)).otherwise(F.col(MONTH))
+        stop = F.coalesce(F.lead(MONTH).over(timeline), F.add_months(calendar_date(self.last), months_ahead + 1))
+        spans = {"_from": months_apart(MONTH, start), "_to": months_apart(MONTH, stop)}
+        return (
+            self._by_series()
+            .withColumns(spans)
+            .selectExpr("*", "explode(sequence(_from, _to - 1)) AS _offset")
+            .selectExpr(
+                *map(quoted, self.keys),
+                f"add_months({MONTH}, _offset) AS {MONTH}",
+                f"IF(_offset = 0, {CONTRACTS}, 0) AS {CONTRACTS}",
+                f"IF(_offset = 0, {TOTAL}, 0D) AS {TOTAL}",
+                f"_offset != 0 AS {IS_FILLED}",
+            )
         )
 
     def coverage(self) -> DataFrame:
         """Per series, how much of the shared calendar it covers and its longest pause."""
         previous = F.lag(MONTH).over(Window.partitionBy(*self.keys).orderBy(MONTH))
-        paused = self.totals.withColumn("_gap", month_number(MONTH) - month_number(previous) - 1)
-        calendar = month_number(self._month(self.last)) - month_number(self._month(self.first)) + 1
+        paused = self._by_series().withColumn("_gap", months_apart(previous, MONTH) - 1)
+        calendar = months_apart(calendar_date(self.first), calendar_date(self.last)) + 1
         observed = F.count("*").cast("int")
         return paused.groupBy(*self.keys).agg(
             F.min(MONTH).alias("first_month"),
@@ -81,6 +96,10 @@ class MonthlySeries:
             F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap"),
         )
 
-    @staticmethod
-    def _month(month: date | None) -> Column:
-        return F.lit(month and month.isoformat()).cast("date")
+    def _by_series(self) -> DataFrame:
+        """The totals with each series in one task, which all windows and aggregates per series then share."""
+        tasks = self.totals.rows // OBSERVED_MONTHS_PER_TASK + 1
+        if tasks == 1:
+            return self.totals.for_grouping()
+        most = int(self.totals.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.totals.frame.repartition(min(tasks, most), *self.keys)

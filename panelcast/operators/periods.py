@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_start, shift_month, wall_clock
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -51,6 +54,13 @@ def exclusion_audit(frame: DataFrame, column: str, period: Period, weight: str |
     )
 
 
+def log_exclusions(audit: DataFrame) -> None:
+    """Write the count and share of an ``exclusion_audit`` to the log."""
+    counts = audit.first()
+    share = 100 * (counts["removed_share"] or 0)
+    log.info("The excluded period removes %d of %d rows (%.1f%%)", counts["removed_rows"], counts["total_rows"], share)
+
+
 def out_of_time_cut(frame: DataFrame, column: str, offset: int) -> date | None:
     """The month ``offset`` months before the latest one; None if no row is dated.
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH
-from panelcast.functions.dates import month_number
-from panelcast.functions.sql import quoted
+from panelcast.functions.dates import months_apart
+from panelcast.functions.sql import named, quoted
 from panelcast.operators.joins import join_staged
 from panelcast.operators.quantiles import GROUP_WEIGHT, interpolated, quantile_ranks, values_at_ranks
+from panelcast.operators.reshaping import merged_per_column, per_column, per_value
 from panelcast.operators.staging import stage
 
 # The normal distribution's 97.5th percentile, as reports conventionally state it.
@@ -23,19 +23,6 @@ PERCENTILE_ACCURACY = 5_000
 SKETCH_REGISTER_BITS = 14
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def per_column(frame: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
-    """One row per column, from one pass. Each statistic is aggregate SQL in which ``{0}`` stands for the column."""
-    rows = []
-    for name in columns:
-        fields = (F.expr(f"{sql.format(quoted(name))} AS {statistic}") for statistic, sql in statistics.items())
-        rows.append(F.struct(F.lit(name).alias("column_name"), *fields))
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def null_counts(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """The nulls of each column. ``weight`` counts the rows that a row stands for."""
     rows = quoted(weight) if weight else "1"
@@ -44,25 +31,25 @@ def null_counts(frame: DataFrame, columns: Sequence[str], weight: str | None = N
 
 def nulls_by_month(frame: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Per month, the ``rows`` and how many of them have ``nulls`` in the column. Undated rows are skipped."""
-    rows = F.col(weight) if weight else F.lit(1)
-    nulls = F.when(F.col(column).isNull(), rows).otherwise(0)
-    return frame.dropna(subset=MONTH).groupBy(MONTH).agg(F.sum(rows).alias("rows"), F.sum(nulls).alias("nulls"))
+    rows = quoted(weight) if weight else "1"
+    counts = named(rows=f"sum({rows})", nulls=f"sum(IF({quoted(column)} IS NULL, {rows}, 0))")
+    return frame.dropna(subset=MONTH).groupBy(MONTH).agg(*counts)
 
 
 def distinct_counts(frame: DataFrame) -> DataFrame:
-    """The nulls and the exact number of other values of every column. Each scan reads one column."""
-
-    def count_values(name: str) -> DataFrame:
-        values = frame.groupBy(F.col(quoted(name)).alias("value")).count()
-        counts = ["coalesce(sum(IF(value IS NULL, count, 0)), 0) AS null_count", "count(value) AS distinct_count"]
-        return values.select(F.lit(name).alias("column_name"), *map(F.expr, counts))
-
-    return union_all(map(count_values, frame.columns)).withColumn("is_constant", F.col("distinct_count") <= 1)
+    """The nulls and the exact number of other values of every column."""
+    return merged_per_column(
+        per_value(frame, frame.columns, rows="count(1)"),
+        frame.columns,
+        null_count="sum(IF(is_null, rows, 0))",
+        distinct_count="count_if(NOT is_null)",
+        is_constant="count_if(NOT is_null) <= 1",
+    )
 
 
 def duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how far the keys are from being unique. Null equals null."""
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
+    sizes = frame.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_size"))
     return sizes.selectExpr(
         "count(1) AS distinct_keys",
         "count_if(_size > 1) AS repeated_keys",
@@ -79,55 +66,48 @@ def require_unique(frame: DataFrame, keys: Sequence[str]) -> None:
 
 
 def top_groups(frame: DataFrame, key: str, value: str, count: int = 3) -> DataFrame:
-    """The non-null keys with the largest summed value, with their ``group_rank`` and ``group_total``."""
-    totals = frame.dropna(subset=key).groupBy(key).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("group_total"))
-    top = totals.orderBy(F.desc("group_total"), key).limit(count)
-    podium = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("group_total"), key, "group_total"))).alias("groups"))
-    return podium.select(F.posexplode("groups").alias("place", "group")).select(
-        F.col("group")[key].alias(key), (F.col("place") + 1).alias("group_rank"), "group.group_total"
-    )
+    """The ``count`` non-null keys with the largest ``group_total`` of the value, largest first."""
+    total = F.coalesce(F.sum(value), F.lit(0.0)).alias("group_total")
+    return frame.where(F.col(key).isNotNull()).groupBy(key).agg(total).orderBy(F.desc("group_total"), key).limit(count)
 
 
 def rows_of_top_groups(frame: DataFrame, key: str, value: str, count: int = 3) -> DataFrame:
-    """The rows of the ``top_groups``, of which no more than ``count`` are broadcast."""
-    return frame.join(F.broadcast(top_groups(frame, key, value, count)), key)
+    """The rows of the ``top_groups``, with ``group_rank`` and ``group_total``. Their keys filter the scan."""
+    top = top_groups(frame, key, value, count).collect()
+    keys, totals = [row[key] for row in top], [row["group_total"] for row in top]
+    rank = F.array_position(F.lit(keys).cast(f"array<{dict(frame.dtypes)[key]}>"), F.col(key)).cast("int")
+    total = F.get(F.lit(totals).cast("array<double>"), rank - 1)
+    return frame.where(F.col(key).isin(keys)).withColumns({"group_rank": rank, "group_total": total})
 
 
 def mean_with_interval(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The mean of each group's non-null values, with the 95% interval of the normal approximation."""
-    groups = frame.dropna(subset=value).groupBy(*by)
-    means = groups.agg(
-        F.count("*").alias("amounts"), F.avg(value).alias("mean_amount"), F.stddev_samp(value).alias("deviation")
-    )
-    margin = Z_95 * F.col("deviation") / F.sqrt("amounts")
-    return means.withColumns({"ci_low": F.col("mean_amount") - margin, "ci_high": F.col("mean_amount") + margin})
+    statistics = named(amounts="count(1)", mean_amount=f"avg({quoted(value)})", deviation=f"stddev({quoted(value)})")
+    means = frame.dropna(subset=value).groupBy(*by).agg(*statistics)
+    margin = f"{Z_95}D * deviation / sqrt(amounts)"
+    return means.selectExpr("*", f"mean_amount - {margin} AS ci_low", f"mean_amount + {margin} AS ci_high")
 
 
 def value_distribution(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group: the mass of zeros, exact percentiles, and the share of the sum held by the largest tenth."""
-    values, amount = frame.dropna(subset=value), F.col(value)
+    values, amount = frame.dropna(subset=value), quoted(value)
     top_rank = f"{GROUP_WEIGHT} + 1 - ({GROUP_WEIGHT} + 9) DIV 10"
     ranks = quantile_ranks("p50", 0.5) | quantile_ranks("p90", 0.9) | {"top_floor": top_rank}
-    limits = values_at_ranks(values, by, value, ranks).select(
-        *by, interpolated("p50", 0.5).alias("p50"), interpolated("p90", 0.9).alias("p90"), "top_floor"
-    )
+    percentiles = named(p50=interpolated("p50", 0.5), p90=interpolated("p90", 0.9))
+    limits = stage(values_at_ranks(values, by, value, ranks).select(*by, *percentiles, "top_floor"))
     # Every value of the top tenth is its smallest value plus an excess, and no other value has an excess.
-    excess = F.sum(F.greatest(amount - F.col("top_floor"), F.lit(0.0)))
-    top_sum = F.expr("((count(1) + 9) DIV 10) * max(top_floor)") + excess
-    return (
-        join_staged(values, stage(limits), by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("amounts"),
-            F.avg((amount == 0).cast("double")).alias("zero_share"),
-            F.count_if(amount < 0).alias("negatives"),
-            F.avg(amount).alias("mean_amount"),
-            F.max("p50").alias("p50"),
-            F.max("p90").alias("p90"),
-            F.max(amount).alias("max_amount"),
-            F.try_divide(top_sum, F.sum(amount)).alias("top_tenth_share"),
-        )
+    top_sum = f"((count(1) + 9) DIV 10) * max(top_floor) + sum(greatest({amount} - top_floor, 0))"
+    statistics = named(
+        amounts="count(1)",
+        zero_share=f"count_if({amount} = 0) / count(1)",
+        negatives=f"count_if({amount} < 0)",
+        mean_amount=f"avg({amount})",
+        p50="max(p50)",
+        p90="max(p90)",
+        max_amount=f"max({amount})",
+        top_tenth_share=f"try_divide({top_sum}, sum({amount}))",
     )
+    return join_staged(values, limits, by).groupBy(*by).agg(*statistics)
 
 
 def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -147,14 +127,14 @@ def approximate_panel_sizes(frame: DataFrame, keys: Sequence[str], period: str)
     # The sketch ignores empty text, so it is given hashes.
     sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_REGISTER_BITS})"
     extents = per_column(
-        frame.dropna(subset=period),
+        frame.where(F.col(period).isNotNull()),
         keys,
         contracts="count({0})",
-        first_period=f"min({seen})",
-        last_period=f"max({seen})",
+        first_day=f"date(min({seen}))",
+        last_day=f"date(max({seen}))",
         approx_series=f"hll_sketch_estimate({sketch})",
     )
-    months = F.coalesce(month_number("last_period") - month_number("first_period") + 1, F.lit(0))
+    months = F.coalesce(months_apart("first_day", "last_day") + 1, F.lit(0))
     return extents.select(
         F.col("column_name").alias("key_column"),
         "contracts",

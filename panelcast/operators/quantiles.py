@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import name_list, quoted
+from panelcast.functions.sql import name_list, named, quoted
 from panelcast.operators.joins import join_staged
 from panelcast.operators.staging import stage
 from panelcast.session import group_limit
@@ -27,21 +27,30 @@ GROUP_WEIGHT = "group_weight"
 
 # Columns of a bracket: what is sought, its rank inside the bracket, and the bracket's extent.
 TARGET, RANK, ROWS, LOW, HIGH = "_target", "_rank", "_rows", "_low", "_high"
-_VALUE, _WEIGHT, _WHOLE = "_value", "_weight", "_whole"
+_NUMBER, _WEIGHT, _WHOLE = "_number", "_weight", "_whole"
 
 
 def exact_quantiles(
-    frame: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float], weight: str | None = None
+    frame: DataFrame,
+    by: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    weight: str | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
-    """One row per group with a column per named share: its linearly interpolated quantile.
+    """One row per group with a column per named share: its linearly interpolated quantile. Nulls are skipped.
 
-    Nulls are skipped. ``weight`` names a whole-number column that says how many rows a row stands for.
+    Args:
+        weight: A whole-number column that says how many rows a row stands for.
+        most_rows: The most rows in a group, if measured. Groups that are known to fit a task are left to
+            Spark's ``percentile``, which takes one pass but holds all of a group's values at once.
     """
-    ranks = {}
-    for name, share in shares.items():
-        ranks |= quantile_ranks(name, share)
-    found = values_at_ranks(frame, by, value, ranks, weight)
-    return found.select(*by, *(interpolated(name, share).alias(name) for name, share in shares.items()))
+    if most_rows is not None and most_rows <= group_limit(frame.sparkSession):
+        quantiles = {name: f"percentile({_NUMBER}, {share}D, {_WEIGHT})" for name, share in shares.items()}
+        return _weighted_values(frame, by, value, weight).groupBy(*by).agg(*named(**quantiles))
+    ranks = {rank: sql for name, share in shares.items() for rank, sql in quantile_ranks(name, share).items()}
+    quantiles = {name: interpolated(name, share) for name, share in shares.items()}
+    return values_at_ranks(frame, by, value, ranks, weight).select(*by, *named(**quantiles))
 
 
 def quantile_ranks(name: str, share: float) -> dict[str, str]:
@@ -49,10 +58,10 @@ def quantile_ranks(name: str, share: float) -> dict[str, str]:
     return {f"_{name}_below": f"floor({_position(share)}) + 1", f"_{name}_above": f"ceil({_position(share)}) + 1"}
 
 
-def interpolated(name: str, share: float) -> Column:
-    """The quantile, from the values found for its ``quantile_ranks``."""
+def interpolated(name: str, share: float) -> str:
+    """SQL for the quantile, from the values found for its ``quantile_ranks``."""
     below, above = map(quoted, quantile_ranks(name, share))
-    return F.expr(f"{below} + ({above} - {below}) * double({_position(share)} % 1)")
+    return f"{below} + ({above} - {below}) * double({_position(share)} % 1)"
 
 
 def values_at_ranks(
@@ -66,28 +75,25 @@ def values_at_ranks(
     # A join needs a key, so ungrouped values get one that is the same on every row.
     groups = list(by) or [_WHOLE]
     if not by:
-        values = values.withColumn(_WHOLE, F.isnan(_VALUE))
-    magnitude = F.expr(f"floor(log2(abs({_VALUE})) * {BUCKETS_PER_DOUBLING})")
+        values = values.withColumn(_WHOLE, F.isnan(_NUMBER))
+    magnitude = f"floor(log2(abs({_NUMBER})) * {BUCKETS_PER_DOUBLING})"
     wanted = ", ".join(f"{index}, double({rank})" for index, rank in enumerate(ranks.values()))
-    buckets = (
-        _histogram(values, groups, F.signum(_VALUE), magnitude)
-        .selectExpr("*", f"sum({_WEIGHT}) OVER (PARTITION BY {name_list(groups)}) AS {GROUP_WEIGHT}")
-        .selectExpr("*", f"stack({len(ranks)}, {wanted}) AS ({TARGET}, {RANK})")
-    )
-    found = _narrow(values, _bucket_of_rank(buckets, groups), groups)
-    columns = [F.expr(f"max(IF({TARGET} = {index}, {LOW}, NULL))").alias(name) for index, name in enumerate(ranks)]
-    return found.groupBy(*by, GROUP_WEIGHT).agg(*columns)
+    buckets = _histogram(values, groups, f"signum({_NUMBER})", magnitude)
+    buckets = _with_running_weight(buckets, groups, GROUP_WEIGHT)
+    brackets = _holding_rank(buckets.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS ({TARGET}, {RANK})"))
+    found = {name: f"max(IF({TARGET} = {index}, {LOW}, NULL))" for index, name in enumerate(ranks)}
+    return _narrow(values, brackets, groups).groupBy(*by, GROUP_WEIGHT).agg(*named(**found))
 
 
 def resolve_brackets(frame: DataFrame, by: Sequence[str], value: str, brackets: DataFrame) -> DataFrame:
     """The value at each bracket's rank, for brackets that are already known from another aggregate."""
     found = _narrow(_weighted_values(frame, by, value, None), brackets, by)
-    return found.select(TARGET, *by, F.col(LOW).alias(value))
+    return found.selectExpr(TARGET, *map(quoted, by), f"{LOW} AS {quoted(value)}")
 
 
-def bracket_extent(value: str) -> list[Column]:
+def bracket_extent(value: str) -> dict[str, str]:
     """The aggregates that describe a group of rows as a bracket of ``value``."""
-    return [F.count("*").alias(ROWS), F.min(value).alias(LOW), F.max(value).alias(HIGH)]
+    return {ROWS: "count(1)", LOW: f"min({quoted(value)})", HIGH: f"max({quoted(value)})"}
 
 
 def _position(share: float) -> str:
@@ -96,38 +102,47 @@ def _position(share: float) -> str:
 
 
 def _weighted_values(frame: DataFrame, by: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    weighed = f"{quoted(weight) if weight else '1L'} AS {_WEIGHT}"
-    return frame.selectExpr(*map(quoted, by), f"{quoted(value)} AS {_VALUE}", weighed).where(f"{_VALUE} IS NOT NULL")
+    present = frame.where(f"{quoted(value)} IS NOT NULL")
+    weighs = quoted(weight) if weight else "1L"
+    return present.selectExpr(*map(quoted, by), f"{quoted(value)} AS {_NUMBER}", f"{weighs} AS {_WEIGHT}")
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], *bucket: Column) -> DataFrame:
-    counted = values.groupBy(*keys, *bucket).agg(F.sum(_WEIGHT).alias(_WEIGHT), *bracket_extent(_VALUE))
-    return counted.selectExpr(*map(quoted, keys), _WEIGHT, ROWS, LOW, HIGH)
+def _histogram(values: DataFrame, keys: Sequence[str], *bucket: str) -> DataFrame:
+    """The weight and extent of every bucket of values."""
+    buckets = {f"_bucket_{index}": sql for index, sql in enumerate(bucket)}
+    aggregates = {_WEIGHT: f"sum({_WEIGHT})", **bracket_extent(_NUMBER)}
+    return values.groupBy(*keys, *named(**buckets)).agg(*named(**aggregates)).drop(*buckets)
 
 
-def _bucket_of_rank(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep the bucket that holds each target's rank, and count the rank from that bucket's start."""
-    ordered = f"PARTITION BY {name_list(by)}, {TARGET} ORDER BY {LOW}"
-    placed = buckets.selectExpr(
+def _with_running_weight(buckets: DataFrame, by: Sequence[str], total: str = "_total") -> DataFrame:
+    """Each bucket with the weight of its group's earlier buckets and of all of them."""
+    rising = f"PARTITION BY {name_list(by)} ORDER BY {LOW}"
+    return buckets.selectExpr(
         "*",
-        f"coalesce(sum({_WEIGHT}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _before",
-        f"lead({LOW}) OVER ({ordered}) IS NULL AS _is_last",
+        f"coalesce(sum({_WEIGHT}) OVER ({rising} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _before",
+        f"sum({_WEIGHT}) OVER ({rising} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {total}",
+        f"lead({LOW}) OVER ({rising}) IS NULL AS _is_last",
     )
+
+
+def _holding_rank(buckets: DataFrame) -> DataFrame:
+    """Keep the bucket that holds each target's rank, and count the rank from that bucket's start."""
     # Fractional weights can sum a little differently in each pass, so the last bucket takes any excess.
-    holding = placed.where(f"_before < {RANK} AND ({RANK} <= _before + {_WEIGHT} OR _is_last)")
-    return holding.withColumn(RANK, F.expr(f"{RANK} - _before")).drop("_before", "_is_last", _WEIGHT)
+    holding = buckets.where(f"_before < {RANK} AND ({RANK} <= _before + {_WEIGHT} OR _is_last)")
+    return holding.withColumn(RANK, F.expr(f"{RANK} - _before")).drop("_before", "_total", "_is_last", _WEIGHT)
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shrink every bracket until it holds a single value."""
     low, high = f"double({LOW})", f"double({HIGH})"
     crowded = f"{ROWS} > {group_limit(values.sparkSession)} AND {low} < {high}"
-    finer = f"floor((double({_VALUE}) - {low}) / ({high} - {low}) * {BUCKETS_PER_BRACKET})"
+    finer = f"floor((double({_NUMBER}) - {low}) / ({high} - {low}) * {BUCKETS_PER_BRACKET})"
     identity = [name for name in brackets.columns if name not in (ROWS, LOW, HIGH)]
     while True:
-        staged = stage(brackets, crowded=F.expr(f"count_if({crowded})"), low=F.min(LOW), high=F.max(HIGH))
-        in_reach = values.where(F.col(_VALUE).between(staged.measures["low"], staged.measures["high"]))
-        inside = join_staged(in_reach, staged, by, "inner").where(f"{_VALUE} >= {LOW} AND {_VALUE} <= {HIGH}")
-        brackets = _bucket_of_rank(_histogram(inside, identity, F.expr(f"IF({crowded}, {finer}, {_VALUE})")), by)
+        staged = stage(brackets, crowded=f"count_if({crowded})", low=f"min({LOW})", high=f"max({HIGH})")
+        in_reach = values.where(F.col(_NUMBER).between(staged.measures["low"], staged.measures["high"]))
+        inside = join_staged(in_reach, staged, by, "inner").where(f"{_NUMBER} >= {LOW} AND {_NUMBER} <= {HIGH}")
+        buckets = _histogram(inside, identity, f"IF({crowded}, {finer}, {_NUMBER})").repartition(*by)
+        brackets = _holding_rank(_with_running_weight(buckets, [*by, TARGET]))
         if not staged.measures["crowded"]:
             return brackets

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH
-from panelcast.functions.dates import wall_clock
-from panelcast.functions.numbers import pooled_variance, spread_of, weighted_mean
-from panelcast.functions.sql import quoted
-from panelcast.operators.profiling import per_column, union_all
+from panelcast.functions.dates import calendar_date
+from panelcast.functions.numbers import moments_of, pooled_variance, weighted_mean
+from panelcast.functions.sql import named, quoted
+from panelcast.operators.reshaping import COLUMN, VALUE, long_form, merged_per_column, per_column, per_value, union_all
 from panelcast.operators.temporal import History
 
 # An R² above this is too good to be true.
@@ -26,26 +26,22 @@ def single_column_fit(
 
     A numeric column explains by a straight line, any other by the target's mean per value.
     """
-    labelled, y = frame.dropna(subset=target), quoted(target)
-
-    def by_value_means(name: str) -> DataFrame:
-        moments = ["count(1) AS n", f"avg({y}) AS mean", f"{spread_of(y)} AS spread", f"min({y}) AS low", f"max({y}) AS high"]
+    labelled, label, fits = frame.dropna(subset=target), quoted(target), []
+    if categorical:
         explained = f"try_divide({pooled_variance('n', 'mean')}, {pooled_variance('n', 'mean', 'spread')})"
-        return (
-            labelled.groupBy(F.col(name).alias("value"))
-            .agg(*map(F.expr, moments))
-            .select(
-                F.lit(name).alias("column_name"),
-                F.expr("coalesce(sum(n), 0) AS used_rows"),
-                F.expr(f"IF(min(low) < max(high), {explained}, NULL) AS r2"),
+        fits.append(
+            merged_per_column(
+                per_value(labelled, categorical, **moments_of(label)),
+                categorical,
+                used_rows="coalesce(sum(n), 0)",
+                r2=f"IF(min(low) < max(high), {explained}, NULL)",
             )
         )
-
-    fits = [by_value_means(name) for name in categorical]
     if numeric:
-        paired = f"IF({{0}} IS NULL, NULL, {y})"
+        paired = f"IF({{0}} IS NULL, NULL, {label})"
         both_vary = f"min({{0}}) < max({{0}}) AND min({paired}) < max({paired})"
-        fits.append(per_column(labelled, numeric, used_rows="count({0})", r2=f"IF({both_vary}, regr_r2({y}, {{0}}), NULL)"))
+        line_fit = f"IF({both_vary}, regr_r2({label}, {{0}}), NULL)"
+        fits.append(per_column(labelled, numeric, used_rows="count({0})", r2=line_fit))
     return union_all(fits).withColumn("alarm", F.coalesce(F.col("r2") > threshold, F.lit(False)))
 
 
@@ -54,27 +50,26 @@ def drift(rows: DataFrame, target: str, history: History, cut: date | None) -> D
 
     Every row weighs the same, but the work is done on one summary per panel cell.
     """
-    y = quoted(target)
-    moments = [f"count({y}) AS n", f"avg({y}) AS mean", f"{spread_of(y)} AS spread", f"min({y}) AS low", f"max({y}) AS high"]
-    cells = rows.dropna(subset=MONTH).groupBy(*history.keys).agg(F.count("*").alias("_rows"), *map(F.expr, moments))
-    summaries = ["n, mean, spread, low, high"]
-    summaries += ["_rows, {0}, 0D, {0}, {0}".format(f"double({quoted(name)})") for name in history.features]
-    listed = ", ".join(f"{position}, {summary}" for position, summary in enumerate(summaries))
-    long = history.attach(cells).select(
-        (F.col(MONTH) >= wall_clock(cut)).alias("is_oot"),
-        F.expr(f"stack({len(summaries)}, {listed}) AS (position, n, mean, spread, low, high)"),
-    )
-    weighed = long.selectExpr("*", "IF(is_oot OR mean IS NULL, NULL, n) AS dev", "IF(is_oot AND mean IS NOT NULL, n, NULL) AS oot")
-    varies = "min(IF(is_oot, NULL, low)) < max(IF(is_oot, NULL, high))"
-    sides = weighed.groupBy("position").agg(
-        F.expr("coalesce(sum(dev), 0) AS dev_count"),
-        F.expr("coalesce(sum(oot), 0) AS oot_count"),
-        F.expr(f"{weighted_mean('mean', 'dev')} AS dev_mean"),
-        F.expr(f"{weighted_mean('mean', 'oot')} AS oot_mean"),
-        F.expr(f"IF(NOT {varies}, 0D, sqrt({pooled_variance('dev', 'mean', 'spread')})) AS dev_deviation"),
+    moments, columns = moments_of(quoted(target)), [target, *history.features]
+    cells = rows.dropna(subset=MONTH).groupBy(*history.keys).agg(*named(rows="count(1)", **moments))
+    cells = history.attach(cells).withColumn("is_late", F.col(MONTH) >= calendar_date(cut))
+
+    # The target, in column 0, has its moments. A feature has one value on all the rows of a cell.
+    of_feature = {"n": "rows", "mean": VALUE, "spread": "0D", "low": VALUE, "high": VALUE}
+    summaries = (
+        long_form(cells, ["mean", *history.features], "double", keep=["is_late", "rows", *moments])
+        .where(f"{VALUE} IS NOT NULL")
+        .selectExpr(COLUMN, "is_late", *(f"IF({COLUMN} = 0, {name}, {of_feature[name]}) AS {name}" for name in moments))
+        .selectExpr("*", "IF(is_late, NULL, n) AS early", "IF(is_late, n, NULL) AS late")
     )
-    return sides.select(
-        F.lit([target, *history.features])[F.col("position")].alias("column_name"),
-        *sides.columns[1:],
-        F.expr("try_divide(oot_mean - dev_mean, dev_deviation) AS drift"),
+    is_constant = "min(IF(is_late, NULL, low)) = max(IF(is_late, NULL, high))"
+    sides = merged_per_column(
+        summaries,
+        columns,
+        dev_count="coalesce(sum(early), 0)",
+        oot_count="coalesce(sum(late), 0)",
+        dev_mean=weighted_mean("mean", "early"),
+        oot_mean=weighted_mean("mean", "late"),
+        dev_deviation=f"IF({is_constant}, 0D, sqrt({pooled_variance('early', 'mean', 'spread')}))",
     )
+    return sides.selectExpr("*", "try_divide(oot_mean - dev_mean, dev_deviation) AS drift")

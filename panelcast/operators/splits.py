@@ -6,6 +6,8 @@ import math
 from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +66,11 @@ def label_splits(
     return rows.where(F.col(period).isNotNull()).withColumn(SPLIT, split)
 
 
+def in_splits(splits: Sequence[str]) -> Column:
+    """A test for the given splits. Spark can push equalities, unlike ``isin``, through the labels into the scan."""
+    return reduce(or_, (F.col(SPLIT) == split for split in splits))
+
+
 def number_splits(
     rows: DataFrame, period: str, cut: date | None, order_by: Sequence[str], holdout_share: float
 ) -> tuple[DataFrame, int]:

@@ -1,21 +1,31 @@
-"""Compute an intermediate result once, keep it in the shared folder, and measure it on the way."""
+"""Compute an intermediate result once, keep it in the shared folder, and measure it on the way.
+
+Whether a table is broadcast, or handled in one task, is always decided from these measurements and
+never from what its size is expected to be.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import quoted
-from panelcast.session import broadcast_limit, shared_folder
+from panelcast.functions.sql import named, quoted
+from panelcast.session import broadcast_limit, group_limit, shared_folder
 
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed frame with its row count, its size in bytes and any further measures taken of it."""
+    """A checkpointed frame, or a part of one.
+
+    Attributes:
+        rows: The most rows that the frame has.
+        size: The most bytes that they take in a join's hash table.
+        measures: Further aggregates that were taken of the frame.
+    """
 
     frame: DataFrame
     rows: int
@@ -26,6 +36,24 @@ class Staged:
     def fits_broadcast(self) -> bool:
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def fits_one_task(self) -> bool:
+        return self.rows <= group_limit(self.frame.sparkSession) and self.fits_broadcast
+
+    def for_join(self) -> DataFrame:
+        """The frame with the join strategy that its size allows."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")
+
+    def for_grouping(self) -> DataFrame:
+        """The frame in one partition if it fits a task, so that aggregates and windows on it need no shuffle."""
+        return self.frame.coalesce(1) if self.fits_one_task else self.frame
+
+    def only(self, *columns: str) -> Staged:
+        """Some of the columns, with a smaller size if they are all of fixed width."""
+        frame = self.frame.selectExpr(*map(quoted, columns))
+        size = self.size if _variable_bytes(frame) else self.rows * _fixed_bytes(columns)
+        return replace(self, frame=frame, size=size)
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Write the frame to the shared folder, where it outlives any executor, and cut its lineage."""
@@ -33,41 +61,44 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, **aggregates: Column) -> Staged:
-    """Checkpoint the frame. Its size and the given aggregates are observed in the same pass."""
+def stage(frame: DataFrame, **aggregates: Column | str) -> Staged:
+    """Checkpoint the frame. Its size and the given aggregates, as columns or SQL, are observed in the same pass."""
     observation = Observation()
-    extent = [F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum({_row_bytes(frame)}), 0) AS _size")]
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = checkpoint(frame.observe(observation, *extent, *extras))
+    wanted = {"_rows": "count(1)", "_size": f"coalesce(sum({_row_bytes(frame)}), 0)", **aggregates}
+    as_text = {name: sql for name, sql in wanted.items() if isinstance(sql, str)}
+    as_columns = [column.alias(name) for name, column in wanted.items() if name not in as_text]
+    stored = checkpoint(frame.observe(observation, *named(**as_text), *as_columns))
     measures = dict(observation.get)
     return Staged(stored, measures.pop("_rows"), measures.pop("_size"), measures)
 
 
-def stage_parts(frame: DataFrame, part: str, parts: int) -> list[Staged]:
+def stage_parts(frame: DataFrame, part: str, parts: int, **aggregates: Column | str) -> list[Staged]:
     """Stage several tables that are stacked in one frame and numbered by ``part``, each with its own size."""
-    measures, row_bytes = {}, _row_bytes(frame)
-    for number in range(parts):
-        measures[f"rows_{number}"] = F.expr(f"count_if({quoted(part)} = {number})")
-        measures[f"size_{number}"] = F.expr(f"coalesce(sum(IF({quoted(part)} = {number}, {row_bytes}, 0)), 0)")
-    whole = stage(frame, **measures)
+    members = [f"{quoted(part)} = {number}" for number in range(parts)]
+    row_counts = ", ".join(f"count_if({member})" for member in members)
+    sizes = ", ".join(f"sum(IF({member}, {_row_bytes(frame)}, 0))" for member in members)
+    whole = stage(frame, _part_rows=f"array({row_counts})", _part_sizes=f"array({sizes})", **aggregates)
+    measures = dict(whole.measures)
     return [
-        Staged(
-            whole.frame.where(f"{quoted(part)} = {number}").drop(part),
-            whole.measures[f"rows_{number}"],
-            whole.measures[f"size_{number}"],
-        )
-        for number in range(parts)
+        Staged(whole.frame.where(member).drop(part), rows, size or 0, measures)
+        for member, rows, size in zip(members, measures.pop("_part_rows"), measures.pop("_part_sizes"))
     ]
 
 
 def _row_bytes(frame: DataFrame) -> str:
     """SQL for the memory that a row takes in a join's hash table."""
-    terms = [f"{32 + 8 * len(frame.columns)}L"]
+    return " + ".join([f"{_fixed_bytes(frame.columns)}L", *_variable_bytes(frame)])
+
+
+def _fixed_bytes(columns: Sequence[str]) -> int:
+    return 32 + 8 * len(columns)
+
+
+def _variable_bytes(frame: DataFrame) -> list[str]:
+    terms = []
     for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
+        if kind.startswith(("string", "binary")):
             terms.append(f"coalesce(octet_length({quoted(name)}) + 8, 0)")
-        elif kind == "array<double>":
-            terms.append(f"coalesce(8 * array_size({quoted(name)}) + 16, 0)")
         elif kind.startswith(("array", "map", "struct")):
-            terms.append(f"coalesce(4 * octet_length(string({quoted(name)})), 0)")
-    return " + ".join(terms)
+            terms.append(f"coalesce(8 * octet_length(string({quoted(name)})), 0)")
+    return terms

@@ -8,24 +8,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import AMOUNT, MONTH, TOTAL
-from panelcast.functions.dates import SEASON_FEATURES, cyclical_month, month_number
+from panelcast.functions.dates import SEASON_FEATURES, calendar_date, cyclical_month, months_apart
 from panelcast.functions.rolling import STEP, RollingFeatures
 from panelcast.functions.sql import name_list, quoted
 from panelcast.operators.joins import join_staged, split_hot
 from panelcast.operators.ordering import with_positions
-from panelcast.operators.panel import IS_FILLED, MonthlySeries, cell_totals
+from panelcast.operators.panel import IS_FILLED, MonthlySeries, cell_totals, is_placed
 from panelcast.operators.staging import Staged, stage
 from panelcast.session import concurrently, group_limit
 
-
-def panel_feature_names(keys: Sequence[str], features: RollingFeatures) -> list[str]:
-    return [*SEASON_FEATURES, *features.names("_".join(keys))]
+# The number of a panel's key and month, and what stands for it where the panel has no such cell.
+CELL, NO_CELL = "_cell", -1
 
 
 def feature_panel(series: MonthlySeries, features: RollingFeatures, months_ahead: int = 0) -> DataFrame:
@@ -39,29 +38,33 @@ def feature_panel(series: MonthlySeries, features: RollingFeatures, months_ahead
 
 @dataclass(frozen=True)
 class History:
-    """A staged feature panel, which gives any row the features of its key and month."""
+    """A staged feature panel, which gives any row the ``features`` of its series and month, the ``keys``."""
 
     panel: Staged
     keys: tuple[str, ...]
+    features: tuple[str, ...]
 
     @classmethod
-    def of(cls, series: MonthlySeries, features: RollingFeatures, months_ahead: int = 0) -> History:
+    def of(cls, series: MonthlySeries, features: RollingFeatures, months_ahead: int = 0, family: str = "") -> History:
+        """The history of the features whose name contains ``family``. No others are computed."""
         keys = (*series.keys, MONTH)
-        columns = map(quoted, [*keys, *panel_feature_names(series.keys, features)])
-        return cls(stage(feature_panel(series, features, months_ahead).selectExpr(*columns)), keys)
-
-    @property
-    def features(self) -> list[str]:
-        return [name for name in self.panel.frame.columns if name not in self.keys]
+        names = tuple(name for name in (*SEASON_FEATURES, *features.names("_".join(series.keys))) if family in name)
+        panel = feature_panel(series, features, months_ahead)
+        numbered = panel.selectExpr(*map(quoted, keys + names), f"monotonically_increasing_id() AS {CELL}")
+        return cls(stage(numbered), keys, names)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with their features, which are null where the panel lacks the key or month."""
-        return join_staged(rows, self.panel, self.keys)
+        return join_staged(rows, self.panel, self.keys).drop(CELL)
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``CELL``."""
+        located = join_staged(rows, self.panel.only(*self.keys, CELL), self.keys)
+        return located.withColumn(CELL, F.expr(f"coalesce({CELL}, {NO_CELL})"))
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a column that says whether the panel has their key and month."""
-        cells = replace(self.panel, frame=self.panel.frame.select(*self.keys, F.lit(True).alias(name)))
-        return join_staged(rows, cells, self.keys).withColumn(name, F.col(name).isNotNull())
+        return self.locate(rows).selectExpr(f"* EXCEPT ({CELL})", f"{CELL} != {NO_CELL} AS {quoted(name)}")
 
 
 def with_monthly_features(rows: DataFrame, key: str, features: RollingFeatures, value: str = AMOUNT) -> DataFrame:
@@ -70,25 +73,25 @@ def with_monthly_features(rows: DataFrame, key: str, features: RollingFeatures,
     Ordinary keys take a single shuffle. The rows of hot keys are not shuffled at all: they are
     summed per month first, and look their features up. Rows without a key or month get nulls.
     """
-    is_placed = F.col(key).isNotNull() & F.col(MONTH).isNotNull()
-    placed = rows.where(is_placed)
+    placed = rows.where(is_placed([key]))
     first_month, (ordinary, hot) = concurrently(
-        rows.sparkSession, [lambda: placed.agg(month_number(F.min(MONTH))).first()[0], lambda: split_hot(placed, [key])]
+        rows.sparkSession, lambda: placed.agg(F.min(MONTH)).first()[0], lambda: split_hot(placed, [key])
     )
 
     def along_calendar(frame: DataFrame, amount: str, kept: Sequence[str]) -> DataFrame:
+        # One row of each month carries the month's total, and the windows add up those rows only.
         timeline = f"PARTITION BY {quoted(key)} ORDER BY {STEP}"
         opens_month = f"NOT (lag({STEP}) OVER ({timeline}) <=> {STEP})"
         month_total = f"sum({quoted(amount)}) OVER ({timeline} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-        stepped = frame.withColumn(STEP, month_number(MONTH) - F.lit(first_month).cast("int") + 1)
+        stepped = frame.withColumn(STEP, months_apart(calendar_date(first_month), MONTH) + 1)
         totalled = stepped.selectExpr("*", f"IF({opens_month}, {month_total}, NULL) AS _month_total")
         return _derive(totalled, kept, features.over_calendar("_month_total", quoted(key)), features.derived(key))
 
     result = along_calendar(ordinary, value, rows.columns)
     if hot is not None:
-        hot_months = stage(along_calendar(cell_totals(hot, [key], value=value), TOTAL, [key, MONTH]))
+        hot_months = stage(along_calendar(cell_totals(hot, [key], value), TOTAL, [key, MONTH]))
         result = result.unionByName(join_staged(hot, hot_months, [key, MONTH]))
-    return result.unionByName(rows.where(~is_placed), allowMissingColumns=True)
+    return result.unionByName(rows.where(f"NOT ({is_placed([key])})"), allowMissingColumns=True)
 
 
 def with_sequence_features(
@@ -106,7 +109,7 @@ def with_sequence_features(
         numbered, _ = with_positions(hot, [key, *order_by], "_position")
         own, last_reached = f"_position DIV {length}", f"(_position + {features.reach}) DIV {length}"
         copies = numbered.selectExpr("*", f"explode(sequence({own}, {last_reached})) AS _piece")
-        pieces = pieces.unionByName(copies.selectExpr("*", f"_piece != {own} AS _is_lead_in").drop("_position"))
+        pieces = pieces.unionByName(copies.selectExpr("* EXCEPT (_position)", f"_piece != {own} AS _is_lead_in"))
 
     order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by)
     aggregates = features.over_rows(quoted(value), f"PARTITION BY {quoted(key)}, _piece ORDER BY {order}")
@@ -115,6 +118,8 @@ def with_sequence_features(
     return result.where("NOT _is_lead_in").drop("_is_lead_in").unionByName(keyless, allowMissingColumns=True)
 
 
-def _derive(frame: DataFrame, kept: Sequence[str], aggregates: Mapping[str, str], derived: Mapping[str, str]) -> DataFrame:
+def _derive(
+    frame: DataFrame, kept: Sequence[str], aggregates: Mapping[str, str], derived: Mapping[str, str]
+) -> DataFrame:
     windowed = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in aggregates.items()))
     return windowed.selectExpr(*map(quoted, kept), *(f"{sql} AS {quoted(name)}" for name, sql in derived.items()))

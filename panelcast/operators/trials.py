@@ -17,7 +17,7 @@ _SEARCH = ("search_id", "metric")
 
 def trial_score() -> Column:
     """The mean fold score; null for a failed trial, whose scores are absent, incomplete or not finite."""
-    return finite(F.expr("try_divide(aggregate(fold_scores, 0D, (sum, score) -> sum + score), size(fold_scores))"))
+    return F.expr(finite("try_divide(aggregate(fold_scores, 0D, (sum, score) -> sum + score), size(fold_scores))"))
 
 
 def best_trials(trials: DataFrame) -> DataFrame:

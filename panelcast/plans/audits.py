@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import ACTUAL, BRANCH, CATEGORY, CENTRAL, CODES, COOPERATIVE, MODEL, PERIOD, POSITION, PREDICTION, ROW_ID
+from panelcast.columns import ACTUAL, CATEGORY, CODES, MODEL, PERIOD, POSITION, PREDICTION, ROW_ID, SCORE_ID
 from panelcast.operators import audit
-from panelcast.operators.joins import salted_join
+from panelcast.operators.matchups import head_to_head
 from panelcast.operators.trials import best_trials, leakage_check
 from panelcast.session import run_folder
 from panelcast.sources.store import publish
 from panelcast.sources.tables import read_score_log, read_scores, read_stored_contracts, read_trials
 
-SCORE_ID = "score_id"
-ORGANISATION = {"central": CENTRAL, "cooperative": COOPERATIVE, "branch": BRANCH}
+# The lender's levels from the top down, with the code that each adds.
+ORGANISATION = dict(zip(("central", "cooperative", "branch"), CODES))
 
 
 def audit_scored_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every report on the logged predictions, and return each model's headline errors."""
-    reports = audit.audit_reports(read_scores(spark, data_dir).drop("scored_at", ROW_ID, CATEGORY), [MODEL], [PERIOD, SCORE_ID])
+    """Write every report on the logged predictions, and return each model's headline errors.
+
+    The output folder gets ``metrics`` and the tables of ``audit.audit_reports``.
+    """
+    scored = read_scores(spark, data_dir).drop("scored_at", ROW_ID, CATEGORY)
+    reports = audit.audit_reports(scored, [MODEL], [PERIOD, SCORE_ID])
     reports["metrics"] = audit.error_metrics(read_score_log(spark, data_dir), [MODEL]).drop("bias_share")
     return publish(spark, reports, output_dir or run_folder(spark, "log-audit"))["metrics"]
 
@@ -60,14 +64,13 @@ def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's actual and predicted volume per branch, cooperative and central, and for the whole lender."""
-    codes = read_stored_contracts(spark, data_dir).select(ROW_ID, *CODES)
-    scored = read_scores(spark, data_dir).select(ROW_ID, MODEL, ACTUAL, PREDICTION)
-    return audit.hierarchy_reconciliation(salted_join(scored, codes, [ROW_ID]), [MODEL], ORGANISATION)
+    contracts = read_stored_contracts(spark, data_dir)
+    return audit.hierarchy_reconciliation(read_scores(spark, data_dir), [MODEL], contracts, ROW_ID, ORGANISATION)
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models compared on just the contracts that both have scored."""
-    return audit.head_to_head(read_scores(spark, data_dir), MODEL, ROW_ID, SCORE_ID)
+    return head_to_head(read_scores(spark, data_dir), MODEL, ROW_ID, SCORE_ID)
 
 
 def threshold_split(spark: SparkSession, data_dir: str, threshold: float = audit.THRESHOLD) -> DataFrame:

@@ -12,10 +12,11 @@ from panelcast.columns import ACTUAL, AMOUNT, CALIBRATED, CATEGORY, MONTH, PERIO
 from panelcast.functions import errors
 from panelcast.functions.dates import shift_month, wall_clock
 from panelcast.ml.baseline import seasonal_baseline
-from panelcast.ml.forecaster import Candidate, Forecaster
+from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import Ridge
 from panelcast.ml.recursive import recursive_forecast
 from panelcast.ml.stages import Calibrator
+from panelcast.ml.training import Candidate
 from panelcast.operators.audit import volume_totals
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.periods import exclude_period, out_of_time_cut
@@ -32,7 +33,7 @@ def rolling_origin_backtest(
     table = ModelTable.read(spark, data_dir, settings)
     rows, is_learnable = table.rows.dropna(subset=[PERIOD, AMOUNT]), F.col(AMOUNT) >= 0
     monthly = rows.groupBy(MONTH).agg(F.count_if(is_learnable))
-    history, learnable = concurrently(spark, [lambda: table.history, lambda: dict(monthly.collect())])
+    history, learnable = concurrently(spark, lambda: table.history, lambda: dict(monthly.collect()))
 
     def replay(month: date, train_rows: int) -> tuple:
         is_earlier = F.col(PERIOD) < wall_clock(month)
@@ -41,9 +42,10 @@ def rolling_origin_backtest(
         scored = forecaster.score(current, history).withColumnRenamed(AMOUNT, ACTUAL)
         return month, train_rows, *scored.agg(*volume_totals(), errors.mae(), errors.wmape_signed()).first()
 
-    months = [month for month in sorted(learnable) if month >= shift_month(max(learnable), -settings.out_of_time_offset)]
+    cut = shift_month(max(learnable), -settings.out_of_time_offset) if learnable else None
+    months = [month for month in sorted(learnable) if month >= cut]
     sizes = {month: sum(count for earlier, count in learnable.items() if earlier < month) for month in months}
-    replays = concurrently(spark, [partial(replay, month, size) for month, size in sizes.items() if size])
+    replays = concurrently(spark, *(partial(replay, month, size) for month, size in sizes.items() if size))
     measures = "contracts bigint, actual_total double, predicted_total double, mae double, wmape double"
     return summary_frame(spark, replays, f"month date, train_rows bigint, {measures}")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.columns import CATEGORY, MODEL, PREDICTION, ROW_ID
+from panelcast.columns import CATEGORY, MODEL, PREDICTION, ROW_ID, SCORE_ID
 from panelcast.ml.stages import Calibrator
 from panelcast.operators import calibration
 from panelcast.settings import DEFAULTS, ForecastSettings
@@ -13,17 +13,20 @@ from panelcast.sources.tables import read_score_log, read_scores
 
 def out_of_time_report(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Each model's fit, error and bias on its latest months, and its error after calibration."""
-    return calibration.out_of_time_report(read_scores(spark, data_dir), [MODEL], settings.factor, settings.out_of_time_offset)
+    scored = read_scores(spark, data_dir)
+    return calibration.out_of_time_report(scored, [MODEL], settings.factor, settings.out_of_time_offset)
 
 
 def calibrate_predictions(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Every logged prediction with the business factor applied."""
-    return Calibrator(settings.factor).transform(read_score_log(spark, data_dir).select("score_id", MODEL, ROW_ID, PREDICTION))
+    predictions = read_score_log(spark, data_dir).select(SCORE_ID, MODEL, ROW_ID, PREDICTION)
+    return Calibrator(settings.factor).transform(predictions)
 
 
 def monthly_calibration(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Month by month, whether calibration brings each model's out-of-time volume closer to the actual one."""
-    return calibration.monthly_calibration(read_scores(spark, data_dir), [MODEL], settings.factor, settings.out_of_time_offset)
+    scored = read_scores(spark, data_dir)
+    return calibration.monthly_calibration(scored, [MODEL], settings.factor, settings.out_of_time_offset)
 
 
 def calibration_search(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -31,9 +34,12 @@ def calibration_search(spark: SparkSession, data_dir: str, settings: ForecastSet
     return calibration.factor_sweep(read_scores(spark, data_dir), [MODEL], settings.out_of_time_offset)
 
 
-def category_calibration_backtest(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+def category_calibration_backtest(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS
+) -> DataFrame:
     """The best factor per model and category, learned on earlier months and judged on the out-of-time ones."""
-    return calibration.group_factor_backtest(read_scores(spark, data_dir), [MODEL], CATEGORY, settings.out_of_time_offset)
+    scored = read_scores(spark, data_dir)
+    return calibration.group_factor_backtest(scored, [MODEL], CATEGORY, settings.out_of_time_offset)
 
 
 def rolling_recalibration(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:

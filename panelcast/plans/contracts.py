@@ -7,13 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import BORROWER, CATEGORY, PERIOD, POSITION, ROW_ID, VALUE
+from panelcast.columns import BORROWER, CATEGORY, FEED_ID, PERIOD, POSITION, ROW_ID, VALUE
 from panelcast.functions.dates import cyclical_month, date_parts, month_offset, parse_period
 from panelcast.operators import periods
 from panelcast.operators.feed import PARSED_PERIOD
 from panelcast.operators.ordering import head_rows, with_positions
-from panelcast.operators.profiling import distinct_counts, duplicate_keys, require_unique, union_all
-from panelcast.plans.model_table import log_exclusions
+from panelcast.operators.profiling import distinct_counts, duplicate_keys, require_unique
+from panelcast.operators.reshaping import union_all
 from panelcast.settings import DEFAULTS, ForecastSettings
 from panelcast.sources.tables import read_feed, read_stored_contracts
 
@@ -35,7 +35,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str, strict: str | None
     }
     if strict:
         require_unique(contracts, grains[strict])
-    return union_all(duplicate_keys(contracts, keys).select(F.lit(grain).alias("grain"), "*") for grain, keys in grains.items())
+    reports = {grain: duplicate_keys(contracts, keys) for grain, keys in grains.items()}
+    return union_all(report.select(F.lit(grain).alias("grain"), "*") for grain, report in reports.items())
 
 
 def column_roles(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -60,10 +61,16 @@ def sorted_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered
 
 
-def exclude_period(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, strict: bool = False) -> DataFrame:
-    """The feed without the excluded period. Unreadable dates stay, or fail the job if ``strict``."""
-    feed = read_feed(spark, data_dir).select("feed_id", ROW_ID, PERIOD, parse_period(PERIOD, strict).alias(PARSED_PERIOD))
-    log_exclusions(periods.exclusion_audit(feed, PARSED_PERIOD, settings.excluded))
+def exclude_period(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, strict: bool = False
+) -> DataFrame:
+    """The feed without the excluded period; the count and share of the removed rows go to the log.
+
+    Rows with an unreadable date stay, or fail the job if ``strict``.
+    """
+    parsed = parse_period(PERIOD, strict).alias(PARSED_PERIOD)
+    feed = read_feed(spark, data_dir).select(FEED_ID, ROW_ID, PERIOD, parsed)
+    periods.log_exclusions(periods.exclusion_audit(feed, PARSED_PERIOD, settings.excluded))
     return periods.exclude_period(feed, PARSED_PERIOD, settings.excluded)
 
 

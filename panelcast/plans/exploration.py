@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import AMOUNT, CATEGORY, CONTRACT_COUNT, CONTRACTS, MONTH, PERIOD, ROW_ID, SIDE_MEASURES
-from panelcast.functions.rolling import LEVEL
+from panelcast.functions.rolling import LEVEL, RollingFeatures
 from panelcast.operators import profiling
 from panelcast.operators.bootstrap import bootstrap_mean_interval
 from panelcast.operators.correlation import correlation_matrix, distinct_pairs, rank_against, target_correlations
 from panelcast.operators.periods import exclude_period
 from panelcast.operators.screening import drift, single_column_fit
-from panelcast.operators.staging import checkpoint
+from panelcast.operators.staging import stage
+from panelcast.operators.temporal import History
 from panelcast.plans.model_table import ModelTable
-from panelcast.session import run_folder
+from panelcast.session import concurrently, run_folder
 from panelcast.settings import DEFAULTS, ForecastSettings
 from panelcast.sources.store import publish
 from panelcast.sources.tables import read_contracts
@@ -30,21 +31,24 @@ def explore_model_table(
 
 def exploration_reports(table: ModelTable) -> dict[str, DataFrame]:
     """The reports by name: ``columns``, ``correlations``, ``lag_nulls`` and ``seasonal_profile``."""
-    matrix = checkpoint(_measure_correlations(table))
+    matrix, profile = concurrently(
+        table.spark, lambda: stage(_measure_correlations(table)).for_grouping(), lambda: _seasonal_profile(table.rows)
+    )
     nulls = profiling.null_counts(table.rows, [name for name in table.rows.columns if name != PERIOD]).unionByName(
         profiling.null_counts(table.history.attach(table.cells), table.history.features, weight=CONTRACTS)
     )
     return {
         "columns": nulls.join(target_correlations(matrix, AMOUNT), "column_name", "left"),
         "correlations": distinct_pairs(matrix),
-        "lag_nulls": _lag_nulls(table),
-        "seasonal_profile": _seasonal_profile(table.rows),
+        "lag_nulls": _lag_nulls(table, table.history),
+        "seasonal_profile": profile,
     }
 
 
 def lag_nulls_by_month(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Per month, how many contracts lack their category's longest lag. It shows which months to exclude."""
-    return _lag_nulls(ModelTable.read(spark, data_dir, settings))
+    table = ModelTable.read(spark, data_dir, settings)
+    return _lag_nulls(table, History.of(table.series, RollingFeatures(settings.features.shifts, widths=())))
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -55,10 +59,10 @@ def correlation_pairs(spark: SparkSession, data_dir: str, settings: ForecastSett
 def level_correlation_matrix(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, family: str = f"{LEVEL}_"
 ) -> DataFrame:
-    """All correlations among the amount and the features whose name contains ``family``, ranked against the amount."""
+    """All correlations among the amount and one ``family`` of features, ranked against the amount."""
     table = ModelTable.read(spark, data_dir, settings)
-    columns = [AMOUNT, *(name for name in table.history.features if family in name)]
-    return rank_against(correlation_matrix(table.rows, columns, table.history), AMOUNT, "target_rank")
+    history = History.of(table.series, settings.features, family=family)
+    return rank_against(correlation_matrix(table.rows, [AMOUNT, *history.features], history), AMOUNT, "target_rank")
 
 
 def top_category_contracts(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -104,9 +108,9 @@ def _measure_correlations(table: ModelTable) -> DataFrame:
     return correlation_matrix(table.rows, [AMOUNT, *SIDE_MEASURES, *table.history.features], table.history)
 
 
-def _lag_nulls(table: ModelTable) -> DataFrame:
+def _lag_nulls(table: ModelTable, history: History) -> DataFrame:
     longest_lag = f"{LEVEL}_{CATEGORY}_shift_{max(table.settings.features.shifts)}"
-    nulls = profiling.nulls_by_month(table.history.attach(table.all_cells), longest_lag, weight=CONTRACTS)
+    nulls = profiling.nulls_by_month(history.attach(table.all_cells), longest_lag, weight=CONTRACTS)
     return nulls.withColumnsRenamed({"rows": CONTRACTS, "nulls": "null_lags"})
 
 

@@ -41,7 +41,7 @@ LEVEL_FEATURES = RollingFeatures(statistics=(LEVEL, VOLATILITY))
 def build_model_table(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Each contract outside the excluded period, with its category's seasonal, lag and rolling features."""
     table = ModelTable.read(spark, data_dir, settings)
-    _, wide = concurrently(spark, [table.check, table.with_features])
+    _, wide = concurrently(spark, table.check, table.with_features)
     return wide
 
 
@@ -66,26 +66,35 @@ def category_feature_panel(spark: SparkSession, data_dir: str, settings: Forecas
     return feature_panel(series, settings.features).drop(CONTRACTS)
 
 
-def branch_rolling_features(spark: SparkSession, data_dir: str, features: RollingFeatures = BRANCH_FEATURES) -> DataFrame:
+def branch_rolling_features(
+    spark: SparkSession, data_dir: str, features: RollingFeatures = BRANCH_FEATURES
+) -> DataFrame:
     """Every branch in every month, with its volume and its short-term level and volatility."""
     series = MonthlySeries.from_rows(read_contracts(spark, data_dir), [BRANCH])
     return feature_panel(series, features).drop(CONTRACTS, *SEASON_FEATURES)
 
 
-def borrower_activity_features(spark: SparkSession, data_dir: str, features: RollingFeatures = BORROWER_FEATURES) -> DataFrame:
+def borrower_activity_features(
+    spark: SparkSession, data_dir: str, features: RollingFeatures = BORROWER_FEATURES
+) -> DataFrame:
     """Each contract with its own borrower's volume and activity in the months before it."""
     contracts = read_contracts(spark, data_dir).select(ROW_ID, BORROWER, MONTH, AMOUNT)
     return with_monthly_features(contracts, BORROWER, features).drop(AMOUNT)
 
 
-def contract_sequence_features(spark: SparkSession, data_dir: str, features: RollingFeatures = SEQUENCE_FEATURES) -> DataFrame:
+def contract_sequence_features(
+    spark: SparkSession, data_dir: str, features: RollingFeatures = SEQUENCE_FEATURES
+) -> DataFrame:
     """Each contract with features of its borrower's previous contracts."""
     contracts = read_contracts(spark, data_dir).select(ROW_ID, BORROWER, PERIOD, AMOUNT)
     return with_sequence_features(contracts, BORROWER, [PERIOD, ROW_ID], features).drop(PERIOD)
 
 
 def multi_series_features(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = (PURPOSE, CENTRAL), features: RollingFeatures = LEVEL_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = (PURPOSE, CENTRAL),
+    features: RollingFeatures = LEVEL_FEATURES,
 ) -> DataFrame:
     """Each contract with the history of several series it belongs to. Every key has a panel of its own."""
     contracts = read_contracts(spark, data_dir)
@@ -94,7 +103,7 @@ def multi_series_features(
         return History.of(MonthlySeries.from_rows(contracts, [key]), features)
 
     rows = contracts.select(ROW_ID, MONTH, *keys)
-    for history in concurrently(spark, [partial(history_of, key) for key in keys]):
+    for history in concurrently(spark, *(partial(history_of, key) for key in keys)):
         rows = history.attach(rows).drop(*SEASON_FEATURES)
     return rows.withColumns(cyclical_month(MONTH))
 

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import AMOUNT, CATEGORY, CONTRACTS, MONTH, PERIOD, ROW_ID, TOTAL, VALUE
-from panelcast.operators.feed import (
-    ACCEPTED,
-    PARSED_PERIOD,
-    STATUS,
-    standing_versions,
-    update_totals,
-    upsert,
-    usable_messages,
-    validate_messages,
-)
+from panelcast.columns import AMOUNT, CATEGORY, CONTRACTS, FEED_ID, MONTH, PERIOD, ROW_ID, TOTAL, VALUE
+from panelcast.operators import feed
+from panelcast.operators.feed import ACCEPTED, PARSED_PERIOD, STATUS, VERSION_ORDER
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.staging import checkpoint
 from panelcast.operators.temporal import feature_panel
@@ -28,25 +22,24 @@ from panelcast.sources.tables import for_modelling, read_contracts, read_feed, r
 def ingest_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's new messages to ``messages`` or ``quarantine``, and return every message's status."""
     output_dir = output_dir or run_folder(spark, "ingest")
-    messages = checkpoint(validate_messages(read_feed(spark, data_dir)))
-    is_accepted = F.col(STATUS) == ACCEPTED
+    messages = checkpoint(feed.validate_messages(read_feed(spark, data_dir)))
 
     def append_new(name: str, rows: DataFrame) -> None:
         table = VersionedTable(spark, f"{output_dir}/{name}")
         stored = table.appended()
-        table.write(rows if stored is None else rows.join(stored, "feed_id", "left_anti"))
+        table.write(rows if stored is None else rows.join(stored, FEED_ID, "left_anti"))
 
     concurrently(
         spark,
-        [lambda: append_new("messages", messages.where(is_accepted)), lambda: append_new("quarantine", messages.where(~is_accepted))],
+        partial(append_new, "messages", messages.where(F.col(STATUS) == ACCEPTED)),
+        partial(append_new, "quarantine", messages.where(F.col(STATUS) != ACCEPTED)),
     )
-    return messages.select("feed_id", ROW_ID, PERIOD, PARSED_PERIOD, F.col(VALUE).alias(AMOUNT), "deliveries", STATUS)
+    return messages.select(FEED_ID, ROW_ID, PERIOD, PARSED_PERIOD, F.col(VALUE).alias(AMOUNT), "deliveries", STATUS)
 
 
 def merge_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the contracts with the feed's latest versions applied as the table ``contracts``, and return it."""
-    changes = standing_versions(usable_messages(read_feed(spark, data_dir)))
-    merged = upsert(read_stored_contracts(spark, data_dir), changes)
+    merged = feed.upsert(read_stored_contracts(spark, data_dir), feed.usable_messages(read_feed(spark, data_dir)))
     return VersionedTable(spark, f"{output_dir or run_folder(spark, 'merge')}/contracts").write(merged)
 
 
@@ -56,12 +49,15 @@ def refresh_feature_panel(
     """Bring the stored ``feature_panel`` up to date with the feed, storing it first if there is none.
 
     The contracts must be those from before the feed, because they say which months a correction leaves.
+    The feed may have grown since the last refresh.
     """
     panel = VersionedTable(spark, f"{output_dir or run_folder(spark, 'refresh')}/feature_panel")
     contracts = read_contracts(spark, data_dir)
-    if not panel.versions():
-        panel.write(feature_panel(MonthlySeries.from_rows(contracts, [CATEGORY]), settings.features))
-    stored_totals = panel.latest().where(F.col(CONTRACTS) > 0).select(CATEGORY, MONTH, CONTRACTS, TOTAL)
-    feed = read_feed(spark, data_dir).select("feed_id", "sent_at", ROW_ID, PERIOD, CATEGORY, VALUE)
-    totals = update_totals(stored_totals, contracts, for_modelling(standing_versions(usable_messages(feed))), [CATEGORY])
+    if panel.versions():
+        stored = panel.latest()
+    else:
+        stored = panel.write(feature_panel(MonthlySeries.from_rows(contracts, [CATEGORY]), settings.features))
+    stored_totals = stored.where(F.col(CONTRACTS) > 0).select(CATEGORY, MONTH, CONTRACTS, TOTAL)
+    messages = read_feed(spark, data_dir).select(*VERSION_ORDER, ROW_ID, PERIOD, CATEGORY, VALUE)
+    totals = feed.update_totals(stored_totals, contracts, for_modelling(feed.usable_messages(messages)), [CATEGORY])
     return panel.write(feature_panel(MonthlySeries.from_totals(totals, [CATEGORY]), settings.features)).drop(CONTRACTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -10,22 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import ACTUAL, AMOUNT, CATEGORY, CONTRACTS, MONTH, PERIOD, ROW_ID, SPLIT, TOTAL
-from panelcast.functions.dates import shift_month, wall_clock
+from panelcast.functions.dates import calendar_date, shift_month
 from panelcast.functions.sql import quoted
-from panelcast.ml.forecaster import Candidate, Forecaster
-from panelcast.operators.panel import MonthlySeries, cell_totals
-from panelcast.operators.periods import exclude_period, exclusion_audit
+from panelcast.ml.forecaster import Forecaster
+from panelcast.ml.training import Candidate
+from panelcast.operators.panel import MonthlySeries, cell_totals, is_placed
+from panelcast.operators.periods import exclude_period, exclusion_audit, log_exclusions
 from panelcast.operators.profiling import require_unique
 from panelcast.operators.quantiles import bracket_extent
-from panelcast.operators.splits import TRAIN, label_splits
+from panelcast.operators.splits import TRAIN, in_splits, label_splits
 from panelcast.operators.staging import stage
 from panelcast.operators.temporal import History
 from panelcast.session import concurrently
 from panelcast.settings import DEFAULTS, ForecastSettings
 from panelcast.sources.tables import read_contracts
 
-log = logging.getLogger(__name__)
-
 
 def is_training_row() -> Column:
     """Train rows with an amount that a Tweedie or logarithmic model can learn from."""
@@ -50,21 +49,21 @@ class ModelTable:
     def __init__(self, contracts: DataFrame, settings: ForecastSettings = DEFAULTS) -> None:
         self.spark, self.settings = contracts.sparkSession, settings
         self._excluded = settings.excluded.whole_months()
-        series_month = F.when(F.col(CATEGORY).isNotNull(), F.col(MONTH))
+        series_month = f"IF({CATEGORY} IS NULL, NULL, {MONTH})"
         staged = stage(
-            cell_totals(contracts, [CATEGORY], *bracket_extent(ROW_ID)),
-            first=F.min(series_month),
-            last=F.max(series_month),
+            cell_totals(contracts, [CATEGORY], **bracket_extent(ROW_ID)),
+            first=f"min({series_month})",
+            last=f"max({series_month})",
             last_modelled=F.max(F.when(self._excluded.misses(MONTH), F.col(MONTH))),
         )
-        months = staged.measures
-        totals = staged.frame.dropna(subset=[CATEGORY, MONTH]).select(CATEGORY, MONTH, CONTRACTS, TOTAL)
+        first, last, last_modelled = (staged.measures[name] for name in ("first", "last", "last_modelled"))
+        totals = staged.frame.where(is_placed([CATEGORY])).select(CATEGORY, MONTH, CONTRACTS, TOTAL)
 
         self.rows = exclude_period(contracts, PERIOD, self._excluded)
-        self.all_cells = staged.frame
+        self.all_cells = staged.for_grouping()
         self.cells = exclude_period(self.all_cells, MONTH, self._excluded)
-        self.series = MonthlySeries(totals, (CATEGORY,), months["first"], months["last"])
-        self.cut: date | None = months["last_modelled"] and shift_month(months["last_modelled"], -settings.out_of_time_offset)
+        self.series = MonthlySeries(replace(staged, frame=totals), (CATEGORY,), first, last)
+        self.cut: date | None = last_modelled and shift_month(last_modelled, -settings.out_of_time_offset)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> ModelTable:
@@ -78,21 +77,24 @@ class ModelTable:
     @cached_property
     def split_rows(self) -> DataFrame:
         """The dated rows with their ``split``."""
-        development = self.cells.where(F.col(MONTH) < wall_clock(self.cut))
-        return label_splits(self.rows, PERIOD, self.cut, self.settings.row_order, self.settings.holdout_share, development)
+        order, share = self.settings.row_order, self.settings.holdout_share
+        development = self.cells.where(F.col(MONTH) < calendar_date(self.cut))
+        return label_splits(self.rows, PERIOD, self.cut, order, share, development)
 
     def training_rows(self) -> DataFrame:
         """The rows that models learn from. Every model also needs the history, so it is built meanwhile."""
-        _, rows = concurrently(self.spark, [lambda: self.history, lambda: self.split_rows])
+        _, rows = concurrently(self.spark, lambda: self.history, lambda: self.split_rows)
         return rows.where(is_training_row())
 
     def fit(self, candidate: Candidate) -> Forecaster:
+        """The candidate and its preparation, fitted on the training rows."""
         return Forecaster.fit(self.training_rows(), self.history, self.settings.roles, candidate, self.settings.factor)
 
     def score(self, forecaster: Forecaster, *splits: str) -> DataFrame:
         """The rows of the given splits, or of all, with ``actual``, ``prediction`` and ``calibrated``."""
-        rows = self.split_rows.where(F.col(SPLIT).isin(*splits)) if splits else self.split_rows
-        return forecaster.score(rows, self.history, is_training_row()).withColumnRenamed(AMOUNT, ACTUAL)
+        rows = self.split_rows.where(in_splits(splits)) if splits else self.split_rows
+        was_fitted_on = is_training_row() if not splits or TRAIN in splits else None
+        return forecaster.score(rows, self.history, was_fitted_on).withColumnRenamed(AMOUNT, ACTUAL)
 
     def with_features(self) -> DataFrame:
         """The wide table: every modelled contract beside its features."""
@@ -105,13 +107,5 @@ class ModelTable:
 
     def check(self) -> None:
         """Fail if the monthly totals repeat a category and month, and log what the exclusion removed."""
-        concurrently(
-            self.spark,
-            [lambda: require_unique(self.series.totals, [CATEGORY, MONTH]), lambda: log_exclusions(self.exclusions())],
-        )
-
-
-def log_exclusions(audit: DataFrame) -> None:
-    counts = audit.first()
-    share = 100 * (counts["removed_share"] or 0)
-    log.info("The excluded period removes %d of %d rows (%.1f%%)", counts["removed_rows"], counts["total_rows"], share)
+        require_unique(self.series.totals.for_grouping(), [CATEGORY, MONTH])
+        log_exclusions(self.exclusions())

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import ACTUAL, AMOUNT, PREDICTION, ROW_ID, SPLIT
 from panelcast.ml.boosting import TweedieBoosting
-from panelcast.ml.forecaster import LOG_PREDICTION, Candidate
+from panelcast.ml.forecaster import LOG_PREDICTION
 from panelcast.ml.linear import Ridge, TweedieLinear
+from panelcast.ml.training import Candidate
 from panelcast.operators.splits import OUT_OF_TIME, TEST, TRAIN
 from panelcast.plans.model_table import ModelTable, is_training_row
 from panelcast.settings import DEFAULTS, ForecastSettings
@@ -18,7 +19,9 @@ from panelcast.sources.tables import summary_frame
 QUICK_BOOSTING = TweedieBoosting(trees=10)
 
 
-def ridge_regression(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, ridge: Ridge = Ridge()) -> DataFrame:
+def ridge_regression(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, ridge: Ridge = Ridge()
+) -> DataFrame:
     """The linear baseline's predictions for the test and out-of-time contracts."""
     table = ModelTable.read(spark, data_dir, settings)
     return table.score(table.fit(Candidate(ridge)), TEST, OUT_OF_TIME).select(ROW_ID, SPLIT, ACTUAL, PREDICTION)

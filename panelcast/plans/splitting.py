@@ -40,7 +40,9 @@ def target_mean_by_split(spark: SparkSession, data_dir: str, settings: ForecastS
     return splits.mean_by_split(ModelTable.read(spark, data_dir, settings).split_rows, AMOUNT)
 
 
-def _numbered_splits(spark: SparkSession, data_dir: str, settings: ForecastSettings, order: Sequence[str]) -> tuple[DataFrame, int]:
+def _numbered_splits(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings, order: Sequence[str]
+) -> tuple[DataFrame, int]:
     contracts = exclude_period(read_contracts(spark, data_dir), PERIOD, settings.excluded.whole_months())
     cut = out_of_time_cut(contracts, PERIOD, settings.out_of_time_offset)
     keys = contracts.select(*dict.fromkeys([ROW_ID, MONTH, *order]))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.ml.forecaster import Candidate, Forecaster
 from panelcast.ml.linear import Ridge
+from panelcast.ml.persistence import load_forecaster, save_forecaster
+from panelcast.ml.training import Candidate
 from panelcast.plans.model_table import ModelTable
 from panelcast.session import run_folder
 from panelcast.settings import DEFAULTS, ForecastSettings
@@ -57,7 +58,7 @@ def stream_score_proposals(
     output_dir = output_dir or run_folder(spark, "proposal-scores")
     table, model_dir = ModelTable.read(spark, data_dir, settings), f"{output_dir}/model"
     if not VersionedTable(spark, model_dir).versions():
-        table.fit(candidate).save(spark, model_dir)
-    arriving = read_proposals(spark, data_dir, stream=True)
-    proposals.start_expected_volume(arriving, Forecaster.load(spark, model_dir), table.history, output_dir).awaitTermination()
+        save_forecaster(spark, table.fit(candidate), model_dir)
+    arriving, forecaster = read_proposals(spark, data_dir, stream=True), load_forecaster(spark, model_dir)
+    proposals.start_expected_volume(arriving, forecaster, table.history, output_dir).awaitTermination()
     return proposals.read_expected_volume(spark, output_dir)

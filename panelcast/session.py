@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -19,10 +20,19 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark remove the checkpoints of frames that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A search plans the same queries for every fold. These three spare it recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line of every column operation costs more than planning a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_STEPS_AT_ONCE = 8
+_folder_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, which ``settings`` extend or replace."""
@@ -37,7 +47,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def group_limit(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
-    return int(spark.conf.get(GROUP_ROWS, "100000"))
+    return int(spark.conf.get(GROUP_ROWS, "50000"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,13 +57,15 @@ def shared_folder(spark: SparkSession) -> str:
     falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelcast-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _folder_lock:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+        if folder is None:
+            if context.master.split("[")[0] != "local":
+                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="panelcast-")
+        if in_use is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -62,8 +74,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that launch Spark jobs side by side, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -18,7 +18,8 @@ BY_TIME = (MONTH, ROW_ID)
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """
+    """What is modelled, how the rows are split, and how predictions are calibrated.
+
     Attributes:
         features: The lags and windows of the category features.
         excluded: Months that feed the features but are not modelled. By default the first year,
@@ -42,5 +43,11 @@ class ForecastSettings:
     factor: float = 0.79
     roles: ColumnRoles = ColumnRoles()
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.holdout_share < 1 or self.out_of_time_offset < 0:
+            raise ValueError("The holdout share must lie from 0 to below 1, and the offset must not be negative")
+        if len(self.row_order) < 2 or self.row_order[-1] != ROW_ID:
+            raise ValueError(f"A row order needs at least one coarse column and must end in {ROW_ID}")
+
 
 DEFAULTS = ForecastSettings()

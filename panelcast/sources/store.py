@@ -38,6 +38,7 @@ class VersionedTable:
         return sorted((int(folder.rsplit("/v", 1)[1].split("-")[0]), folder) for folder in folders)
 
     def has(self, version: int) -> bool:
+        """Whether a write with this number is complete."""
         return any(number == version for number, _ in self.versions())
 
     def commit(self, fill: Callable[[str], None], version: int | None = None) -> str:
@@ -55,6 +56,7 @@ class VersionedTable:
         return self.spark.read.schema(frame.schema).parquet(self.commit(frame.write.parquet, version))
 
     def latest_folder(self) -> str:
+        """The folder of the newest version."""
         if not (versions := self.versions()):
             raise FileNotFoundError(f"Nothing complete is stored in {self.path}")
         return versions[-1][1]
@@ -65,9 +67,9 @@ class VersionedTable:
             return self.spark.read.parquet(self.latest_folder())
         return self.spark.read.schema(schema).parquet(*(folder for _, folder in self.versions()[-1:]))
 
-    def appended(self, before: int | None = None) -> DataFrame | None:
-        """The rows of all versions, or of those numbered below ``before``; None if there is no such version."""
-        folders = [folder for number, folder in self.versions() if before is None or number < before]
+    def appended(self, numbers: range | None = None) -> DataFrame | None:
+        """The rows of all versions, or of those with the given numbers; None if there is no such version."""
+        folders = [folder for number, folder in self.versions() if numbers is None or number in numbers]
         return self.spark.read.parquet(*folders) if folders else None
 
     def _locate(self, path: str):
@@ -78,6 +80,6 @@ class VersionedTable:
 def publish(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write each report as the newest version of the table of its name, and return them as stored."""
     writes = [partial(VersionedTable(spark, f"{output_dir}/{name}").write, frame) for name, frame in reports.items()]
-    stored = dict(zip(reports, concurrently(spark, writes)))
+    stored = dict(zip(reports, concurrently(spark, *writes)))
     log.info("Wrote %s to %s", ", ".join(reports), output_dir)
     return stored

@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``, in a data folder.
 
 Every reader turns NaN and infinite numbers into null, so that "missing" has one form downstream.
+The contracts are read with the schema of their files, so that further columns become model inputs.
+The message tables and logs have fixed schemas, and read the same as a table or as a stream.
 """
 
 from __future__ import annotations
@@ -9,13 +11,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.columns import ACTUAL, AMOUNT, CATEGORY, CODES, MODEL, MONTH, PERIOD, PREDICTION, ROW_ID, VALUE
+from panelcast.columns import ACTUAL, AMOUNT, CATEGORY, CODES, MONTH, PERIOD, PREDICTION, ROW_ID, VALUE
 from panelcast.functions.dates import month_start
-from panelcast.functions.numbers import finite
+from panelcast.functions.numbers import finite, is_finite
+from panelcast.functions.sql import quoted
 
 _DESCRIPTION = (
     "emitente_categoria string, finalidade string, produto string, "
@@ -25,36 +27,40 @@ _MEASURES = (
     "soma_total_maximos double, ticket_medio double, valor_juros double, "
     "valor_aliq_proagro double, contagem_contratos bigint"
 )
-CONTRACT_SCHEMA = f"row_id bigint, periodo timestamp_ntz, {_DESCRIPTION}, {_MEASURES}"
-FEED_SCHEMA = f"feed_id bigint, sent_at timestamp_ntz, row_id bigint, periodo string, {_DESCRIPTION}, {_MEASURES}"
-PROPOSAL_SCHEMA = f"proposal_id bigint, sent_at timestamp_ntz, periodo timestamp_ntz, {_DESCRIPTION}"
-SCORE_LOG_SCHEMA = (
-    "score_id bigint, scored_at timestamp_ntz, modelo string, row_id bigint, "
-    "periodo timestamp_ntz, emitente_categoria string, valor_real double, valor_previsto double"
-)
+SCHEMAS = {
+    "credit_contracts": f"row_id bigint, periodo timestamp_ntz, {_DESCRIPTION}, {_MEASURES}",
+    "contract_feed": (
+        f"feed_id bigint, sent_at timestamp_ntz, row_id bigint, periodo string, {_DESCRIPTION}, {_MEASURES}"
+    ),
+    "credit_proposals": f"proposal_id bigint, sent_at timestamp_ntz, periodo timestamp_ntz, {_DESCRIPTION}",
+    "scored_contracts": (
+        "score_id bigint, scored_at timestamp_ntz, modelo string, row_id bigint, "
+        "periodo timestamp_ntz, emitente_categoria string, valor_real double, valor_previsto double"
+    ),
+    "search_trials": (
+        "trial_id bigint, search_id bigint, metric string, algorithm string, log_target boolean, "
+        "params struct<tweedie_variance_power: double, n_estimators: int, learning_rate: double, num_leaves: int, "
+        "subsample: double, colsample_bytree: double, alpha: double>, fold_scores array<double>"
+    ),
+}
 
 # A backlog is worked off in micro-batches of at most this much input.
 MICRO_BATCH_BYTES = 64 * 2**30
 
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: finite(name) for name, kind in frame.dtypes if kind in ("double", "float")})
+    """The frame with null in place of every NaN and infinite number."""
+    columns = {quoted(name): kind in ("double", "float") for name, kind in frame.dtypes}
+    return frame.selectExpr(*(f"{finite(name)} AS {name}" if is_float else name for name, is_float in columns.items()))
 
 
 def scan_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """A Parquet table with its own schema. Fails, naming them, if required columns are absent."""
+    """A Parquet table with its own schema, its names in lower case. Fails, naming them, if required ones are absent."""
     frame = spark.read.parquet(path)
-    if absent := [name for name in required if name not in frame.columns]:
+    names = [name.lower() for name in frame.columns]
+    if absent := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
-    return null_non_finite(frame)
-
-
-def stream_parquet(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    """A table as a stream of its present and future files."""
-    # A file stream takes no plain file path, but it takes a pattern that matches a file or a folder.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-    return null_non_finite(reader.parquet(pattern))
+    return null_non_finite(frame.toDF(*names))
 
 
 def read_stored_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,50 +70,58 @@ def read_stored_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def for_modelling(contracts: DataFrame) -> DataFrame:
     """Stored contracts with their ``month``, and their value named ``amount``."""
-    return contracts.withColumnRenamed(VALUE, AMOUNT).withColumn(MONTH, month_start(PERIOD))
+    return _with_month(contracts.withColumnRenamed(VALUE, AMOUNT))
 
 
 def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated contracts, ``for_modelling``."""
     return for_modelling(read_stored_contracts(spark, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
     """New and corrected contracts as the branches send them, with the period still as text."""
-    if stream:
-        return stream_parquet(spark, data_dir, "contract_feed", FEED_SCHEMA)
-    return scan_parquet(spark, f"{data_dir}/contract_feed.parquet", ["feed_id", "sent_at", ROW_ID, PERIOD])
+    return null_non_finite(_read(spark, data_dir, "contract_feed", stream))
 
 
 def read_proposals(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
     """Contracts still to be valued, with their ``month``. Redelivered proposals are repeated."""
-    if stream:
-        proposals = stream_parquet(spark, data_dir, "credit_proposals", PROPOSAL_SCHEMA)
-    else:
-        proposals = scan_parquet(spark, f"{data_dir}/credit_proposals.parquet", ["proposal_id", PERIOD, CATEGORY])
-    return proposals.withColumn(MONTH, month_start(PERIOD))
+    return _with_month(_read(spark, data_dir, "credit_proposals", stream))
 
 
-def read_score_log(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
+def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction, with the columns ``month``, ``actual`` and ``prediction``."""
-    names = {"valor_real": ACTUAL, "valor_previsto": PREDICTION}
-    if stream:
-        log = stream_parquet(spark, data_dir, "scored_contracts", SCORE_LOG_SCHEMA)
-    else:
-        log = scan_parquet(spark, f"{data_dir}/scored_contracts.parquet", ["score_id", MODEL, PERIOD, *names])
-    return log.withColumnsRenamed(names).withColumn(MONTH, month_start(PERIOD))
+    return null_non_finite(_score_log(spark, data_dir, stream=False))
 
 
 def read_scores(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
-    """The logged predictions that can be judged: those with both an actual and a prediction."""
-    return read_score_log(spark, data_dir, stream).where(F.col(ACTUAL).isNotNull() & F.col(PREDICTION).isNotNull())
+    """The logged predictions that can be judged: those whose actual and prediction are both finite."""
+    return _score_log(spark, data_dir, stream).where(f"{is_finite(ACTUAL)} AND {is_finite(PREDICTION)}")
 
 
 def read_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of parameter searches, one row per candidate."""
-    return scan_parquet(spark, f"{data_dir}/search_trials.parquet", ["trial_id", "search_id", "metric", "fold_scores"])
+    return _read(spark, data_dir, "search_trials", stream=False)
 
 
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python values, such as a model's coefficients, made without a Spark job."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, stream: bool) -> DataFrame:
+    if not stream:
+        return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    # A file stream takes no plain file path, but it takes a pattern that matches a file or a folder.
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def _score_log(spark: SparkSession, data_dir: str, stream: bool) -> DataFrame:
+    log = _read(spark, data_dir, "scored_contracts", stream)
+    return _with_month(log.withColumnsRenamed({"valor_real": ACTUAL, "valor_previsto": PREDICTION}))
+
+
+def _with_month(frame: DataFrame) -> DataFrame:
+    return frame.withColumn(MONTH, month_start(PERIOD))

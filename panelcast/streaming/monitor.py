@@ -10,7 +10,10 @@ from panelcast.operators.audit import error_metrics
 from panelcast.sources.store import VersionedTable
 from panelcast.streaming.sinks import snapshot_writer, start
 
-_SCHEMA = f"{MODEL} string, {MONTH} date, scored_rows bigint, mae double, rmse double, wmape double, bias double, bias_label string"
+_SCHEMA = (
+    f"{MODEL} string, {MONTH} date, scored_rows bigint, "
+    "mae double, rmse double, wmape double, bias double, bias_label string"
+)
 
 
 def start_error_monitor(scored: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -20,4 +23,5 @@ def start_error_monitor(scored: DataFrame, output_dir: str, interval: str | None
 
 
 def read_monthly_errors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The errors as of the last finished micro-batch."""
     return VersionedTable(spark, f"{output_dir}/monthly_errors").latest(_SCHEMA)

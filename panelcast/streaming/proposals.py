@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.columns import CALIBRATED, CATEGORY, MONTH, PREDICTION
+from panelcast.columns import CALIBRATED, CATEGORY, MONTH, PREDICTION, PROPOSAL_ID, SENT_AT
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.temporal import History
 from panelcast.sources.store import VersionedTable
 from panelcast.streaming.sinks import snapshot_writer, start
 
-PROPOSAL_ID = "proposal_id"
 _VOLUME_SCHEMA = f"sent_date date, {MONTH} date, proposals bigint, predicted_total double, calibrated_total double"
 
 
@@ -35,12 +34,14 @@ def first_deliveries(proposals: DataFrame) -> DataFrame:
 
 def proposal_features(proposals: DataFrame, history: History) -> DataFrame:
     """Each proposal once, with its category's features and whether the panel has any for it."""
-    return history.attach(history.mark(first_deliveries(proposals.select(PROPOSAL_ID, CATEGORY, MONTH)), "has_history"))
+    distinct = first_deliveries(proposals.select(PROPOSAL_ID, CATEGORY, MONTH))
+    return history.attach(history.mark(distinct, "has_history"))
 
 
 def start_proposal_features(features: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of ``proposal_features`` to the Parquet table of that name."""
-    return start(features.writeStream.format("parquet").option("path", f"{output_dir}/proposal_features"), output_dir, interval)
+    writer = features.writeStream.format("parquet").option("path", f"{output_dir}/proposal_features")
+    return start(writer, output_dir, interval)
 
 
 def start_expected_volume(
@@ -48,11 +49,14 @@ def start_expected_volume(
 ) -> StreamingQuery:
     """Keep ``expected_volume`` current: the dated proposals and their predicted value, per sending day and month."""
     scored = forecaster.score(first_deliveries(proposals.dropna(subset=MONTH)), history)
-    volume = scored.groupBy(F.col("sent_at").cast("date").alias("sent_date"), MONTH).agg(
-        F.count("*").alias("proposals"), F.sum(PREDICTION).alias("predicted_total"), F.sum(CALIBRATED).alias("calibrated_total")
+    volume = scored.groupBy(F.col(SENT_AT).cast("date").alias("sent_date"), MONTH).agg(
+        F.count("*").alias("proposals"),
+        F.sum(PREDICTION).alias("predicted_total"),
+        F.sum(CALIBRATED).alias("calibrated_total"),
     )
     return start(snapshot_writer(volume, f"{output_dir}/expected_volume"), output_dir, interval)
 
 
 def read_expected_volume(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The expected volume as of the last finished micro-batch."""
     return VersionedTable(spark, f"{output_dir}/expected_volume").latest(_VOLUME_SCHEMA)

@@ -1,8 +1,8 @@
 """Monthly category totals over a feed in which a later message corrects an earlier one.
 
 A correction has to take the old version out of its month, which a streaming aggregate cannot do. So
-the query keeps two tables: ``versions``, a log of each version that became a contract's standing
-one, and ``totals``, to which every micro-batch adds what its contracts gained and lost.
+every micro-batch adds to ``totals`` what its contracts gained and lost, and appends the versions that
+now stand to ``versions``. From time to time that log is compacted into ``standing``.
 """
 
 from __future__ import annotations
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.columns import AMOUNT, CATEGORY, CONTRACTS, MONTH, ROW_ID, TOTAL
-from panelcast.operators.feed import VERSION_ORDER, standing_versions, unique_key_side, usable_messages
+from panelcast.functions.sql import named
+from panelcast.operators.feed import VERSION_ORDER, standing_versions, usable_messages
+from panelcast.operators.reshaping import union_all
 from panelcast.operators.staging import checkpoint, stage
 from panelcast.sources.store import VersionedTable
 from panelcast.sources.tables import for_modelling
 from panelcast.streaming.sinks import start
 
+BATCHES_PER_COMPACTION = 32
+
 # Amounts are added as decimals, so that withdrawing one leaves no residue. What a decimal cannot hold is
 # added apart, and forgotten when its last contract is withdrawn.
 _SUMS = {
@@ -26,36 +30,41 @@ _SUMS = {
     "oversized": f"IF(abs({AMOUNT}) >= 1E16, bigint(sign), 0)",
     "oversized_sum": f"IF(abs({AMOUNT}) >= 1E16, sign * {AMOUNT}, 0)",
 }
-_TOTALS_SCHEMA = f"{CATEGORY} string, {MONTH} date, {CONTRACTS} bigint, exact_sum decimal(38, 12), oversized bigint, oversized_sum double"
+_TOTALS_SCHEMA = (
+    f"{CATEGORY} string, {MONTH} date, {CONTRACTS} bigint, "
+    "exact_sum decimal(38, 12), oversized bigint, oversized_sum double"
+)
 
 
 def start_monthly_totals(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the totals current with a stream of feed messages, however late or often they arrive."""
     versions = for_modelling(usable_messages(feed)).select(ROW_ID, *VERSION_ORDER, CATEGORY, MONTH, AMOUNT)
-    return start(versions.writeStream.foreachBatch(lambda rows, batch: apply_batch(rows, batch, output_dir)), output_dir, interval)
+    writer = versions.writeStream.foreachBatch(lambda arrived, batch: apply_batch(arrived, batch, output_dir))
+    return start(writer, output_dir, interval)
 
 
 def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The totals as of the last finished micro-batch."""
     totals = VersionedTable(spark, f"{output_dir}/totals").latest(_TOTALS_SCHEMA)
     return totals.selectExpr(CATEGORY, MONTH, CONTRACTS, f"double(coalesce(exact_sum, 0)) + oversized_sum AS {TOTAL}")
 
 
 def apply_batch(arrived: DataFrame, batch: int, output_dir: str) -> None:
     """Apply one micro-batch. It reads only what earlier batches wrote, so a replay gives the same tables."""
-    spark = arrived.sparkSession
-    log, totals = VersionedTable(spark, f"{output_dir}/versions"), VersionedTable(spark, f"{output_dir}/totals")
+    totals, log, standing = (
+        VersionedTable(arrived.sparkSession, f"{output_dir}/{name}") for name in ("totals", "versions", "standing")
+    )
     if totals.has(batch):
         return
-    entering, leaving = standing_versions(arrived), None
-    if (earlier := log.appended(before=batch)) is not None:
-        entering, leaving = _changes(checkpoint(entering), earlier)
+    entering, signed = standing_versions(arrived), []
+    if (earlier := _versions_before(batch, log, standing)) is not None:
+        entering, leaving = _changes(entering, earlier)
+        signed.append(leaving.withColumn("sign", F.lit(-1)))
     if not log.has(batch):
         entering = log.write(entering, version=batch)
+    signed.append(entering.withColumn("sign", F.lit(1)))
 
-    signed = entering.withColumn("sign", F.lit(1))
-    if leaving is not None:
-        signed = signed.unionByName(leaving.withColumn("sign", F.lit(-1)))
-    movements = signed.dropna(subset=CATEGORY).selectExpr(CATEGORY, MONTH, *(f"{sql} AS {name}" for name, sql in _SUMS.items()))
+    movements = union_all(signed).dropna(subset=CATEGORY).select(CATEGORY, MONTH, *named(**_SUMS))
     updated = (
         movements.unionByName(totals.latest(_TOTALS_SCHEMA))
         .groupBy(CATEGORY, MONTH)
@@ -66,10 +75,25 @@ def apply_batch(arrived: DataFrame, batch: int, output_dir: str) -> None:
     totals.write(updated, version=batch)
 
 
-def _changes(offered: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The offered versions that are newer than the standing ones, and the standing ones that they displace."""
-    mentioned = log.join(unique_key_side(stage(offered.select(ROW_ID))), ROW_ID, "left_semi")
-    standing = standing_versions(mentioned).select(ROW_ID, F.struct(*offered.columns).alias("standing"))
+def _versions_before(batch: int, log: VersionedTable, standing: VersionedTable) -> DataFrame | None:
+    """Rows that include every version that stood before the batch: the last compaction and the log since."""
+    compacted = max((number for number, _ in standing.versions()), default=0)
+    parts = [standing.latest() if compacted else None, log.appended(range(compacted, batch))]
+    if not (found := [part for part in parts if part is not None]):
+        return None
+    if batch - compacted < BATCHES_PER_COMPACTION:
+        return union_all(found)
+    return standing.write(standing_versions(union_all(found)), version=batch)
+
+
+def _changes(offers: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offered versions that are newer than the standing ones, and the standing ones that they displace.
+
+    Unless the batch is too large to broadcast its ids, only the earlier versions that it names are shuffled.
+    """
+    offered = stage(offers)
+    mentioned = earlier.join(offered.only(ROW_ID).for_join(), ROW_ID, "left_semi")
+    standing = standing_versions(mentioned).select(ROW_ID, F.struct(*offers.columns).alias("standing"))
     is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"standing.{name}" for name in VERSION_ORDER))
-    changes = checkpoint(offered.join(standing, ROW_ID, "left").where(F.isnull("standing") | is_newer))
-    return changes.drop("standing"), changes.dropna(subset="standing").select("standing.*")
+    changes = checkpoint(offered.frame.join(standing, ROW_ID, "left").where(F.isnull("standing") | is_newer))
+    return changes.drop("standing"), changes.where(F.isnotnull("standing")).select("standing.*")
