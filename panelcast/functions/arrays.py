@@ -1,13 +1,43 @@
-"""The step from Arrow columns to numpy, for the operators that do dense arithmetic inside tasks."""
+"""Arrow batches and numpy matrices, for the operators that do dense arithmetic inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
+
+# The most output that a task holds back.
+HELD_BYTES = 256 * 2**20
+
+
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with the output held back until the input ends or ``HELD_BYTES`` are ready.
+
+    A worker that writes while Spark is still sending fills both directions of their socket, and on some
+    Linux kernels such a connection now and then stalls for good.
+    """
+
+    def held_back(batches: Batches) -> Batches:
+        held, size = [], 0
+        for batch in function(batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= HELD_BYTES:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return frame.mapInArrow(held_back, schema)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """A float matrix with one row per column, and NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+    """A float matrix with one row per column, and NaN for null. A column of vectors gives one row per element."""
+    length = len(columns[0])
+    flat = (column.flatten() if pa.types.is_nested(column.type) else column for column in columns)
+    parts = [values.to_numpy(zero_copy_only=False).reshape(length, -1).T for values in flat]
+    return np.concatenate(parts, out=np.empty((sum(map(len, parts)), length)))

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH, PREDICTION
 from panelcast.functions.numbers import finite
+from panelcast.ml.design import DesignMatrix
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.stages import Calibrator
-from panelcast.ml.training import Candidate, TrainingSet
-from panelcast.operators.temporal import History
+from panelcast.ml.training import Candidate, Model, TrainingSet
+from panelcast.operators.temporal import CELL, History
 from panelcast.sources.tables import summary_frame
 
 LOG_PREDICTION = "log_prediction"
@@ -25,7 +25,7 @@ class Forecaster:
     """Predicts contract values. With ``log_target`` the model predicts ln(1 + value), which is turned back."""
 
     preparation: Preparation
-    model: Transformer
+    model: Model
     log_target: bool = False
     factor: float = 1.0
 
@@ -44,11 +44,12 @@ class Forecaster:
 
         Both are null for an undated row and for a prediction that overflows.
         """
-        return self.score_prepared(self.preparation.transform(rows, history, was_fitted_on))
+        matrix = self.preparation.transform(rows, history, was_fitted_on)
+        return self.score_prepared(matrix).drop(CELL, *matrix.inputs)
 
-    def score_prepared(self, matrix: DataFrame) -> DataFrame:
+    def score_prepared(self, matrix: DesignMatrix) -> DataFrame:
         """``score`` for rows that already have their inputs."""
-        scored = self.model.transform(matrix)
+        scored = self.model.predict(matrix)
         if self.log_target:
             scored = scored.withColumns({LOG_PREDICTION: F.col(PREDICTION), PREDICTION: F.expm1(PREDICTION)})
         scored = scored.withColumn(PREDICTION, F.expr(f"IF({MONTH} IS NULL, NULL, {finite(PREDICTION)})"))
@@ -56,12 +57,7 @@ class Forecaster:
 
     def importances(self) -> dict[str, float]:
         """Each input's coefficient or split gain; empty for a model that has neither."""
-        if not isinstance(self.model, PipelineModel):
-            return dict(zip(self.preparation.inputs, self.model.importances()))
-        for attribute in ("coefficients", "featureImportances"):
-            if (values := getattr(self.model.stages[-1], attribute, None)) is not None:
-                return dict(zip(self.preparation.inputs, values.toArray().tolist()))
-        return {}
+        return dict(zip(self.model.inputs, self.model.importances()))
 
     def top_features(self, spark: SparkSession, count: int = 10) -> DataFrame:
         """The inputs of the largest absolute importance. Those that agree to five digits are ordered by name."""
@@ -78,4 +74,4 @@ def with_label(rows: DataFrame, roles: ColumnRoles, log_target: bool) -> DataFra
 
 def training_set(preparation: Preparation, rows: DataFrame, history: History, roles: ColumnRoles) -> TrainingSet:
     """The rows that a preparation was fitted on, prepared for a regressor."""
-    return TrainingSet(preparation.transform(rows, history, F.lit(True)), preparation.inputs, roles.label, roles.row_id)
+    return TrainingSet(preparation.transform(rows, history, F.lit(True)), roles.label, roles.row_id)

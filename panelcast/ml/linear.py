@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from panelcast.columns import PREDICTION
 from panelcast.functions.sql import double, quoted
 from panelcast.ml.blocks import Block, Blocks
-from panelcast.ml.stages import Learned
-from panelcast.ml.training import NoTrainingRows, TrainingSet
+from panelcast.ml.design import VECTOR, DesignMatrix
+from panelcast.ml.training import Model, NoTrainingRows, TrainingSet
 from panelcast.ml.tweedie import check_power, derivatives, deviance, summarise_labels
 from panelcast.operators.correlation import pair_moments
 
@@ -26,23 +26,22 @@ _LOWEST_SCORE = -700.0
 
 
 @dataclass(eq=False)
-class LinearModel(Learned):
+class LinearModel(Model):
     """Predicts an intercept plus weighted inputs or, with ``log_link``, the exponential of that."""
 
-    inputs: Sequence[str]
     coefficients: Sequence[float]
     intercept: float
     log_link: bool = False
 
+    def predict(self, matrix: DesignMatrix) -> DataFrame:
+        summed = matrix.with_weighted_sum(PREDICTION, dict(zip(self.inputs, self.coefficients)))
+        score = f"{double(self.intercept)} + {PREDICTION}"
+        linked = f"exp(greatest({score}, {double(_LOWEST_SCORE)}))" if self.log_link else score
+        return summed.withColumn(PREDICTION, F.expr(linked))
+
     def importances(self) -> list[float]:
         return list(self.coefficients)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = [f"{double(weight)} * {quoted(name)}" for name, weight in zip(self.inputs, self.coefficients)]
-        score = _balanced_sum([double(self.intercept), *terms])
-        linked = f"exp(greatest({score}, {double(_LOWEST_SCORE)}))" if self.log_link else score
-        return dataset.withColumn(PREDICTION, F.expr(linked))
-
 
 @dataclass(frozen=True)
 class Ridge:
@@ -94,28 +93,22 @@ class TweedieLinear:
         return LinearModel(data.inputs, weights[:-1].tolist(), float(weights[-1]), log_link=True)
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum nested by halves. Spark analyses one level of nesting at a time, so a long chain is slow to plan."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
-
-
 def _moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     """The means and co-spreads of the inputs and, last, the label."""
-    columns = [*data.inputs, data.label]
-    pairs = pair_moments(data.frame, columns)
+    width = len(data.inputs) + 1
+    pairs = pair_moments(data.matrix.with_vector().selectExpr(VECTOR, quoted(data.label)), width)
     needed = pairs.selectExpr("a", "b", "mean_a", "IF(spread_a > 0 AND spread_b > 0, cospread, 0D)")
     a, b, mean, cospread = (column.to_numpy() for column in needed.toArrow().columns)
     if not len(a):
         raise NoTrainingRows("There are no training rows")
-    means, cospreads = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+    means, cospreads = np.zeros(width), np.zeros((width, width))
     means[a], cospreads[a, b], cospreads[b, a] = mean, cospread, cospread
     return means, cospreads
 
 
 def _dense_blocks(data: TrainingSet) -> Blocks:
     """Blocks of the labels and of the inputs, with a last input of ones for the intercept."""
-    columns = data.frame.selectExpr(*map(quoted, [data.label, *data.inputs]), "1D AS _intercept")
+    columns = data.matrix.with_vector().selectExpr(quoted(data.label), VECTOR, "1D AS _intercept")
     blocks = Blocks.pack(columns, lambda matrix: (matrix[0], matrix[1:]))
     data.callback(blocks.release)
     return blocks

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 from panelcast.columns import MONTH
 from panelcast.functions.dates import DATE_PARTS
-from panelcast.functions.sql import quoted
+from panelcast.functions.sql import named, quoted
+from panelcast.ml.design import DesignMatrix
 from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, TargetMeans, Vocabularies
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.stages import DateParts, MedianImputer, Medians, Scales, StandardScaler
@@ -62,23 +63,18 @@ class Preparation:
             *map(CODE_INPUT.format, self.target_means.tables),
         ]
 
-    def transform(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DataFrame:
+    def transform(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DesignMatrix:
         """The rows with their inputs. Rows that the preparation ``was_fitted_on`` get cross-fitted encodings."""
         codes, encoded = self.target_means, self.vocabularies.transform(history.locate(rows))
         encoded = codes.transform(encoded) if was_fitted_on is None else codes.cross_fit(encoded, was_fitted_on)
-        wide = join_staged(DateParts(MONTH).transform(encoded), self._prepared_panel(history), [CELL], "inner")
-
-        inputs = {name: quoted(name) for name in self.inputs}
-        inputs |= {name: f"double({quoted(name)})" for name in map(TEXT_INPUT.format, self.vocabularies.tables)}
-        inputs |= {DATE_INPUT.format(part): self.scales.scaled(part, part) for part in DATE_PARTS}
-        return wide.selectExpr(*map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in inputs.items()))
+        looked_up = [*map(TEXT_INPUT.format, self.vocabularies.tables), *map(CODE_INPUT.format, codes.tables)]
+        own_inputs = {name: f"double({quoted(name)})" for name in looked_up}
+        own_inputs |= {DATE_INPUT.format(part): self.scales.scaled(part, part) for part in DATE_PARTS}
+        prepared = DateParts(MONTH).transform(encoded).select(*map(quoted, rows.columns), CELL, *named(**own_inputs))
+        return DesignMatrix(prepared, self.inputs, self._prepared_panel(history))
 
     def _prepared_panel(self, history: History) -> Staged:
-        """The numeric inputs of every panel cell, and of rows outside the panel, whose features are all missing.
-
-        Features are prepared once per cell and the rows only copy them. Preparing forty features per row
-        would generate a method too large for the JVM to compile, and run several times slower.
-        """
+        """The numeric inputs of every panel cell, and of rows outside the panel, whose features are all missing."""
         outside = history.panel.frame.sparkSession.range(NO_CELL, NO_CELL + 1, numPartitions=1).toDF(CELL)
         prepared = {name: self.scales.scaled(name, self.medians.filled(name)) for name in self.medians.medians}
         panel = history.panel.frame.unionByName(outside, allowMissingColumns=True).selectExpr(

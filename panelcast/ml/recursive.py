@@ -12,6 +12,7 @@ from panelcast.columns import MONTH, TOTAL
 from panelcast.functions.dates import calendar_date, month_offset
 from panelcast.functions.rolling import LEVEL, RollingFeatures
 from panelcast.functions.sql import double, double_array
+from panelcast.ml.design import DesignMatrix
 from panelcast.ml.linear import LinearModel, Ridge
 from panelcast.ml.training import NoTrainingRows, TrainingSet
 from panelcast.operators.panel import MonthlySeries
@@ -28,7 +29,7 @@ def recursive_forecast(series: MonthlySeries, features: RollingFeatures, ridge:
     last_month = calendar_date(series.last)
     recent = series.dense().where(F.col(MONTH) > month_offset(last_month, -levels.reach))
     try:
-        with TrainingSet(feature_panel(series, levels).dropna(subset=inputs), inputs, TOTAL) as data:
+        with TrainingSet(DesignMatrix(feature_panel(series, levels).dropna(subset=inputs), inputs), TOTAL) as data:
             model = ridge.fit(data)
     except NoTrainingRows:
         model, recent = LinearModel(inputs, [0.0] * len(inputs), 0.0), recent.where(F.lit(False))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import PREDICTION
 from panelcast.functions.numbers import finite
 from panelcast.functions.sql import quoted
+from panelcast.ml.design import DesignMatrix
 from panelcast.ml.forecaster import Forecaster, training_set, with_label
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
@@ -167,14 +168,15 @@ def _validate(
                 scores.record(batch, _mean_absolute_errors(matrix, roles.label, forecasters))
 
 
-def _mean_absolute_errors(matrix: DataFrame, label: str, forecasters: Sequence[Forecaster]) -> list[float | None]:
+def _mean_absolute_errors(matrix: DesignMatrix, label: str, forecasters: Sequence[Forecaster]) -> list[float | None]:
     """Each forecaster's error on prepared rows, from one pass; None if it or any prediction overflows."""
     names = [f"_error_{number}" for number in range(len(forecasters))]
     for name, forecaster in zip(names, forecasters):
         error = f"abs({quoted(label)} - {PREDICTION}) AS {name}"
-        matrix = forecaster.score_prepared(matrix).selectExpr(*map(quoted, matrix.columns), error)
+        rows = forecaster.score_prepared(matrix).selectExpr(*map(quoted, matrix.rows.columns), error)
+        matrix = replace(matrix, rows=rows)
     means = (f"IF(count({name}) = count(1), {finite(f'avg({name})')}, NULL)" for name in names)
-    return list(matrix.selectExpr(*means).first())
+    return list(matrix.rows.selectExpr(*means).first())
 
 
 def _mean_error(errors: Sequence[float | None]) -> float | None:

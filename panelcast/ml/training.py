@@ -1,18 +1,19 @@
-"""What a regressor is, and what it is fitted on."""
+"""What a regressor is fitted on, and what it returns."""
 
 from __future__ import annotations
 
 import threading
+from abc import abstractmethod
 from collections.abc import Callable, Hashable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from panelcast.columns import PREDICTION, ROW_ID
+from panelcast.columns import ROW_ID
+from panelcast.ml.design import DesignMatrix
+from panelcast.ml.stages import Learned
 
 
 class NoTrainingRows(ValueError):
@@ -22,9 +23,9 @@ class NoTrainingRows(ValueError):
 class TrainingSet(ExitStack):
     """Prepared training rows with complete numeric inputs. Use it as a context, which frees its caches."""
 
-    def __init__(self, frame: DataFrame, inputs: Sequence[str], label: str, row_id: str = ROW_ID) -> None:
+    def __init__(self, matrix: DesignMatrix, label: str, row_id: str = ROW_ID) -> None:
         super().__init__()
-        self.frame, self.inputs, self.label, self.row_id = frame, list(inputs), label, row_id
+        self.matrix, self.inputs, self.label, self.row_id = matrix, list(matrix.inputs), label, row_id
         self._derived: dict[tuple, Any] = {}
         self._lock = threading.RLock()
 
@@ -36,28 +37,29 @@ class TrainingSet(ExitStack):
             return self._derived[build, options]
 
 
-class Regressor(Protocol):
-    """The settings of a model. Its ``repr`` must name them all, because a search records its scores under it."""
+@dataclass(eq=False)
+class Model(Learned):
+    """A fitted regressor. As a ``pyspark.ml`` transformer it scores any frame that has a column per input."""
+
+    inputs: Sequence[str]
 
-    def fit(self, data: TrainingSet) -> Transformer:
-        """A model that adds the column ``prediction`` to a frame with the same inputs."""
+    @abstractmethod
+    def predict(self, matrix: DesignMatrix) -> DataFrame:
+        """The matrix's rows with their ``prediction``."""
 
+    @abstractmethod
+    def importances(self) -> list[float]:
+        """Each input's coefficient or split gain; empty for a model that has neither."""
 
-@dataclass(frozen=True, repr=False)
-class SparkRegressor:
-    """Any ``pyspark.ml`` regressor, such as a random forest, as a ``Regressor``."""
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predict(DesignMatrix(dataset, self.inputs))
 
-    estimator: Estimator
 
-    def fit(self, data: TrainingSet) -> PipelineModel:
-        estimator = self.estimator.copy().setLabelCol(data.label).setPredictionCol(PREDICTION)
-        assembler = VectorAssembler(inputCols=data.inputs, outputCol=estimator.getFeaturesCol(), handleInvalid="keep")
-        return Pipeline(stages=[assembler, estimator]).fit(data.frame)
+class Regressor(Protocol):
+    """The settings of a model. Its ``repr`` must name them all, because a search records its scores under it."""
 
-    def __repr__(self) -> str:
-        chosen = filter(self.estimator.isSet, self.estimator.params)
-        settings = ", ".join(f"{param.name}={self.estimator.getOrDefault(param)!r}" for param in chosen)
-        return f"{type(self.estimator).__name__}({settings})"
+    def fit(self, data: TrainingSet) -> Model:
+        """The model that these settings learn from the data."""
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from panelcast.functions.sql import named, quoted
 from panelcast.operators.joins import join_staged
@@ -73,11 +73,11 @@ def _resampled_means(values: DataFrame, by: Sequence[str], row_id: str, resample
         generator = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
         draws = (generator.integers(len(shares), size=(size, len(shares))) for size in batch_sizes)
         sums = np.concatenate([shares.take(drawn).sum(axis=1) for drawn in draws])
-        keys = {key: chunk[key].take(np.zeros(resamples, dtype=int)) for key in by}
-        return pa.table(keys | {"_resample": np.arange(resamples), "_share": sums})
+        return pa.table({key: chunk[key][:1] for key in by} | {"_sums": [sums]})
 
     chunk = F.pmod(F.xxhash64(row_id), F.ceil(F.col("amounts") / CHUNK_ROWS))
     chunks = values.select(*by, F.xxhash64(*by, chunk).alias("_chunk"), F.expr("_value / amounts AS _share"))
-    schema = StructType([values.schema[key] for key in by]).add("_resample", "long").add("_share", "double")
-    shares = chunks.groupBy(*by, "_chunk").applyInArrow(resample, schema)
+    schema = StructType([values.schema[key] for key in by]).add("_sums", ArrayType(DoubleType()))
+    sums = chunks.groupBy(*by, "_chunk").applyInArrow(resample, schema)
+    shares = sums.select(*by, F.posexplode("_sums").alias("_resample", "_share"))
     return shares.groupBy(*by, "_resample").agg(F.sum("_share").alias("_mean"))

@@ -8,7 +8,7 @@ few matrix products, and Spark merges the moments per pair of columns.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import as_matrix
+from panelcast.functions.arrays import Batches, as_matrix, map_batches
 from panelcast.functions.numbers import weighted_cospread, weighted_mean
 from panelcast.functions.sql import named, quoted
 from panelcast.operators.temporal import History
@@ -26,9 +26,12 @@ from panelcast.sources.tables import summary_frame
 _MOMENTS = ("n", "mean_a", "mean_b", "spread_a", "spread_b", "cospread")
 
 
-def pair_moments(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, means, spreads and co-spread for the column positions ``a <= b`` that share a row."""
-    return _merged_moments(frame.selectExpr("1D AS _rows", *map(_as_double, columns)), len(columns), measures=0)
+def pair_moments(numbers: DataFrame, width: int) -> DataFrame:
+    """Count, means, spreads and co-spread for the positions ``a <= b`` that share a row.
+
+    The frame has ``width`` numbers per row, as columns or as the elements of array columns.
+    """
+    return _merged_moments(numbers.selectExpr("1D AS _rows", "*"), width, measures=0)
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str], history: History | None = None) -> DataFrame:
@@ -38,7 +41,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str], history: Histor
     summarised per panel cell, where a feature is constant, and only the summaries are correlated.
     """
     if history is None:
-        moments = pair_moments(frame, columns)
+        moments = pair_moments(frame.selectExpr(*map(_as_double, columns)), len(columns))
     else:
         measures = [name for name in columns if name not in history.features]
         columns = [*measures, *(name for name in columns if name not in measures)]
@@ -97,7 +100,7 @@ def _cell_summaries(rows: DataFrame, measures: Sequence[str], columns: Sequence[
 def _merged_moments(summaries: DataFrame, width: int, measures: int) -> DataFrame:
     """Merge weighted rows: a weight, ``width`` values, and the inner co-spreads of the first ``measures``."""
     schema = ", ".join(["a int", "b int", *(f"{name} double" for name in _MOMENTS)])
-    batches = summaries.mapInArrow(partial(_batch_moments, width=width, measures=measures), schema)
+    batches = map_batches(summaries, partial(_batch_moments, width=width, measures=measures), schema)
     merged = {"n": "sum(n)", "cospread": f"sum(cospread) + {weighted_cospread('mean_a', 'mean_b', 'n')}"}
     for mean, spread in (("mean_a", "spread_a"), ("mean_b", "spread_b")):
         is_constant = f"max({spread}) = 0 AND min({mean}) = max({mean})"
@@ -106,7 +109,7 @@ def _merged_moments(summaries: DataFrame, width: int, measures: int) -> DataFram
     return batches.groupBy("a", "b").agg(*named(**merged))
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch], width: int, measures: int) -> Iterator[pa.RecordBatch]:
+def _batch_moments(batches: Batches, width: int, measures: int) -> Batches:
     for batch in batches:
         (weights,), values, inner = np.split(as_matrix(batch.columns), [1, 1 + width])
         present = ~np.isnan(values)

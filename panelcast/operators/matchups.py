@@ -6,14 +6,13 @@ and reduces that to a scoreboard of models by models. Only the scoreboards are a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import errors
+from panelcast.functions.arrays import Batches, map_batches
 from panelcast.functions.sql import named
 
 _SCOREBOARD = (
@@ -37,10 +36,11 @@ def head_to_head(scored: DataFrame, model: str, subject: str, latest_by: str) ->
         wins_b="sum(wins_b)",
         draws="sum(draws)",
     )
-    return subjects.select("entrants").mapInArrow(_scoreboards, _SCOREBOARD).groupBy("model_a", "model_b").agg(*totals)
+    scoreboards = map_batches(subjects.select("entrants"), _scoreboards, _SCOREBOARD)
+    return scoreboards.groupBy("model_a", "model_b").agg(*totals)
 
 
-def _scoreboards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scoreboards(batches: Batches) -> Batches:
     for batch in batches:
         names, matrix = _error_matrix(batch["entrants"])
         for index, name in enumerate(names):

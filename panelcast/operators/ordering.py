@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import POSITION
+from panelcast.columns import MONTH, PERIOD, POSITION
+from panelcast.functions.dates import shift_month, wall_clock
 from panelcast.functions.sql import named, quoted
 from panelcast.operators.quantiles import HIGH, LOW, RANK, ROWS, TARGET, bracket_extent, resolve_brackets
 from panelcast.operators.staging import Staged, checkpoint, stage
@@ -125,10 +127,20 @@ class OrderedRows:
     def _precedes(self, key: Sequence[str | None]) -> Column:
         earlier = F.lit(False)
         for name, text in reversed(list(zip(self.order_by, key))):
-            column = F.col(name)
-            if text is None:
-                earlier = column.isNotNull() | earlier
-            else:
-                bound = F.lit(text).cast(self.rows.schema[name].dataType)
-                earlier = column.isNotNull() & ((column < bound) | ((column == bound) & earlier))
+            below, at_most = self._comparisons(name, text)
+            earlier = below | (at_most & earlier)
         return earlier
+
+    def _comparisons(self, name: str, text: str | None) -> tuple[Column, Column]:
+        """Tests, never null, that a column lies below a value and that it lies at most at it."""
+        column = F.col(name)
+        if text is None:
+            return column.isNotNull(), F.lit(True)
+        if name == MONTH and PERIOD in self.rows.columns:
+            # A scan can skip files by the stored period, but not by the month that is derived from it.
+            column, month = F.col(PERIOD), date.fromisoformat(text)
+            below, at_most = column < wall_clock(month), column < wall_clock(shift_month(month, 1))
+        else:
+            bound = F.lit(text).cast(self.rows.schema[name].dataType)
+            below, at_most = column < bound, column <= bound
+        return column.isNotNull() & below, column.isNotNull() & at_most

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 from functools import reduce
@@ -46,35 +46,36 @@ def expanding_folds(rows: int, folds: int = 3, gap: int = 0) -> list[Fold]:
     return [Fold(start - gap, start, start + block) for start in starts]
 
 
-def label_splits(
+def split_predicates(
     rows: DataFrame,
     period: str,
     cut: date | None,
     order_by: Sequence[str],
     holdout_share: float,
     development_cells: DataFrame | None = None,
-) -> DataFrame:
-    """The dated rows with their ``split``: out of time from the cut on, else train and then test in order.
+) -> dict[str, Column]:
+    """A test for each split's rows: out of time from the cut on, else train and then test in order.
 
-    The rows are not shuffled: only the row at which the holdout starts is looked up. See
-    ``OrderedRows`` for the order and for ``development_cells``.
+    The rows are not shuffled: only the row at which the holdout starts is looked up, and the tests can be
+    pushed into a scan. Undated rows pass none. See ``OrderedRows`` for the order and ``development_cells``.
     """
     is_development = F.col(period) < wall_clock(cut)
     development = OrderedRows.of(rows.where(is_development), order_by, development_cells)
     (is_train,) = development.before([train_size(development.count, holdout_share)])
-    split = F.when(~is_development, OUT_OF_TIME).when(is_train, TRAIN).otherwise(TEST)
-    return rows.where(F.col(period).isNotNull()).withColumn(SPLIT, split)
+    return {TRAIN: is_development & is_train, TEST: is_development & ~is_train, OUT_OF_TIME: ~is_development}
 
 
-def in_splits(splits: Sequence[str]) -> Column:
-    """A test for the given splits. Spark can push equalities, unlike ``isin``, through the labels into the scan."""
-    return reduce(or_, (F.col(SPLIT) == split for split in splits))
+def label_splits(rows: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
+    """The rows that pass one of the ``split_predicates``, with its name as their ``split``."""
+    *others, last = predicates
+    label = F.coalesce(*(F.when(predicates[name], name) for name in others), F.lit(last))
+    return rows.where(reduce(or_, predicates.values())).withColumn(SPLIT, label)
 
 
 def number_splits(
     rows: DataFrame, period: str, cut: date | None, order_by: Sequence[str], holdout_share: float
 ) -> tuple[DataFrame, int]:
-    """``label_splits`` with each development row's position as well, and the number of train rows."""
+    """The dated rows with their ``split`` and, unless out of time, their position; and the number of train rows."""
     is_development = F.col(period) < wall_clock(cut)
     development, count = with_positions(rows.where(is_development), order_by)
     train_rows = train_size(count, holdout_share)

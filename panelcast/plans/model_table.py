@@ -18,7 +18,7 @@ from panelcast.operators.panel import MonthlySeries, cell_totals, is_placed
 from panelcast.operators.periods import exclude_period, exclusion_audit, log_exclusions
 from panelcast.operators.profiling import require_unique
 from panelcast.operators.quantiles import bracket_extent
-from panelcast.operators.splits import TRAIN, in_splits, label_splits
+from panelcast.operators.splits import TRAIN, label_splits, split_predicates
 from panelcast.operators.staging import stage
 from panelcast.operators.temporal import History
 from panelcast.session import concurrently
@@ -75,15 +75,19 @@ class ModelTable:
         return History.of(self.series, self.settings.features, months_ahead=1)
 
     @cached_property
-    def split_rows(self) -> DataFrame:
-        """The dated rows with their ``split``."""
+    def splits(self) -> dict[str, Column]:
+        """A test for the rows of each split."""
         order, share = self.settings.row_order, self.settings.holdout_share
         development = self.cells.where(F.col(MONTH) < calendar_date(self.cut))
-        return label_splits(self.rows, PERIOD, self.cut, order, share, development)
+        return split_predicates(self.rows, PERIOD, self.cut, order, share, development)
+
+    def split_rows(self, *splits: str) -> DataFrame:
+        """The rows of the given splits, or of all, with their ``split``."""
+        return label_splits(self.rows, {name: self.splits[name] for name in splits or self.splits})
 
     def training_rows(self) -> DataFrame:
         """The rows that models learn from. Every model also needs the history, so it is built meanwhile."""
-        _, rows = concurrently(self.spark, lambda: self.history, lambda: self.split_rows)
+        _, rows = concurrently(self.spark, lambda: self.history, lambda: self.split_rows(TRAIN))
         return rows.where(is_training_row())
 
     def fit(self, candidate: Candidate) -> Forecaster:
@@ -92,9 +96,8 @@ class ModelTable:
 
     def score(self, forecaster: Forecaster, *splits: str) -> DataFrame:
         """The rows of the given splits, or of all, with ``actual``, ``prediction`` and ``calibrated``."""
-        rows = self.split_rows.where(in_splits(splits)) if splits else self.split_rows
         was_fitted_on = is_training_row() if not splits or TRAIN in splits else None
-        return forecaster.score(rows, self.history, was_fitted_on).withColumnRenamed(AMOUNT, ACTUAL)
+        return forecaster.score(self.split_rows(*splits), self.history, was_fitted_on).withColumnRenamed(AMOUNT, ACTUAL)
 
     def with_features(self) -> DataFrame:
         """The wide table: every modelled contract beside its features."""

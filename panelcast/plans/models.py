@@ -66,7 +66,7 @@ def boosting_deviance_curve(
     """The train and test deviance after each tree, to choose how many trees to grow."""
     table = ModelTable.read(spark, data_dir, settings)
     forecaster = table.fit(Candidate(boosting))
-    judged = table.split_rows.where((F.col(SPLIT) != OUT_OF_TIME) & (F.col(AMOUNT) >= 0))
+    judged = table.split_rows(TRAIN, TEST).where(F.col(AMOUNT) >= 0)
     matrix = forecaster.preparation.transform(judged, table.history, is_training_row())
     counts = [f"sum(IF({SPLIT} = '{split}', rows, 0)) AS {split}_rows" for split in (TRAIN, TEST)]
     deviances = [f"max(IF({SPLIT} = '{split}', deviance, NULL)) AS {split}_deviance" for split in (TRAIN, TEST)]

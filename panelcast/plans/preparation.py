@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import AMOUNT, CODES, CONTRACT_COUNT, PERIOD, ROW_ID, SIDE_MEASURES, SPLIT, TEXTS
 from panelcast.functions.dates import wall_clock
 from panelcast.functions.sql import quoted
+from panelcast.ml.design import DesignMatrix
 from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, fold_of
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.stages import MedianImputer, StandardScaler
@@ -24,13 +25,13 @@ IS_FIT = "is_fit"
 def design_matrix(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Every dated contract's model inputs, prepared with statistics of the training rows alone."""
     preparation, matrix = prepare_inputs(ModelTable.read(spark, data_dir, settings))
-    return matrix.selectExpr(ROW_ID, SPLIT, AMOUNT, *map(quoted, preparation.inputs))
+    return matrix.with_columns().selectExpr(ROW_ID, SPLIT, AMOUNT, *map(quoted, preparation.inputs))
 
 
-def prepare_inputs(table: ModelTable) -> tuple[Preparation, DataFrame]:
+def prepare_inputs(table: ModelTable) -> tuple[Preparation, DesignMatrix]:
     """The fitted preparation, which names its inputs and can be applied to new rows, and all splits prepared by it."""
     preparation = Preparation.fit(table.training_rows(), table.history, table.settings.roles)
-    return preparation, preparation.transform(table.split_rows, table.history, is_training_row())
+    return preparation, preparation.transform(table.split_rows(), table.history, is_training_row())
 
 
 def median_impute(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:

@@ -37,7 +37,7 @@ def expanding_folds(spark: SparkSession, data_dir: str, settings: ForecastSettin
 
 def target_mean_by_split(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """The mean contract value of the development, train, test and out-of-time rows."""
-    return splits.mean_by_split(ModelTable.read(spark, data_dir, settings).split_rows, AMOUNT)
+    return splits.mean_by_split(ModelTable.read(spark, data_dir, settings).split_rows(), AMOUNT)
 
 
 def _numbered_splits(

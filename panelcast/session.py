@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Talks to Python workers without TCP, which shortens each of the many passes of an iterative fit.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python line of every column operation costs more than planning a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.columns import CALIBRATED, CATEGORY, MONTH, PREDICTION, PROPOSAL_ID, SENT_AT
+from panelcast.functions.arrays import Batches, map_batches
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.temporal import History
 from panelcast.sources.store import VersionedTable
@@ -26,10 +25,10 @@ def first_deliveries(proposals: DataFrame) -> DataFrame:
     are dropped beforehand and a flood of one proposal does not stall the query.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_nearby_copies(batches: Batches) -> Batches:
         return (batch.take(np.unique(batch[PROPOSAL_ID], return_index=True)[1]) for batch in batches)
 
-    return proposals.mapInArrow(drop_nearby_copies, proposals.schema).dropDuplicates([PROPOSAL_ID])
+    return map_batches(proposals, drop_nearby_copies, proposals.schema).dropDuplicates([PROPOSAL_ID])
 
 
 def proposal_features(proposals: DataFrame, history: History) -> DataFrame:
