@@ -63,8 +63,8 @@ class Ridge:
 class TweedieLinear:
     """A log-linear Tweedie model, fitted by Newton's method with one pass over the rows per step.
 
-    Unlike Spark's generalised linear regression it accepts equal or dependent inputs without a penalty,
-    and shortens a step that overshoots. It stops when a step promises less than ``tolerance`` of the deviance.
+    Spark's generalised linear regression can diverge on labels with many zeros. This fit shortens a step that
+    overshoots, accepts dependent inputs, and stops when a step promises less than ``tolerance`` of the deviance.
     """
 
     power: float = 1.5

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import ACTUAL, AMOUNT, CALIBRATED, CATEGORY, MONTH, PERIOD, PREDICTION, ROW_ID
+from panelcast.columns import ACTUAL, AMOUNT, CALIBRATED, CATEGORY, MONTH, PERIOD, PREDICTION, ROW_ID, SPLIT
 from panelcast.functions import errors
 from panelcast.functions.dates import shift_month, wall_clock
 from panelcast.ml.baseline import seasonal_baseline
+from panelcast.ml.boosting import TweedieBoosting
 from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.linear import Ridge
 from panelcast.ml.recursive import recursive_forecast
 from panelcast.ml.stages import Calibrator
 from panelcast.ml.training import Candidate
 from panelcast.operators.audit import volume_totals
+from panelcast.operators.calibration import FACTOR, best_factors
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.periods import exclude_period, out_of_time_cut
+from panelcast.operators.splits import OUT_OF_TIME, TEST
+from panelcast.operators.staging import checkpoint
 from panelcast.plans.model_table import ModelTable
+from panelcast.plans.models import QUICK_BOOSTING
 from panelcast.session import concurrently
-from panelcast.settings import DEFAULTS, ForecastSettings
+from panelcast.settings import BY_TIME, DEFAULTS, ForecastSettings
 from panelcast.sources.tables import read_contracts, summary_frame
 
 
@@ -50,6 +56,35 @@ def rolling_origin_backtest(
     return summary_frame(spark, replays, f"month date, train_rows bigint, {measures}")
 
 
+def holdout_factor_backtest(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, boosting: TweedieBoosting = QUICK_BOOSTING
+) -> DataFrame:
+    """Learn the boosted model's calibration factor on its holdout, and judge it on the out-of-time months.
+
+    The holdout is taken in time order, so it holds the months just before those. There is one row per
+    ``factor_source``: no factor, the configured one, the holdout's best, and the best in hindsight,
+    which shows how much any factor could have gained.
+    """
+    table = ModelTable.read(spark, data_dir, replace(settings, row_order=BY_TIME))
+    scored = table.score(table.fit(Candidate(boosting)), TEST, OUT_OF_TIME)
+    judged = checkpoint(scored.select(SPLIT, ACTUAL, PREDICTION)).dropna()
+    best = dict(best_factors(judged, [SPLIT]).collect())
+    factors = {
+        "none": 1.0,
+        "configured": settings.factor,
+        "holdout": best.get(TEST, 1.0),
+        "hindsight": best.get(OUT_OF_TIME, 1.0),
+    }
+    each_factor = F.explode(F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values()))))
+    return (
+        judged.where(F.col(SPLIT) == OUT_OF_TIME)
+        .select(ACTUAL, PREDICTION, each_factor.alias("factor_source", FACTOR))
+        .withColumn(PREDICTION, F.col(FACTOR) * F.col(PREDICTION))
+        .groupBy("factor_source", FACTOR)
+        .agg(*volume_totals(), errors.wmape_signed().alias("wmape"), errors.bias_share().alias("bias_share"))
+    )
+
+
 def recursive_category_forecast(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, ridge: Ridge = Ridge(), horizon: int = 12
 ) -> DataFrame:
