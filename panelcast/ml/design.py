@@ -33,6 +33,11 @@ class DesignMatrix:
     inputs: Sequence[str]
     cells: Staged | None = None
 
+    @property
+    def shared_count(self) -> int:
+        """The number of inputs that are kept per cell."""
+        return 0 if self.cells is None else len(self.cells.frame.columns) - 1
+
     def with_columns(self) -> DataFrame:
         """The rows with a column for each input."""
         return self.rows if self.cells is None else join_staged(self.rows, self.cells, [CELL], "inner")
@@ -59,8 +64,7 @@ class DesignMatrix:
     def _with_combined(self, name: str, reduced: Callable[[Sequence[str]], str], combination: str) -> DataFrame:
         if self.cells is None:
             return self.rows.withColumn(name, F.expr(reduced(self.inputs)))
-        shared_count = len(self.cells.frame.columns) - 1
-        shared, own = reduced(self.inputs[:shared_count]), reduced(self.inputs[shared_count:])
+        shared, own = reduced(self.inputs[: self.shared_count]), reduced(self.inputs[self.shared_count :])
         per_cell = replace(self.cells, frame=self.cells.frame.selectExpr(CELL, f"{shared} AS _shared"))
         joined = join_staged(self.rows, per_cell, [CELL], "inner")
         return joined.withColumn(name, F.expr(combination.format(shared="_shared", own=own))).drop("_shared")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.sql import named, quoted
 from panelcast.session import broadcast_limit, group_limit, shared_folder
 
+# A table of up to this many times the group limit in rows is small enough for a single task.
+GROUPS_PER_TASK = 2
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -38,7 +41,7 @@ class Staged:
 
     @property
     def fits_one_task(self) -> bool:
-        return self.rows <= group_limit(self.frame.sparkSession) and self.fits_broadcast
+        return self.rows <= GROUPS_PER_TASK * group_limit(self.frame.sparkSession) and self.fits_broadcast
 
     def for_join(self) -> DataFrame:
         """The frame with the join strategy that its size allows."""
