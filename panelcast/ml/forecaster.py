@@ -40,7 +40,7 @@ class Forecaster:
             return cls(preparation, candidate.regressor.fit(data), candidate.log_target, factor)
 
     def score(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DataFrame:
-        """A table or stream of contracts with their ``prediction`` and its ``calibrated`` value.
+        """Contracts or proposals with their ``prediction`` and its ``calibrated`` value.
 
         Both are null for an undated row and for a prediction that overflows.
         """

@@ -37,8 +37,11 @@ class ColumnRoles:
     excluded: tuple[str, ...] = (BORROWER, *SIDE_MEASURES, CONTRACT_COUNT, MONTH, SPLIT)
 
     def role_of(self, column: str) -> str:
-        named = {"label": [self.label], "date": [self.date], "code": self.codes, "excluded": [self.row_id, *self.excluded]}
+        """One of 'label', 'date', 'code', 'excluded' and 'categorical'."""
+        excluded = (self.row_id, *self.excluded)
+        named = {"label": [self.label], "date": [self.date], "code": self.codes, "excluded": excluded}
         return next((role for role, columns in named.items() if column in columns), CATEGORICAL)
 
     def categorical(self, columns: Iterable[str]) -> list[str]:
+        """Those of the columns that have no other role."""
         return [name for name in columns if self.role_of(name) == CATEGORICAL]

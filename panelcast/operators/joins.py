@@ -28,8 +28,7 @@ def join_staged(rows: DataFrame, table: Staged, keys: Sequence[str], how: str =
     """
     if not keys:
         return rows.withColumns({name: table.frame.select(name).scalar() for name in table.frame.columns})
-    # A stream cannot be counted ahead. It relies on its bounded micro-batches instead.
-    hot = None if table.fits_broadcast or rows.isStreaming else hot_keys(rows, keys)
+    hot = None if table.fits_broadcast else hot_keys(rows, keys)
     if hot is None:
         return _join(rows, table.for_join(), keys, how)
 

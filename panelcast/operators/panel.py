@@ -16,8 +16,8 @@ from panelcast.operators.staging import Staged, stage
 
 IS_FILLED = "is_filled"
 
-# Filling the calendar and deriving features is much more work than the size of the totals suggests.
-OBSERVED_MONTHS_PER_TASK = 5_000
+# Filling the calendar multiplies the rows, so tasks are sized by the most rows they can emit, not by their input.
+MOST_DENSE_ROWS_PER_TASK = 400_000
 
 
 def cell_totals(rows: DataFrame, keys: Sequence[str], value: str = AMOUNT, **extras: str) -> DataFrame:
@@ -98,7 +98,8 @@ class MonthlySeries:
 
     def _by_series(self) -> DataFrame:
         """The totals with each series in one task, which all windows and aggregates per series then share."""
-        tasks = self.totals.rows // OBSERVED_MONTHS_PER_TASK + 1
+        calendar_months = (self.last - self.first).days // 30 + 1 if self.first else 0
+        tasks = self.totals.rows * calendar_months // MOST_DENSE_ROWS_PER_TASK + 1
         if tasks == 1:
             return self.totals.for_grouping()
         most = int(self.totals.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -57,7 +57,10 @@ def rolling_origin_backtest(
 
 
 def holdout_factor_backtest(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, boosting: TweedieBoosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULTS,
+    boosting: TweedieBoosting = QUICK_BOOSTING,
 ) -> DataFrame:
     """Learn the boosted model's calibration factor on its holdout, and judge it on the out-of-time months.
 

@@ -68,7 +68,8 @@ def level_correlation_matrix(
 def top_category_contracts(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """All contracts of the three categories with the largest volume outside the excluded period."""
     top = profiling.rows_of_top_groups(_modelled_contracts(spark, data_dir, settings), CATEGORY, AMOUNT)
-    return top.selectExpr(ROW_ID, CATEGORY, MONTH, AMOUNT, "group_rank AS category_rank", "group_total AS category_total")
+    standing = ["group_rank AS category_rank", "group_total AS category_total"]
+    return top.selectExpr(ROW_ID, CATEGORY, MONTH, AMOUNT, *standing)
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:

@@ -52,7 +52,10 @@ def tweedie_linear_model(
 
 
 def tweedie_boosting(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, boosting: TweedieBoosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULTS,
+    boosting: TweedieBoosting = QUICK_BOOSTING,
 ) -> DataFrame:
     """Every split's predictions of boosted trees with Tweedie loss, with the number of trees."""
     table = ModelTable.read(spark, data_dir, settings)
@@ -61,7 +64,10 @@ def tweedie_boosting(
 
 
 def boosting_deviance_curve(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, boosting: TweedieBoosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULTS,
+    boosting: TweedieBoosting = QUICK_BOOSTING,
 ) -> DataFrame:
     """The train and test deviance after each tree, to choose how many trees to grow."""
     table = ModelTable.read(spark, data_dir, settings)
@@ -70,15 +76,20 @@ def boosting_deviance_curve(
     matrix = forecaster.preparation.transform(judged, table.history, is_training_row())
     counts = [f"sum(IF({SPLIT} = '{split}', rows, 0)) AS {split}_rows" for split in (TRAIN, TEST)]
     deviances = [f"max(IF({SPLIT} = '{split}', deviance, NULL)) AS {split}_deviance" for split in (TRAIN, TEST)]
-    return forecaster.model.deviance_by_trees(matrix, AMOUNT, SPLIT).groupBy("trees").agg(*map(F.expr, counts + deviances))
+    curves = forecaster.model.deviance_by_trees(matrix, AMOUNT, SPLIT)
+    return curves.groupBy("trees").agg(*map(F.expr, counts + deviances))
 
 
 def boosting_feature_importance(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, boosting: TweedieBoosting = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULTS,
+    boosting: TweedieBoosting = QUICK_BOOSTING,
 ) -> DataFrame:
     """All inputs of the boosted model, ranked by the loss that their splits remove."""
     gains = ModelTable.read(spark, data_dir, settings).fit(Candidate(boosting)).importances()
     total = sum(gains.values())
     ranked = enumerate(sorted(gains, key=lambda name: (-gains[name], name)), start=1)
     rows = [(name, gains[name], gains[name] / total if total else None, rank, rank <= 10) for rank, name in ranked]
-    return summary_frame(spark, rows, "feature string, gain double, gain_share double, importance_rank int, in_top_ten boolean")
+    schema = "feature string, gain double, gain_share double, importance_rank int, in_top_ten boolean"
+    return summary_frame(spark, rows, schema)

@@ -48,7 +48,8 @@ def approx_imputation_medians(spark: SparkSession, data_dir: str, settings: Fore
 def standard_scale(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """The side measures and the contract count, centred and scaled."""
     columns = [*SIDE_MEASURES, CONTRACT_COUNT]
-    return _fit_and_apply(StandardScaler(columns), _with_fit_flag(spark, data_dir, settings).select(ROW_ID, IS_FIT, *columns))
+    contracts = _with_fit_flag(spark, data_dir, settings).select(ROW_ID, IS_FIT, *columns)
+    return _fit_and_apply(StandardScaler(columns), contracts)
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:

@@ -39,9 +39,9 @@ def stream_proposal_features(
     """Each arriving proposal, once, with the features of its category and month."""
     output_dir = output_dir or run_folder(spark, "proposal-features")
     history = ModelTable.read(spark, data_dir, settings).history
-    features = proposals.proposal_features(read_proposals(spark, data_dir, stream=True), history)
-    proposals.start_proposal_features(features, output_dir).awaitTermination()
-    return spark.read.schema(features.schema).parquet(f"{output_dir}/proposal_features")
+    arriving = read_proposals(spark, data_dir, stream=True)
+    proposals.start_proposal_features(arriving, history, output_dir).awaitTermination()
+    return proposals.read_proposal_features(spark, history, output_dir)
 
 
 def stream_score_proposals(

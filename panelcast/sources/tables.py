@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.columns import ACTUAL, AMOUNT, CATEGORY, CODES, MONTH, PERIOD, PREDICTION, ROW_ID, VALUE
+from panelcast.columns import (
+    ACTUAL,
+    AMOUNT,
+    BORROWER,
+    CATEGORY,
+    CODES,
+    CONTRACT_COUNT,
+    MONTH,
+    PERIOD,
+    PREDICTION,
+    ROW_ID,
+    SIDE_MEASURES,
+    TEXTS,
+    VALUE,
+)
 from panelcast.functions.dates import month_start
 from panelcast.functions.numbers import finite, is_finite
 from panelcast.functions.sql import quoted
@@ -54,18 +68,24 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*(f"{finite(name)} AS {name}" if is_float else name for name, is_float in columns.items()))
 
 
-def scan_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """A Parquet table with its own schema, its names in lower case. Fails, naming them, if required ones are absent."""
-    frame = spark.read.parquet(path)
-    names = [name.lower() for name in frame.columns]
+def scan_parquet(
+    spark: SparkSession, path: str, required: Sequence[str] = (), optional: Sequence[str] = ()
+) -> DataFrame:
+    """A Parquet table with its own schema. Fails, naming them, if required columns are absent.
+
+    Required and optional columns are recognised in any case, and get the spelling given here.
+    """
+    frame, spelling = spark.read.parquet(path), {name.lower(): name for name in (*required, *optional)}
+    names = [spelling.get(name.lower(), name) for name in frame.columns]
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
-    return null_non_finite(frame.toDF(*names))
+    return null_non_finite(frame if names == frame.columns else frame.toDF(*names))
 
 
 def read_stored_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated contracts, with the columns they are stored with."""
-    return scan_parquet(spark, f"{data_dir}/credit_contracts.parquet", [ROW_ID, PERIOD, CATEGORY, VALUE, *CODES])
+    required, optional = [ROW_ID, PERIOD, CATEGORY, VALUE, *CODES], [*TEXTS, BORROWER, *SIDE_MEASURES, CONTRACT_COUNT]
+    return scan_parquet(spark, f"{data_dir}/credit_contracts.parquet", required, optional)
 
 
 def for_modelling(contracts: DataFrame) -> DataFrame:

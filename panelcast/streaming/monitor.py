@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.columns import MODEL, MONTH
 from panelcast.operators.audit import error_metrics
 from panelcast.sources.store import VersionedTable
-from panelcast.streaming.sinks import snapshot_writer, start
+from panelcast.streaming.sinks import batch_writer, start
 
 _SCHEMA = (
     f"{MODEL} string, {MONTH} date, scored_rows bigint, "
@@ -19,7 +19,7 @@ _SCHEMA = (
 def start_error_monitor(scored: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``monthly_errors`` current. The state is one row per model and month, so no row is ever too late."""
     metrics = error_metrics(scored.dropna(subset=MONTH), [MODEL, MONTH]).drop("skipped_rows", "mse", "bias_share")
-    return start(snapshot_writer(metrics, f"{output_dir}/monthly_errors"), output_dir, interval)
+    return start(batch_writer(metrics, f"{output_dir}/monthly_errors").outputMode("complete"), output_dir, interval)
 
 
 def read_monthly_errors(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,20 +1,25 @@
-"""Proposals as they arrive: given their features, or scored. The history and the model stay fixed meanwhile."""
+"""Proposals as they arrive: given their features, or scored. The history and the model stay fixed meanwhile.
+
+Spark's state store removes redeliveries. The joins run inside each micro-batch, where hot keys can be counted.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.columns import CALIBRATED, CATEGORY, MONTH, PREDICTION, PROPOSAL_ID, SENT_AT
 from panelcast.functions.arrays import Batches, map_batches
+from panelcast.functions.sql import named
 from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.temporal import History
 from panelcast.sources.store import VersionedTable
-from panelcast.streaming.sinks import snapshot_writer, start
+from panelcast.sources.tables import summary_frame
+from panelcast.streaming.sinks import batch_writer, start
 
+_VOLUME_SUMS = {"proposals": "1L", "predicted_total": PREDICTION, "calibrated_total": CALIBRATED}
 _VOLUME_SCHEMA = f"sent_date date, {MONTH} date, proposals bigint, predicted_total double, calibrated_total double"
 
 
@@ -31,31 +36,41 @@ def first_deliveries(proposals: DataFrame) -> DataFrame:
     return map_batches(proposals, drop_nearby_copies, proposals.schema).dropDuplicates([PROPOSAL_ID])
 
 
-def proposal_features(proposals: DataFrame, history: History) -> DataFrame:
-    """Each proposal once, with its category's features and whether the panel has any for it."""
+def start_proposal_features(
+    proposals: DataFrame, history: History, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each proposal once to ``proposal_features``, with its category's features and whether it has any."""
     distinct = first_deliveries(proposals.select(PROPOSAL_ID, CATEGORY, MONTH))
-    return history.attach(history.mark(distinct, "has_history"))
+    writer = batch_writer(distinct, f"{output_dir}/proposal_features", lambda new: _with_features(new, history))
+    return start(writer, output_dir, interval)
 
 
-def start_proposal_features(features: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of ``proposal_features`` to the Parquet table of that name."""
-    writer = features.writeStream.format("parquet").option("path", f"{output_dir}/proposal_features")
-    return start(writer, output_dir, interval)
+def read_proposal_features(spark: SparkSession, history: History, output_dir: str) -> DataFrame:
+    """The proposals of all finished micro-batches."""
+    stored = VersionedTable(spark, f"{output_dir}/proposal_features").appended()
+    if stored is not None:
+        return stored
+    return _with_features(summary_frame(spark, [], f"{PROPOSAL_ID} bigint, {CATEGORY} string, {MONTH} date"), history)
 
 
 def start_expected_volume(
     proposals: DataFrame, forecaster: Forecaster, history: History, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``expected_volume`` current: the dated proposals and their predicted value, per sending day and month."""
-    scored = forecaster.score(first_deliveries(proposals.dropna(subset=MONTH)), history)
-    volume = scored.groupBy(F.col(SENT_AT).cast("date").alias("sent_date"), MONTH).agg(
-        F.count("*").alias("proposals"),
-        F.sum(PREDICTION).alias("predicted_total"),
-        F.sum(CALIBRATED).alias("calibrated_total"),
-    )
-    return start(snapshot_writer(volume, f"{output_dir}/expected_volume"), output_dir, interval)
+
+    def add_to_volume(new: DataFrame) -> DataFrame:
+        scored = forecaster.score(new, history).select(*named(sent_date=f"date({SENT_AT})", **_VOLUME_SUMS), MONTH)
+        combined = scored.unionByName(read_expected_volume(new.sparkSession, output_dir))
+        return combined.groupBy("sent_date", MONTH).agg(*(F.sum(name).alias(name) for name in _VOLUME_SUMS))
+
+    distinct = first_deliveries(proposals.dropna(subset=MONTH))
+    return start(batch_writer(distinct, f"{output_dir}/expected_volume", add_to_volume), output_dir, interval)
 
 
 def read_expected_volume(spark: SparkSession, output_dir: str) -> DataFrame:
     """The expected volume as of the last finished micro-batch."""
     return VersionedTable(spark, f"{output_dir}/expected_volume").latest(_VOLUME_SCHEMA)
+
+
+def _with_features(proposals: DataFrame, history: History) -> DataFrame:
+    return history.attach(history.mark(proposals, "has_history"))

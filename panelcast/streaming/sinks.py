@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.operators.staging import checkpoint
 from panelcast.sources.store import VersionedTable
 
 
@@ -14,11 +17,15 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
-def snapshot_writer(aggregate: DataFrame, path: str) -> DataStreamWriter:
-    """Store a small streaming aggregate whole after every micro-batch, as the version with the batch's number."""
+def batch_writer(
+    stream: DataFrame, path: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    """Store what is derived from each micro-batch as the version with the batch's number, unless it is there."""
 
-    def store(snapshot: DataFrame, batch: int) -> None:
-        # A replayed batch is written again, because Spark commits its state only when the batch is computed.
-        VersionedTable(snapshot.sparkSession, path).write(snapshot, version=batch)
+    def store(rows: DataFrame, batch: int) -> None:
+        # Spark commits a batch's state whenever the batch is computed. That must happen once, even in a replay.
+        rows, table = checkpoint(rows), VersionedTable(rows.sparkSession, path)
+        if not table.has(batch):
+            table.write(derive(rows), version=batch)
 
-    return aggregate.writeStream.outputMode("complete").foreachBatch(store)
+    return stream.writeStream.foreachBatch(store)

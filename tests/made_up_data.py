@@ -128,7 +128,7 @@ class _RowMaker(random.Random):
         rows = [{"periodo": self.rarely([None], self.period(0, 47))} | self.content() for _ in range(count)]
         rows[0]["periodo"], rows[1]["periodo"] = datetime(2020, 12, 31), datetime(2020, 12, 31, 12)
         rows[2] |= {"periodo": datetime(2019, 6, 1), "emitente_categoria": None}
-        rows[3] |= {"periodo": datetime(2023, 12, 1), "emitente_categoria": "nova", "produto": "novo", "cod_agencia": 99}
+        rows[3].update(periodo=datetime(2023, 12, 1), emitente_categoria="nova", produto="novo", cod_agencia=99)
         rows[4:10] = [rows[10]] * 6
         return [row | {"row_id": number} for row, number in zip(rows, self.sample(range(-500, 9000), count))]
 

@@ -27,7 +27,8 @@ def reports(scored):
 
 def test_headline_metrics(scored):
     *numbers, label = audit.error_metrics(scored).first()
-    assert numbers == pytest.approx([10, 0, 79_850, 29_352_925_000, 171_326.953513, 0.235824, 67_650, 0.199911], rel=1e-5)
+    expected = [10, 0, 79_850, 29_352_925_000, 171_326.953513, 0.235824, 67_650, 0.199911]
+    assert numbers == pytest.approx(expected, rel=1e-5)
     assert label == "Superestima (Otimista)"
 
 

@@ -33,7 +33,8 @@ def test_only_real_iso_dates_parse(spark):
 
 
 def test_strict_parsing_fails_on_bad_text_but_not_on_null(spark, odd_dir):
-    assert evaluate(spark, parse_period("x", strict=True), ["2024-01-02", None], "string") == [datetime(2024, 1, 2), None]
+    parsed = evaluate(spark, parse_period("x", strict=True), ["2024-01-02", None], "string")
+    assert parsed == [datetime(2024, 1, 2), None]
     with pytest.raises(SparkRuntimeException, match="Unparsable period"):
         contracts.exclude_period(spark, odd_dir, strict=True)
 

@@ -123,7 +123,8 @@ def test_blocks_are_rebuilt_when_their_cache_is_lost(spark, tiny_batches):
     packed = Blocks.pack(spark.range(0, 1000, 1, 3), lambda matrix: [matrix[0]])
     doubled = packed.updated(lambda block: [2 * block[0]])
     spark.catalog.clearCache()
-    assert [each.total(lambda block: block[0].sum(keepdims=True))[0] for each in (packed, doubled)] == [499_500, 999_000]
+    sums = [each.total(lambda block: block[0].sum(keepdims=True)).item() for each in (packed, doubled)]
+    assert sums == [499_500, 999_000]
 
 
 @pytest.mark.parametrize("regressor", [TweedieLinear(), STUMPS])

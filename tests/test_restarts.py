@@ -45,7 +45,8 @@ def stop_once(monkeypatch, table_name, after_commit):
 
 def test_monthly_totals_survive_stops_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(totals, "BATCHES_PER_COMPACTION", 2)
-    output, stops = str(tmp_path / "output"), [("totals", False), ("versions", True), ("versions", False), ("totals", True)]
+    output = str(tmp_path / "output")
+    stops = [("totals", False), ("versions", True), ("versions", False), ("totals", True)]
     for data_dir, stop in zip(deliveries(tmp_path / "data", "contract_feed", 4), stops):
         stop_once(monkeypatch, *stop)
         with pytest.raises(StreamingQueryException, match="stopped"):
@@ -60,7 +61,8 @@ def test_a_withdrawn_amount_leaves_no_residue(spark, tmp_path):
         header = {"feed_id": feed_id, "sent_at": pd.Timestamp(2024, 1, 1), "row_id": row_id, "periodo": "2023-05-01"}
         return header | {"emitente_categoria": "a", "soma_total_maximos": amount}
 
-    for batch in ([message(1, 1, 0.1), message(2, 2, 1e15), message(3, 3, 1e300)], [message(4, 2, 0.0), message(5, 3, None)]):
+    originals = [message(1, 1, 0.1), message(2, 2, 1e15), message(3, 3, 1e300)]
+    for batch in (originals, [message(4, 2, 0.0), message(5, 3, None)]):
         data_dir = write_tables(tmp_path / "data", {"contract_feed": table_of("contract_feed", batch)})
         (month,) = streams.stream_monthly_totals(spark, data_dir, str(tmp_path / "output")).collect()
     assert (month.contracts, month.total) == (3, 0.1)

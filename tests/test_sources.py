@@ -26,11 +26,12 @@ def test_loading_names_an_absent_column(spark, tmp_path, absent):
         contracts.load_contracts(spark, data_dir)
 
 
-def test_contracts_keep_further_columns_whatever_the_case_of_their_names(spark, tmp_path):
-    table = odd_tables()["credit_contracts"].append_column("safra", pa.array(["verão"] * 1500))
-    data_dir = write_tables(tmp_path, {"credit_contracts": table.rename_columns(list(map(str.title, table.column_names)))})
+def test_known_columns_are_recognised_in_any_case_and_others_become_inputs(spark, tmp_path):
+    table = odd_tables()["credit_contracts"].append_column("Safra", pa.array(["verão"] * 1500))
+    capitalised = table.rename_columns(list(map(str.title, table.column_names)))
+    data_dir = write_tables(tmp_path, {"credit_contracts": capitalised})
     assert read_stored_contracts(spark, data_dir).columns == table.column_names
-    assert ("safra", "categorical", 0, 1, True) in contracts.column_roles(spark, data_dir).collect()
+    assert ("Safra", "categorical", 0, 1, True) in contracts.column_roles(spark, data_dir).collect()
 
 
 def test_a_table_reads_as_its_newest_version_or_as_a_log(spark, tmp_path):

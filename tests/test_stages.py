@@ -22,7 +22,8 @@ def numbered(spark, schema, *columns):
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    return numbered(spark, "code string, number int, label double", "aaabbc", [1, 1, 1, 2, 2, None], [10, 20, 30, 40, 80, 60])
+    schema = "code string, number int, label double"
+    return numbered(spark, schema, "aaabbc", [1, 1, 1, 2, 2, None], [10, 20, 30, 40, 80, 60])
 
 
 def test_imputing_and_scaling_in_a_pipeline(spark):

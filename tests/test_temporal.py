@@ -57,7 +57,7 @@ def test_the_dense_panel_is_the_same_when_spread_over_tasks(gapped, monkeypatch)
     series = MonthlySeries.from_rows(gapped, ["key"])
     in_one_task = series.dense(months_ahead=2).toArrow()
     assert in_one_task.num_rows == 2 * 8 and sum(in_one_task["total"].to_pylist()) == 540
-    monkeypatch.setattr(panel, "OBSERVED_MONTHS_PER_TASK", 2)
+    monkeypatch.setattr(panel, "MOST_DENSE_ROWS_PER_TASK", 10)
     assert_same_table(series.dense(months_ahead=2).toArrow(), in_one_task)
 
 
