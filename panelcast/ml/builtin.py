@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from panelcast.columns import PREDICTION
 from panelcast.ml.design import VECTOR, DesignMatrix
 from panelcast.ml.training import Model, TrainingSet
+from panelcast.operators.staging import checkpoint
+from panelcast.operators.temporal import CELL
 
 
 @dataclass(eq=False)
@@ -20,7 +22,7 @@ class SparkModel(Model):
     pipeline: PipelineModel
 
     def predict(self, matrix: DesignMatrix) -> DataFrame:
-        return self.pipeline.transform(_with_features(matrix)).drop(VECTOR)
+        return self.pipeline.transform(_with_features(matrix)).drop(VECTOR, CELL)
 
     def importances(self) -> list[float]:
         for attribute in ("coefficients", "featureImportances"):
@@ -37,7 +39,7 @@ class SparkRegressor:
 
     def fit(self, data: TrainingSet) -> SparkModel:
         estimator = self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(data.label).setPredictionCol(PREDICTION)
-        return SparkModel(data.inputs, PipelineModel([estimator.fit(_with_features(data.matrix))]))
+        return SparkModel(data.inputs, PipelineModel([estimator.fit(data.derived(_labelled_vectors))]))
 
     def __repr__(self) -> str:
         chosen = filter(self.estimator.isSet, self.estimator.params)
@@ -45,5 +47,10 @@ class SparkRegressor:
         return f"{type(self.estimator).__name__}({settings})"
 
 
+def _labelled_vectors(data: TrainingSet) -> DataFrame:
+    """Stored, because Spark's regressors read their input several times before they cache it."""
+    return checkpoint(_with_features(data.matrix).select(data.label, VECTOR))
+
+
 def _with_features(matrix: DesignMatrix) -> DataFrame:
     return matrix.with_vector().withColumn(VECTOR, array_to_vector(VECTOR))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import double, quoted
+from panelcast.functions.sql import double, double_array, quoted
 from panelcast.operators.joins import join_staged
-from panelcast.operators.staging import Staged
-from panelcast.operators.temporal import CELL
+from panelcast.operators.temporal import CELL, History
 
 VECTOR = "_inputs"
 
@@ -24,47 +25,57 @@ class DesignMatrix:
     instead of forty. That keeps the code that Spark generates per row small enough for the JVM to compile.
 
     Attributes:
-        rows: The rows with their own inputs and, if there are ``cells``, their ``CELL``.
+        rows: The rows with their own inputs.
         inputs: The names of all inputs in order, the shared ones first.
-        cells: Every ``CELL`` of the rows with the shared inputs, or None if the rows hold all inputs.
+        history: The panel, if any inputs are shared.
+        shared: SQL for each shared input, over the panel's features.
+        outside: Each shared input's value on rows that the panel has no cell for.
     """
 
     rows: DataFrame
     inputs: Sequence[str]
-    cells: Staged | None = None
-
-    @property
-    def shared_count(self) -> int:
-        """The number of inputs that are kept per cell."""
-        return 0 if self.cells is None else len(self.cells.frame.columns) - 1
+    history: History | None = None
+    shared: Sequence[str] = ()
+    outside: Sequence[float] = ()
 
     def with_columns(self) -> DataFrame:
         """The rows with a column for each input."""
-        return self.rows if self.cells is None else join_staged(self.rows, self.cells, [CELL], "inner")
 
-    def with_vector(self) -> DataFrame:
-        """The rows with all inputs in the array ``VECTOR``."""
+        def as_struct(values: Iterable[str]) -> str:
+            return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in zip(self.inputs, values))})"
 
-        def as_array(names: Sequence[str]) -> str:
-            return f"array({', '.join(f'double({quoted(name)})' for name in names)})"
+        joined = self._with_shared(as_struct(self.shared), as_struct(map(double, self.outside)))
+        return joined.selectExpr(f"* EXCEPT (_shared, {CELL})", "_shared.*")
 
-        return self._with_combined(VECTOR, as_array, "concat({shared}, {own})")
+    def with_vector(self) -> DataFrame:
+        """The rows with all inputs in the array ``VECTOR``. Rows with the same ``CELL`` have the same shared inputs."""
+        joined = self._with_shared(f"array({', '.join(self.shared)})", double_array(self.outside))
+        return joined.selectExpr("* EXCEPT (_shared)", f"concat(_shared, array({', '.join(self._own)})) AS {VECTOR}")
 
-    def with_weighted_sum(self, name: str, weights: Mapping[str, float]) -> DataFrame:
+    def with_weighted_sum(self, name: str, weights: Sequence[float]) -> DataFrame:
         """The rows with the weighted sum of their inputs."""
+        terms = [f"{double(weight)} * ({value})" for weight, value in zip(weights, [*self.shared, *self._own])]
+        outside = double(math.fsum(map(mul, weights, self.outside)))
+        summed = self._with_shared(_sum_of(terms[: len(self.shared)]), outside)
+        return summed.withColumn(name, F.expr(f"_shared + {_sum_of(terms[len(self.shared) :])}")).drop("_shared", CELL)
 
-        def as_sum(names: Sequence[str]) -> str:
-            # Spark analyses one level of nesting at a time, so a sum is quicker to plan by halves than as a chain.
-            if half := len(names) // 2:
-                return f"({as_sum(names[:half])} + {as_sum(names[half:])})"
-            return f"{double(weights[names[0]])} * {quoted(names[0])}" if names else "0D"
-
-        return self._with_combined(name, as_sum, "{shared} + {own}")
-
-    def _with_combined(self, name: str, reduced: Callable[[Sequence[str]], str], combination: str) -> DataFrame:
-        if self.cells is None:
-            return self.rows.withColumn(name, F.expr(reduced(self.inputs)))
-        shared, own = reduced(self.inputs[: self.shared_count]), reduced(self.inputs[self.shared_count :])
-        per_cell = replace(self.cells, frame=self.cells.frame.selectExpr(CELL, f"{shared} AS _shared"))
-        joined = join_staged(self.rows, per_cell, [CELL], "inner")
-        return joined.withColumn(name, F.expr(combination.format(shared="_shared", own=own))).drop("_shared")
+    @property
+    def _own(self) -> list[str]:
+        return [f"double({quoted(name)})" for name in self.inputs[len(self.shared) :]]
+
+    def _with_shared(self, per_cell: str, outside: str) -> DataFrame:
+        """The rows with their ``CELL``, and with one value ``_shared`` that is computed per cell."""
+        if self.history is None:
+            return self.rows.selectExpr("*", f"{outside} AS _shared", f"-1L AS {CELL}")
+        panel, keys = self.history.panel, self.history.keys
+        cells = replace(panel, frame=panel.frame.selectExpr(*map(quoted, keys), CELL, f"{per_cell} AS _shared"))
+        return join_staged(self.rows, cells, keys).selectExpr(
+            f"* EXCEPT (_shared, {CELL})", f"coalesce(_shared, {outside}) AS _shared", f"coalesce({CELL}, -1) AS {CELL}"
+        )
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """Spark analyses one level of nesting at a time, so a sum is quicker to plan by halves than as a chain."""
+    if half := len(terms) // 2:
+        return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})"
+    return terms[0] if terms else "0D"

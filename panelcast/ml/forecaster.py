@@ -14,7 +14,7 @@ from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.stages import Calibrator
 from panelcast.ml.training import Candidate, Model, TrainingSet
-from panelcast.operators.temporal import CELL, History
+from panelcast.operators.temporal import History
 from panelcast.sources.tables import summary_frame
 
 LOG_PREDICTION = "log_prediction"
@@ -45,7 +45,7 @@ class Forecaster:
         Both are null for an undated row and for a prediction that overflows.
         """
         matrix = self.preparation.transform(rows, history, was_fitted_on)
-        return self.score_prepared(matrix).drop(CELL, *matrix.inputs)
+        return self.score_prepared(matrix).drop(*matrix.inputs[len(matrix.shared) :])
 
     def score_prepared(self, matrix: DesignMatrix) -> DataFrame:
         """``score`` for rows that already have their inputs."""

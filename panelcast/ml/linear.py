@@ -34,7 +34,7 @@ class LinearModel(Model):
     log_link: bool = False
 
     def predict(self, matrix: DesignMatrix) -> DataFrame:
-        summed = matrix.with_weighted_sum(PREDICTION, dict(zip(self.inputs, self.coefficients)))
+        summed = matrix.with_weighted_sum(PREDICTION, self.coefficients)
         score = f"{double(self.intercept)} + {PREDICTION}"
         linked = f"exp(greatest({score}, {double(_LOWEST_SCORE)}))" if self.log_link else score
         return summed.withColumn(PREDICTION, F.expr(linked))
@@ -75,8 +75,7 @@ class TweedieLinear:
         check_power(self.power)
 
     def fit(self, data: TrainingSet) -> LinearModel:
-        blocks = data.derived(_dense_blocks)
-        _, mean_label = summarise_labels(blocks)
+        blocks, (_, mean_label) = data.derived(Blocks.of), data.derived(summarise_labels)
         weights = np.append(np.zeros(len(data.inputs)), np.log(mean_label))
         step, lowest = np.zeros_like(weights), np.inf
         for _ in range(self.max_steps):
@@ -106,23 +105,16 @@ def _moments(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return means, cospreads
 
 
-def _dense_blocks(data: TrainingSet) -> Blocks:
-    """Blocks of the labels and of the inputs, with a last input of ones for the intercept."""
-    columns = data.matrix.with_vector().selectExpr(quoted(data.label), VECTOR, "1D AS _intercept")
-    blocks = Blocks.pack(columns, lambda matrix: (matrix[0], matrix[1:]))
-    data.callback(blocks.release)
-    return blocks
-
-
 def _newton_sums(block: Block, weights: np.ndarray, power: float) -> np.ndarray:
     """A block's curvature matrix, with its gradient as an extra row that ends in its deviance."""
-    labels, inputs = block
+    # A last input of ones carries the intercept.
+    labels, inputs = block.labels, np.vstack([block.inputs(), np.ones(len(block.labels))])
     scores = np.clip(weights @ inputs, _LOWEST_SCORE / 2, -_LOWEST_SCORE / 2)
     gradient, curvature = derivatives(labels, scores, power)
     sums = np.zeros((len(weights) + 1, len(weights) + 1))
-    weighted = inputs * np.sqrt(curvature)
-    sums[:-1, :-1] = weighted @ weighted.T
     sums[-1] = np.append(inputs @ gradient, deviance(labels, scores, power).sum())
+    inputs *= np.sqrt(curvature)
+    sums[:-1, :-1] = inputs @ inputs.T
     return sums
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 
 from panelcast.columns import MONTH
 from panelcast.functions.dates import DATE_PARTS
-from panelcast.functions.sql import named, quoted
+from panelcast.functions.sql import quoted
 from panelcast.ml.design import DesignMatrix
 from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, TargetMeans, Vocabularies
 from panelcast.ml.roles import ColumnRoles
-from panelcast.ml.stages import DateParts, MedianImputer, Medians, Scales, StandardScaler
-from panelcast.operators.joins import join_staged
-from panelcast.operators.staging import Staged, stage
-from panelcast.operators.temporal import CELL, NO_CELL, History
+from panelcast.ml.stages import DateParts, MedianImputer, Medians, Scales, column_moments
+from panelcast.operators.staging import stage
+from panelcast.operators.temporal import History
 from panelcast.session import concurrently
 
 # Formats of the input names, by the kind of preparation.
@@ -65,30 +64,35 @@ class Preparation:
 
     def transform(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DesignMatrix:
         """The rows with their inputs. Rows that the preparation ``was_fitted_on`` get cross-fitted encodings."""
-        codes, encoded = self.target_means, self.vocabularies.transform(history.locate(rows))
+        codes, encoded = self.target_means, self.vocabularies.transform(rows)
         encoded = codes.transform(encoded) if was_fitted_on is None else codes.cross_fit(encoded, was_fitted_on)
         looked_up = [*map(TEXT_INPUT.format, self.vocabularies.tables), *map(CODE_INPUT.format, codes.tables)]
         own_inputs = {name: f"double({quoted(name)})" for name in looked_up}
         own_inputs |= {DATE_INPUT.format(part): self.scales.scaled(part, part) for part in DATE_PARTS}
-        prepared = DateParts(MONTH).transform(encoded).select(*map(quoted, rows.columns), CELL, *named(**own_inputs))
-        return DesignMatrix(prepared, self.inputs, self._prepared_panel(history))
-
-    def _prepared_panel(self, history: History) -> Staged:
-        """The numeric inputs of every panel cell, and of rows outside the panel, whose features are all missing."""
-        outside = history.panel.frame.sparkSession.range(NO_CELL, NO_CELL + 1, numPartitions=1).toDF(CELL)
-        prepared = {name: self.scales.scaled(name, self.medians.filled(name)) for name in self.medians.medians}
-        panel = history.panel.frame.unionByName(outside, allowMissingColumns=True).selectExpr(
-            CELL, *(f"coalesce({sql}, 0D) AS {quoted(NUMERIC_INPUT.format(name))}" for name, sql in prepared.items())
-        )
-        return replace(history.panel, frame=panel, rows=history.panel.rows + 1)
+        selected = [*map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in own_inputs.items())]
+        prepared = DateParts(MONTH).transform(encoded).selectExpr(*selected)
+        return DesignMatrix(prepared, self.inputs, history, *zip(*map(self._prepared_feature, self.medians.medians)))
+
+    def _prepared_feature(self, name: str) -> tuple[str, float]:
+        """SQL for a feature's input, and the input's value where the feature is missing.
+
+        A feature that had no training values is 0 everywhere.
+        """
+        median, (mean, deviation) = self.medians.medians[name], self.scales.scales[name]
+        if median is None:
+            return "0D", 0.0
+        return self.scales.scaled(name, self.medians.filled(name)), (median - mean) * (1 / deviation)
 
 
 def _fit_numbers(rows: DataFrame, history: History) -> tuple[Medians, Scales]:
     """Features are the same for all rows of a panel cell, so a cell with its row count stands for them."""
-    cells = stage(history.attach(rows.groupBy(*history.keys).count()))
-    medians = MedianImputer(history.features, weight="count", most_rows=cells.rows).fit(cells.for_grouping())
-    filled = DateParts(MONTH).transform(medians.transform(cells.for_grouping()))
-    return medians, StandardScaler([*history.features, *DATE_PARTS], weight="count").fit(filled)
+    cells = stage(DateParts(MONTH).transform(history.attach(rows.groupBy(*history.keys).count())))
+    medians, moments = concurrently(
+        rows.sparkSession,
+        lambda: MedianImputer(history.features, weight="count", most_rows=cells.rows).fit(cells.for_grouping()),
+        lambda: column_moments(cells.for_grouping(), [*history.features, *DATE_PARTS], weight="count"),
+    )
+    return medians, Scales.of({name: found.filled(medians.medians.get(name)) for name, found in moments.items()})
 
 
 def _fit_codes(rows: DataFrame, roles: ColumnRoles) -> TargetMeans:

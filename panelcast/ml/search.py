@@ -98,8 +98,8 @@ class FoldScores:
 
     def record(self, candidates: Sequence[Candidate], errors: Sequence[float | None]) -> None:
         found = dict(zip(map(repr, candidates), errors))
-        self._table.write(summary_frame(self._table.spark, found.items(), "candidate string, mae double"))
-        self._errors |= found
+        self._table.write(summary_frame(self._table.spark, found.items(), "candidate string, mae double").coalesce(1))
+        self._errors.update(found)
         log.info("Recorded in %s: %s", self._table.path, found)
 
 
@@ -135,9 +135,7 @@ def grid_search(
     fold_errors = [[errors[candidate] for errors in scores] for candidate in candidates]
     best = _lowest_mean(fold_errors)
     regressor, log_target = candidates[best].regressor, candidates[best].log_target
-    train = with_label(rows, roles, log_target)
-    if log_target:
-        preparation = preparation.relabelled(train, roles)
+    preparation, train = _for_label(preparation, rows, roles, log_target)
     with training_set(preparation, train, history, roles) as data:
         winner = Forecaster(preparation, regressor.fit(data), log_target, settings.factor)
     return SearchResult(candidates, fold_errors, ordered.count, folds[0].end - folds[0].start, best, winner)
@@ -152,21 +150,33 @@ def _validate(
     scores: FoldScores,
 ) -> None:
     """Record the error of each candidate that has none on this fold yet. They share the fold's preparation."""
-    preparation = None
-    for log_target in (False, True):
-        waiting = [each for each in candidates if each.log_target == log_target and each not in scores]
-        if not waiting:
-            continue
-        rows = with_label(train, roles, log_target)
-        preparation = preparation.relabelled(rows, roles) if preparation else Preparation.fit(rows, history, roles)
+    spark, waiting = train.sparkSession, [candidate for candidate in candidates if candidate not in scores]
+    if not waiting:
+        return
+    plain = Preparation.fit(train, history, roles)
+
+    def validate_on_label(log_target: bool) -> None:
+        preparation, rows = _for_label(plain, train, roles, log_target)
         matrix = preparation.transform(validation, history)
+        alike = [candidate for candidate in waiting if candidate.log_target == log_target]
         with training_set(preparation, rows, history, roles) as data:
-            for start in range(0, len(waiting), CANDIDATES_AT_ONCE):
-                batch = waiting[start : start + CANDIDATES_AT_ONCE]
-                models = concurrently(train.sparkSession, *(partial(each.regressor.fit, data) for each in batch))
+            for start in range(0, len(alike), CANDIDATES_AT_ONCE):
+                batch = alike[start : start + CANDIDATES_AT_ONCE]
+                models = concurrently(spark, *(partial(candidate.regressor.fit, data) for candidate in batch))
                 forecasters = [Forecaster(preparation, model, log_target) for model in models]
                 scores.record(batch, _mean_absolute_errors(matrix, roles.label, forecasters))
 
+    labels = {candidate.log_target for candidate in waiting}
+    concurrently(spark, *(partial(validate_on_label, log_target) for log_target in labels))
+
+
+def _for_label(
+    plain: Preparation, rows: DataFrame, roles: ColumnRoles, log_target: bool
+) -> tuple[Preparation, DataFrame]:
+    """The preparation that was fitted on the rows' plain label, and the rows, both adapted to a candidate's label."""
+    labelled = with_label(rows, roles, log_target)
+    return plain.relabelled(labelled, roles) if log_target else plain, labelled
+
 
 def _mean_absolute_errors(matrix: DesignMatrix, label: str, forecasters: Sequence[Forecaster]) -> list[float | None]:
     """Each forecaster's error on prepared rows, from one pass; None if it or any prediction overflows."""

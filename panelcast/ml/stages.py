@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import CALIBRATED, PERIOD, PREDICTION
 from panelcast.functions.dates import date_parts
 from panelcast.functions.numbers import pooled_variance, weighted_mean
-from panelcast.functions.sql import double, quoted
+from panelcast.functions.sql import double, named, quoted
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshaping import COLUMN, VALUE, long_form
 
@@ -70,22 +72,46 @@ class Medians(Learned):
         return _replace(dataset, {name: self.filled(name) for name in self.medians})
 
 
+class Moments(NamedTuple):
+    """The share of a column's rows that have a value, and those values' mean and population variance."""
+
+    share: float = 0.0
+    mean: float | None = None
+    variance: float = 0.0
+
+    def filled(self, value: float | None) -> Moments:
+        """The moments once all missing rows have the given value."""
+        if self.mean is None or value is None:
+            return self
+        missing, gap = 1 - self.share, value - self.mean
+        return Moments(1.0, self.mean + missing * gap, self.share * (self.variance + missing * gap * gap))
+
+
+def column_moments(dataset: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Moments]:
+    """Each column's moments. A constant column has exactly its value as mean, and exactly no variance."""
+    values, rows = long_form(dataset, columns, "double", keep=[weight] if weight else []), "1"
+    mean, variance = f"avg({VALUE})", f"var_pop({VALUE})"
+    if weight:
+        rows = quoted(weight)
+        mean, variance = weighted_mean(VALUE, rows), pooled_variance(rows, VALUE)
+    varies = f"min({VALUE}) < max({VALUE})"
+    moments = named(
+        share=f"sum(IF({VALUE} IS NULL, 0, {rows})) / sum({rows})",
+        mean=f"IF({varies}, {mean}, min({VALUE}))",
+        variance=f"IF({varies}, {variance}, 0D)",
+    )
+    found = {position: Moments(*numbers) for position, *numbers in values.groupBy(COLUMN).agg(*moments).collect()}
+    return {name: found.get(position, Moments()) for position, name in enumerate(columns)}
+
+
 @dataclass(eq=False)
 class StandardScaler(Learner):
-    """Learns each column's mean and population deviation. A constant column gets the deviation 1."""
+    """Learns each column's mean and population deviation, where Spark's own scaler takes the sample deviation."""
 
     columns: Sequence[str]
-    weight: str | None = None
 
     def _fit(self, dataset: DataFrame) -> Scales:
-        values = long_form(dataset, self.columns, "double", keep=[self.weight] if self.weight else [])
-        if self.weight:
-            mean, variance = weighted_mean(VALUE, quoted(self.weight)), pooled_variance(quoted(self.weight), VALUE)
-        else:
-            mean, variance = f"avg({VALUE})", f"var_pop({VALUE})"
-        scale = f"IF(min({VALUE}) < max({VALUE}), array({mean}, sqrt({variance})), array(min({VALUE}), 1D))"
-        found = dict(values.groupBy(COLUMN).agg(F.expr(scale)).collect())
-        return Scales({name: found.get(position, [None, 1.0]) for position, name in enumerate(self.columns)})
+        return Scales.of(column_moments(dataset, self.columns))
 
 
 @dataclass(eq=False)
@@ -94,10 +120,15 @@ class Scales(Learned):
 
     scales: dict[str, Sequence[float | None]]
 
+    @classmethod
+    def of(cls, moments: Mapping[str, Moments]) -> Scales:
+        """The scales of columns with these moments. A constant column gets the deviation 1."""
+        return cls({name: [mean, math.sqrt(variance) or 1.0] for name, (_, mean, variance) in moments.items()})
+
     def scaled(self, name: str, value: str) -> str:
         """SQL that puts a value on the scale of the named column."""
         mean, deviation = self.scales[name]
-        return f"({value} - {double(mean)}) * {double(1 / (deviation or 1))}"
+        return f"({value} - {double(mean)}) * {double(1 / deviation)}"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return _replace(dataset, {name: self.scaled(name, quoted(name)) for name in self.scales})

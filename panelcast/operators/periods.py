@@ -9,7 +9,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import month_start, shift_month, wall_clock
+from panelcast.functions.dates import month_start, shift_month
+from panelcast.functions.sql import quoted
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,8 @@ class Period:
 
     def misses(self, column: str) -> Column:
         """True for times outside the period, and for undated rows."""
-        moment = F.col(column)
-        return moment.isNull() | (moment < wall_clock(self.start)) | (moment > wall_clock(self.end))
+        moment, (start, end) = quoted(column), (f"TIMESTAMP_NTZ '{bound}'" for bound in (self.start, self.end))
+        return F.expr(f"{moment} IS NULL OR {moment} < {start} OR {moment} > {end}")
 
 
 def exclude_period(frame: DataFrame, column: str, period: Period) -> DataFrame:

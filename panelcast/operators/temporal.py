@@ -23,8 +23,8 @@ from panelcast.operators.panel import IS_FILLED, MonthlySeries, cell_totals, is_
 from panelcast.operators.staging import Staged, stage
 from panelcast.session import concurrently, group_limit
 
-# The number of a panel's key and month, and what stands for it where the panel has no such cell.
-CELL, NO_CELL = "_cell", -1
+# Numbers the rows of a panel, which are its keys and months.
+CELL = "_cell"
 
 
 def feature_panel(series: MonthlySeries, features: RollingFeatures, months_ahead: int = 0) -> DataFrame:
@@ -57,14 +57,10 @@ class History:
         """The rows with their features, which are null where the panel lacks the key or month."""
         return join_staged(rows, self.panel, self.keys).drop(CELL)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``CELL``."""
-        located = join_staged(rows, self.panel.only(*self.keys, CELL), self.keys)
-        return located.withColumn(CELL, F.expr(f"coalesce({CELL}, {NO_CELL})"))
-
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a column that says whether the panel has their key and month."""
-        return self.locate(rows).selectExpr(f"* EXCEPT ({CELL})", f"{CELL} != {NO_CELL} AS {quoted(name)}")
+        located = join_staged(rows, self.panel.only(*self.keys, CELL), self.keys)
+        return located.selectExpr(f"* EXCEPT ({CELL})", f"{CELL} IS NOT NULL AS {quoted(name)}")
 
 
 def with_monthly_features(rows: DataFrame, key: str, features: RollingFeatures, value: str = AMOUNT) -> DataFrame:

@@ -115,16 +115,17 @@ def test_trees_depend_on_neither_partitions_nor_checkpoints_nor_shared_fits(spar
 def test_bins_are_even_and_never_part_equal_values(spark, as_if_huge):
     values = np.arange(100.0)
     with training_set(spark, np.column_stack([values, values > 89, np.ones(100)]), values) as data:
-        even, lopsided, constant = bin_edges(data.matrix, 4)
+        even, lopsided, constant = bin_edges(Blocks.of(data), 100, 4)
     assert (list(even), list(lopsided), list(constant)) == ([24.5, 49.5, 74.5], [0.5], [])
 
 
-def test_blocks_are_rebuilt_when_their_cache_is_lost(spark, tiny_batches):
-    packed = Blocks.pack(spark.range(0, 1000, 1, 3), lambda matrix: [matrix[0]])
-    doubled = packed.updated(lambda block: [2 * block[0]])
-    spark.catalog.clearCache()
-    sums = [each.total(lambda block: block[0].sum(keepdims=True)).item() for each in (packed, doubled)]
-    assert sums == [499_500, 999_000]
+def test_blocks_are_read_again_when_their_cache_is_lost(spark, tiny_batches, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
+    with training_set(spark, np.zeros((1000, 1)), range(1000), partitions=3) as data:
+        doubled = Blocks.of(data).updated(lambda block: block._replace(labels=2 * block.labels))
+        for _ in range(2):
+            assert doubled.total(lambda block: block.labels.sum(keepdims=True)) == [999_000]
+            spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("regressor", [TweedieLinear(), STUMPS])
