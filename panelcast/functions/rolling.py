@@ -1,8 +1,8 @@
 """Lag and rolling-window features of a series, as Spark SQL text.
 
 A *shift* is how many steps back a feature looks, and a *width* how many steps its window covers,
-ending at the shift. Features come in two layers: a few window aggregates per shift and width,
-each evaluated once, and the named features derived from them.
+ending at the shift. Features come in layers: a lag per shift and a few *summaries* per shift and width,
+each evaluated once, and then the named features derived from them. A window that is not complete has no mean.
 """
 
 from __future__ import annotations
@@ -56,57 +56,67 @@ class RollingFeatures:
     def names(self, series: str) -> list[str]:
         return list(self.derived(series))
 
-    def over_rows(self, value: str, window: str) -> dict[str, str]:
-        """The window aggregates for a series with one row per step; ``window`` partitions and orders it."""
-        aggregates = {f"_lag_{shift}": f"lag({value}, {shift}) OVER ({window})" for shift in self.shifts}
-        for shift, width in product(self.shifts, self.widths):
-            tag, frame = f"{shift}_{width}", _frame(window, "ROWS", shift, width)
-            aggregates |= {
-                f"_whole_{tag}": f"count({value}) {frame} = {width}",
-                f"_mean_{tag}": f"sum({value}) {frame} / {width}",
-                f"_deviation_{tag}": f"stddev_samp({value}) {frame}",
-                f"_positives_{tag}": f"count_if({value} > 0) {frame}",
+    def over_rows(self, value: str, window: str) -> list[dict[str, str]]:
+        """The layers of lags and summaries for a series with one row per step; ``window`` partitions and orders it.
+
+        Spark sums a sliding window anew for every row, so each width is summed for the nearest shift only,
+        and the other shifts look its summaries up in an earlier row.
+        """
+        nearest, *further = sorted(set(self.shifts))
+        summed = {f"_lag_{shift}": f"lag({value}, {shift}) OVER ({window})" for shift in self.shifts}
+        summed[STEP] = f"row_number() OVER ({window})"
+        looked_up = {}
+        for width in self.widths:
+            frame = _frame(window, "ROWS", nearest, width)
+            summaries = {
+                "mean": f"IF(count({value}) {frame} = {width}, sum({value}) {frame} / {width}, NULL)",
+                "deviation": f"stddev_samp({value}) {frame}",
+                "positives": f"count_if({value} > 0) {frame}",
             }
-        return aggregates | {STEP: f"row_number() OVER ({window})"}
+            for name, summary in summaries.items():
+                summed[f"_{name}_{nearest}_{width}"] = summary
+                for shift in further:
+                    earlier = f"lag(_{name}_{nearest}_{width}, {shift - nearest}) OVER ({window})"
+                    looked_up[f"_{name}_{shift}_{width}"] = earlier
+        return [summed, looked_up]
 
-    def over_calendar(self, value: str, partition: str) -> dict[str, str]:
-        """The window aggregates for a sparse series whose absent steps count as zero.
+    def over_calendar(self, value: str, partition: str) -> list[dict[str, str]]:
+        """The layer of lags and summaries for a sparse series whose absent steps count as zero.
 
         The rows need a ``STEP`` column, counted from 1, and at most one non-null value per step.
         """
-        window = f"PARTITION BY {partition} ORDER BY {STEP}"
-        aggregates = {}
+        window, summed = f"PARTITION BY {partition} ORDER BY {STEP}", {}
         for shift in self.shifts:
             frame = _frame(window, "RANGE", shift, 1)
-            aggregates[f"_lag_{shift}"] = f"IF({STEP} > {shift}, coalesce(sum({value}) {frame}, 0D), NULL)"
+            summed[f"_lag_{shift}"] = f"IF({STEP} > {shift}, coalesce(sum({value}) {frame}, 0D), NULL)"
         for shift, width in product(self.shifts, self.widths):
-            tag, frame = f"{shift}_{width}", _frame(window, "RANGE", shift, width)
+            frame = _frame(window, "RANGE", shift, width)
             held, mean = f"count({value}) {frame}", f"avg({value}) {frame}"
             spread = f"{held} * (var_pop({value}) {frame} + ({width} - {held}) / {width} * power({mean}, 2))"
-            aggregates |= {
-                f"_whole_{tag}": f"{STEP} >= {shift + width}",
-                f"_mean_{tag}": f"coalesce(sum({value}) {frame}, 0D) / {width}",
-                f"_deviation_{tag}": f"sqrt(try_divide(coalesce({spread}, 0D), {width - 1}))",
-                f"_positives_{tag}": f"count_if({value} > 0) {frame}",
+            total = f"coalesce(sum({value}) {frame}, 0D)"
+            summed |= {
+                f"_mean_{shift}_{width}": f"IF({STEP} >= {shift + width}, {total} / {width}, NULL)",
+                f"_deviation_{shift}_{width}": f"sqrt(try_divide(coalesce({spread}, 0D), {width - 1}))",
+                f"_positives_{shift}_{width}": f"count_if({value} > 0) {frame}",
             }
-        return aggregates
+        return [summed]
 
     def derived(self, series: str) -> dict[str, str]:
-        """Each feature of a series by name, in terms of the window aggregates."""
+        """Each feature of a series by name, in terms of the lags and summaries."""
         features = {}
         for shift in self.shifts:
             features[f"{LEVEL}_{series}_shift_{shift}"] = f"_lag_{shift}"
             for width in self.widths:
-                tag = f"{shift}_{width}"
-                mean = f"IF(_whole_{tag}, _mean_{tag}, NULL)"
-                deviation = f"IF(_whole_{tag}, _deviation_{tag}, NULL)"
+                mean = f"_mean_{shift}_{width}"
+                deviation = f"IF({mean} IS NULL, NULL, _deviation_{shift}_{width})"
+                positives = f"int(coalesce(_positives_{shift}_{width}, 0))"
                 statistics = {
                     LEVEL: mean,
                     VOLATILITY: deviation,
                     RATIO: f"try_divide({mean}, _lag_{shift} + {RATIO_EPSILON}D)",
-                    VARIATION: f"try_divide({deviation}, _mean_{tag} + {RATIO_EPSILON}D)",
-                    FREQUENCY: f"IF({STEP} >= {width}, int(_positives_{tag}), NULL)",
-                    ACTIVE_COUNT: f"IF({STEP} >= {shift + width}, int(_positives_{tag}), NULL)",
+                    VARIATION: f"try_divide({deviation}, {mean} + {RATIO_EPSILON}D)",
+                    FREQUENCY: f"IF({STEP} >= {width}, {positives}, NULL)",
+                    ACTIVE_COUNT: f"IF({STEP} >= {shift + width}, {positives}, NULL)",
                 }
                 for statistic in self.statistics:
                     features[f"{statistic}_{series}_shift_{shift}_rolling_{width}"] = statistics[statistic]

@@ -7,7 +7,7 @@ object is a call into the JVM and hundreds of them cost more than planning the q
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,13 @@ def double_array(values: Iterable[float | None]) -> str:
     return f"array({', '.join(map(double, values))})"
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of the terms, nested by halves, which Spark analyses much faster than a long chain."""
+    if half := len(terms) // 2:
+        return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})"
+    return f"({terms[0]})" if terms else "0D"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns with the given names."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -10,7 +10,7 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.sql import double, double_array, quoted
+from panelcast.functions.sql import double, double_array, quoted, sum_of
 from panelcast.operators.joins import join_staged
 from panelcast.operators.temporal import CELL, History
 
@@ -56,8 +56,8 @@ class DesignMatrix:
         """The rows with the weighted sum of their inputs."""
         terms = [f"{double(weight)} * ({value})" for weight, value in zip(weights, [*self.shared, *self._own])]
         outside = double(math.fsum(map(mul, weights, self.outside)))
-        summed = self._with_shared(_sum_of(terms[: len(self.shared)]), outside)
-        return summed.withColumn(name, F.expr(f"_shared + {_sum_of(terms[len(self.shared) :])}")).drop("_shared", CELL)
+        summed = self._with_shared(sum_of(terms[: len(self.shared)]), outside)
+        return summed.withColumn(name, F.expr(f"_shared + {sum_of(terms[len(self.shared) :])}")).drop("_shared", CELL)
 
     @property
     def _own(self) -> list[str]:
@@ -72,10 +72,3 @@ class DesignMatrix:
         return join_staged(self.rows, cells, keys).selectExpr(
             f"* EXCEPT (_shared, {CELL})", f"coalesce(_shared, {outside}) AS _shared", f"coalesce({CELL}, -1) AS {CELL}"
         )
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """Spark analyses one level of nesting at a time, so a sum is quicker to plan by halves than as a chain."""
-    if half := len(terms) // 2:
-        return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})"
-    return terms[0] if terms else "0D"

@@ -27,20 +27,18 @@ def long_form(frame: DataFrame, columns: Sequence[str], as_type: str, keep: Sequ
     return frame.selectExpr(f"posexplode(array({values})) AS ({COLUMN}, {VALUE})", *map(quoted, keep))
 
 
-def per_value(frame: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregates for each distinct value of each ``COLUMN``, and whether the value ``is_null``.
+def per_value(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """For each distinct value of each ``COLUMN``: whether it ``is_null``, and aggregates of the columns to ``keep``.
 
-    The columns may differ in type. Each type gets a slot of its own, so no value is converted.
+    Columns of one type share a long form, so no value is converted and each column is read once.
     """
-    types = dict(frame.dtypes)
-    slots = {kind: f"_slot_{index}" for index, kind in enumerate(dict.fromkeys(types[name] for name in columns))}
-    cells = []
-    for index, name in enumerate(columns):
-        cells += [str(index), *(quoted(name) if types[name] == kind else "NULL" for kind in slots)]
-    keys = [COLUMN, *slots.values()]
-    stacked = frame.selectExpr("*", f"stack({len(columns)}, {', '.join(cells)}) AS ({', '.join(keys)})")
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    return stacked.groupBy(keys).agg(*named(is_null=is_null, **aggregates)).drop(*slots.values())
+    types, parts = dict(frame.dtypes), []
+    for kind in dict.fromkeys(types[name] for name in columns):
+        alike = {index: name for index, name in enumerate(columns) if types[name] == kind}
+        values = long_form(frame, list(alike.values()), kind, keep).groupBy(COLUMN, VALUE).agg(*named(**aggregates))
+        index = f"array({', '.join(map(str, alike))})[{COLUMN}] AS {COLUMN}"
+        parts.append(values.selectExpr(index, f"{VALUE} IS NULL AS is_null", *aggregates))
+    return union_all(parts)
 
 
 def merged_per_column(summaries: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:

@@ -31,7 +31,7 @@ def single_column_fit(
         explained = f"try_divide({pooled_variance('n', 'mean')}, {pooled_variance('n', 'mean', 'spread')})"
         fits.append(
             merged_per_column(
-                per_value(labelled, categorical, **moments_of(label)),
+                per_value(labelled, categorical, [target], **moments_of(label)),
                 categorical,
                 used_rows="coalesce(sum(n), 0)",
                 r2=f"IF(min(low) < max(high), {explained}, NULL)",

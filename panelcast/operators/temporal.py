@@ -32,8 +32,8 @@ def feature_panel(series: MonthlySeries, features: RollingFeatures, months_ahead
     if months_ahead > min(features.shifts):
         raise ValueError("Features reach only as far ahead as the smallest shift")
     dense = series.dense(months_ahead).drop(IS_FILLED).withColumns(cyclical_month(MONTH))
-    aggregates = features.over_rows(TOTAL, f"PARTITION BY {name_list(series.keys)} ORDER BY {MONTH}")
-    return _derive(dense, dense.columns, aggregates, features.derived("_".join(series.keys)))
+    layers = features.over_rows(TOTAL, f"PARTITION BY {name_list(series.keys)} ORDER BY {MONTH}")
+    return _derive(dense, dense.columns, layers, features.derived("_".join(series.keys)))
 
 
 @dataclass(frozen=True)
@@ -108,14 +108,15 @@ def with_sequence_features(
         pieces = pieces.unionByName(copies.selectExpr("* EXCEPT (_position)", f"_piece != {own} AS _is_lead_in"))
 
     order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by)
-    aggregates = features.over_rows(quoted(value), f"PARTITION BY {quoted(key)}, _piece ORDER BY {order}")
-    result = _derive(pieces, [*rows.columns, "_is_lead_in"], aggregates, features.derived(key))
+    layers = features.over_rows(quoted(value), f"PARTITION BY {quoted(key)}, _piece ORDER BY {order}")
+    result = _derive(pieces, [*rows.columns, "_is_lead_in"], layers, features.derived(key))
     keyless = rows.where(F.col(key).isNull())
     return result.where("NOT _is_lead_in").drop("_is_lead_in").unionByName(keyless, allowMissingColumns=True)
 
 
 def _derive(
-    frame: DataFrame, kept: Sequence[str], aggregates: Mapping[str, str], derived: Mapping[str, str]
+    frame: DataFrame, kept: Sequence[str], layers: Sequence[Mapping[str, str]], derived: Mapping[str, str]
 ) -> DataFrame:
-    windowed = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in aggregates.items()))
-    return windowed.selectExpr(*map(quoted, kept), *(f"{sql} AS {quoted(name)}" for name, sql in derived.items()))
+    for layer in layers:
+        frame = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layer.items()))
+    return frame.selectExpr(*map(quoted, kept), *(f"{sql} AS {quoted(name)}" for name, sql in derived.items()))
