@@ -97,12 +97,15 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--trees", type=int, help="the number of trees of every model")
         if "model_dir" in defaults:
             command.add_argument("--model", metavar="DIR", help="score with this saved model instead of training one")
+        for parameter, default in _plain_defaults(job).items():
+            kind = {"action": "store_true"} if default is False else {"type": type(default), "default": default}
+            command.add_argument(f"--{parameter.replace('_', '-')}", help=f"default: {default!r}", **kind)
     return parser
 
 
 def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the parsed options stand for."""
-    defaults, arguments = _defaults(job), {}
+    defaults, arguments = _defaults(job), {name: getattr(options, name) for name in _plain_defaults(job)}
     if "output_dir" in defaults:
         arguments["output_dir"] = options.output
     if "model_dir" in defaults:
@@ -153,6 +156,11 @@ def _defaults(job: Job) -> dict[str, Any]:
     return {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
 
 
+def _plain_defaults(job: Job) -> dict[str, Any]:
+    """The parameters that are a flag, a number or a text, which become options of the same name."""
+    return {name: default for name, default in _defaults(job).items() if isinstance(default, (int, float, str))}
+
+
 def _is_boosted(defaults: dict[str, Any]) -> bool:
     return "boosting" in defaults or defaults.get("grid") is forecast.QUICK_GRID
 

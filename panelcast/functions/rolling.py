@@ -54,6 +54,7 @@ class RollingFeatures:
         return max(self.shifts) + max(self.widths, default=1) - 1
 
     def names(self, series: str) -> list[str]:
+        """The names of a series' features, in order."""
         return list(self.derived(series))
 
     def over_rows(self, value: str, window: str) -> list[dict[str, str]]:

@@ -71,7 +71,8 @@ class Preparation:
         own_inputs |= {DATE_INPUT.format(part): self.scales.scaled(part, part) for part in DATE_PARTS}
         selected = [*map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in own_inputs.items())]
         prepared = DateParts(MONTH).transform(encoded).selectExpr(*selected)
-        return DesignMatrix(prepared, self.inputs, history, *zip(*map(self._prepared_feature, self.medians.medians)))
+        shared, outside = zip(*map(self._prepared_feature, self.medians.medians))
+        return DesignMatrix(prepared, self.inputs, history, shared, outside)
 
     def _prepared_feature(self, name: str) -> tuple[str, float]:
         """SQL for a feature's input, and the input's value where the feature is missing.

@@ -22,7 +22,7 @@ from panelcast.operators.staging import stage
 from panelcast.session import concurrently
 
 # Report defaults: the value that parts small from large contracts, and how many rows and months count as recent.
-THRESHOLD = 100_000
+THRESHOLD = 100_000.0
 RECENT_ROWS = 100
 RECENT_MONTHS = 5
 

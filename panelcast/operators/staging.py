@@ -64,14 +64,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, **aggregates: Column | str) -> Staged:
-    """Checkpoint the frame. Its size and the given aggregates, as columns or SQL, are observed in the same pass."""
+def checkpoint_and_measure(frame: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the frame, and observe aggregates of it, given as columns or SQL, in the same pass."""
     observation = Observation()
-    wanted = {"_rows": "count(1)", "_size": f"coalesce(sum({_row_bytes(frame)}), 0)", **aggregates}
-    as_text = {name: sql for name, sql in wanted.items() if isinstance(sql, str)}
-    as_columns = [column.alias(name) for name, column in wanted.items() if name not in as_text]
+    as_text = {name: sql for name, sql in aggregates.items() if isinstance(sql, str)}
+    as_columns = [column.alias(name) for name, column in aggregates.items() if name not in as_text]
     stored = checkpoint(frame.observe(observation, *named(**as_text), *as_columns))
-    measures = dict(observation.get)
+    return stored, dict(observation.get)
+
+
+def stage(frame: DataFrame, **aggregates: Column | str) -> Staged:
+    """Checkpoint the frame, and measure its size and the given aggregates."""
+    size = f"coalesce(sum({_row_bytes(frame)}), 0)"
+    stored, measures = checkpoint_and_measure(frame, _rows="count(1)", _size=size, **aggregates)
     return Staged(stored, measures.pop("_rows"), measures.pop("_size"), measures)
 
 

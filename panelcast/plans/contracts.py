@@ -25,8 +25,11 @@ def load_contracts(spark: SparkSession, data_dir: str, preview_rows: int = 3) ->
     return contracts.withColumn("in_preview", F.coalesce(F.col(ROW_ID) <= last_previewed, F.lit(False)))
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str, strict: str | None = None) -> DataFrame:
-    """At which grain the contracts are unique. ``strict`` names a grain that must be, or the job fails."""
+def duplicate_key_report(spark: SparkSession, data_dir: str, strict: str = "") -> DataFrame:
+    """At which grain the contracts are unique: 'category_period', 'borrower_period' or 'whole_row'.
+
+    ``strict`` names a grain that must be unique, or the job fails with the number of surplus rows.
+    """
     contracts = read_stored_contracts(spark, data_dir)
     grains = {
         "category_period": [CATEGORY, PERIOD],

@@ -31,6 +31,12 @@ def test_options_become_forecast_settings():
     assert (settings.excluded.end, settings.out_of_time_offset, settings.factor) == (date(2019, 6, 30), 1, 0.5)
 
 
+def test_a_jobs_plain_parameters_are_options_too():
+    assert arguments_of("threshold_split data --threshold 2500.5") == {"threshold": 2500.5}
+    assert arguments_of("duplicate_key_report data --strict whole_row") == {"strict": "whole_row"}
+    assert arguments_of("exclude_period data --strict")["strict"] is True
+
+
 def test_models_can_be_trained_at_production_size():
     assert arguments_of("tweedie_boosting data --full")["boosting"].trees == 1500
     assert len(arguments_of("train_forecast_model data --full")["grid"]) == 48

@@ -14,6 +14,7 @@ from panelcast.ml.blocks import Blocks
 from panelcast.ml.boosting import TweedieBoosting
 from panelcast.ml.builtin import SparkRegressor
 from panelcast.ml.design import DesignMatrix
+from panelcast.ml.gradients import BinnedRows
 from panelcast.ml.linear import Ridge, TweedieLinear
 from panelcast.ml.training import NoTrainingRows, TrainingSet
 from panelcast.ml.trees import leaf_numbers
@@ -88,6 +89,22 @@ def test_boosting_finds_the_best_split_of_all(spark, skewed):
     assert split[1:] == pytest.approx((position, value + 0.1, gains[position, value]))
 
 
+def test_overlapping_trees_take_exact_steps_in_one_pass_each(spark, skewed, monkeypatch):
+    inputs, labels = skewed
+    settings, passes, leaf_sums = TweedieBoosting(trees=8, max_leaves=8), [], BinnedRows.leaf_sums
+    monkeypatch.setattr(BinnedRows, "leaf_sums", lambda *arguments: passes.append(1) or leaf_sums(*arguments))
+    with training_set(spark, inputs, labels) as data:
+        trees = settings.fit(data).trees
+    assert len(passes) == settings.trees + settings.levels - 1
+
+    predicted = np.full(len(labels), labels.mean())
+    for splits, steps in trees:
+        leaves = leaf_numbers(splits, inputs.T)
+        pull, push = np.bincount(leaves, labels / np.sqrt(predicted)), np.bincount(leaves, np.sqrt(predicted))
+        assert_allclose(steps, settings.learning_rate * 2 * (pull - push) / (pull + push), rtol=1e-7)
+        predicted *= np.exp(np.take(steps, leaves))
+
+
 def test_trees_keep_to_their_limits(spark, skewed):
     settings = TweedieBoosting(trees=3, max_leaves=6, column_share=0.5, min_leaf_rows=40)
     with training_set(spark, *skewed) as data:
@@ -114,9 +131,9 @@ def test_trees_depend_on_neither_partitions_nor_checkpoints_nor_shared_fits(spar
 
 def test_bins_are_even_and_never_part_equal_values(spark, as_if_huge):
     values = np.arange(100.0)
-    with training_set(spark, np.column_stack([values, values > 89, np.ones(100)]), values) as data:
-        even, lopsided, constant = bin_edges(Blocks.of(data), 100, 4)
-    assert (list(even), list(lopsided), list(constant)) == ([24.5, 49.5, 74.5], [0.5], [])
+    with training_set(spark, np.column_stack([values, values > 89, 1 + values * 1e-16]), values) as data:
+        even, lopsided, equal_but_for_noise = bin_edges(Blocks.of(data), 100, 4)
+    assert (list(even), list(lopsided), list(equal_but_for_noise)) == ([24.5, 49.5, 74.5], [0.5], [])
 
 
 def test_blocks_are_read_again_when_their_cache_is_lost(spark, tiny_batches, monkeypatch):

@@ -1,4 +1,4 @@
-"""Searches that stop and resume, and forecasters that are saved and loaded."""
+"""Fitting on prepared contracts: searches that stop and resume, and forecasters that are saved and loaded."""
 
 from dataclasses import dataclass, field, replace
 
@@ -6,11 +6,15 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from panelcast.functions.rolling import RollingFeatures
+from panelcast.ml.boosting import TweedieBoosting
 from panelcast.ml.builtin import SparkRegressor
+from panelcast.ml.design import DesignMatrix
+from panelcast.ml.forecaster import training_set
 from panelcast.ml.linear import LinearModel, Ridge
 from panelcast.ml.persistence import load_forecaster, save_forecaster
+from panelcast.ml.preparation import Preparation
 from panelcast.ml.search import grid_search
-from panelcast.ml.training import Candidate
+from panelcast.ml.training import Candidate, TrainingSet
 from panelcast.plans.model_table import ModelTable
 from panelcast.settings import DEFAULTS
 from tests.comparison import assert_same_table
@@ -57,6 +61,13 @@ def test_a_stopped_search_resumes_without_repeating_fits(table, tmp_path):
     assert len(fits) == 4, "scores of other rows do not count"
 
 
+def test_keeping_inputs_per_cell_changes_no_tree(table):
+    rows, roles, boosting = table.training_rows(), SETTINGS.roles, TweedieBoosting(trees=3)
+    with training_set(Preparation.fit(rows, table.history, roles), rows, table.history, roles) as per_cell:
+        with TrainingSet(DesignMatrix(per_cell.matrix.with_columns(), per_cell.inputs), roles.label) as per_row:
+            assert boosting.fit(per_cell).trees == boosting.fit(per_row).trees
+
+
 @pytest.mark.parametrize("family", ["own", "built in"])
 def test_a_loaded_forecaster_scores_like_the_saved_one(spark, table, tmp_path, family):
     regressor = Ridge() if family == "own" else SparkRegressor(DecisionTreeRegressor(maxDepth=2))
