@@ -68,27 +68,33 @@ def threshold_side(threshold: float) -> Column:
 
 
 def residual(prediction: Column | str = PREDICTION) -> Column:
+    """A row's actual less its prediction."""
     return F.col(ACTUAL) - as_column(prediction)
 
 
 def absolute_error(prediction: Column | str = PREDICTION) -> Column:
+    """The size of a row's residual."""
     return F.abs(residual(prediction))
 
 
 def percentage_error() -> Column:
+    """A row's absolute error as a percentage of its actual, whose sign it takes."""
     return F.try_divide(100 * absolute_error(), ACTUAL)
 
 
 def mae(prediction: Column | str = PREDICTION) -> Column:
+    """The mean absolute error."""
     return F.avg(absolute_error(prediction))
 
 
 def mse() -> Column:
+    """The mean squared error."""
     error = residual()
     return F.avg(error * error)
 
 
 def rmse() -> Column:
+    """The root of the mean squared error."""
     return F.sqrt(mse())
 
 
@@ -108,10 +114,12 @@ def bias() -> Column:
 
 
 def bias_share() -> Column:
+    """The bias as a share of the mean actual."""
     return F.try_divide(bias(), F.avg(ACTUAL))
 
 
 def bias_label() -> Column:
+    """The direction of the bias in words. No bias at all counts as an underestimate."""
     mean_bias = bias()
     return F.when(mean_bias > 0, OVERESTIMATES).when(mean_bias <= 0, UNDERESTIMATES)
 

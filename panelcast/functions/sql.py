@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(column: Column | str) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -23,6 +24,7 @@ def quoted(name: str) -> str:
 
 
 def name_list(names: Iterable[str]) -> str:
+    """Quoted names, separated by commas."""
     return ", ".join(map(quoted, names))
 
 
@@ -34,6 +36,7 @@ def double(value: float | None) -> str:
 
 
 def double_array(values: Iterable[float | None]) -> str:
+    """An array literal of doubles."""
     return f"array({', '.join(map(double, values))})"
 
 

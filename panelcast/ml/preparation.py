@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from panelcast.columns import MONTH
 from panelcast.functions.dates import DATE_PARTS
+from panelcast.functions.rolling import RollingFeatures
 from panelcast.functions.sql import quoted
 from panelcast.ml.design import DesignMatrix
 from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, TargetMeans, Vocabularies
@@ -29,9 +30,10 @@ class Preparation:
     """A fitted preparation.
 
     Panel features are imputed and standardised, texts numbered, the month and year standardised, and
-    codes target-encoded.
+    codes target-encoded. It applies to any history that was made with the same ``recipe``.
     """
 
+    recipe: RollingFeatures
     medians: Medians
     scales: Scales
     vocabularies: Vocabularies
@@ -46,7 +48,7 @@ class Preparation:
             lambda: OrdinalEncoder(roles.categorical(rows.columns), TEXT_INPUT).fit(rows),
             lambda: _fit_codes(rows, roles),
         )
-        return cls(*numbers, vocabularies, target_means)
+        return cls(history.recipe, *numbers, vocabularies, target_means)
 
     def relabelled(self, rows: DataFrame, roles: ColumnRoles) -> Preparation:
         """The preparation for the same rows with another label, on which only the code encodings depend."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import ACTUAL, MONTH, POSITION, PREDICTION
 from panelcast.functions import errors
+from panelcast.functions.dates import wall_clock
 from panelcast.functions.errors import SEGMENT_QUANTILES, Bands
 from panelcast.operators.joins import join_staged
 from panelcast.operators.ordering import tail_rows
@@ -178,8 +179,8 @@ def extents(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def recent_rows(scored: DataFrame, by: Sequence[str], order_by: Sequence[str], count: int = RECENT_ROWS) -> DataFrame:
     """Each group's last dated rows, with their position among all its dated rows.
 
-    ``order_by`` must follow ``month``. Monthly counts say in which month the last rows begin, and
-    earlier months are never sorted.
+    ``order_by`` must start with ``month`` or the time it comes from. Monthly counts say in which month the
+    last rows begin, and earlier months are neither sorted nor, if no group needs them, read again.
     """
     months = scored.dropna(subset=MONTH).groupBy(*by, MONTH).agg(F.count("*").alias("_rows"))
     later = F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.desc(MONTH))) - F.col("_rows")
@@ -188,7 +189,9 @@ def recent_rows(scored: DataFrame, by: Sequence[str], order_by: Sequence[str], c
         .groupBy(*by)
         .agg(F.sum("_rows").alias("_rows"), F.min(F.when(F.col("_later") < count, F.col(MONTH))).alias("_from"))
     )
-    candidates = join_staged(scored, stage(timelines), by).where(F.col(MONTH) >= F.col("_from"))
+    staged = stage(timelines, earliest="min(_from)")
+    late_rows = scored.where(F.col(order_by[0]) >= wall_clock(staged.measures["earliest"]))
+    candidates = join_staged(late_rows, staged, by).where(F.col(MONTH) >= F.col("_from"))
     last = tail_rows(candidates, by, order_by, count, "_from_end")
     return last.select(*scored.columns, F.expr(f"_rows - _from_end AS {POSITION}"))
 

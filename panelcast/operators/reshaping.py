@@ -18,6 +18,7 @@ COLUMN, VALUE = "_column", "_value"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -38,11 +38,18 @@ def feature_panel(series: MonthlySeries, features: RollingFeatures, months_ahead
 
 @dataclass(frozen=True)
 class History:
-    """A staged feature panel, which gives any row the ``features`` of its series and month, the ``keys``."""
+    """A staged feature panel, which gives any row the features of its series and month.
+
+    Attributes:
+        keys: The series' key columns and the month.
+        features: The names of the features.
+        recipe: The lags and windows that they were made with.
+    """
 
     panel: Staged
     keys: tuple[str, ...]
     features: tuple[str, ...]
+    recipe: RollingFeatures
 
     @classmethod
     def of(cls, series: MonthlySeries, features: RollingFeatures, months_ahead: int = 0, family: str = "") -> History:
@@ -51,7 +58,7 @@ class History:
         names = tuple(name for name in (*SEASON_FEATURES, *features.names("_".join(series.keys))) if family in name)
         panel = feature_panel(series, features, months_ahead)
         numbered = panel.selectExpr(*map(quoted, keys + names), f"monotonically_increasing_id() AS {CELL}")
-        return cls(stage(numbered), keys, names)
+        return cls(stage(numbered), keys, names, features)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with their features, which are null where the panel lacks the key or month."""

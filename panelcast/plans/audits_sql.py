@@ -9,6 +9,7 @@ WHERE isfinite(valor_real) AND isfinite(valor_previsto)
 
 
 def metrics_by(keys: str) -> str:
+    """SQL for the error metrics per value of the keys."""
     return f"""
     SELECT {keys}, count(*) AS scored_rows, avg(miss) AS mae, avg(miss * miss) AS mse, sqrt(mse) AS rmse,
            sum(miss) / (sum(abs(actual)) + 0.0001) AS wmape, avg(prediction - actual) AS bias,

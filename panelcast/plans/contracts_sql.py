@@ -2,6 +2,7 @@
 
 
 def finite(column: str) -> str:
+    """SQL for the column with null in place of NaN and infinity."""
     return f"CASE WHEN isfinite({column}) THEN {column} END"
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.columns import AMOUNT, CATEGORY, CONTRACT_COUNT, CONTRACTS, MONTH, PERIOD, ROW_ID, SIDE_MEASURES
 from panelcast.functions.rolling import LEVEL, RollingFeatures

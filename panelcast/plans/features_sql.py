@@ -71,6 +71,7 @@ CATEGORY_FEATURE_NAMES = tuple(_CATEGORY_FEATURES)
 
 
 def category_panel(contracts: str = MONTHLY_CONTRACTS_SQL, months_ahead: int = 0) -> str:
+    """SQL for the category feature panel of the given contracts."""
     return _panel("emitente_categoria", _CATEGORY_FEATURES, contracts, months_ahead)
 
 

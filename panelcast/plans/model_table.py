@@ -74,6 +74,11 @@ class ModelTable:
         """The feature panel. It reaches one month past the last contract, for proposals."""
         return History.of(self.series, self.settings.features, months_ahead=1)
 
+    def history_for(self, forecaster: Forecaster) -> History:
+        """The feature panel with the lags and windows that a forecaster was fitted on, whatever the settings say."""
+        recipe = forecaster.preparation.recipe
+        return self.history if recipe == self.settings.features else History.of(self.series, recipe, months_ahead=1)
+
     @cached_property
     def splits(self) -> dict[str, Column]:
         """A test for the rows of each split."""
@@ -97,7 +102,8 @@ class ModelTable:
     def score(self, forecaster: Forecaster, *splits: str) -> DataFrame:
         """The rows of the given splits, or of all, with ``actual``, ``prediction`` and ``calibrated``."""
         was_fitted_on = is_training_row() if not splits or TRAIN in splits else None
-        return forecaster.score(self.split_rows(*splits), self.history, was_fitted_on).withColumnRenamed(AMOUNT, ACTUAL)
+        scored = forecaster.score(self.split_rows(*splits), self.history_for(forecaster), was_fitted_on)
+        return scored.withColumnRenamed(AMOUNT, ACTUAL)
 
     def with_features(self) -> DataFrame:
         """The wide table: every modelled contract beside its features."""

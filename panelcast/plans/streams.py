@@ -60,5 +60,5 @@ def stream_score_proposals(
     if not VersionedTable(spark, model_dir).versions():
         save_forecaster(spark, table.fit(candidate), model_dir)
     arriving, forecaster = read_proposals(spark, data_dir, stream=True), load_forecaster(spark, model_dir)
-    proposals.start_expected_volume(arriving, forecaster, table.history, output_dir).awaitTermination()
+    proposals.start_expected_volume(arriving, forecaster, table.history_for(forecaster), output_dir).awaitTermination()
     return proposals.read_expected_volume(spark, output_dir)

@@ -28,8 +28,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a longer method, so with many features Spark should generate several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Talks to Python workers without TCP, which shortens each of the many passes of an iterative fit.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python line of every column operation costs more than planning a small report does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

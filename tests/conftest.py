@@ -17,6 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.

@@ -68,7 +68,9 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table], files: int = 1) -
         path.mkdir(parents=True, exist_ok=True)
         present, size = len(list(path.iterdir())), math.ceil(table.num_rows / files)
         for number in range(files):
-            pq.write_table(table.slice(number * size, size), path / f"part-{present + number}.parquet")
+            # Spark ignores the first name, so a running stream never sees half a file.
+            pq.write_table(table.slice(number * size, size), path / "_arriving")
+            (path / "_arriving").rename(path / f"part-{present + number}.parquet")
     return str(folder)
 
 

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from panelcast.plans import maintenance, maintenance_sql, streams, streams_sql
 from panelcast.sources.store import VersionedTable
-from panelcast.streaming import totals
+from panelcast.sources.tables import read_scores
+from panelcast.streaming import monitor, totals
 from tests import brute_force
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up_data import odd_tables, table_of, write_tables
@@ -78,6 +79,19 @@ def test_error_monitor_counts_a_replayed_batch_once(spark, tmp_path, monkeypatch
         assert_same_table(resumed.toArrow(), run_sql(streams_sql.MONTHLY_ERRORS_SQL, data_dir))
 
 
+def test_a_running_monitor_picks_up_files_as_they_arrive(spark, tmp_path):
+    arrivals, output = deliveries(tmp_path / "data", "scored_contracts", 2), str(tmp_path / "output")
+    query = monitor.start_error_monitor(read_scores(spark, next(arrivals), stream=True), output, interval="1 second")
+    try:
+        query.processAllAvailable()
+        data_dir = next(arrivals)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    errors = monitor.read_monthly_errors(spark, output)
+    assert_same_table(errors.toArrow(), run_sql(streams_sql.MONTHLY_ERRORS_SQL, data_dir))
+
+
 def test_a_proposal_redelivered_after_a_restart_is_written_once(spark, tmp_path):
     for data_dir in deliveries(tmp_path / "data", "credit_proposals", 2):
         written = streams.stream_proposal_features(spark, data_dir, str(tmp_path / "output"))

@@ -69,14 +69,15 @@ def test_keeping_inputs_per_cell_changes_no_tree(table):
 
 
 @pytest.mark.parametrize("family", ["own", "built in"])
-def test_a_loaded_forecaster_scores_like_the_saved_one(spark, table, tmp_path, family):
+def test_a_loaded_forecaster_scores_like_the_saved_one_under_any_settings(spark, table, odd_dir, tmp_path, family):
     regressor = Ridge() if family == "own" else SparkRegressor(DecisionTreeRegressor(maxDepth=2))
     forecaster = table.fit(Candidate(regressor, log_target=True))
     save_forecaster(spark, replace(forecaster, factor=9.0), str(tmp_path))
     save_forecaster(spark, forecaster, str(tmp_path))
     loaded = load_forecaster(spark, str(tmp_path))
     assert loaded.importances() == forecaster.importances()
-    assert_same_table(table.score(loaded).toArrow(), table.score(forecaster).toArrow(), rtol=0, atol=0)
+    with_default_lags = ModelTable.read(spark, odd_dir)
+    assert_same_table(with_default_lags.score(loaded).toArrow(), table.score(forecaster).toArrow(), rtol=0, atol=0)
 
 
 def test_loading_names_the_folder_that_holds_no_model(spark, tmp_path):
