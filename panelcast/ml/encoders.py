@@ -90,16 +90,20 @@ class TargetEncoder(Learner):
     def _moments(self, dataset: DataFrame) -> DataFrame:
         """The label's moments per column, code and ``_omitted`` fold. The number after the last fold omits none.
 
+        The rows are summed once, per combination of codes and fold, and all else is pooled from those sums.
         One more column has the same code on every row, and so yields the overall moments.
         """
-        fold, types = fold_of(self.row_id, self.folds), {dict(dataset.dtypes)[name] for name in self.columns}
-        labelled = dataset.where(F.col(self.label).isNotNull()).withColumns({"_fold": fold, "_same": F.lit(None)})
+        combinations = (
+            dataset.where(F.col(self.label).isNotNull())
+            .groupBy(*map(quoted, self.columns), fold_of(self.row_id, self.folds).alias("_fold"))
+            .agg(*named(**moments_of(quoted(self.label))))
+            .withColumn("_same", F.lit(None))
+        )
+        types = {dict(dataset.dtypes)[name] for name in self.columns}
         code_type = types.pop() if len(types) == 1 else "string"
         pooled = named(n="sum(n)", mean=weighted_mean("mean", "n"), variance=pooled_variance("n", "mean", "spread"))
         return (
-            long_form(labelled, [*self.columns, "_same"], code_type, keep=["_fold", self.label])
-            .groupBy(COLUMN, VALUE, "_fold")
-            .agg(*named(**moments_of(quoted(self.label))))
+            long_form(combinations, [*self.columns, "_same"], code_type, keep=["_fold", "n", "mean", "spread"])
             .selectExpr("*", f"explode(sequence(0, {self.folds})) AS _omitted")
             .where("_omitted != _fold")
             .groupBy(COLUMN, VALUE, "_omitted")
