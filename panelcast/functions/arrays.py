@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,29 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
+Result = TypeVar("Result", pa.RecordBatch, pa.Array)
 
 # The most output that a task holds back.
 HELD_BYTES = 256 * 2**20
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow``, with the output held back until the input ends or ``HELD_BYTES`` are ready.
+def held_back(results: Iterable[Result]) -> Iterator[Result]:
+    """A task's Arrow results, held back until its input ends or ``HELD_BYTES`` are ready.
 
     A worker that writes while Spark is still sending fills both directions of their socket, and on some
     Linux kernels such a connection now and then stalls for good.
     """
+    held, size = [], 0
+    for result in results:
+        held.append(result)
+        size += result.nbytes
+        if size >= HELD_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held
+
 
-    def held_back(batches: Batches) -> Batches:
-        held, size = [], 0
-        for batch in function(batches):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= HELD_BYTES:
-                yield from held
-                held, size = [], 0
-        yield from held
-
-    return frame.mapInArrow(held_back, schema)
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with the output ``held_back``."""
+    return frame.mapInArrow(lambda batches: held_back(function(batches)), schema)
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
