@@ -31,9 +31,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_results(frame: DataFrame, function: Callable[..., pa.StructArray], fields: str, *inputs: Column) -> DataFrame:
+def with_results(
+    frame: DataFrame, function: Callable[..., pa.StructArray], fields: str, *inputs: Column, size: int = SLICE_BYTES
+) -> DataFrame:
     """The frame with the ``fields`` that ``function`` makes of each slice of the inputs, the first being a text."""
-    return with_streamed_results(frame, partial(starmap, function), fields, *inputs)
+    return with_streamed_results(frame, partial(starmap, function), fields, *inputs, size=size)
 
 
 def with_streamed_results(
@@ -41,6 +43,7 @@ def with_streamed_results(
     function: Callable[[Iterator[list[pa.Array]]], Iterator[pa.StructArray]],
     fields: str,
     *inputs: Column,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like ``with_results``, for a function that sees all slices of a partition in turn.
 
@@ -50,7 +53,7 @@ def with_streamed_results(
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(batch[part].flatten() for batch in batches for part in value_slices(batch.field(0)))
+        yield from function(rows[part].flatten() for rows in batches for part in value_slices(rows.field(0), size))
 
     # A generator keeps a later filter on a new field from calling the function a second time.
     results = F.inline(F.array(compute(F.struct(*(value.alias(f"_{at}") for at, value in enumerate(inputs))))))
@@ -97,6 +100,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return changes
 
 
+def equal_ranges(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of an index into ``wanted`` and an index into ``ordered``, which ascends, with equal values."""
+    firsts = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, "right") - firsts
+    return owners(counts), ranges(firsts, counts)
+
+
 def bytes_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets of the texts in it."""
     texts = texts.cast(pa.large_binary())

@@ -75,10 +75,11 @@ WITH RECURSIVE tokens(word, start, stop, token, done) AS (
 SELECT word, token FROM tokens WHERE done ORDER BY start
 """
 
+# One thread aggregates the sorted rows in their order, which takes half the time of sorting within each group.
 DECODED_BYTES_SQL = """
-SELECT unhex(string_agg(v.hex, '' ORDER BY t.position)) AS bytes
-FROM token_positions t JOIN vocabulary v ON v.token = t.token
-GROUP BY t.run ORDER BY t.run
+SELECT unhex(string_agg(hex, '')) AS bytes
+FROM (SELECT run, hex FROM token_positions JOIN vocabulary USING (token) ORDER BY run, position)
+GROUP BY run ORDER BY run
 """
 
 # The recursion takes a step per merge over all of a word's rows, which is quadratic in the word's length.

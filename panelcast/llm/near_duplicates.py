@@ -28,17 +28,16 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import Batches, map_batches
 from panelcast.functions.sql import quoted
-from panelcast.llm.batches import as_text, list_array, offsets_of, owners, ranges, run_starts, value_slices
+from panelcast.llm.batches import as_text, list_array, offsets_of, ranges, run_starts, value_slices
 from panelcast.llm.components import LINKS, connected_components, spanning_links
 from panelcast.llm.lineage import finish_step
 from panelcast.llm.tables import DOC_ID, TEXT
-from panelcast.llm.tiles import Tile, compare_in_tiles, probing_outside_largest_class
+from panelcast.llm.tiles import Tile, compare_in_tiles, intersection_sizes, probing_outside_largest_class
 from panelcast.llm.words import Words, sequence_hashes
 from panelcast.operators.staging import checkpoint, checkpoint_and_measure
 
 _NO_VALUE = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 1024
-_VALUES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -119,26 +118,6 @@ class MinHash:
         return estimates
 
 
-def intersection_sizes(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
-    """The number of values that each pair of sets shares, from the inverted lists of the sets involved."""
-    if not pairs.size:
-        return np.zeros(0, np.int64)
-    is_involved = np.bincount(pairs.ravel(), minlength=len(sets)) > 0
-    involved = [sets[at] for at in np.flatnonzero(is_involved)]
-    values = np.concatenate(involved)
-    order = np.argsort(values)
-    is_first = run_starts(values[order])
-    is_shared = ~(is_first & np.append(is_first[1:], True))
-    holders, lists = owners([len(own) for own in involved])[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
-
-    shared = np.zeros((len(involved), len(involved)))
-    for start, end in pairwise([*np.flatnonzero(run_starts(lists // _VALUES_AT_ONCE)), len(lists)]):
-        holds = np.zeros((len(involved), lists[end - 1] - lists[start] + 1), np.float32)
-        holds[holders[start:end], lists[start:end] - lists[start]] = 1
-        shared += holds @ holds.T
-    return shared[tuple((np.cumsum(is_involved) - 1)[pairs])].astype(np.int64)
-
-
 def near_duplicate_classes(
     docs: DataFrame, minhash: MinHash = MinHash(), id_column: str = DOC_ID, text_column: str = TEXT
 ) -> DataFrame:

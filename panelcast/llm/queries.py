@@ -6,10 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import bpe
+from panelcast.llm.context_mixing import ContextMixer
+from panelcast.llm.decontamination import find_leaks, leak_report
+from panelcast.llm.embedding_duplicates import embedding_classes
+from panelcast.llm.language_id import LanguageModel
 from panelcast.llm.near_duplicates import near_duplicate_classes
 from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.secret_scan import HARD_TO_GUESS, PATTERNS, SecretScanner
 from panelcast.llm.sharding import SHARD, SLOT, assign_shards
-from panelcast.llm.tables import DOC_ID, SOURCE, TEXT, on_all_cores, read_table
+from panelcast.llm.tables import DOC_ID, SOURCE, TEXT, in_fold, on_all_cores, read_table
+from panelcast.llm.unigram import WordCounts
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, and where the closest copy lies."""
+    docs = _documents(spark, data_dir)
+    return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter of the documents is held out, and teaches nothing."""
+    docs, held_out = _documents(spark, data_dir), in_fold(2, 4)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets of every document, with counts and a digest of those that the fixed patterns find."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+
+    docs, by_pattern = _documents(spark, data_dir), f"filter(findings, found -> found.kind != '{HARD_TO_GUESS}')"
+    scanned = SecretScanner.for_corpus(docs).scan(docs)
+    return scanned.selectExpr(
+        DOC_ID,
+        *(f"bigint(size(filter(findings, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+        "array_max(findings.bits) AS most_guess_bits",
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +61,22 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that a cosine of 0.95 links, and keep the first of each group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing, beside a unigram baseline. A seventh is held out of both models."""
+    docs, held_out = _documents(spark, data_dir), in_fold(2, 7)
+    counts, mixer = WordCounts.of(docs.where(~held_out)), ContextMixer.fit(docs.where(~held_out))
+    scored = counts.score(mixer.score(docs.select(DOC_ID, TEXT)))
+    total = F.lit(counts.total).cast("long").alias("train_tokens")
+    return scored.select(
+        DOC_ID, held_out.alias("held_out"), "n_tokens", "n_known", total, "base_score", "score", "bits_per_byte"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 35 or more words that occurs twice, with a digest of the words that are left."""
     cleaned = remove_repeats(_documents(spark, data_dir), window=35, keep_spacing=False)
