@@ -68,7 +68,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, id_column: str = DOC_ID, t
     texts = docs.select(F.col(quoted(id_column)).cast("long").alias("id"), as_text(text_column).alias("text"))
     texts = texts.where("id IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // BUCKET_BYTES, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(size // BUCKET_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
 
     block = (window + 1) // 2
     starts = _around_hits(texts, partial(_probes, block, window), _PROBE, buckets, range(block - window, 1))
