@@ -12,7 +12,7 @@ from panelcast.llm.embedding_duplicates import embedding_classes
 from panelcast.llm.language_id import LanguageModel
 from panelcast.llm.near_duplicates import near_duplicate_classes
 from panelcast.llm.repeats import remove_repeats
-from panelcast.llm.secret_scan import HARD_TO_GUESS, PATTERNS, SecretScanner
+from panelcast.llm.secret_scan import HARD_TO_GUESS, PATTERNS, SecretScanner, corpus_ranks
 from panelcast.llm.sharding import SHARD, SLOT, assign_shards
 from panelcast.llm.tables import DOC_ID, SOURCE, TEXT, in_fold, on_all_cores, read_table
 from panelcast.llm.unigram import WordCounts
@@ -38,7 +38,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
 
     docs, by_pattern = _documents(spark, data_dir), f"filter(findings, found -> found.kind != '{HARD_TO_GUESS}')"
-    scanned = SecretScanner.for_corpus(docs).scan(docs)
+    scanned = SecretScanner(corpus_ranks(docs)).scan(docs)
     return scanned.selectExpr(
         DOC_ID,
         *(f"bigint(size(filter(findings, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),

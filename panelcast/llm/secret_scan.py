@@ -70,6 +70,12 @@ def ranked(words: Iterable[str] = ()) -> dict[str, int]:
     return {word: rank for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), 1)}
 
 
+def corpus_ranks(docs: DataFrame, words: int = 30_000, text_column: str = TEXT) -> dict[str, int]:
+    """Ranks that include the most frequent words of all texts, so that prose in their languages is cheap to guess."""
+    frequent = WordCounts.of(docs, text_column=text_column).frequent["word"]
+    return ranked(islice(filter(str.isalpha, (word.as_py() for word in frequent)), words))
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """Finds and redacts secrets.
@@ -86,12 +92,6 @@ class SecretScanner:
     ranks: Mapping[str, int] = field(default_factory=ranked)
     least_bits: float = 20.0
 
-    @classmethod
-    def for_corpus(cls, docs: DataFrame, words: int = 30_000, text_column: str = TEXT) -> SecretScanner:
-        """A scanner that knows the most frequent words of all texts, so that prose in their languages is cheap."""
-        frequent = WordCounts.of(docs, text_column=text_column).frequent["word"]
-        return cls(ranked(islice(filter(str.isalpha, (word.as_py() for word in frequent)), words)))
-
     def scan(self, docs: DataFrame, text_column: str = TEXT) -> DataFrame:
         """The rows with their ``findings``, ordered by start and then by kind as in ``KINDS``."""
         kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
