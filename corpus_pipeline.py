@@ -13,7 +13,7 @@ from panelcast.llm import bpe
 from panelcast.llm.decontamination import drop_contaminated, find_leaks
 from panelcast.llm.language_id import LanguageModel, keep_identified
 from panelcast.llm.near_duplicates import drop_near_duplicates
-from panelcast.llm.secret_scan import SecretScanner
+from panelcast.llm.secret_scan import SecretScanner, corpus_ranks
 from panelcast.llm.tables import N_CHARS, TEXT, on_all_cores, read_table
 from panelcast.session import run_folder
 from panelcast.sources.store import VersionedTable
@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret and its length brought up to date."""
     docs = on_all_cores(docs)
-    redacted = SecretScanner.for_corpus(docs).redact(docs)
+    redacted = SecretScanner(corpus_ranks(docs)).redact(docs)
     return redacted.withColumn(N_CHARS, F.length(TEXT).cast("long")) if N_CHARS in docs.columns else redacted
 
 
