@@ -60,7 +60,9 @@ def compare_in_tiles(members: DataFrame, compare: Callable[[Tile], pa.Table], sc
         differ = np.less if low[0] == high[0] else np.not_equal
         return compare(Tile(rows, left, right, differ(label[left, None], label[right])))
 
-    return tiled.groupBy("group", "low", "high").applyInArrow(compare_tile, schema)
+    # By separate columns, Spark would reuse the join's partitioning and leave all of a group's tiles in one task.
+    keyed = tiled.withColumn("tile", F.array("group", "low", "high"))
+    return keyed.groupBy("tile").applyInArrow(compare_tile, schema)
 
 
 def probing_outside_largest_class(members: DataFrame) -> DataFrame:
