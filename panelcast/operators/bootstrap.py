@@ -12,72 +12,68 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from panelcast.functions.sql import named, quoted
 from panelcast.operators.joins import join_staged
-from panelcast.operators.profiling import Z_95
+from panelcast.operators.ordering import with_positions
 from panelcast.operators.staging import stage
 
-# The rows that a task resamples at a time, and the resamples of them that it holds in memory.
+# The rows that a task resamples at a time.
 CHUNK_ROWS = 10_000
-RESAMPLES_AT_ONCE = 50
-# Shevtsova's (2011) constant in the Berry-Esseen theorem.
-BERRY_ESSEEN = 0.4748
 
 
 def bootstrap_mean_interval(
-    frame: DataFrame,
-    by: Sequence[str],
-    value: str,
-    row_id: str,
-    resamples: int = 1000,
-    normal_tolerance: float = 0.01,
-    seed: int = 42,
+    frame: DataFrame, by: Sequence[str], value: str, row_id: str, resamples: int = 1000, seed: int = 42
 ) -> DataFrame:
     """Each group's mean with the 2.5th and 97.5th percentiles of its resampled means. Reruns agree.
 
-    A group is dealt by hash into chunks, each chunk is resampled to its own size, and the chunks'
-    sums are added per resample. A group is not resampled if it is so large that, by the Berry-Esseen
-    theorem, its resampled mean is normal to within ``normal_tolerance`` in probability; the default
-    is about the sampling error of 1000 resamples.
+    Every resample draws as many rows as the group has, from the whole group, whatever its size. A group
+    is cut into chunks. Each chunk works out its multinomial share of the draws, and makes those itself.
     """
     values = frame.dropna(subset=value).select(*by, row_id, F.expr(f"double({quoted(value)}) AS _value"))
-    # The square root of the fourth standardised moment bounds the third absolute one.
-    distance_from_normal = f"{BERRY_ESSEEN}D * sqrt((kurtosis(_value) + 3) / count(1))"
-    summary = {
-        "amounts": "count(1)",
-        "mean_amount": "avg(_value)",
-        "_margin": f"{Z_95}D * stddev_pop(_value) / sqrt(count(1))",
-        "_least": "min(_value)",
-        "_most": "max(_value)",
-        "_is_resampled": f"{distance_from_normal} > {normal_tolerance}D",
-    }
-    groups = stage(values.groupBy(*by).agg(*named(**summary)))
-    means = _resampled_means(join_staged(values, groups, by).where("_is_resampled"), by, row_id, resamples, seed)
-
-    def bound(share: float, sign: str) -> str:
-        resampled = f"percentile_disc({share}) WITHIN GROUP (ORDER BY _mean)"
-        return f"least(greatest(coalesce({resampled}, max(mean_amount {sign} _margin)), max(_least)), max(_most))"
+    numbered, _ = with_positions(values, [*by, "_value", row_id], "_position")
+    summary = {"amounts": "count(1)", "mean_amount": "avg(_value)", "_least": "min(_value)", "_most": "max(_value)"}
+    groups = stage(numbered.groupBy(*by).agg(*named(**summary, _first="min(_position)")))
+    means = _resampled_means(join_staged(numbered, groups, by), by, resamples, seed)
+
+    def bound(share: float) -> str:
+        return f"least(greatest(percentile_disc({share}) WITHIN GROUP (ORDER BY _mean), max(_least)), max(_most))"
 
     # Each group's summary joins its resampled means as one more row.
-    interval = named(
-        amounts="max(amounts)", mean_amount="max(mean_amount)", ci_low=bound(0.025, "-"), ci_high=bound(0.975, "+")
-    )
+    interval = named(amounts="max(amounts)", mean_amount="max(mean_amount)", ci_low=bound(0.025), ci_high=bound(0.975))
     return means.unionByName(groups.frame, allowMissingColumns=True).groupBy(*by).agg(*interval)
 
 
-def _resampled_means(values: DataFrame, by: Sequence[str], row_id: str, resamples: int, seed: int) -> DataFrame:
-    """The ``_mean`` of each group's resamples, from rows with their ``_value`` and their group's ``amounts``."""
-    batch_sizes = [min(RESAMPLES_AT_ONCE, resamples - done) for done in range(0, resamples, RESAMPLES_AT_ONCE)]
+def draws_before(position: int, rows: int, resamples: int, seeds: Sequence[int]) -> np.ndarray:
+    """For each resample, how many of its ``rows`` uniform draws fall on the rows before ``position``.
+
+    The rows are halved again and again, and each halving deals its draws by a binomial with a seed of its
+    own. So tasks that ask about different positions see parts of one and the same multinomial.
+    """
+    start, end, earlier, inside = 0, rows, np.zeros(resamples, np.int64), np.full(resamples, rows)
+    while start < position < end:
+        middle = (start + end) // 2
+        lower = np.random.default_rng([*seeds, start, end]).binomial(inside, (middle - start) / (end - start))
+        if position < middle:
+            end, inside = middle, lower
+        else:
+            start, earlier, inside = middle, earlier + lower, inside - lower
+    return earlier if position == start else earlier + inside
+
+
+def _resampled_means(values: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
+    """The ``_mean`` of each group's resamples, from numbered rows with their group's summary."""
 
     def resample(chunk: pa.Table) -> pa.Table:
         # Sorted, so that the draws do not depend on the order in which the rows arrived.
         shares = np.sort(chunk["_share"].to_numpy())
-        generator = np.random.default_rng([seed, chunk["_chunk"][0].as_py() % 2**64])
-        draws = (generator.integers(len(shares), size=(size, len(shares))) for size in batch_sizes)
-        sums = np.concatenate([shares.take(drawn).sum(axis=1) for drawn in draws])
+        group, start, rows = (chunk[name][0].as_py() for name in ("_group", "_start", "amounts"))
+        seeds = [seed, group % 2**64]
+        before, through = (draws_before(end, rows, resamples, seeds) for end in (start, start + len(shares)))
+        generator = np.random.default_rng([*seeds, start, start])
+        sums = [shares.take(generator.integers(len(shares), size=draws)).sum() for draws in through - before]
         return pa.table({key: chunk[key][:1] for key in by} | {"_sums": [sums]})
 
-    chunk = F.pmod(F.xxhash64(row_id), F.ceil(F.col("amounts") / CHUNK_ROWS))
-    chunks = values.select(*by, F.xxhash64(*by, chunk).alias("_chunk"), F.expr("_value / amounts AS _share"))
+    placed = named(_start=f"(_position - _first) DIV {CHUNK_ROWS} * {CHUNK_ROWS}", _share="_value / amounts")
+    chunks = values.select(*by, "amounts", F.xxhash64(*by).alias("_group"), *placed)
     schema = StructType([values.schema[key] for key in by]).add("_sums", ArrayType(DoubleType()))
-    sums = chunks.groupBy(*by, "_chunk").applyInArrow(resample, schema)
+    sums = chunks.groupBy(*by, "_start").applyInArrow(resample, schema)
     shares = sums.select(*by, F.posexplode("_sums").alias("_resample", "_share"))
     return shares.groupBy(*by, "_resample").agg(F.sum("_share").alias("_mean"))

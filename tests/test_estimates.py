@@ -97,10 +97,25 @@ def test_bootstrap_matches_the_distribution_of_all_possible_resamples(spark):
     assert interval_of(spark, [0.1] * 7) == (0.1, 0.1)
 
 
-@pytest.mark.parametrize("normal_tolerance", [0.0, 1.0], ids=["in chunks", "as normal"])
-def test_bootstrap_of_a_large_group(spark, monkeypatch, normal_tolerance):
-    monkeypatch.setattr(bootstrap, "CHUNK_ROWS", 500)
+@pytest.mark.parametrize("chunk_rows", [500, 10_000], ids=["in chunks", "whole"])
+def test_bootstrap_of_a_large_group(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(bootstrap, "CHUNK_ROWS", chunk_rows)
     generator = np.random.default_rng(5)
     values = generator.gamma(2, size=3000)
     means = [generator.choice(values, 3000).mean() for _ in range(5000)]
-    assert_covers_95_percent(interval_of(spark, values, normal_tolerance=normal_tolerance), means)
+    assert_covers_95_percent(interval_of(spark, values), means)
+
+
+def test_a_large_skewed_group_is_resampled_and_not_taken_for_normal(spark):
+    values = np.repeat([0.0, 60_000.0], [57_000, 3_000])
+    interval = interval_of(spark, values)
+    assert_covers_95_percent(interval, np.random.default_rng(0).binomial(60_000, 0.05, 20_000))
+    assert interval == pytest.approx(np.rint(interval), abs=1e-6), "a resampled mean counts whole draws"
+    assert interval != interval_of(spark, values, seed=1)
+
+
+def test_chunks_share_the_draws_as_one_multinomial():
+    draws = np.diff([bootstrap.draws_before(end, 1000, 20_000, [1]) for end in (0, 100, 433, 1000)], axis=0)
+    shares = np.array([0.1, 0.333, 0.567])
+    assert (draws.sum(axis=0) == 1000).all() and draws.mean(axis=1) == pytest.approx(1000 * shares, rel=0.005)
+    assert np.cov(draws) == pytest.approx(1000 * (np.diag(shares) - np.outer(shares, shares)), rel=0.1)
