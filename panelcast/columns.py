@@ -10,6 +10,7 @@ COOPERATIVE = "cod_cooperativa"
 BRANCH = "cod_agencia"
 BORROWER = "documento_pessoa"
 VALUE = "soma_total_maximos"
+INTEREST = "valor_juros"
 CONTRACT_COUNT = "contagem_contratos"
 MODEL = "modelo"
 FEED_ID = "feed_id"
@@ -20,13 +21,14 @@ SENT_AT = "sent_at"
 TEXTS = (CATEGORY, PURPOSE, PRODUCT)
 CODES = (CENTRAL, COOPERATIVE, BRANCH)
 # Average ticket, interest and insurance premium: known only once the contract's value is.
-SIDE_MEASURES = ("ticket_medio", "valor_juros", "valor_aliq_proagro")
+SIDE_MEASURES = ("ticket_medio", INTEREST, "valor_aliq_proagro")
 
 MONTH = "month"
 AMOUNT = "amount"
 TOTAL = "total"
 CONTRACTS = "contracts"
 SPLIT = "split"
+ORIGIN = "origin"
 POSITION = "row_position"
 ACTUAL = "actual"
 PREDICTION = "prediction"

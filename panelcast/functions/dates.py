@@ -30,6 +30,12 @@ def parse_period(text: Column | str, strict: bool = False) -> Column:
     return F.when(trimmed.isNotNull(), F.coalesce(parsed, failure))
 
 
+def from_nanoseconds(count: Column | str) -> Column:
+    """Nanoseconds since 1970 as a timestamp without time zone, rounded down to microseconds."""
+    microseconds = F.call_function("div", as_column(count) - F.pmod(count, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", microseconds, wall_clock(date(1970, 1, 1)))
+
+
 def wall_clock(moment: date | datetime | None) -> Column:
     """A literal timestamp without time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS timestamp_ntz)")

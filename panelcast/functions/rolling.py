@@ -102,6 +102,23 @@ class RollingFeatures:
             }
         return [summed]
 
+    def over_lookback(self, value: str, back: str, step: str) -> dict[str, str]:
+        """The lags and summaries as aggregates of one row per earlier step, ``back`` being its distance from 1.
+
+        ``step`` is an aggregate for the current step's number from 1. Values before the series must be zero.
+        """
+        summed = {STEP: step}
+        for shift in self.shifts:
+            summed[f"_lag_{shift}"] = f"IF({step} > {shift}, max(IF({back} = {shift}, {value}, NULL)), NULL)"
+        for shift, width in product(self.shifts, self.widths):
+            held = f"IF({back} BETWEEN {shift} AND {shift + width - 1}, {value}, NULL)"
+            summed |= {
+                f"_mean_{shift}_{width}": f"IF({step} >= {shift + width}, sum({held}) / {width}, NULL)",
+                f"_deviation_{shift}_{width}": f"stddev_samp({held})",
+                f"_positives_{shift}_{width}": f"count_if({held} > 0)",
+            }
+        return summed
+
     def derived(self, series: str) -> dict[str, str]:
         """Each feature of a series by name, in terms of the lags and summaries."""
         features = {}

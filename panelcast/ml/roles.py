@@ -13,6 +13,7 @@ from panelcast.columns import (
     CONTRACT_COUNT,
     COOPERATIVE,
     MONTH,
+    ORIGIN,
     PERIOD,
     ROW_ID,
     SIDE_MEASURES,
@@ -27,14 +28,14 @@ class ColumnRoles:
     """Roles are given by name. A column that is not named is a categorical input.
 
     Identifiers are excluded because a model would memorise them, and the side measures because they are
-    known only once the label is.
+    known only once the label is. So are the columns that the library adds, such as a merged row's origin.
     """
 
     label: str = AMOUNT
     date: str = PERIOD
     row_id: str = ROW_ID
     codes: tuple[str, ...] = (CENTRAL, BRANCH, COOPERATIVE)
-    excluded: tuple[str, ...] = (BORROWER, *SIDE_MEASURES, CONTRACT_COUNT, MONTH, SPLIT)
+    excluded: tuple[str, ...] = (BORROWER, *SIDE_MEASURES, CONTRACT_COUNT, MONTH, SPLIT, ORIGIN)
 
     def role_of(self, column: str) -> str:
         """One of 'label', 'date', 'code', 'excluded' and 'categorical'."""

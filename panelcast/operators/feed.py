@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import AMOUNT, FEED_ID, MONTH, PERIOD, ROW_ID, SENT_AT
+from panelcast.columns import AMOUNT, CONTRACTS, FEED_ID, MONTH, ORIGIN, PERIOD, ROW_ID, SENT_AT
 from panelcast.functions.dates import parse_period
 from panelcast.operators.joins import join_staged
 from panelcast.operators.panel import period_totals
@@ -19,6 +19,16 @@ STATUS, ACCEPTED = "status", "ok"
 # Of a contract's versions, the one that is last in this order stands.
 VERSION_ORDER = (SENT_AT, FEED_ID)
 
+# What a version with a ``sign`` adds to its month, or withdraws from it. Amounts are added as decimals, so that
+# withdrawing one leaves no residue. What a decimal cannot hold is added apart, and forgotten with its last contract.
+SIGNED_SUMS = {
+    CONTRACTS: "bigint(sign)",
+    "exact_sum": f"try_cast(sign * {AMOUNT} AS decimal(28, 12))",
+    "oversized": f"IF(abs({AMOUNT}) >= 1E16, bigint(sign), 0)",
+    "oversized_sum": f"IF(abs({AMOUNT}) >= 1E16, sign * {AMOUNT}, 0)",
+}
+SIGNED_TOTAL = "double(coalesce(exact_sum, 0)) + IF(oversized > 0, oversized_sum, 0)"
+
 
 def validate_messages(feed: DataFrame) -> DataFrame:
     """Each message once, with its number of ``deliveries``, its parsed period and its ``status``."""
@@ -48,11 +58,11 @@ def upsert(contracts: DataFrame, versions: DataFrame) -> DataFrame:
     """
     changes = stage(standing_versions(versions).drop(*VERSION_ORDER))
     changed_ids = changes.only(ROW_ID)
-    kept = contracts.join(changed_ids.for_join(), ROW_ID, "left_anti").withColumn("origin", F.lit("kept"))
+    kept = contracts.join(changed_ids.for_join(), ROW_ID, "left_anti").withColumn(ORIGIN, F.lit("kept"))
     replaced = contracts.join(changed_ids.for_join(), ROW_ID, "left_semi").selectExpr(ROW_ID, "true AS _existed")
     # The replaced ids are among the changed ones, whose size therefore bounds theirs.
     marked = changes.frame.join(replace(changed_ids, frame=replaced).for_join(), ROW_ID, "left")
-    applied = marked.selectExpr("* EXCEPT (_existed)", "IF(_existed, 'updated', 'inserted') AS origin")
+    applied = marked.selectExpr("* EXCEPT (_existed)", f"IF(_existed, 'updated', 'inserted') AS {ORIGIN}")
     return kept.unionByName(applied, allowMissingColumns=True)
 
 

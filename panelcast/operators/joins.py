@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from panelcast.session import group_limit
 # like any other key, which gives the same result.
 MOST_HOT_KEYS = 100_000
 MOST_PIECES = 10_000
+MOST_RANGES = 64
+_RANGE_CELLS = 2**14
 
 _KEY_HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
 
@@ -41,6 +44,21 @@ def join_staged(rows: DataFrame, table: Staged, keys: Sequence[str], how: str =
     return _join(spread, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def in_ranges_of(ids: DataFrame, key: str) -> Column:
+    """A test that all of a frame's integer ids pass, made of a few ranges that a sorted Parquet table is skipped by.
+
+    The ids' span is cut into a fixed number of cells, and the widest gaps between occupied cells are left out.
+    """
+    lowest, highest = ids.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((highest - lowest) // _RANGE_CELLS).bit_length())
+    _, starts, ends = zip(*sorted(ids.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()))
+    cuts = sorted(sorted(range(1, len(starts)), key=lambda at: ends[at - 1] - starts[at])[: MOST_RANGES - 1])
+    ranges = (f"{quoted(key)} BETWEEN {starts[a]}L AND {ends[b - 1]}L" for a, b in pairwise([0, *cuts, len(starts)]))
+    return F.expr(" OR ".join(ranges))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys with more rows than the group limit, ready to broadcast; None if there are none.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,7 @@ RECOMMENDED_SETTINGS = {
 
 _MOST_STEPS_AT_ONCE = 8
 _folder_lock = threading.Lock()
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,6 +78,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for what is created inside the block. Afterwards the session has its own again."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that launch Spark jobs side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=_MOST_STEPS_AT_ONCE) as pool:

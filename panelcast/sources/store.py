@@ -6,11 +6,14 @@ readers see marked sub-folders only. Removing superseded versions is left to who
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,15 +34,15 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[tuple[int, str]]:
-        """The number and folder of every complete write, oldest first."""
-        file_system, pattern = self._locate(f"{self.path}/v*/{_MARKER}")
+    def versions(self, only: int | None = None) -> list[tuple[int, str]]:
+        """The number and folder of every complete write, oldest first, or of those with one number."""
+        file_system, pattern = _locate(self.spark, f"{self.path}/v{'' if only is None else f'{only:08d}-'}*/{_MARKER}")
         folders = [marker.getPath().getParent().toString() for marker in file_system.globStatus(pattern) or ()]
         return sorted((int(folder.rsplit("/v", 1)[1].split("-")[0]), folder) for folder in folders)
 
     def has(self, version: int) -> bool:
         """Whether a write with this number is complete."""
-        return any(number == version for number, _ in self.versions())
+        return bool(self.versions(version))
 
     def commit(self, fill: Callable[[str], None], version: int | None = None) -> str:
         """Let ``fill`` write a new version's folder, then mark it complete. By default it is the next version."""
@@ -47,7 +50,7 @@ class VersionedTable:
             version = max((number for number, _ in self.versions()), default=-1) + 1
         folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         fill(folder)
-        file_system, marker = self._locate(f"{folder}/{_MARKER}")
+        file_system, marker = _locate(self.spark, f"{folder}/{_MARKER}")
         file_system.create(marker).close()
         return folder
 
@@ -72,9 +75,9 @@ class VersionedTable:
         folders = [folder for number, folder in self.versions() if numbers is None or number in numbers]
         return self.spark.read.parquet(*folders) if folders else None
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+    def numbered(self, version: int, schema: str) -> DataFrame:
+        """One version, found without opening the others; empty if it was never written."""
+        return self.spark.read.schema(schema).parquet(*(folder for _, folder in self.versions(version)[-1:]))
 
 
 def publish(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
@@ -83,3 +86,28 @@ def publish(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: s
     stored = dict(zip(reports, concurrently(spark, *writes)))
     log.info("Wrote %s to %s", ", ".join(reports), output_dir)
     return stored
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new file on any file system that Spark can reach, without a job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_json`` stored."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

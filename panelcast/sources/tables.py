@@ -3,6 +3,7 @@
 Every reader turns NaN and infinite numbers into null, so that "missing" has one form downstream.
 The contracts are read with the schema of their files, so that further columns become model inputs.
 The message tables and logs have fixed schemas, and read the same as a table or as a stream.
+A table that a job wrote in versions reads as its newest one, so an output folder can be the next job's data folder.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,9 +32,10 @@ from panelcast.columns import (
     TEXTS,
     VALUE,
 )
-from panelcast.functions.dates import month_start
+from panelcast.functions.dates import from_nanoseconds, month_start, parse_period
 from panelcast.functions.numbers import finite, is_finite
 from panelcast.functions.sql import quoted
+from panelcast.sources.store import VersionedTable, exists
 
 _DESCRIPTION = (
     "emitente_categoria string, finalidade string, produto string, "
@@ -58,6 +62,9 @@ SCHEMAS = {
     ),
 }
 
+# The table that merging the feed writes. It stands in for the contracts in a folder that has none.
+MERGED_CONTRACTS = "contracts"
+
 # A backlog is worked off in micro-batches of at most this much input.
 MICRO_BATCH_BYTES = 64 * 2**30
 
@@ -75,26 +82,38 @@ def scan_parquet(
 
     Required and optional columns are recognised in any case, and get the spelling given here.
     """
-    frame, spelling = spark.read.parquet(path), {name.lower(): name for name in (*required, *optional)}
+    frame, spelling = _with_stored_schema(spark, path), {name.lower(): name for name in (*required, *optional)}
     names = [spelling.get(name.lower(), name) for name in frame.columns]
     if absent := [name for name in required if name not in names]:
         raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
     return null_non_finite(frame if names == frame.columns else frame.toDF(*names))
 
 
-def read_stored_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated contracts, with the columns they are stored with."""
-    required, optional = [ROW_ID, PERIOD, CATEGORY, VALUE, *CODES], [*TEXTS, BORROWER, *SIDE_MEASURES, CONTRACT_COUNT]
-    return scan_parquet(spark, f"{data_dir}/credit_contracts.parquet", required, optional)
+def read_stored_contracts(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = (CATEGORY, VALUE, *CODES)
+) -> DataFrame:
+    """The consolidated contracts, with the columns they are stored with.
 
+    The period may be stored in any unit down to nanoseconds, or as text, of which the unreadable becomes null.
+    """
+    known = [*TEXTS, *CODES, BORROWER, VALUE, *SIDE_MEASURES, CONTRACT_COUNT]
+    path, merged = _table_path(spark, data_dir, "credit_contracts"), f"{data_dir}/{MERGED_CONTRACTS}"
+    if not exists(spark, path) and exists(spark, merged):
+        path = VersionedTable(spark, merged).latest_folder()
+    contracts = scan_parquet(spark, path, [ROW_ID, PERIOD, *required], known)
+    convert = {"string": parse_period, "bigint": from_nanoseconds}.get(dict(contracts.dtypes)[PERIOD])
+    return contracts.withColumn(PERIOD, convert(PERIOD)) if convert else contracts
 
-def for_modelling(contracts: DataFrame) -> DataFrame:
-    """Stored contracts with their ``month``, and their value named ``amount``."""
-    return _with_month(contracts.withColumnRenamed(VALUE, AMOUNT))
+
+def for_modelling(contracts: DataFrame, target: str = VALUE) -> DataFrame:
+    """Stored contracts with their ``month``, and the target named ``amount``. Another target displaces the value."""
+    if target != VALUE:
+        contracts = contracts.drop(VALUE).withColumn(target, F.col(quoted(target)).cast("double"))
+    return _with_month(contracts.withColumnRenamed(target, AMOUNT))
 
 
 def read_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated contracts, ``for_modelling``."""
+    """The consolidated contracts, ``for_modelling`` their value."""
     return for_modelling(read_stored_contracts(spark, data_dir))
 
 
@@ -103,9 +122,19 @@ def read_feed(spark: SparkSession, data_dir: str, stream: bool = False) -> DataF
     return null_non_finite(_read(spark, data_dir, "contract_feed", stream))
 
 
-def read_proposals(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
-    """Contracts still to be valued, with their ``month``. Redelivered proposals are repeated."""
-    return _with_month(_read(spark, data_dir, "credit_proposals", stream))
+def read_proposals(spark: SparkSession, data_dir: str, stream: bool = False, inputs: Sequence[str] = ()) -> DataFrame:
+    """Contracts still to be valued, with their ``month``. Redelivered proposals are repeated.
+
+    ``inputs`` are the columns that a model needs. They are read even if they lie outside the fixed schema,
+    and reading fails, naming them, if the files lack any.
+    """
+    schema = StructType.fromDDL(SCHEMAS["credit_proposals"])
+    further = [name for name in inputs if name not in schema.names]
+    # A stream may start before its first file arrives.
+    if further or (inputs and not stream):
+        stored = scan_parquet(spark, _table_path(spark, data_dir, "credit_proposals"), inputs).schema
+        schema = StructType([*schema, *(stored[name] for name in further)])
+    return _with_month(_read(spark, data_dir, "credit_proposals", stream, schema))
 
 
 def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +159,28 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, struct)
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, stream: bool) -> DataFrame:
+def _table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    path = f"{data_dir}/{table}.parquet"
+    versions = VersionedTable(spark, path).versions()
+    return versions[-1][1] if versions else path
+
+
+def _with_stored_schema(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    # Spark has no nanosecond type. Scans run later, so the setting stays; it affects only files that would fail.
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return spark.read.parquet(path)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, stream: bool, schema: StructType | None = None) -> DataFrame:
+    schema = schema or SCHEMAS[table]
     if not stream:
-        return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return spark.read.schema(schema).parquet(_table_path(spark, data_dir, table))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # A file stream takes no plain file path, but it takes a pattern that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

@@ -29,13 +29,20 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data() -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(sample_data) -> str:
+    return os.path.join(sample_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_data) -> str:
+    return os.path.join(sample_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")
