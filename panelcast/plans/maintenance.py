@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from panelcast.columns import AMOUNT, CATEGORY, CONTRACTS, FEED_ID, MONTH, PERIOD, ROW_ID, TOTAL, VALUE
 from panelcast.operators import feed
 from panelcast.operators.feed import ACCEPTED, PARSED_PERIOD, STATUS, VERSION_ORDER
+from panelcast.operators.joins import in_ranges_of
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.staging import checkpoint
 from panelcast.operators.temporal import feature_panel
 from panelcast.session import concurrently, run_folder
 from panelcast.settings import DEFAULTS, ForecastSettings
 from panelcast.sources.store import VersionedTable
-from panelcast.sources.tables import for_modelling, read_contracts, read_feed, read_stored_contracts
+from panelcast.sources.tables import MERGED_CONTRACTS, for_modelling, read_contracts, read_feed, read_stored_contracts
 
 
 def ingest_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,8 +27,10 @@ def ingest_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def append_new(name: str, rows: DataFrame) -> None:
         table = VersionedTable(spark, f"{output_dir}/{name}")
-        stored = table.appended()
-        table.write(rows if stored is None else rows.join(stored, FEED_ID, "left_anti"))
+        if (stored := table.appended()) is not None:
+            rows = checkpoint(rows.join(stored.where(in_ranges_of(rows, FEED_ID)), FEED_ID, "left_anti"))
+        if stored is None or not rows.isEmpty():
+            table.write(rows.sortWithinPartitions(FEED_ID))
 
     concurrently(
         spark,
@@ -38,9 +41,12 @@ def ingest_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def merge_contract_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the contracts with the feed's latest versions applied as the table ``contracts``, and return it."""
+    """Write the contracts with the feed's latest versions applied as the table ``contracts``, and return it.
+
+    The output folder can then be the data folder of any job that reads the contracts.
+    """
     merged = feed.upsert(read_stored_contracts(spark, data_dir), feed.usable_messages(read_feed(spark, data_dir)))
-    return VersionedTable(spark, f"{output_dir or run_folder(spark, 'merge')}/contracts").write(merged)
+    return VersionedTable(spark, f"{output_dir or run_folder(spark, 'merge')}/{MERGED_CONTRACTS}").write(merged)
 
 
 def refresh_feature_panel(

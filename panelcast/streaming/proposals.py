@@ -1,6 +1,7 @@
 """Proposals as they arrive: given their features, or scored. The history and the model stay fixed meanwhile.
 
-Spark's state store removes redeliveries. The joins run inside each micro-batch, where hot keys can be counted.
+Spark's state store removes redeliveries, and keeps the ids on disk because it must keep them all.
+The joins run inside each micro-batch, where hot keys can be counted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from panelcast.ml.forecaster import Forecaster
 from panelcast.operators.temporal import History
 from panelcast.sources.store import VersionedTable
 from panelcast.sources.tables import summary_frame
-from panelcast.streaming.sinks import batch_writer, start
+from panelcast.streaming.sinks import batch_writer, start_with_state_on_disk
 
 _VOLUME_SUMS = {"proposals": "1L", "predicted_total": PREDICTION, "calibrated_total": CALIBRATED}
 _VOLUME_SCHEMA = f"sent_date date, {MONTH} date, proposals bigint, predicted_total double, calibrated_total double"
@@ -41,8 +42,8 @@ def start_proposal_features(
 ) -> StreamingQuery:
     """Append each proposal once to ``proposal_features``, with its category's features and whether it has any."""
     distinct = first_deliveries(proposals.select(PROPOSAL_ID, CATEGORY, MONTH))
-    writer = batch_writer(distinct, f"{output_dir}/proposal_features", lambda new: _with_features(new, history))
-    return start(writer, output_dir, interval)
+    writer = batch_writer(distinct, f"{output_dir}/proposal_features", lambda new, _: _with_features(new, history))
+    return start_with_state_on_disk(proposals.sparkSession, writer, output_dir, interval)
 
 
 def read_proposal_features(spark: SparkSession, history: History, output_dir: str) -> DataFrame:
@@ -57,14 +58,15 @@ def start_expected_volume(
     proposals: DataFrame, forecaster: Forecaster, history: History, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``expected_volume`` current: the dated proposals and their predicted value, per sending day and month."""
+    volume = VersionedTable(proposals.sparkSession, f"{output_dir}/expected_volume")
 
-    def add_to_volume(new: DataFrame) -> DataFrame:
+    def add_to_volume(new: DataFrame, batch: int) -> DataFrame:
         scored = forecaster.score(new, history).select(*named(sent_date=f"date({SENT_AT})", **_VOLUME_SUMS), MONTH)
-        combined = scored.unionByName(read_expected_volume(new.sparkSession, output_dir))
+        combined = scored.unionByName(volume.numbered(batch - 1, _VOLUME_SCHEMA))
         return combined.groupBy("sent_date", MONTH).agg(*(F.sum(name).alias(name) for name in _VOLUME_SUMS))
 
-    distinct = first_deliveries(proposals.dropna(subset=MONTH))
-    return start(batch_writer(distinct, f"{output_dir}/expected_volume", add_to_volume), output_dir, interval)
+    writer = batch_writer(first_deliveries(proposals.dropna(subset=MONTH)), volume.path, add_to_volume)
+    return start_with_state_on_disk(proposals.sparkSession, writer, output_dir, interval)
 
 
 def read_expected_volume(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.operators.staging import checkpoint
+from panelcast.session import temporary_settings
 from panelcast.sources.store import VersionedTable
 
+# RocksDB in bounded memory. With a changelog, a batch uploads its own changes instead of the store's files.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Run a micro-batch every ``interval``, such as '1 minute'; without one, stop when the backlog is done."""
@@ -17,8 +27,16 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
 
 
+def start_with_state_on_disk(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """``start`` for a query whose state keeps growing. A query copies the session's settings when it starts."""
+    with temporary_settings(spark, STATE_ON_DISK):
+        return start(writer, output_dir, interval)
+
+
 def batch_writer(
-    stream: DataFrame, path: str, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    stream: DataFrame, path: str, derive: Callable[[DataFrame, int], DataFrame] = lambda rows, batch: rows
 ) -> DataStreamWriter:
     """Store what is derived from each micro-batch as the version with the batch's number, unless it is there."""
 
@@ -26,6 +44,6 @@ def batch_writer(
         # Spark commits a batch's state whenever the batch is computed. That must happen once, even in a replay.
         rows, table = checkpoint(rows), VersionedTable(rows.sparkSession, path)
         if not table.has(batch):
-            table.write(derive(rows), version=batch)
+            table.write(derive(rows, batch), version=batch)
 
     return stream.writeStream.foreachBatch(store)

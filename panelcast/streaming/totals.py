@@ -2,7 +2,8 @@
 
 A correction has to take the old version out of its month, which a streaming aggregate cannot do. So
 every micro-batch adds to ``totals`` what its contracts gained and lost, and appends the versions that
-now stand to ``versions``. From time to time that log is compacted into ``standing``.
+now stand to ``versions``. From time to time that log is compacted into ``standing``. Both are sorted
+by contract, so a batch reads only the ranges of ids that it names, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.columns import AMOUNT, CATEGORY, CONTRACTS, MONTH, ROW_ID, TOTAL
 from panelcast.functions.sql import named
-from panelcast.operators.feed import VERSION_ORDER, standing_versions, usable_messages
+from panelcast.operators.feed import SIGNED_SUMS, SIGNED_TOTAL, VERSION_ORDER, standing_versions, usable_messages
+from panelcast.operators.joins import in_ranges_of
 from panelcast.operators.reshaping import union_all
 from panelcast.operators.staging import checkpoint, stage
 from panelcast.sources.store import VersionedTable
@@ -22,14 +24,6 @@ from panelcast.streaming.sinks import start
 
 BATCHES_PER_COMPACTION = 32
 
-# Amounts are added as decimals, so that withdrawing one leaves no residue. What a decimal cannot hold is
-# added apart, and forgotten when its last contract is withdrawn.
-_SUMS = {
-    CONTRACTS: "bigint(sign)",
-    "exact_sum": f"try_cast(sign * {AMOUNT} AS decimal(28, 12))",
-    "oversized": f"IF(abs({AMOUNT}) >= 1E16, bigint(sign), 0)",
-    "oversized_sum": f"IF(abs({AMOUNT}) >= 1E16, sign * {AMOUNT}, 0)",
-}
 _TOTALS_SCHEMA = (
     f"{CATEGORY} string, {MONTH} date, {CONTRACTS} bigint, "
     "exact_sum decimal(38, 12), oversized bigint, oversized_sum double"
@@ -46,7 +40,7 @@ def start_monthly_totals(feed: DataFrame, output_dir: str, interval: str | None
 def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals as of the last finished micro-batch."""
     totals = VersionedTable(spark, f"{output_dir}/totals").latest(_TOTALS_SCHEMA)
-    return totals.selectExpr(CATEGORY, MONTH, CONTRACTS, f"double(coalesce(exact_sum, 0)) + oversized_sum AS {TOTAL}")
+    return totals.selectExpr(CATEGORY, MONTH, CONTRACTS, f"{SIGNED_TOTAL} AS {TOTAL}")
 
 
 def apply_batch(arrived: DataFrame, batch: int, output_dir: str) -> None:
@@ -61,14 +55,14 @@ def apply_batch(arrived: DataFrame, batch: int, output_dir: str) -> None:
         entering, leaving = _changes(entering, earlier)
         signed.append(leaving.withColumn("sign", F.lit(-1)))
     if not log.has(batch):
-        entering = log.write(entering, version=batch)
+        entering = log.write(entering.orderBy(ROW_ID), version=batch)
     signed.append(entering.withColumn("sign", F.lit(1)))
 
-    movements = union_all(signed).dropna(subset=CATEGORY).select(CATEGORY, MONTH, *named(**_SUMS))
+    movements = union_all(signed).dropna(subset=CATEGORY).select(CATEGORY, MONTH, *named(**SIGNED_SUMS))
     updated = (
-        movements.unionByName(totals.latest(_TOTALS_SCHEMA))
+        movements.unionByName(totals.numbered(batch - 1, _TOTALS_SCHEMA))
         .groupBy(CATEGORY, MONTH)
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .agg(*(F.sum(name).alias(name) for name in SIGNED_SUMS))
         .where(F.col(CONTRACTS) > 0)
         .withColumn("oversized_sum", F.expr("IF(oversized > 0, oversized_sum, 0)"))
     )
@@ -83,7 +77,7 @@ def _versions_before(batch: int, log: VersionedTable, standing: VersionedTable)
         return None
     if batch - compacted < BATCHES_PER_COMPACTION:
         return union_all(found)
-    return standing.write(standing_versions(union_all(found)), version=batch)
+    return standing.write(standing_versions(union_all(found)).orderBy(ROW_ID), version=batch)
 
 
 def _changes(offers: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +86,8 @@ def _changes(offers: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFram
     Unless the batch is too large to broadcast its ids, only the earlier versions that it names are shuffled.
     """
     offered = stage(offers)
-    mentioned = earlier.join(offered.only(ROW_ID).for_join(), ROW_ID, "left_semi")
+    nearby = earlier.where(in_ranges_of(offered.frame, ROW_ID))
+    mentioned = nearby.join(offered.only(ROW_ID).for_join(), ROW_ID, "left_semi")
     standing = standing_versions(mentioned).select(ROW_ID, F.struct(*offers.columns).alias("standing"))
     is_newer = F.struct(*VERSION_ORDER) > F.struct(*(f"standing.{name}" for name in VERSION_ORDER))
     changes = checkpoint(offered.frame.join(standing, ROW_ID, "left").where(F.isnull("standing") | is_newer))

@@ -96,6 +96,8 @@ def test_a_proposal_redelivered_after_a_restart_is_written_once(spark, tmp_path)
     for data_dir in deliveries(tmp_path / "data", "credit_proposals", 2):
         written = streams.stream_proposal_features(spark, data_dir, str(tmp_path / "output"))
         assert_same_table(written.toArrow(), run_sql(streams_sql.PROPOSAL_FEATURES_SQL, data_dir))
+    assert any((tmp_path / "output/progress/state").rglob("*.changelog")), "the ids are kept in RocksDB"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_streamed_scores_equal_scoring_in_one_batch(spark, tmp_path):
@@ -118,7 +120,7 @@ def test_ingesting_again_stores_no_message_twice(spark, tmp_path):
     statuses = maintenance.ingest_contract_feed(spark, data_dir, output).select("feed_id", "status")
     for name, condition in {"messages": "status = 'ok'", "quarantine": "status != 'ok'"}.items():
         stored = VersionedTable(spark, f"{output}/{name}").appended()
-        assert "produto" in stored.columns
+        assert "produto" in stored.columns and len(VersionedTable(spark, f"{output}/{name}").versions()) == 2
         assert_same_table(stored.select(statuses.columns).toArrow(), statuses.where(condition).toArrow())
 
 
