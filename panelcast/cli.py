@@ -13,7 +13,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from panelcast.functions.rolling import RollingFeatures
-from panelcast.ml.boosting import TweedieBoosting
 from panelcast.operators.periods import Period
 from panelcast.plans import (
     audits,
@@ -26,17 +25,21 @@ from panelcast.plans import (
     maintenance,
     models,
     preparation,
+    quick,
+    restatements,
+    runs,
     splitting,
     streams,
 )
 from panelcast.session import build_session
-from panelcast.settings import BY_SERIES, BY_TIME, DEFAULTS, ForecastSettings
+from panelcast.settings import BY_SERIES, BY_TIME, ForecastSettings
 from panelcast.sources.store import VersionedTable
 
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     forecast,
+    runs,
     contracts,
     features,
     exploration,
@@ -47,6 +50,7 @@ _JOB_MODULES = (
     audits,
     calibration,
     maintenance,
+    restatements,
     streams,
 )
 _ROW_ORDERS = {"series": BY_SERIES, "time": BY_TIME}
@@ -91,9 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         command.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         if "settings" in defaults:
-            _add_forecast_options(command)
+            _add_forecast_options(command, defaults["settings"], "boosting" in defaults or "grid" in defaults)
         if _is_boosted(defaults):
-            command.add_argument("--full", action="store_true", help="train at production size, not for a first look")
+            command.add_argument("--quick", action="store_true", help="a first look: ten trees, two candidates")
             command.add_argument("--trees", type=int, help="the number of trees of every model")
         if "model_dir" in defaults:
             command.add_argument("--model", metavar="DIR", help="score with this saved model instead of training one")
@@ -111,7 +115,8 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     if "model_dir" in defaults:
         arguments["model_dir"] = options.model
     if "settings" in defaults:
-        arguments["settings"] = ForecastSettings(
+        arguments["settings"] = replace(
+            defaults["settings"],
             features=RollingFeatures(tuple(options.lags), tuple(options.windows)),
             excluded=Period(*options.exclude),
             out_of_time_offset=options.offset,
@@ -121,21 +126,26 @@ def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
             gap=options.gap,
             factor=options.factor,
         )
+    if "target" in options:
+        roles = defaults["settings"].roles
+        roles = replace(roles, excluded=(*roles.excluded, *options.ignore))
+        modelled = {"target": options.target, "series": tuple(options.series), "roles": roles}
+        arguments["settings"] = replace(arguments["settings"], **modelled)
     if _is_boosted(defaults):
         size = {} if options.trees is None else {"trees": options.trees}
         if "boosting" in defaults:
-            arguments["boosting"] = replace(TweedieBoosting() if options.full else defaults["boosting"], **size)
+            arguments["boosting"] = replace(quick.BOOSTING if options.quick else defaults["boosting"], **size)
         else:
-            grid = forecast.FULL_GRID if options.full else defaults["grid"]
+            grid = quick.GRID if options.quick else defaults["grid"]
             resized = (replace(each, regressor=replace(each.regressor, **size)) for each in grid)
             arguments["grid"] = list(dict.fromkeys(resized))
     return arguments
 
 
-def _add_forecast_options(command: argparse.ArgumentParser) -> None:
-    add, excluded = command.add_argument_group("forecast settings").add_argument, DEFAULTS.excluded
-    add("--lags", type=int, nargs="+", default=DEFAULTS.features.shifts, help="months that features look back")
-    add("--windows", type=int, nargs="*", default=DEFAULTS.features.widths, help="months per rolling window")
+def _add_forecast_options(command: argparse.ArgumentParser, defaults: ForecastSettings, trains: bool) -> None:
+    add, excluded = command.add_argument_group("forecast settings").add_argument, defaults.excluded
+    add("--lags", type=int, nargs="+", default=defaults.features.shifts, help="months that features look back")
+    add("--windows", type=int, nargs="*", default=defaults.features.widths, help="months per rolling window")
     add(
         "--exclude",
         type=date.fromisoformat,
@@ -144,12 +154,17 @@ def _add_forecast_options(command: argparse.ArgumentParser) -> None:
         metavar=("FROM", "TO"),
         help="the period that is not modelled",
     )
-    add("--offset", type=int, default=DEFAULTS.out_of_time_offset, help="months set aside before the latest one")
-    add("--holdout", type=float, default=DEFAULTS.holdout_share, help="the share of test rows")
-    add("--order", choices=_ROW_ORDERS, default="series", help="the row order of the holdout and the folds")
-    add("--folds", type=int, default=DEFAULTS.folds, help="the number of expanding folds")
-    add("--gap", type=int, default=DEFAULTS.gap, help="rows left out before each validation block")
-    add("--factor", type=float, default=DEFAULTS.factor, help="the calibration factor")
+    add("--offset", type=int, default=defaults.out_of_time_offset, help="months set aside before the latest one")
+    add("--holdout", type=float, default=defaults.holdout_share, help="the share of test rows")
+    order = next(name for name, columns in _ROW_ORDERS.items() if columns == defaults.row_order)
+    add("--order", choices=_ROW_ORDERS, default=order, help="the row order of the holdout and the folds")
+    add("--folds", type=int, default=defaults.folds, help="the number of expanding folds")
+    add("--gap", type=int, default=defaults.gap, help="rows left out before each validation block")
+    add("--factor", type=float, default=defaults.factor, help="the calibration factor")
+    if trains:
+        add("--target", default=defaults.target, metavar="COLUMN", help="the column to predict")
+        add("--series", nargs="+", default=defaults.series, metavar="COLUMN", help="the keys that have a history")
+        add("--ignore", nargs="+", default=(), metavar="COLUMN", help="further columns that are no model inputs")
 
 
 def _defaults(job: Job) -> dict[str, Any]:
@@ -162,7 +177,7 @@ def _plain_defaults(job: Job) -> dict[str, Any]:
 
 
 def _is_boosted(defaults: dict[str, Any]) -> bool:
-    return "boosting" in defaults or defaults.get("grid") is forecast.QUICK_GRID
+    return "boosting" in defaults or defaults.get("grid") is forecast.FULL_GRID
 
 
 def _setting(text: str) -> tuple[str, str]:

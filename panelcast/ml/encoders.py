@@ -14,11 +14,12 @@ from panelcast.functions.sql import double_array, named, quoted
 from panelcast.ml.stages import Learned, Learner
 from panelcast.operators.joins import join_staged
 from panelcast.operators.ordering import with_running_total
-from panelcast.operators.reshaping import COLUMN, VALUE, long_form
+from panelcast.operators.reshaping import COLUMN, VALUE, long_form, union_all
 from panelcast.operators.staging import Staged, stage, stage_parts
 
 MISSING_TEXT = "missing"
 UNSEEN_CODE = -1
+FOLD = "_fold"
 
 
 @dataclass(eq=False)
@@ -32,9 +33,17 @@ class OrdinalEncoder(Learner):
     output: str = "{}_code"
 
     def _fit(self, dataset: DataFrame) -> Vocabularies:
+        return self._number([long_form(dataset, self.columns, "string")])
+
+    def fit_each(self, frames: Sequence[DataFrame]) -> Vocabularies:
+        """Learn each column from a frame of its own."""
+        parts = (long_form(frame, [name], "string") for frame, name in zip(frames, self.columns))
+        return self._number([part.withColumn(COLUMN, F.lit(index)) for index, part in enumerate(parts)])
+
+    def _number(self, long_forms: Sequence[DataFrame]) -> Vocabularies:
         if not self.columns:
             return Vocabularies({}, self.output)
-        texts = long_form(dataset, self.columns, "string").fillna(MISSING_TEXT).distinct()
+        texts = union_all(long_forms).fillna(MISSING_TEXT).distinct()
         # All columns are numbered in one run, and each then starts over by subtracting the texts before it.
         earlier_texts = ", ".join(f"count_if({COLUMN} < {index})" for index in range(len(self.columns)))
         distinct = stage(texts, starts=f"array({earlier_texts})")
@@ -75,10 +84,15 @@ class TargetEncoder(Learner):
     folds: int = 5
 
     def _fit(self, dataset: DataFrame) -> TargetMeans:
+        combinations = dataset.groupBy(*map(quoted, self.columns), fold_of(self.row_id, self.folds).alias(FOLD))
+        return self.fit_summed(combinations.agg(*named(**moments_of(quoted(self.label)))))
+
+    def fit_summed(self, combinations: DataFrame) -> TargetMeans:
+        """Learn from the label's ``moments_of`` per combination of codes and ``FOLD``."""
         if not self.columns:
             return TargetMeans({}, [None] * (self.folds + 1), self.output, self.row_id)
         of_all_rows = f"collect_list(IF({COLUMN} = {len(self.columns)}, array(_omitted, mean, variance), NULL))"
-        moments = stage_parts(self._moments(dataset), COLUMN, len(self.columns), overall=of_all_rows)
+        moments = stage_parts(self._moments(combinations), COLUMN, len(self.columns), overall=of_all_rows)
         overall = {int(omitted): (mean, variance) for omitted, mean, variance in moments[0].measures["overall"]}
         means, variances = zip(*(overall.get(omitted, (None, None)) for omitted in range(self.folds + 1)))
 
@@ -87,25 +101,19 @@ class TargetEncoder(Learner):
         tables = [replace(part, frame=part.frame.selectExpr(VALUE, "_omitted", encoding)) for part in moments]
         return TargetMeans(dict(zip(self.columns, tables)), means, self.output, self.row_id)
 
-    def _moments(self, dataset: DataFrame) -> DataFrame:
+    def _moments(self, combinations: DataFrame) -> DataFrame:
         """The label's moments per column, code and ``_omitted`` fold. The number after the last fold omits none.
 
-        The rows are summed once, per combination of codes and fold, and all else is pooled from those sums.
         One more column has the same code on every row, and so yields the overall moments.
         """
-        combinations = (
-            dataset.where(F.col(self.label).isNotNull())
-            .groupBy(*map(quoted, self.columns), fold_of(self.row_id, self.folds).alias("_fold"))
-            .agg(*named(**moments_of(quoted(self.label))))
-            .withColumn("_same", F.lit(None))
-        )
-        types = {dict(dataset.dtypes)[name] for name in self.columns}
+        combinations = combinations.where("n > 0").withColumn("_same", F.lit(None))
+        types = {dict(combinations.dtypes)[name] for name in self.columns}
         code_type = types.pop() if len(types) == 1 else "string"
         pooled = named(n="sum(n)", mean=weighted_mean("mean", "n"), variance=pooled_variance("n", "mean", "spread"))
         return (
-            long_form(combinations, [*self.columns, "_same"], code_type, keep=["_fold", "n", "mean", "spread"])
+            long_form(combinations, [*self.columns, "_same"], code_type, keep=[FOLD, "n", "mean", "spread"])
             .selectExpr("*", f"explode(sequence(0, {self.folds})) AS _omitted")
-            .where("_omitted != _fold")
+            .where(f"_omitted != {FOLD}")
             .groupBy(COLUMN, VALUE, "_omitted")
             .agg(*pooled)
         )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import MONTH, PREDICTION
+from panelcast.columns import MONTH, PREDICTION, VALUE
 from panelcast.functions.numbers import finite
+from panelcast.functions.sql import quoted
 from panelcast.ml.design import DesignMatrix
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
@@ -22,22 +24,23 @@ LOG_PREDICTION = "log_prediction"
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Predicts contract values. With ``log_target`` the model predicts ln(1 + value), which is turned back."""
+    """Predicts the ``target`` column. With ``log_target`` the model predicts ln(1 + value), which is turned back."""
 
     preparation: Preparation
     model: Model
     log_target: bool = False
     factor: float = 1.0
+    target: str = VALUE
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, history: History, roles: ColumnRoles, candidate: Candidate, factor: float = 1.0
+        cls, rows: DataFrame, history: History, roles: ColumnRoles, candidate: Candidate, progress: str | None = None
     ) -> Forecaster:
-        """Fit the preparation and the candidate on training rows."""
+        """Fit the preparation and the candidate on training rows. A long fit resumes from the folder ``progress``."""
         rows = with_label(rows, roles, candidate.log_target)
         preparation = Preparation.fit(rows, history, roles)
-        with training_set(preparation, rows, history, roles) as data:
-            return cls(preparation, candidate.regressor.fit(data), candidate.log_target, factor)
+        with training_set(preparation, rows, history, roles, progress) as data:
+            return cls(preparation, candidate.regressor.fit(data), candidate.log_target)
 
     def score(self, rows: DataFrame, history: History, was_fitted_on: Column | None = None) -> DataFrame:
         """Contracts or proposals with their ``prediction`` and its ``calibrated`` value.
@@ -67,11 +70,22 @@ class Forecaster:
         return summary_frame(spark, rows, schema)
 
 
+def with_predictions(matrix: DesignMatrix, forecasters: Mapping[str, Forecaster]) -> DataFrame:
+    """Prepared rows with each forecaster's prediction under its name, from one pass."""
+    for number, forecaster in enumerate(forecasters.values()):
+        kept = map(quoted, matrix.rows.columns)
+        rows = forecaster.score_prepared(matrix).selectExpr(*kept, f"{PREDICTION} AS _prediction_{number}")
+        matrix = replace(matrix, rows=rows)
+    return matrix.rows.withColumnsRenamed({f"_prediction_{number}": name for number, name in enumerate(forecasters)})
+
+
 def with_label(rows: DataFrame, roles: ColumnRoles, log_target: bool) -> DataFrame:
     """The rows with the label that the model and the target encoder learn from."""
     return rows.withColumn(roles.label, F.log1p(roles.label)) if log_target else rows
 
 
-def training_set(preparation: Preparation, rows: DataFrame, history: History, roles: ColumnRoles) -> TrainingSet:
+def training_set(
+    preparation: Preparation, rows: DataFrame, history: History, roles: ColumnRoles, progress_dir: str | None = None
+) -> TrainingSet:
     """The rows that a preparation was fitted on, prepared for a regressor."""
-    return TrainingSet(preparation.transform(rows, history, F.lit(True)), roles.label, roles.row_id)
+    return TrainingSet(preparation.transform(rows, history, F.lit(True)), roles.label, roles.row_id, progress_dir)

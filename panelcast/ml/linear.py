@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,12 +18,14 @@ from panelcast.ml.training import Model, NoTrainingRows, TrainingSet
 from panelcast.ml.tweedie import check_power, derivatives, deviance, summarise_labels
 from panelcast.operators.correlation import pair_moments
 
-log = logging.getLogger(__name__)
-
 # Keeps exp(score) above zero.
 _LOWEST_SCORE = -700.0
 
 
+class NotConverged(ArithmeticError):
+    """An iterative fit used up its steps."""
+
+
 @dataclass(eq=False)
 class LinearModel(Model):
     """Predicts an intercept plus weighted inputs or, with ``log_link``, the exponential of that."""
@@ -88,7 +89,7 @@ class TweedieLinear:
             if -gradient @ step <= self.tolerance * lowest + np.finfo(float).eps * curvature[-1, -1]:
                 break
         else:
-            log.warning("The Tweedie model has not converged after %d steps", self.max_steps)
+            raise NotConverged(f"The Tweedie model has not converged after {self.max_steps} steps")
         return LinearModel(data.inputs, weights[:-1].tolist(), float(weights[-1]), log_link=True)
 
 

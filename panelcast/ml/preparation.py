@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.columns import MONTH
 from panelcast.functions.dates import DATE_PARTS
+from panelcast.functions.numbers import moments_of
 from panelcast.functions.rolling import RollingFeatures
-from panelcast.functions.sql import quoted
+from panelcast.functions.sql import named, quoted
 from panelcast.ml.design import DesignMatrix
-from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, TargetMeans, Vocabularies
+from panelcast.ml.encoders import FOLD, OrdinalEncoder, TargetEncoder, TargetMeans, Vocabularies, fold_of
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.stages import DateParts, MedianImputer, Medians, Scales, column_moments
 from panelcast.operators.staging import stage
@@ -30,10 +34,11 @@ class Preparation:
     """A fitted preparation.
 
     Panel features are imputed and standardised, texts numbered, the month and year standardised, and
-    codes target-encoded. It applies to any history that was made with the same ``recipe``.
+    codes target-encoded. It applies to any history of the same ``series`` keys and ``recipe``.
     """
 
     recipe: RollingFeatures
+    series: tuple[str, ...]
     medians: Medians
     scales: Scales
     vocabularies: Vocabularies
@@ -41,18 +46,23 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, history: History, roles: ColumnRoles) -> Preparation:
-        """Learn from training rows. The three kinds of statistics scan different columns, side by side."""
+        """Learn from training rows in one scan, which sums them by panel cell, by each text and by their codes."""
+        texts, encoder = roles.categorical(rows.columns), _code_encoder(roles)
+        groupings = [history.keys, *([name] for name in texts), [*roles.codes, FOLD]]
+        with_fold = rows.withColumn(FOLD, fold_of(roles.row_id, encoder.folds))
+        sums = {"count": "count(1)", **moments_of(quoted(roles.label))}
+        cells, *values, codes = _summed_by_each(with_fold, groupings, sums)
         numbers, vocabularies, target_means = concurrently(
             rows.sparkSession,
-            lambda: _fit_numbers(rows, history),
-            lambda: OrdinalEncoder(roles.categorical(rows.columns), TEXT_INPUT).fit(rows),
-            lambda: _fit_codes(rows, roles),
+            lambda: _fit_numbers(cells.select(*history.keys, "count"), history),
+            lambda: OrdinalEncoder(texts, TEXT_INPUT).fit_each(values),
+            lambda: encoder.fit_summed(codes),
         )
-        return cls(history.recipe, *numbers, vocabularies, target_means)
+        return cls(history.recipe, history.keys[:-1], *numbers, vocabularies, target_means)
 
     def relabelled(self, rows: DataFrame, roles: ColumnRoles) -> Preparation:
         """The preparation for the same rows with another label, on which only the code encodings depend."""
-        return replace(self, target_means=_fit_codes(rows, roles))
+        return replace(self, target_means=_code_encoder(roles).fit(rows))
 
     @property
     def inputs(self) -> list[str]:
@@ -87,16 +97,25 @@ class Preparation:
         return self.scales.scaled(name, self.medians.filled(name)), (median - mean) * (1 / deviation)
 
 
-def _fit_numbers(rows: DataFrame, history: History) -> tuple[Medians, Scales]:
+def _summed_by_each(rows: DataFrame, groupings: Sequence[Sequence[str]], sums: Mapping[str, str]) -> list[DataFrame]:
+    """The aggregates by each list of columns, all from one pass over the rows."""
+    columns = list(dict.fromkeys(chain.from_iterable(groupings)))
+    ids = [sum(2**bit for bit, name in enumerate(reversed(columns)) if name not in keys) for keys in groupings]
+    sets = [list(map(quoted, keys)) for keys in dict(zip(ids, groupings)).values()]
+    summed = stage(rows.groupingSets(sets, *map(quoted, columns)).agg(F.grouping_id().alias("_set"), *named(**sums)))
+    return [summed.for_grouping().where(f"_set = {number}") for number in ids]
+
+
+def _fit_numbers(counts: DataFrame, history: History) -> tuple[Medians, Scales]:
     """Features are the same for all rows of a panel cell, so a cell with its row count stands for them."""
-    cells = stage(DateParts(MONTH).transform(history.attach(rows.groupBy(*history.keys).count())))
+    cells = stage(DateParts(MONTH).transform(history.attach(counts)))
     medians, moments = concurrently(
-        rows.sparkSession,
+        counts.sparkSession,
         lambda: MedianImputer(history.features, weight="count", most_rows=cells.rows).fit(cells.for_grouping()),
         lambda: column_moments(cells.for_grouping(), [*history.features, *DATE_PARTS], weight="count"),
     )
     return medians, Scales.of({name: found.filled(medians.medians.get(name)) for name, found in moments.items()})
 
 
-def _fit_codes(rows: DataFrame, roles: ColumnRoles) -> TargetMeans:
-    return TargetEncoder(roles.codes, roles.label, CODE_INPUT, roles.row_id).fit(rows)
+def _code_encoder(roles: ColumnRoles) -> TargetEncoder:
+    return TargetEncoder(roles.codes, roles.label, CODE_INPUT, roles.row_id)

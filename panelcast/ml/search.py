@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -16,16 +16,16 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import PREDICTION
 from panelcast.functions.numbers import finite
-from panelcast.functions.sql import quoted
+from panelcast.functions.sql import name_list, quoted
 from panelcast.ml.design import DesignMatrix
-from panelcast.ml.forecaster import Forecaster, training_set, with_label
+from panelcast.ml.forecaster import Forecaster, training_set, with_label, with_predictions
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.roles import ColumnRoles
 from panelcast.ml.training import Candidate, Regressor
 from panelcast.operators.ordering import OrderedRows
 from panelcast.operators.splits import expanding_folds
+from panelcast.operators.staging import checkpoint_and_measure
 from panelcast.operators.temporal import History
 from panelcast.session import concurrently
 from panelcast.settings import ForecastSettings
@@ -108,15 +108,20 @@ def grid_search(
 ) -> SearchResult:
     """Score every candidate on the training rows' expanding folds, and refit the one with the lowest mean error.
 
-    A search that was stopped resumes from ``progress_dir``. Errors that were recorded there for other
-    rows or settings are ignored.
+    The rows are read once, and the columns that models need are stored for all folds. A search that was
+    stopped resumes from ``progress_dir``, even within a fit. What was recorded there for other rows or
+    settings is ignored.
     """
     if not candidates:
         raise ValueError("A search needs at least one candidate")
     spark, roles = rows.sparkSession, settings.roles
+    unused = set(roles.excluded) - {*history.keys, *settings.row_order}
+    narrow = rows.drop(*unused)
+    rows, stored = checkpoint_and_measure(narrow, checksum=f"bit_xor(xxhash64({name_list(narrow.columns)}))")
     ordered, fingerprint = concurrently(
-        spark, lambda: OrderedRows.of(rows, settings.row_order), lambda: _fingerprint(rows, history, settings)
+        spark, lambda: OrderedRows.of(rows, settings.row_order), lambda: _fingerprint(stored, history, settings)
     )
+    trees_dir = f"{progress_dir}/trees"
     folds = expanding_folds(ordered.count, settings.folds, settings.gap)
     scores = [FoldScores(spark, f"{progress_dir}/{fingerprint}/fold_{number}") for number in range(len(folds))]
 
@@ -126,7 +131,7 @@ def grid_search(
         steps = []
         for fold, errors in zip(folds, scores):
             train, validation = rows.where(before[fold.train_end]), rows.where(~before[fold.start] & before[fold.end])
-            steps.append(partial(_validate, candidates, train, validation, history, roles, errors))
+            steps.append(partial(_validate, candidates, train, validation, history, roles, errors, trees_dir))
         concurrently(spark, *steps)
 
     # The final preparation is the same whichever regressor wins, so it is fitted while the folds run.
@@ -136,8 +141,8 @@ def grid_search(
     best = _lowest_mean(fold_errors)
     regressor, log_target = candidates[best].regressor, candidates[best].log_target
     preparation, train = _for_label(preparation, rows, roles, log_target)
-    with training_set(preparation, train, history, roles) as data:
-        winner = Forecaster(preparation, regressor.fit(data), log_target, settings.factor)
+    with training_set(preparation, train, history, roles, trees_dir) as data:
+        winner = Forecaster(preparation, regressor.fit(data), log_target, settings.factor, settings.target)
     return SearchResult(candidates, fold_errors, ordered.count, folds[0].end - folds[0].start, best, winner)
 
 
@@ -148,6 +153,7 @@ def _validate(
     history: History,
     roles: ColumnRoles,
     scores: FoldScores,
+    trees_dir: str,
 ) -> None:
     """Record the error of each candidate that has none on this fold yet. They share the fold's preparation."""
     spark, waiting = train.sparkSession, [candidate for candidate in candidates if candidate not in scores]
@@ -159,7 +165,7 @@ def _validate(
         preparation, rows = _for_label(plain, train, roles, log_target)
         matrix = preparation.transform(validation, history)
         alike = [candidate for candidate in waiting if candidate.log_target == log_target]
-        with training_set(preparation, rows, history, roles) as data:
+        with training_set(preparation, rows, history, roles, trees_dir) as data:
             for start in range(0, len(alike), CANDIDATES_AT_ONCE):
                 batch = alike[start : start + CANDIDATES_AT_ONCE]
                 models = concurrently(spark, *(partial(candidate.regressor.fit, data) for candidate in batch))
@@ -180,13 +186,10 @@ def _for_label(
 
 def _mean_absolute_errors(matrix: DesignMatrix, label: str, forecasters: Sequence[Forecaster]) -> list[float | None]:
     """Each forecaster's error on prepared rows, from one pass; None if it or any prediction overflows."""
-    names = [f"_error_{number}" for number in range(len(forecasters))]
-    for name, forecaster in zip(names, forecasters):
-        error = f"abs({quoted(label)} - {PREDICTION}) AS {name}"
-        rows = forecaster.score_prepared(matrix).selectExpr(*map(quoted, matrix.rows.columns), error)
-        matrix = replace(matrix, rows=rows)
-    means = (f"IF(count({name}) = count(1), {finite(f'avg({name})')}, NULL)" for name in names)
-    return list(matrix.rows.selectExpr(*means).first())
+    by_name = {f"_candidate_{number}": forecaster for number, forecaster in enumerate(forecasters)}
+    errors = (f"abs({quoted(label)} - {name})" for name in by_name)
+    means = (f"IF(count({error}) = count(1), {finite(f'avg({error})')}, NULL)" for error in errors)
+    return list(with_predictions(matrix, by_name).selectExpr(*means).first())
 
 
 def _mean_error(errors: Sequence[float | None]) -> float | None:
@@ -201,12 +204,12 @@ def _lowest_mean(fold_errors: Sequence[Sequence[float | None]]) -> int:
     return min(finishers)[1]
 
 
-def _fingerprint(rows: DataFrame, history: History, settings: ForecastSettings) -> str:
-    """A name that changes if the training rows, their features or the folds do.
+def _fingerprint(rows: Mapping[str, int], history: History, settings: ForecastSettings) -> str:
+    """A name that changes if the training rows' checksum, their features or the folds do.
 
     Features are hashed in single precision, below which their sums may differ from run to run.
     """
     features = ", ".join([*map(quoted, history.keys), *(f"float({quoted(name)})" for name in history.features)])
-    hashes = rows.selectExpr("xxhash64(*) AS hash").union(history.panel.frame.selectExpr(f"xxhash64({features})"))
-    identity = (hashes.agg(F.bit_xor("hash")).first()[0], settings.row_order, settings.folds, settings.gap)
+    panel = history.panel.frame.agg(F.expr(f"bit_xor(xxhash64({features}))")).first()[0]
+    identity = (rows["checksum"], panel, settings.row_order, settings.folds, settings.gap)
     return hashlib.sha256(repr((*identity, settings.roles)).encode()).hexdigest()[:16]

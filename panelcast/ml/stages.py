@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from panelcast.columns import CALIBRATED, PERIOD, PREDICTION
 from panelcast.functions.dates import date_parts
 from panelcast.functions.numbers import pooled_variance, weighted_mean
 from panelcast.functions.sql import double, named, quoted
+from panelcast.ml.state import StateReader, StateWriter
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshaping import COLUMN, VALUE, long_form
 
@@ -31,12 +32,19 @@ class Learner(Estimator):
 
 
 @dataclass(eq=False)
-class Learned(Transformer):
-    """A transformer whose state is its dataclass fields."""
+class Learned(Transformer, MLReadable, MLWritable):
+    """A transformer whose state is its dataclass fields. It is saved and loaded like any other, also in a pipeline."""
 
     def __post_init__(self) -> None:
         Transformer.__init__(self)
 
+    def write(self) -> StateWriter:
+        return StateWriter(self)
+
+    @classmethod
+    def read(cls) -> StateReader:
+        return StateReader(cls)
+
 
 @dataclass(eq=False)
 class MedianImputer(Learner):

@@ -21,10 +21,14 @@ class NoTrainingRows(ValueError):
 
 
 class TrainingSet(ExitStack):
-    """Prepared training rows with complete numeric inputs. Use it as a context, which frees its caches."""
+    """Prepared training rows with complete numeric inputs. Use it as a context, which frees its caches.
 
-    def __init__(self, matrix: DesignMatrix, label: str, row_id: str = ROW_ID) -> None:
+    A long fit stores its progress in ``progress_dir``, if there is one, and resumes from what it finds there.
+    """
+
+    def __init__(self, matrix: DesignMatrix, label: str, row_id: str = ROW_ID, progress_dir: str | None = None) -> None:
         super().__init__()
+        self.progress_dir = progress_dir
         self.matrix, self.inputs, self.label, self.row_id = matrix, list(matrix.inputs), label, row_id
         self._derived: dict[tuple, Any] = {}
         self._lock = threading.RLock()

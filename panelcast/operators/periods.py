@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import month_start, shift_month
 from panelcast.functions.sql import quoted
+from panelcast.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,10 @@ def exclusion_audit(frame: DataFrame, column: str, period: Period, weight: str |
     )
 
 
-def log_exclusions(audit: DataFrame) -> None:
-    """Write the count and share of an ``exclusion_audit`` to the log."""
+def report_exclusions(audit: DataFrame, output_dir: str | None = None) -> None:
+    """Log the count and share of an ``exclusion_audit``, and write it as ``exclusions`` if there is a folder."""
+    if output_dir:
+        audit = VersionedTable(audit.sparkSession, f"{output_dir}/exclusions").write(audit)
     counts = audit.first()
     share = 100 * (counts["removed_share"] or 0)
     log.info("The excluded period removes %d of %d rows (%.1f%%)", counts["removed_rows"], counts["total_rows"], share)

@@ -60,6 +60,20 @@ class History:
         numbered = panel.selectExpr(*map(quoted, keys + names), f"monotonically_increasing_id() AS {CELL}")
         return cls(stage(numbered), keys, names, features)
 
+    @classmethod
+    def side_by_side(cls, histories: Sequence[History], rows: DataFrame) -> History:
+        """One history with the features of several, for the combinations of their keys that the dated rows have.
+
+        A null or unknown key leaves only its own features null.
+        """
+        keys = (*(key for history in histories for key in history.keys[:-1]), MONTH)
+        panel = rows.select(*keys).dropna(subset=MONTH).distinct()
+        for history in histories:
+            panel = history.attach(panel).drop(*SEASON_FEATURES)
+        names = (*SEASON_FEATURES, *panel.columns[len(keys) :])
+        numbered = panel.withColumns(cyclical_month(MONTH) | {CELL: F.monotonically_increasing_id()})
+        return cls(stage(numbered.select(*keys, *names, CELL)), keys, names, histories[0].recipe)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with their features, which are null where the panel lacks the key or month."""
         return join_staged(rows, self.panel, self.keys).drop(CELL)

@@ -20,13 +20,12 @@ from panelcast.ml.recursive import recursive_forecast
 from panelcast.ml.stages import Calibrator
 from panelcast.ml.training import Candidate
 from panelcast.operators.audit import volume_totals
-from panelcast.operators.calibration import FACTOR, best_factors
+from panelcast.operators.calibration import FACTOR, best_factors, volume_factors
 from panelcast.operators.panel import MonthlySeries
 from panelcast.operators.periods import exclude_period, out_of_time_cut
 from panelcast.operators.splits import OUT_OF_TIME, TEST
 from panelcast.operators.staging import checkpoint
 from panelcast.plans.model_table import ModelTable
-from panelcast.plans.models import QUICK_BOOSTING
 from panelcast.session import concurrently
 from panelcast.settings import BY_TIME, DEFAULTS, ForecastSettings
 from panelcast.sources.tables import read_contracts, summary_frame
@@ -60,23 +59,25 @@ def holdout_factor_backtest(
     spark: SparkSession,
     data_dir: str,
     settings: ForecastSettings = DEFAULTS,
-    boosting: TweedieBoosting = QUICK_BOOSTING,
+    boosting: TweedieBoosting = TweedieBoosting(),
 ) -> DataFrame:
     """Learn the boosted model's calibration factor on its holdout, and judge it on the out-of-time months.
 
     The holdout is taken in time order, so it holds the months just before those. There is one row per
-    ``factor_source``: no factor, the configured one, the holdout's best, and the best in hindsight,
-    which shows how much any factor could have gained.
+    ``factor_source``: no factor, the configured one, the one with the least row error on the holdout, the one
+    that matches the holdout's volume, and the best in hindsight, which shows how much any factor could have
+    gained. A factor that the holdout cannot give is null.
     """
     table = ModelTable.read(spark, data_dir, replace(settings, row_order=BY_TIME))
     scored = table.score(table.fit(Candidate(boosting)), TEST, OUT_OF_TIME)
     judged = checkpoint(scored.select(SPLIT, ACTUAL, PREDICTION)).dropna()
-    best = dict(best_factors(judged, [SPLIT]).collect())
+    best, by_volume = (dict(learn(judged, [SPLIT]).collect()) for learn in (best_factors, volume_factors))
     factors = {
         "none": 1.0,
         "configured": settings.factor,
-        "holdout": best.get(TEST, 1.0),
-        "hindsight": best.get(OUT_OF_TIME, 1.0),
+        "holdout": best.get(TEST),
+        "holdout_volume": by_volume.get(TEST),
+        "hindsight": best.get(OUT_OF_TIME),
     }
     each_factor = F.explode(F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values()))))
     return (
@@ -85,6 +86,7 @@ def holdout_factor_backtest(
         .withColumn(PREDICTION, F.col(FACTOR) * F.col(PREDICTION))
         .groupBy("factor_source", FACTOR)
         .agg(*volume_totals(), errors.wmape_signed().alias("wmape"), errors.bias_share().alias("bias_share"))
+        .withColumn("trees", F.lit(boosting.trees))
     )
 
 

@@ -65,15 +65,19 @@ def sorted_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclude_period(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForecastSettings = DEFAULTS,
+    strict: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The feed without the excluded period; the count and share of the removed rows go to the log.
+    """The feed without the excluded period. The removed rows are counted in the log and the table ``exclusions``.
 
     Rows with an unreadable date stay, or fail the job if ``strict``.
     """
     parsed = parse_period(PERIOD, strict).alias(PARSED_PERIOD)
     feed = read_feed(spark, data_dir).select(FEED_ID, ROW_ID, PERIOD, parsed)
-    periods.log_exclusions(periods.exclusion_audit(feed, PARSED_PERIOD, settings.excluded))
+    periods.report_exclusions(periods.exclusion_audit(feed, PARSED_PERIOD, settings.excluded), output_dir)
     return periods.exclude_period(feed, PARSED_PERIOD, settings.excluded)
 
 

@@ -47,7 +47,7 @@ def exploration_reports(table: ModelTable) -> dict[str, DataFrame]:
 def lag_nulls_by_month(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Per month, how many contracts lack their category's longest lag. It shows which months to exclude."""
     table = ModelTable.read(spark, data_dir, settings)
-    return _lag_nulls(table, History.of(table.series, RollingFeatures(settings.features.shifts, widths=())))
+    return _lag_nulls(table, table.history_of(RollingFeatures(settings.features.shifts, widths=())))
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -60,7 +60,7 @@ def level_correlation_matrix(
 ) -> DataFrame:
     """All correlations among the amount and one ``family`` of features, ranked against the amount."""
     table = ModelTable.read(spark, data_dir, settings)
-    history = History.of(table.series, settings.features, family=family)
+    history = table.history_of(settings.features, family=family)
     return rank_against(correlation_matrix(table.rows, [AMOUNT, *history.features], history), AMOUNT, "target_rank")
 
 
@@ -105,11 +105,12 @@ def _modelled_contracts(spark: SparkSession, data_dir: str, settings: ForecastSe
 
 
 def _measure_correlations(table: ModelTable) -> DataFrame:
-    return correlation_matrix(table.rows, [AMOUNT, *SIDE_MEASURES, *table.history.features], table.history)
+    measures = [name for name in SIDE_MEASURES if name in table.rows.columns]
+    return correlation_matrix(table.rows, [AMOUNT, *measures, *table.history.features], table.history)
 
 
 def _lag_nulls(table: ModelTable, history: History) -> DataFrame:
-    longest_lag = f"{LEVEL}_{CATEGORY}_shift_{max(table.settings.features.shifts)}"
+    longest_lag = f"{LEVEL}_{table.settings.series[0]}_shift_{max(table.settings.features.shifts)}"
     nulls = profiling.nulls_by_month(history.attach(table.all_cells), longest_lag, weight=CONTRACTS)
     return nulls.withColumnsRenamed({"rows": CONTRACTS, "nulls": "null_lags"})
 

@@ -38,10 +38,15 @@ SEQUENCE_FEATURES = RollingFeatures(statistics=(LEVEL, VOLATILITY, FREQUENCY, AC
 LEVEL_FEATURES = RollingFeatures(statistics=(LEVEL, VOLATILITY))
 
 
-def build_model_table(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
-    """Each contract outside the excluded period, with its category's seasonal, lag and rolling features."""
+def build_model_table(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Each contract outside the excluded period, with its category's seasonal, lag and rolling features.
+
+    The count and share of the excluded contracts go to the log, and to the output folder as ``exclusions``.
+    """
     table = ModelTable.read(spark, data_dir, settings)
-    _, wide = concurrently(spark, table.check, table.with_features)
+    _, wide = concurrently(spark, partial(table.check, output_dir), table.with_features)
     return wide
 
 

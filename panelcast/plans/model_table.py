@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import ACTUAL, AMOUNT, CATEGORY, CONTRACTS, MONTH, PERIOD, ROW_ID, SPLIT, TOTAL
+from panelcast.columns import ACTUAL, AMOUNT, CONTRACTS, MONTH, PERIOD, ROW_ID, SPLIT, TOTAL
 from panelcast.functions.dates import calendar_date, shift_month
+from panelcast.functions.rolling import RollingFeatures
 from panelcast.functions.sql import quoted
 from panelcast.ml.forecaster import Forecaster
 from panelcast.ml.training import Candidate
 from panelcast.operators.panel import MonthlySeries, cell_totals, is_placed
-from panelcast.operators.periods import exclude_period, exclusion_audit, log_exclusions
+from panelcast.operators.periods import exclude_period, exclusion_audit, report_exclusions
 from panelcast.operators.profiling import require_unique
 from panelcast.operators.quantiles import bracket_extent
 from panelcast.operators.splits import TRAIN, label_splits, split_predicates
-from panelcast.operators.staging import stage
+from panelcast.operators.staging import Staged, stage
 from panelcast.operators.temporal import History
 from panelcast.session import concurrently
 from panelcast.settings import DEFAULTS, ForecastSettings
-from panelcast.sources.tables import read_contracts
+from panelcast.sources.tables import for_modelling, read_stored_contracts
 
 
 def is_training_row() -> Column:
@@ -32,52 +33,81 @@ def is_training_row() -> Column:
 
 
 class ModelTable:
-    """The modelled contracts, their category's history and their split.
+    """The modelled contracts, the history of their series and their split.
 
-    One scan counts and sums the contracts per category and month. The features, the out-of-time cut
+    One scan counts and sums the contracts per series and month. The features, the out-of-time cut
     and the count of excluded rows all come from those cells. The contracts themselves stay a narrow,
     unshuffled scan, and meet their features only where a job needs them side by side.
 
     Attributes:
         rows: The contracts outside the excluded period, without features.
-        all_cells: Count and total per category and month, the excluded period and nulls included.
+        all_cells: Count and total per series keys and month, the excluded period and nulls included.
         cells: The same outside the excluded period.
-        series: The categories' monthly totals. The excluded period stays, because later lags look back at it.
+        series: The monthly totals of each series key. The excluded period stays, because later lags look back at it.
         cut: The first out-of-time month.
     """
 
     def __init__(self, contracts: DataFrame, settings: ForecastSettings = DEFAULTS) -> None:
         self.spark, self.settings = contracts.sparkSession, settings
         self._excluded = settings.excluded.whole_months()
-        series_month = f"IF({CATEGORY} IS NULL, NULL, {MONTH})"
+        months = (f"IF({quoted(key)} IS NULL, NULL, {MONTH})" for key in settings.series)
         staged = stage(
-            cell_totals(contracts, [CATEGORY], **bracket_extent(ROW_ID)),
-            first=f"min({series_month})",
-            last=f"max({series_month})",
+            cell_totals(contracts, settings.series, **bracket_extent(ROW_ID)),
+            spans=f"array({', '.join(f'array(min({month}), max({month}))' for month in months)})",
             last_modelled=F.max(F.when(self._excluded.misses(MONTH), F.col(MONTH))),
         )
-        first, last, last_modelled = (staged.measures[name] for name in ("first", "last", "last_modelled"))
-        totals = staged.frame.where(is_placed([CATEGORY])).select(CATEGORY, MONTH, CONTRACTS, TOTAL)
+        spans, last_modelled = staged.measures["spans"], staged.measures["last_modelled"]
+
+        def totals_of(key: str) -> Staged:
+            totals = staged.frame.where(is_placed([key])).select(key, MONTH, CONTRACTS, TOTAL)
+            if len(settings.series) > 1:
+                totals = totals.groupBy(key, MONTH).agg(*(F.sum(name).alias(name) for name in (CONTRACTS, TOTAL)))
+            return replace(staged, frame=totals)
 
         self.rows = exclude_period(contracts, PERIOD, self._excluded)
         self.all_cells = staged.for_grouping()
         self.cells = exclude_period(self.all_cells, MONTH, self._excluded)
-        self.series = MonthlySeries(replace(staged, frame=totals), (CATEGORY,), first, last)
+        self.series = [MonthlySeries(totals_of(key), (key,), *span) for key, span in zip(settings.series, spans)]
         self.cut: date | None = last_modelled and shift_month(last_modelled, -settings.out_of_time_offset)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> ModelTable:
-        return cls(read_contracts(spark, data_dir), settings)
+        """The folder's contracts. Fails, naming them, if the target, a series key or a code is absent."""
+        required = [*settings.series, settings.target, *settings.roles.codes]
+        return cls.of_stored(read_stored_contracts(spark, data_dir, required), settings)
+
+    @classmethod
+    def of_stored(cls, contracts: DataFrame, settings: ForecastSettings = DEFAULTS) -> ModelTable:
+        """Contracts that have the columns they are stored with."""
+        return cls(for_modelling(contracts, settings.target), settings)
 
     @cached_property
     def history(self) -> History:
         """The feature panel. It reaches one month past the last contract, for proposals."""
-        return History.of(self.series, self.settings.features, months_ahead=1)
-
-    def history_for(self, forecaster: Forecaster) -> History:
-        """The feature panel with the lags and windows that a forecaster was fitted on, whatever the settings say."""
-        recipe = forecaster.preparation.recipe
-        return self.history if recipe == self.settings.features else History.of(self.series, recipe, months_ahead=1)
+        return self.history_of(self.settings.features, months_ahead=1)
+
+    def history_of(
+        self, recipe: RollingFeatures, months_ahead: int = 0, family: str = "", rows: DataFrame | None = None
+    ) -> History:
+        """A panel of other features. With several series keys it covers the given rows, by default the contracts."""
+        builds = (partial(History.of, series, recipe, months_ahead, family) for series in self.series)
+        first, *others = concurrently(self.spark, *builds)
+        return History.side_by_side([first, *others], self.all_cells if rows is None else rows) if others else first
+
+    def history_for(self, forecaster: Forecaster, rows: DataFrame | None = None) -> History:
+        """The panel for scoring the rows, with a forecaster's own lags and windows, whatever the settings say."""
+        recipe, series = forecaster.preparation.recipe, forecaster.preparation.series
+        if (forecaster.target, series) != (self.settings.target, self.settings.series):
+            raise ValueError(f"The model needs settings with the target {forecaster.target} and the series {series}")
+        if recipe == self.settings.features and (rows is None or len(series) == 1):
+            return self.history
+        return self.history_of(recipe, months_ahead=1, rows=rows)
+
+    @property
+    def input_columns(self) -> list[str]:
+        """The stored columns that a row needs to be scored."""
+        roles = self.settings.roles
+        return list(dict.fromkeys([PERIOD, *self.settings.series, *roles.categorical(self.rows.columns), *roles.codes]))
 
     @cached_property
     def splits(self) -> dict[str, Column]:
@@ -95,9 +125,10 @@ class ModelTable:
         _, rows = concurrently(self.spark, lambda: self.history, lambda: self.split_rows(TRAIN))
         return rows.where(is_training_row())
 
-    def fit(self, candidate: Candidate) -> Forecaster:
-        """The candidate and its preparation, fitted on the training rows."""
-        return Forecaster.fit(self.training_rows(), self.history, self.settings.roles, candidate, self.settings.factor)
+    def fit(self, candidate: Candidate, progress_dir: str | None = None) -> Forecaster:
+        """The candidate and its preparation, fitted on the training rows. A long fit resumes from ``progress_dir``."""
+        fitted = Forecaster.fit(self.training_rows(), self.history, self.settings.roles, candidate, progress_dir)
+        return replace(fitted, factor=self.settings.factor, target=self.settings.target)
 
     def score(self, forecaster: Forecaster, *splits: str) -> DataFrame:
         """The rows of the given splits, or of all, with ``actual``, ``prediction`` and ``calibrated``."""
@@ -114,7 +145,8 @@ class ModelTable:
         """The count and share of the contracts that the excluded period removes."""
         return exclusion_audit(self.all_cells, MONTH, self._excluded, weight=CONTRACTS)
 
-    def check(self) -> None:
-        """Fail if the monthly totals repeat a category and month, and log what the exclusion removed."""
-        require_unique(self.series.totals.for_grouping(), [CATEGORY, MONTH])
-        log_exclusions(self.exclusions())
+    def check(self, output_dir: str | None = None) -> None:
+        """Fail if the monthly totals repeat a series and month, and report what the exclusion removed."""
+        for series in self.series:
+            require_unique(series.totals.for_grouping(), [*series.keys, MONTH])
+        report_exclusions(self.exclusions(), output_dir)

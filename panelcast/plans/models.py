@@ -15,9 +15,6 @@ from panelcast.plans.model_table import ModelTable, is_training_row
 from panelcast.settings import DEFAULTS, ForecastSettings
 from panelcast.sources.tables import summary_frame
 
-# The jobs' default: enough trees for a first look. Pass ``TweedieBoosting()`` for the full 1500.
-QUICK_BOOSTING = TweedieBoosting(trees=10)
-
 
 def ridge_regression(
     spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, ridge: Ridge = Ridge()
@@ -55,7 +52,7 @@ def tweedie_boosting(
     spark: SparkSession,
     data_dir: str,
     settings: ForecastSettings = DEFAULTS,
-    boosting: TweedieBoosting = QUICK_BOOSTING,
+    boosting: TweedieBoosting = TweedieBoosting(),
 ) -> DataFrame:
     """Every split's predictions of boosted trees with Tweedie loss, with the number of trees."""
     table = ModelTable.read(spark, data_dir, settings)
@@ -67,7 +64,7 @@ def boosting_deviance_curve(
     spark: SparkSession,
     data_dir: str,
     settings: ForecastSettings = DEFAULTS,
-    boosting: TweedieBoosting = QUICK_BOOSTING,
+    boosting: TweedieBoosting = TweedieBoosting(),
 ) -> DataFrame:
     """The train and test deviance after each tree, to choose how many trees to grow."""
     table = ModelTable.read(spark, data_dir, settings)
@@ -84,7 +81,7 @@ def boosting_feature_importance(
     spark: SparkSession,
     data_dir: str,
     settings: ForecastSettings = DEFAULTS,
-    boosting: TweedieBoosting = QUICK_BOOSTING,
+    boosting: TweedieBoosting = TweedieBoosting(),
 ) -> DataFrame:
     """All inputs of the boosted model, ranked by the loss that their splits remove."""
     gains = ModelTable.read(spark, data_dir, settings).fit(Candidate(boosting)).importances()

@@ -11,20 +11,31 @@ from panelcast.functions.dates import wall_clock
 from panelcast.functions.sql import quoted
 from panelcast.ml.design import DesignMatrix
 from panelcast.ml.encoders import OrdinalEncoder, TargetEncoder, fold_of
+from panelcast.ml.persistence import save_preparation
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.stages import MedianImputer, StandardScaler
 from panelcast.operators.periods import out_of_time_cut
 from panelcast.operators.profiling import approximate_medians
 from panelcast.plans.model_table import ModelTable, is_training_row
 from panelcast.settings import DEFAULTS, ForecastSettings
-from panelcast.sources.tables import read_contracts
+from panelcast.sources.store import publish
+from panelcast.sources.tables import read_contracts, summary_frame
 
 IS_FIT = "is_fit"
 
 
-def design_matrix(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
-    """Every dated contract's model inputs, prepared with statistics of the training rows alone."""
+def design_matrix(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Every dated contract's model inputs, prepared with statistics of the training rows alone.
+
+    An output folder gets the fitted ``preparation``, for ``load_preparation``, and the table of its ``inputs``.
+    """
     preparation, matrix = prepare_inputs(ModelTable.read(spark, data_dir, settings))
+    if output_dir:
+        save_preparation(spark, preparation, f"{output_dir}/preparation")
+        names = summary_frame(spark, enumerate(preparation.inputs), "position int, input string")
+        publish(spark, {"inputs": names}, output_dir)
     return matrix.with_columns().selectExpr(ROW_ID, SPLIT, AMOUNT, *map(quoted, preparation.inputs))
 
 

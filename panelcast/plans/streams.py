@@ -55,10 +55,13 @@ def stream_score_proposals(
 
     The first run fits and saves the model; later runs keep it, so that all totals come from one model.
     """
+    if len(settings.series) > 1:
+        raise ValueError("A stream is scored from a fixed panel, which needs a single series key")
     output_dir = output_dir or run_folder(spark, "proposal-scores")
     table, model_dir = ModelTable.read(spark, data_dir, settings), f"{output_dir}/model"
+    arriving = read_proposals(spark, data_dir, stream=True, inputs=table.input_columns)
     if not VersionedTable(spark, model_dir).versions():
-        save_forecaster(spark, table.fit(candidate), model_dir)
-    arriving, forecaster = read_proposals(spark, data_dir, stream=True), load_forecaster(spark, model_dir)
+        save_forecaster(spark, table.fit(candidate), model_dir, settings, candidate)
+    forecaster = load_forecaster(spark, model_dir)
     proposals.start_expected_volume(arriving, forecaster, table.history_for(forecaster), output_dir).awaitTermination()
     return proposals.read_expected_volume(spark, output_dir)

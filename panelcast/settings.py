@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from panelcast.columns import CATEGORY, MONTH, ROW_ID
+from panelcast.columns import CATEGORY, MONTH, ROW_ID, VALUE
 from panelcast.functions.rolling import RollingFeatures
 from panelcast.ml.roles import ColumnRoles
 from panelcast.operators.periods import Period
@@ -21,7 +21,7 @@ class ForecastSettings:
     """What is modelled, how the rows are split, and how predictions are calibrated.
 
     Attributes:
-        features: The lags and windows of the category features.
+        features: The lags and windows of the series' features.
         excluded: Months that feed the features but are not modelled. By default the first year,
             whose 12-month lags are all missing.
         out_of_time_offset: Months before the latest one that are set aside with it.
@@ -31,6 +31,8 @@ class ForecastSettings:
         gap: Rows left out between a fold's training and validation rows.
         factor: What predictions are multiplied by, to follow a market that fell after the training data.
         roles: The part that each contract column plays.
+        target: The stored column to predict. Jobs call it ``amount``.
+        series: The columns whose monthly totals of the target give the features. Each has a panel of its own.
     """
 
     features: RollingFeatures = RollingFeatures()
@@ -42,12 +44,16 @@ class ForecastSettings:
     gap: int = 0
     factor: float = 0.79
     roles: ColumnRoles = ColumnRoles()
+    target: str = VALUE
+    series: tuple[str, ...] = (CATEGORY,)
 
     def __post_init__(self) -> None:
         if not 0 <= self.holdout_share < 1 or self.out_of_time_offset < 0:
             raise ValueError("The holdout share must lie from 0 to below 1, and the offset must not be negative")
         if len(self.row_order) < 2 or self.row_order[-1] != ROW_ID:
             raise ValueError(f"A row order needs at least one coarse column and must end in {ROW_ID}")
+        if not self.series or self.target in self.series:
+            raise ValueError("There must be at least one series key, and the target cannot be one")
 
 
 DEFAULTS = ForecastSettings()

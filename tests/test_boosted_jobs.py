@@ -9,15 +9,16 @@ import pytest
 from numpy.testing import assert_allclose
 
 from panelcast.ml.persistence import load_forecaster
-from panelcast.plans import backtests, forecast, models
+from panelcast.ml.training import Candidate
+from panelcast.plans import backtests, forecast, quick
 from panelcast.plans.model_table import ModelTable
-from panelcast.settings import DEFAULTS
+from panelcast.settings import BY_TIME, DEFAULTS
 from panelcast.sources.store import VersionedTable
 from tests import brute_force
 from tests.brute_force import model_rows, training_rows, tweedie_deviance
 from tests.made_up_data import odd_tables, table_of, write_tables
 
-FEW_TREES = replace(models.QUICK_BOOSTING, trees=2, learning_rate=0.5)
+FEW_TREES = replace(quick.BOOSTING, trees=2, learning_rate=0.5)
 ONE_FOLD = replace(DEFAULTS, folds=1)
 
 
@@ -29,7 +30,7 @@ def by_row(frame, key="row_id"):
 def forecast_dir(spark, medium_dir, tmp_path_factory):
     """The output of the whole forecast."""
     output = str(tmp_path_factory.mktemp("forecast"))
-    VersionedTable(spark, f"{output}/result").write(forecast.contract_value_forecast(spark, medium_dir, output))
+    VersionedTable(spark, f"{output}/result").write(quick.contract_value_forecast(spark, medium_dir, output_dir=output))
     return output
 
 
@@ -102,13 +103,13 @@ def test_predictions_ignore_held_out_amounts_leaking_columns_and_file_layout(spa
         if row["periodo"] and row["periodo"] >= last_month:
             row["soma_total_maximos"] = 7e6
     altered_dir = write_tables(tmp_path, {"credit_contracts": table_of("credit_contracts", contracts)}, files=5)
-    original, altered = (by_row(models.tweedie_boosting(spark, folder)) for folder in (odd_dir, altered_dir))
+    original, altered = (by_row(quick.tweedie_boosting(spark, folder)) for folder in (odd_dir, altered_dir))
     assert original.split.equals(model_rows(odd_dir).split) and set(original.trees) == {10}
     assert_allclose(altered.prediction, original.prediction, rtol=1e-9)
 
 
 def test_deviance_curve_starts_at_the_mean_and_falls(spark, small_dir):
-    rows, curve = model_rows(small_dir), by_row(models.boosting_deviance_curve(spark, small_dir), "trees")
+    rows, curve = model_rows(small_dir), by_row(quick.boosting_deviance_curve(spark, small_dir), "trees")
     train, test = training_rows(rows).amount, rows.amount[(rows.split == "test") & (rows.amount >= 0)]
     assert list(curve.index) == list(range(11))
     start = [len(train), len(test), tweedie_deviance(train, train.mean()), tweedie_deviance(test, train.mean())]
@@ -118,7 +119,7 @@ def test_deviance_curve_starts_at_the_mean_and_falls(spark, small_dir):
 
 
 def test_the_only_input_that_matters_ranks_first(spark, odd_dir):
-    ranking = by_row(models.boosting_feature_importance(spark, odd_dir), "importance_rank")
+    ranking = by_row(quick.boosting_feature_importance(spark, odd_dir), "importance_rank")
     assert ranking.feature[1] == "tr_cat__finalidade" and ranking.feature.nunique() == 48
     assert ranking.gain.is_monotonic_decreasing and ranking.gain.min() >= 0
     assert ranking.gain_share.sum() == pytest.approx(1) and ranking.in_top_ten.sum() == 10
@@ -149,6 +150,7 @@ def test_family_search_prefers_trees_when_the_signal_is_not_linear(spark, odd_di
     families = [name.split("(")[0] for name in found.regressor]
     assert families == ["Ridge", "TweedieLinear", "RandomForestRegressor", "TweedieBoosting"]
     assert list(found.index[found.is_best]) == [found.mean_mae.idxmin()] and found.mean_mae.idxmin() >= 2
+    assert found.trees.dropna().to_dict() == {3: 2}
 
 
 def test_no_factor_beats_the_one_chosen_in_hindsight(spark, odd_dir):
@@ -160,5 +162,25 @@ def test_no_factor_beats_the_one_chosen_in_hindsight(spark, odd_dir):
     assert found.wmape.idxmin() == "hindsight"
 
 
-def test_the_full_grid_has_every_combination():
+def test_the_learned_factors_equal_brute_force_and_ignore_out_of_time_amounts(spark, odd_dir, tmp_path):
+    table = ModelTable.read(spark, odd_dir, replace(DEFAULTS, row_order=BY_TIME))
+    holdout = by_row(table.score(table.fit(Candidate(FEW_TREES)), "test")).dropna(subset="actual")
+    ratios = sorted((holdout.actual / holdout.prediction).clip(lower=0))
+    least_error = min(ratios, key=lambda factor: (holdout.actual - factor * holdout.prediction).abs().sum())
+
+    contracts = odd_tables()["credit_contracts"].to_pylist()
+    for row in contracts:
+        if row["periodo"] and row["periodo"].date() >= table.cut:
+            row["soma_total_maximos"] = 7e7
+    altered_dir = write_tables(tmp_path, {"credit_contracts": table_of("credit_contracts", contracts)})
+    found = by_row(backtests.holdout_factor_backtest(spark, altered_dir, boosting=FEW_TREES), "factor_source")
+    assert found.factor["holdout"] == pytest.approx(least_error)
+    assert found.factor["holdout_volume"] == pytest.approx(holdout.actual.sum() / holdout.prediction.sum())
+    assert found.factor["hindsight"] > 100 and set(found.trees) == {2}
+
+
+def test_every_combination_of_the_full_grid_can_be_fitted(spark, odd_dir):
     assert len(set(forecast.FULL_GRID)) == 48
+    grid = list(dict.fromkeys(Candidate(replace(each.regressor, trees=3)) for each in forecast.FULL_GRID))
+    found = by_row(forecast.train_forecast_model(spark, odd_dir, settings=ONE_FOLD, grid=grid), "candidate")
+    assert found.mean_mae.count() == 24 and found.learning_rate[found.is_best].item() == 0.05

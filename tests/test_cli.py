@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from panelcast.cli import build_parser, job_arguments, jobs, main
+from panelcast.plans.runs import INTEREST_SETTINGS
 from panelcast.settings import BY_TIME, DEFAULTS
 from panelcast.sources.store import VersionedTable
 
@@ -20,7 +21,7 @@ def test_help_describes_every_job():
 
 
 def test_without_options_a_job_gets_its_defaults():
-    assert arguments_of("build_model_table data") == {"settings": DEFAULTS}
+    assert arguments_of("build_model_table data") == {"settings": DEFAULTS, "output_dir": None}
     assert arguments_of("row_errors data") == {}
 
 
@@ -37,11 +38,21 @@ def test_a_jobs_plain_parameters_are_options_too():
     assert arguments_of("exclude_period data --strict")["strict"] is True
 
 
-def test_models_can_be_trained_at_production_size():
-    assert arguments_of("tweedie_boosting data --full")["boosting"].trees == 1500
-    assert len(arguments_of("train_forecast_model data --full")["grid"]) == 48
-    shortened = arguments_of("train_forecast_model data --full --trees 50")["grid"]
+def test_models_are_trained_at_full_size_unless_a_quick_look_is_asked_for():
+    assert arguments_of("tweedie_boosting data")["boosting"].trees == 1500
+    assert len(arguments_of("train_forecast_model data")["grid"]) == 48
+    shortened = arguments_of("train_forecast_model data --trees 50")["grid"]
     assert [candidate.regressor.trees for candidate in shortened] == [50] * 24
+    assert arguments_of("tweedie_boosting data --quick")["boosting"].trees == 10
+    assert len(arguments_of("train_forecast_model data --quick")["grid"]) == 2
+
+
+def test_the_target_and_series_can_be_chosen():
+    assert arguments_of("custom_series_forecast data")["settings"] == INTEREST_SETTINGS
+    options = "--target ticket_medio --series cod_agencia --ignore produto"
+    settings = arguments_of(f"contract_value_forecast data {options}")["settings"]
+    assert (settings.target, settings.series) == ("ticket_medio", ("cod_agencia",))
+    assert settings.roles.role_of("produto") == "excluded"
 
 
 def test_an_option_that_does_not_apply_is_refused():

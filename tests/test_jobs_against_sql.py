@@ -12,6 +12,7 @@ from panelcast.plans import (
     features_sql,
     maintenance_sql,
     preparation_sql,
+    restatements_sql,
     splitting_sql,
     streams_sql,
 )
@@ -24,6 +25,7 @@ STATEMENTS = {
     "ingest_contract_feed": maintenance_sql.VALIDATED_FEED_SQL,
     "merge_contract_feed": maintenance_sql.MERGED_CONTRACTS_SQL,
     "refresh_feature_panel": maintenance_sql.REFRESHED_FEATURE_PANEL_SQL,
+    "restate_model_audit": restatements_sql.RESTATED_MONTHS_SQL,
     "load_contracts": contracts_sql.LOAD_CONTRACTS_SQL,
     "monthly_category_totals": features_sql.MONTHLY_CATEGORY_TOTALS_SQL,
     "duplicate_key_report": contracts_sql.DUPLICATE_KEY_REPORT_SQL,
@@ -91,6 +93,7 @@ SIZE_DEPENDENT = [
     "contract_sequence_features",
     "merge_contract_feed",
     "refresh_feature_panel",
+    "restate_model_audit",
     "dataset_split",
     "design_matrix",
     "amount_distribution",

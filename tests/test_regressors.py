@@ -1,6 +1,8 @@
 """The regressors on plain matrices, against closed forms and Spark's own solvers."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,7 @@ from panelcast.ml.blocks import Blocks
 from panelcast.ml.boosting import TweedieBoosting
 from panelcast.ml.builtin import SparkRegressor
 from panelcast.ml.design import DesignMatrix
-from panelcast.ml.gradients import BinnedRows
-from panelcast.ml.linear import Ridge, TweedieLinear
+from panelcast.ml.linear import NotConverged, Ridge, TweedieLinear
 from panelcast.ml.training import NoTrainingRows, TrainingSet
 from panelcast.ml.trees import leaf_numbers
 from tests.brute_force import fit_ridge
@@ -23,10 +24,11 @@ from tests.brute_force import fit_ridge
 STUMPS = TweedieBoosting(learning_rate=0.5, max_leaves=2, column_share=1, min_leaf_rows=1)
 
 
-def training_set(spark, inputs, labels, partitions=2):
+def training_set(spark, inputs, labels, partitions=2, progress_dir=None):
     columns = {f"x{index}": column for index, column in enumerate(np.array(inputs, dtype=float).T)}
     table = pa.table(columns | {"label": np.array(labels, dtype=float), "row_id": np.arange(len(labels))})
-    return TrainingSet(DesignMatrix(spark.createDataFrame(table).repartition(partitions), list(columns)), "label")
+    matrix = DesignMatrix(spark.createDataFrame(table).repartition(partitions), list(columns))
+    return TrainingSet(matrix, "label", progress_dir=progress_dir)
 
 
 def predictions(model, data):
@@ -89,10 +91,10 @@ def test_boosting_finds_the_best_split_of_all(spark, skewed):
     assert split[1:] == pytest.approx((position, value + 0.1, gains[position, value]))
 
 
-def test_overlapping_trees_take_exact_steps_in_one_pass_each(spark, skewed, monkeypatch):
+def test_overlapping_trees_take_exact_steps_in_one_pass_each(spark, skewed, as_if_huge, monkeypatch):
     inputs, labels = skewed
-    settings, passes, leaf_sums = TweedieBoosting(trees=8, max_leaves=8), [], BinnedRows.leaf_sums
-    monkeypatch.setattr(BinnedRows, "leaf_sums", lambda *arguments: passes.append(1) or leaf_sums(*arguments))
+    settings, passes, sums = TweedieBoosting(trees=8, max_leaves=8, overlap=0.2), [], boosting._sums_over_cluster
+    monkeypatch.setattr(boosting, "_sums_over_cluster", lambda *arguments: passes.append(1) or sums(*arguments))
     with training_set(spark, inputs, labels) as data:
         trees = settings.fit(data).trees
     assert len(passes) == settings.trees + settings.levels - 1
@@ -105,6 +107,70 @@ def test_overlapping_trees_take_exact_steps_in_one_pass_each(spark, skewed, monk
         predicted *= np.exp(np.take(steps, leaves))
 
 
+def test_deep_trees_equal_a_plain_sequential_fit(spark, skewed):
+    inputs, labels = skewed
+    predicted = np.full(len(labels), labels.mean())
+
+    def leaves(rows, depth):
+        sides = [(rows & (column <= value), rows & (column > value)) for column in inputs.T for value in set(column)]
+        sides = [pair for pair in sides if min(map(np.sum, pair)) >= 20]
+        if not depth or not sides:
+            return [rows]
+        best = max(sides, key=lambda pair: sum(gradient[side].sum() ** 2 / curvature[side].sum() for side in pair))
+        return [leaf for side in best for leaf in leaves(side, depth - 1)]
+
+    for _ in range(25):
+        pull, push = labels / np.sqrt(predicted), np.sqrt(predicted)
+        gradient, curvature = push - pull, (pull + push) / 2
+        for leaf in leaves(np.ones(len(labels), bool), depth=4):
+            predicted[leaf] *= np.exp(-0.05 * gradient[leaf].sum() / curvature[leaf].sum())
+    with training_set(spark, inputs, labels) as data:
+        model = TweedieBoosting(trees=25, max_leaves=16, column_share=1).fit(data)
+        assert_allclose(predictions(model, data), predicted, rtol=1e-8)
+
+
+def test_a_stopped_fit_resumes_to_the_same_trees_and_only_from_its_own(spark, skewed, tmp_path, monkeypatch):
+    inputs, labels = skewed
+    batches, grow, settings = [], Blocks.in_one_task, TweedieBoosting(trees=50, max_leaves=4)
+
+    def grow_until_stopped(*arguments):
+        batches.append(1)
+        if len(batches) == 3:
+            raise RuntimeError("stopped")
+        return grow(*arguments)
+
+    def fit(settings, labels, progress_dir=str(tmp_path)):
+        with training_set(spark, inputs, labels, progress_dir=progress_dir) as data:
+            return settings.fit(data).trees
+
+    unbroken = fit(settings, labels, progress_dir=None)
+    monkeypatch.setattr(Blocks, "in_one_task", grow_until_stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        fit(settings, labels)
+    assert fit(settings, labels) == unbroken and len(batches) == 4
+    assert fit(replace(settings, trees=1), labels[::-1]) != unbroken[:1]
+    assert fit(replace(settings, trees=1, power=1.2), labels) != unbroken[:1]
+
+
+def test_new_scores_survive_a_lost_cache_and_are_checkpointed_alone(spark):
+    def stored_files():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).rglob("part-*"))
+
+    inputs = np.random.default_rng(0).random((1000, 40))
+    with training_set(spark, inputs, range(1000), partitions=3) as data:
+        plain, before = Blocks.of(data), stored_files()
+        rescored = plain.rescored(lambda block: block.labels)
+        assert 0 < sum(file.stat().st_size for file in stored_files() - before) < inputs.nbytes / 20
+        for _ in range(2):
+            assert rescored.total(lambda block: np.sum(block.scores == block.labels, keepdims=True)) == [1000]
+            spark.catalog.clearCache()
+
+
+def test_a_tweedie_linear_model_that_has_not_converged_is_refused(spark, skewed):
+    with training_set(spark, *skewed) as data, pytest.raises(NotConverged):
+        TweedieLinear(max_steps=2).fit(data)
+
+
 def test_trees_keep_to_their_limits(spark, skewed):
     settings = TweedieBoosting(trees=3, max_leaves=6, column_share=0.5, min_leaf_rows=40)
     with training_set(spark, *skewed) as data:
@@ -113,7 +179,7 @@ def test_trees_keep_to_their_limits(spark, skewed):
             assert np.bincount(leaf_numbers(splits, skewed[0].T)).min() >= 40
 
 
-def test_trees_depend_on_neither_partitions_nor_checkpoints_nor_shared_fits(spark, skewed, monkeypatch):
+def test_trees_depend_on_neither_partitions_nor_checkpoints_nor_shared_fits(spark, skewed, monkeypatch, request):
     settings = TweedieBoosting(trees=4, max_leaves=4, row_share=0.7)
     with training_set(spark, *skewed, partitions=1) as data:
         expected, of_all_rows = settings.fit(data), replace(settings, row_share=1, trees=1).fit(data)
@@ -121,6 +187,9 @@ def test_trees_depend_on_neither_partitions_nor_checkpoints_nor_shared_fits(spar
 
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
+    request.getfixturevalue("as_if_huge")
+    request.getfixturevalue("tiny_batches")
     with training_set(spark, *skewed, partitions=5) as data:
         shorter, model = replace(settings, trees=2).fit(data), settings.fit(data)
     assert shorter.trees == model.trees[:2]

@@ -1,16 +1,23 @@
 """What keeps the jobs fast on large input: pruned scans, no needless shuffles, and hot keys spread over tasks."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.cli import jobs
 from panelcast.functions.rolling import RollingFeatures
-from panelcast.operators.joins import hot_keys, join_staged
+from panelcast.ml.linear import Ridge
+from panelcast.ml.preparation import Preparation
+from panelcast.ml.training import Candidate
+from panelcast.operators.joins import MOST_RANGES, hot_keys, in_ranges_of, join_staged
 from panelcast.operators.staging import stage
 from panelcast.operators.temporal import with_sequence_features
+from panelcast.plans import forecast, model_table
 from panelcast.plans.model_table import ModelTable
+from panelcast.settings import DEFAULTS
+from panelcast.sources.tables import read_stored_contracts, summary_frame
 from tests.comparison import assert_same_table
 from tests.conftest import configured
 
@@ -70,3 +77,45 @@ def test_no_task_gets_most_of_one_keys_rows(spark, as_if_huge):
     rows = spark.range(0, 2000, 1, 16).selectExpr("id", "id DIV 2000 AS key", "double(id) AS amount")
     assert largest_task_share(join_staged(rows, stage(spark.range(5).selectExpr("id AS key", "1 AS x")), ["key"])) < 0.5
     assert largest_task_share(with_sequence_features(rows, "key", ["id"], RollingFeatures((1,), ()))) < 0.5
+
+
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Counts how often the contracts are read."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def read_and_count(*arguments):
+        contracts = read_stored_contracts(*arguments).coalesce(1)
+        return contracts.mapInArrow(lambda batches: counter.add(1) or batches, contracts.schema)
+
+    monkeypatch.setattr(model_table, "read_stored_contracts", read_and_count)
+    return counter
+
+
+def test_a_preparation_is_fitted_in_one_scan(spark, odd_dir, scans):
+    table = ModelTable.read(spark, odd_dir)
+    rows, before = table.training_rows(), scans.value
+    Preparation.fit(rows, table.history, DEFAULTS.roles)
+    assert scans.value - before == 1
+
+
+def test_the_whole_forecast_takes_few_scans_however_many_folds_it_has(spark, odd_dir, scans):
+    counts = []
+    for folds in (1, 3):
+        scans.value, settings = 0, replace(DEFAULTS, features=RollingFeatures((1,), ()), folds=folds)
+        forecast.contract_value_forecast(spark, odd_dir, settings=settings, grid=[Candidate(Ridge())]).collect()
+        counts.append(scans.value)
+    assert counts[0] == counts[1] <= 10
+
+
+def test_a_batch_names_few_narrow_ranges_of_ids_and_they_reach_the_scan(spark, tmp_path, plan_of):
+    ids = [*range(100, 110), *range(50_000, 50_010), *range(7, 100_000, 1900)]
+    test = in_ranges_of(summary_frame(spark, zip([*ids, None]), "id long"), "id")
+    spark.range(100_000).write.parquet(f"{tmp_path}/ids")
+    nearby = spark.read.parquet(f"{tmp_path}/ids").where(test)
+    assert "LessThanOrEqual(id,50009)" in plan_of(nearby).split("PushedFilters")[1]
+    assert {row.id for row in nearby.collect()} == set(ids)
+
+    scattered = spark.range(10 * MOST_RANGES).selectExpr("xxhash64(id) AS id")
+    assert scattered.where(in_ranges_of(scattered, "id")).count() == 10 * MOST_RANGES
+    assert nearby.where(in_ranges_of(spark.range(0), "id")).isEmpty()

@@ -11,12 +11,14 @@ from panelcast.ml.builtin import SparkRegressor
 from panelcast.ml.design import DesignMatrix
 from panelcast.ml.forecaster import training_set
 from panelcast.ml.linear import LinearModel, Ridge
-from panelcast.ml.persistence import load_forecaster, save_forecaster
+from panelcast.ml.persistence import load_forecaster, load_preparation, save_forecaster
 from panelcast.ml.preparation import Preparation
 from panelcast.ml.search import grid_search
 from panelcast.ml.training import Candidate, TrainingSet
 from panelcast.plans.model_table import ModelTable
+from panelcast.plans.preparation import design_matrix
 from panelcast.settings import DEFAULTS
+from panelcast.sources.store import VersionedTable
 from tests.comparison import assert_same_table
 
 SETTINGS = replace(DEFAULTS, features=RollingFeatures((1,), ()), folds=1)
@@ -80,6 +82,14 @@ def test_a_loaded_forecaster_scores_like_the_saved_one_under_any_settings(spark,
     assert_same_table(with_default_lags.score(loaded).toArrow(), table.score(forecaster).toArrow(), rtol=0, atol=0)
 
 
+def test_the_design_matrix_delivers_its_preparation_and_input_names(spark, table, odd_dir, tmp_path):
+    expected = design_matrix(spark, odd_dir, SETTINGS, str(tmp_path)).where("split = 'oot'")
+    names = [name for _, name in sorted(VersionedTable(spark, f"{tmp_path}/inputs").latest().collect())]
+    matrix = load_preparation(spark, f"{tmp_path}/preparation").transform(table.split_rows("oot"), table.history)
+    assert names == matrix.inputs == expected.columns[3:]
+    assert_same_table(matrix.with_columns().select(expected.columns).toArrow(), expected.toArrow())
+
+
 def test_loading_names_the_folder_that_holds_no_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=tmp_path.name):
         load_forecaster(spark, str(tmp_path))

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from panelcast.plans import contracts
+from panelcast.plans import contracts, features
+from panelcast.plans.features_sql import MODEL_TABLE_SQL
 from panelcast.session import CHECKPOINT_DIR, concurrently, run_folder, shared_folder
 from panelcast.sources.store import VersionedTable
 from panelcast.sources.tables import SCHEMAS, read_stored_contracts
+from tests.comparison import assert_same_table, run_sql
 from tests.conftest import configured
 from tests.made_up_data import odd_tables, write_tables
 
@@ -34,6 +36,18 @@ def test_known_columns_are_recognised_in_any_case_and_others_become_inputs(spark
     assert ("Safra", "categorical", 0, 1, True) in contracts.column_roles(spark, data_dir).collect()
 
 
+@pytest.mark.parametrize("form", ["nanoseconds", "text"])
+def test_other_forms_of_the_period_give_the_same_model_table(spark, odd_dir, tmp_path, form):
+    table = odd_tables()["credit_contracts"]
+    as_text = pa.array([f" {period}" if period else "n/d" for period in table["periodo"].to_pylist()])
+    period = as_text if form == "text" else table["periodo"].cast(pa.timestamp("ns"))
+    data_dir = write_tables(tmp_path / "data", {"credit_contracts": table.set_column(1, "periodo", period)})
+    expected = run_sql(MODEL_TABLE_SQL, odd_dir)
+    assert_same_table(features.build_model_table(spark, data_dir, output_dir=str(tmp_path)).toArrow(), expected)
+    report = VersionedTable(spark, f"{tmp_path}/exclusions").latest().first()
+    assert (report.kept_rows, report.removed_rows) == (len(expected), len(table) - len(expected))
+
+
 def test_a_table_reads_as_its_newest_version_or_as_a_log(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     assert table.appended() is None and table.latest("id long").count() == 0

@@ -76,6 +76,14 @@ def test_stateless_stages_are_saved_with_a_pipeline(spark, tmp_path):
     assert column(Calibrator().transform(frame), "calibrated") == [-10, None]
 
 
+def test_fitted_stages_are_saved_with_a_pipeline(labelled, tmp_path):
+    numeric = [MedianImputer(["number"]), StandardScaler(["number"])]
+    fitted = Pipeline(stages=[*numeric, OrdinalEncoder(["code"]), TargetEncoder(["code"], "label")]).fit(labelled)
+    fitted.save(f"{tmp_path}/pipeline")
+    loaded = PipelineModel.load(f"{tmp_path}/pipeline")
+    assert sorted(loaded.transform(labelled).collect()) == sorted(fitted.transform(labelled).collect())
+
+
 def test_a_column_without_a_role_is_categorical():
     columns = ["row_id", "periodo", "amount", "valor_juros", "cod_agencia", "produto", "safra"]
     assert ColumnRoles().categorical(columns) == ["produto", "safra"]
