@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame
 
 from panelcast.operators.staging import checkpoint
+from panelcast.session import temporary_settings
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_setting_lock = threading.Lock()
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def finish_step(frame: DataFrame) -> DataFrame:
@@ -18,13 +16,7 @@ def finish_step(frame: DataFrame) -> DataFrame:
     Spark otherwise keeps them until its next garbage collection, so a job would need room for the
     shuffles of all its steps together.
     """
-    settings = frame.sparkSession.conf
-    with _setting_lock:
-        before = settings.get(_FREE_SHUFFLE_FILES)
-        settings.set(_FREE_SHUFFLE_FILES, "true")
-        try:
-            # A frame reads the setting when it is created.
-            releasing = frame.select("*")
-        finally:
-            settings.set(_FREE_SHUFFLE_FILES, before)
+    with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+        # A frame reads the setting when it is created.
+        releasing = frame.select("*")
     return checkpoint(releasing)
