@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines over the hashed byte trigrams
-of a whole text. Machines within a family see only its languages, so they spend their weights on what sets
-close relatives apart. Every machine is fitted in a task of its own, and prediction shuffles nothing.
+Both steps are tournaments of one-versus-one linear support vector machines over the bytes and hashed byte
+trigrams of a whole text. Machines within a family see only its languages, so they spend their weights on what
+sets close relatives apart. Every machine is fitted in a task of its own, and prediction shuffles nothing.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ FAMILIES = {
 
 _FEATURE_BITS = 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-# Each sampled text also teaches through excerpts of these numbers of trigrams, so that short texts are recognised.
-_EXCERPTS = (8, 16, 48)
+# Each sampled text also teaches through excerpts of these numbers of features, so that short texts are recognised.
+_EXCERPTS = (16, 32, 96)
 _EXAMPLES = "label string, draw long, length long, indices array<long>, values array<double>"
 
 Side = tuple[str, ...]
@@ -92,7 +92,7 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         labels, margins = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
-            features, counts = _trigrams(texts)
+            features, counts = _features(texts)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             winners, family_margins = self._tournament(self.families, features, counts)
             for number, family in enumerate(self.families):
@@ -159,10 +159,10 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[Side, Side]]) -> dict[
 
 
 def _examples(batches: Batches) -> Batches:
-    """Each text, and a few excerpts of it, as trigram counts divided by the root of their sum."""
+    """Each text, and a few excerpts of it, as feature counts divided by the root of their sum."""
 
     def of(rows: pa.RecordBatch) -> Iterator[dict]:
-        features, counts = _trigrams(rows["text"])
+        features, counts = _features(rows["text"])
         for row, (start, end) in zip(rows.drop_columns("text").to_pylist(), pairwise(offsets_of(counts).tolist())):
             lengths = [length for length in _EXCERPTS if length < end - start] + [end - start]
             for length in lengths:
@@ -174,8 +174,11 @@ def _examples(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(list(of(rows)))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed byte trigrams of all texts, and how many each has. A run of ASCII non-letters is one space."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed trigrams and the bytes of all texts, and how many each has. A run of ASCII non-letters is one space.
+
+    Single bytes count too, because relatives often differ by a letter that only one of them uses.
+    """
     data, bounds = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
     is_letter = (data - ord("a") < 26) | (data > 0x7F)
     is_kept = is_letter | np.roll(is_letter, 1)
@@ -187,4 +190,4 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     features >>= 32 - _FEATURE_BITS
     # A text's last trigram would reach into the next text. It stands for the intercept instead.
     features[np.cumsum(counts) - 1] = 0
-    return features, counts
+    return np.column_stack([features.astype(np.uint16), squeezed[:-3]]).ravel(), 2 * counts
