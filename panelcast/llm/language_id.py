@@ -14,7 +14,7 @@ from itertools import combinations, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import Batches, map_batches
@@ -23,7 +23,6 @@ from panelcast.llm.batches import as_text, bytes_of, offsets_of, struct_array, v
 from panelcast.llm.svm import fit_svm
 from panelcast.llm.tables import LANG, TEXT
 from panelcast.llm.words import SPACE
-from panelcast.operators.ordering import tail_rows
 
 UNDETERMINED = "und"
 
@@ -131,14 +130,19 @@ def keep_identified(
 
 
 def _sample(rows: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
-    """The texts with the ``size`` largest hashes of each label, and the labels. Only these texts are shuffled."""
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    draws = tail_rows(rows.select("label", "draw").distinct(), ["label"], ["draw"], size, "rank")
-    limits = dict(draws.groupBy("label").agg(F.min("draw")).collect())
-    if not limits:
+    """The texts with the ``size`` smallest hashes of each label, and the labels.
+
+    A sketch counts each label's texts, so that only the lowest stretch of hashes, a few more than needed, is shuffled.
+    """
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    counts = dict(rows.groupBy("label").agg(F.approx_count_distinct("draw")).collect())
+    if not counts:
         return rows, []
-    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("label")]
-    return rows.where(F.col("draw") >= limit).dropDuplicates(["label", "draw"]), list(limits)
+    limits = [(1.3 * size + 30) / count * 2**63 for count in counts.values()]
+    lowest = rows.where(F.col("draw") < F.map_from_arrays(F.lit(list(counts)), F.lit(limits))[F.col("label")])
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    ranked = lowest.dropDuplicates(["label", "draw"]).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size).drop("rank"), list(counts)
 
 
 def _fit_machines(sample: DataFrame, contests: list[tuple[Side, Side]]) -> dict[tuple[Side, Side], np.ndarray]:
