@@ -101,22 +101,29 @@ def _decode(filters: CapFilters, parts: Iterator[list[pa.Array]]) -> Iterator[pa
 
 
 def _in_groups_and_balls(decoded: DataFrame, cosine: float) -> DataFrame:
-    """The vectors with the ``groups`` of the filters that they share with others, and their ball as ``label``."""
+    """The vectors with the ``groups`` in which they may have links, and with their ball as ``label``.
+
+    Each vector is first compared with its groups' first vectors. If it is far from one and met it only in filters
+    that pass no third vector, the meeting was chance and is settled without a tile.
+    """
     postings = decoded.selectExpr("id", "explode(filters) AS filter", "size(unit) AS length")
     lists = postings.groupBy("filter", "length").agg(F.min("id").alias("group"), F.count("*").alias("count"))
     shared = postings.join(finish_step(lists.where("count > 1")), ["filter", "length"])
-    groups = shared.groupBy("id").agg(F.collect_set("group").alias("groups"))
-    nodes = finish_step(decoded.drop("filters").join(groups, "id", "left"))
-
-    half_angle = double(math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN)
-    centres = (
-        nodes.selectExpr("id", "unit", "explode(array_remove(groups, id)) AS group")
-        .join(nodes.where("groups IS NOT NULL").selectExpr("id AS group", "unit AS centre"), "group")
-        .where(f"aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, term) -> sum + term) >= {half_angle}")
+    meetings = finish_step(shared.groupBy("id", "group").agg(F.expr("max(count) > 2 AS has_company")))
+
+    whole_angle, half_angle = double(cosine - _ROUNDING_MARGIN), double(math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN)
+    placed = (
+        meetings.join(decoded.select("id", "unit"), "id")
+        .join(decoded.selectExpr("id AS group", "unit AS centre"), "group")
+        .selectExpr("*", "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, term) -> sum + term) AS cosine")
         .groupBy("id")
-        .agg(F.min("group").alias("label"))
+        .agg(
+            F.expr(f"collect_list(IF(has_company OR cosine >= {whole_angle}, group, NULL)) AS groups"),
+            F.expr(f"min(IF(cosine >= {half_angle}, group, NULL)) AS label"),
+        )
     )
-    return finish_step(nodes.join(centres, "id", "left").withColumn("label", F.coalesce("label", "id")))
+    nodes = decoded.drop("filters").join(placed, "id", "left")
+    return finish_step(nodes.withColumn("label", F.coalesce("label", "id")))
 
 
 def _link(cosine: float, tile: Tile) -> pa.Table:
