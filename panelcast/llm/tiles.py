@@ -66,10 +66,12 @@ def compare_in_tiles(members: DataFrame, compare: Callable[[Tile], pa.Table], sc
 
 
 def probing_outside_largest_class(members: DataFrame) -> DataFrame:
-    """The members, with ``probing`` set for all but those that have their group's most common ``label``."""
-    classes = members.groupBy("group", "label").count()
-    largest = checkpoint(classes.groupBy("group").agg(F.expr("max(struct(count, label)).label AS largest")))
-    return members.join(largest, "group").withColumn("probing", F.expr("label != largest")).drop("largest")
+    """The members of groups with several labels, ``probing`` unless they have their group's most common one."""
+    classes = members.groupBy("group", "label").count().groupBy("group")
+    largest = classes.agg(F.expr("max(struct(count, label)).label AS largest"), F.count("*").alias("classes"))
+    largest = checkpoint(largest.where("classes > 1"))
+    # Spark splits a skewed join only if no aggregate by the same key follows it in the same query.
+    return checkpoint(members.join(largest, "group").selectExpr(*members.columns, "label != largest AS probing"))
 
 
 def intersection_sizes(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
