@@ -70,7 +70,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing, beside a unigram baseline. A seventh is held out of both models."""
     docs, held_out = _documents(spark, data_dir), in_fold(2, 7)
     counts, mixer = WordCounts.of(docs.where(~held_out)), ContextMixer.fit(docs.where(~held_out))
-    scored = counts.score(mixer.score(docs.select(DOC_ID, TEXT)))
+    # Chained in one stage, the two scores would need two Python workers per task.
+    texts = docs.select(DOC_ID, TEXT)
+    scored = counts.score(texts).join(mixer.score(texts).drop(TEXT).dropDuplicates([DOC_ID]), DOC_ID, "left")
     total = F.lit(counts.total).cast("long").alias("train_tokens")
     return scored.select(
         DOC_ID, held_out.alias("held_out"), "n_tokens", "n_known", total, "base_score", "score", "bits_per_byte"
