@@ -41,8 +41,6 @@ FAMILIES = {
 
 _FEATURE_BITS = 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-# Single bytes are the first 256 features. They are so frequent that a fit would converge slowly without this scale.
-_BYTE_SCALE = 0.3
 # Each sampled text also teaches through excerpts of these numbers of features, so that short texts are recognised.
 _EXCERPTS = (16, 32, 96)
 _EXAMPLES = "label string, draw long, length long, indices array<long>, values array<double>"
@@ -155,7 +153,6 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[Side, Side]]) -> dict[
         pairs = zip(examples["indices"], examples["values"])
         rows = [(indices.values.to_numpy(), values.values.to_numpy()) for indices, values in pairs]
         weights = fit_svm(rows, signs, 2**_FEATURE_BITS).astype(np.float32)
-        weights[:256] *= _BYTE_SCALE
         return pa.table({"contest": examples["contest"][:1], "weights": [weights.tobytes()]})
 
     examples = map_batches(sample, _examples, _EXAMPLES)
@@ -166,7 +163,10 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[Side, Side]]) -> dict[
 
 
 def _examples(batches: Batches) -> Batches:
-    """Each text, and a few excerpts of it, as feature counts divided by the root of their sum."""
+    """Each text, and a few excerpts of it, as feature counts divided by the root of their sum.
+
+    No example is longer than 1, or a long text in mixed languages would outweigh the others and stall the fit.
+    """
 
     def of(rows: pa.RecordBatch) -> Iterator[dict]:
         features, counts = _features(rows["text"])
@@ -175,8 +175,8 @@ def _examples(batches: Batches) -> Batches:
             for length in lengths:
                 first = start + row["draw"] % (end - start - length + 1)
                 indices, times = np.unique(features[first : first + length].astype(np.int64), return_counts=True)
-                values = times * np.where(indices < 256, _BYTE_SCALE, 1) / np.sqrt(length)
-                yield row | {"length": length, "indices": indices, "values": values}
+                values = times / np.sqrt(length)
+                yield row | {"length": length, "indices": indices, "values": values / max(np.linalg.norm(values), 1)}
 
     for rows in (batch[part] for batch in batches for part in value_slices(batch["text"])):
         yield pa.RecordBatch.from_pylist(list(of(rows)))
