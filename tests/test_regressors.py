@@ -144,6 +144,7 @@ def test_a_stopped_fit_resumes_to_the_same_trees_and_only_from_its_own(spark, sk
             return settings.fit(data).trees
 
     unbroken = fit(settings, labels, progress_dir=None)
+    monkeypatch.setattr(boosting, "TREES_PER_TASK", 20)
     monkeypatch.setattr(Blocks, "in_one_task", grow_until_stopped)
     with pytest.raises(RuntimeError, match="stopped"):
         fit(settings, labels)
