@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, islice
 from pathlib import Path
 
@@ -46,30 +47,26 @@ from panelcast.llm.tables import TEXT
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# A token covers the bytes from start to stop, which are numbered through all words with a gap after each.
-# A pair's priority is its rank, then its start, then its length, in one number. A word without a pair is done.
+# A token covers the bytes from start to stop, which are numbered through all words, and knows the token after it.
+# A pair's priority is its rank, then its start, then its left token's length, in one number. The best pair's left
+# row goes, its right row becomes the merged token, and the row before learns of that. A word without a pair is done.
 MERGED_TOKENS_SQL = """
-WITH RECURSIVE tokens(word, start, stop, token, done) AS (
-    SELECT word, start, start + 1, token, false FROM single_bytes
+WITH RECURSIVE tokens(word, start, stop, token, following, done) AS (
+    SELECT word, start, start + 1, token, following, false FROM single_bytes
     UNION ALL (
         WITH lowest AS (
-            SELECT a.word, min((m.rank::BIGINT << 40) + (a.start::BIGINT << 16) + b.stop - a.start) AS priority
-            FROM tokens a
-            JOIN tokens b ON b.start = a.stop
-            JOIN merges m ON m.pair = (a.token::BIGINT << 32) + b.token
-            WHERE NOT a.done AND NOT b.done
-            GROUP BY a.word
+            SELECT word, min((rank::BIGINT << 40) + (start::BIGINT << 16) + stop - start) AS priority
+            FROM tokens JOIN merges ON pair = (token::BIGINT << 32) + following
+            GROUP BY word
         ), best AS (
             SELECT word, (priority >> 40)::INT AS rank, (priority >> 16 & 16777215)::INT AS start,
-                   (priority & 65535)::INT AS length
+                   start + (priority & 65535)::INT AS middle
             FROM lowest
         )
-        SELECT t.word, t.start,
-               CASE WHEN t.start = best.start THEN t.start + best.length ELSE t.stop END,
-               CASE WHEN t.start = best.start THEN best.rank ELSE t.token END,
-               best.word IS NULL
+        SELECT t.word, if(t.start = middle, best.start, t.start), stop, if(t.start = middle, rank, token),
+               if(stop = best.start, rank, following), rank IS NULL
         FROM tokens t LEFT JOIN best ON best.word = t.word
-        WHERE NOT t.done AND (best.word IS NULL OR t.start <= best.start OR t.start >= best.start + best.length)
+        WHERE NOT done AND t.start IS DISTINCT FROM best.start
     )
 )
 SELECT word, token FROM tokens WHERE done ORDER BY start
@@ -86,6 +83,7 @@ GROUP BY run ORDER BY run
 # Words of more bytes than this follow the same rule from a priority queue.
 LONGEST_RECURSIVE_WORD = 1024
 REMEMBERED_WORDS = 400_000
+_ENCODED_BYTES = 4 * 2**20
 _ROWS_PER_QUERY = 2**18
 _TOKENS_PER_RUN = 2**12
 
@@ -148,7 +146,7 @@ def encode(
             yield from held_back(results(codec, texts) for (texts,) in parts)
 
     fields = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}" + ", decoded binary" * decode_again
-    return with_streamed_results(docs, encode_partition, fields, as_text(text_column))
+    return with_streamed_results(docs, encode_partition, fields, as_text(text_column), size=_ENCODED_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -177,7 +175,8 @@ class _Codec:
     """One partition's in-memory database, and the tokens of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, self._split = vocabulary, regex.compile(vocabulary.pattern).findall
+        self._vocabulary = vocabulary
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._byte_tokens = self._whole_tokens(pa.array([bytes([value]) for value in range(256)]))
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.merges).create("merges")
@@ -230,7 +229,9 @@ class _Codec:
         lengths, whole, single = np.diff(offsets), self._whole_tokens(words), self._byte_tokens[data]
         word = owners(lengths).astype(np.int32)
         at = np.flatnonzero(((whole < 0) & (lengths <= LONGEST_RECURSIVE_WORD))[word]).astype(np.int32)
-        rows = {"word": word[at], "start": at + word[at], "token": single[at]}
+        following = np.roll(single, -1)
+        following[offsets[1:] - 1] = -1
+        rows = {"word": word[at], "start": at, "token": single[at], "following": following[at]}
         merged = self._query(MERGED_TOKENS_SQL, "single_bytes", rows)
 
         numbers = [merged["word"].to_numpy(), np.flatnonzero(whole >= 0)]
