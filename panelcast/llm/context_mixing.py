@@ -142,7 +142,9 @@ class ContextMixer:
             inputs = stored.view(np.int8).reshape(active, BLOCK, -1).astype(np.float32)
             gates = np.arange(0, 2 * len(grams), 2) + (grams.view(np.uint8)[_HISTORY - 1 :: 8] == SPACE)
             mixed = (inputs @ (ODDS_UNIT * weights[:active])).reshape(-1, 8).take(gates, axis=0).reshape(active, -1)
-            ramps = np.stack([mixed.clip(-knot, knot) for knot in KNOTS], axis=1)
+            ramps = np.empty((active, len(KNOTS), 8 * BLOCK), np.float32)
+            for number, knot in enumerate(np.float32(KNOTS)):
+                mixed.clip(-knot, knot, out=ramps[:, number])
             against = np.exp(-slopes[:active] @ ramps).reshape(active, -1)
             inverse_chance = 1 + against
             costs = np.log(inverse_chance)
