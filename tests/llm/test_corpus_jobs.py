@@ -98,6 +98,13 @@ def test_every_document_decodes_to_itself(spark, small_dir, sample):
     assert [row["decoded_sha256"] for row in rows] == list(map(digest, sample["text"].to_pylist()))
 
 
+def test_the_manifest_describes_and_places_every_document(spark, small_dir, sample):
+    rows, texts = rows_of(queries.shard_manifest(spark, small_dir)), sample["text"].cast("binary").to_pylist()
+    assert [(row["size"], row["text_crc32"]) for row in rows] == [(len(text) + 1, zlib.crc32(text)) for text in texts]
+    slots = [sorted(row["slot"] for row in rows if row["shard"] == shard) for shard in range(16)]
+    assert all(own == list(range(len(own))) and abs(len(own) - len(rows) / 16) < 1 for own in slots)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables(spark, small_dir, tmp_path, job):
     for name in ("documents.parquet", "benchmark.parquet", "embeddings.parquet"):
