@@ -25,18 +25,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from panelcast.functions.arrays import Batches
-from panelcast.llm.batches import (
-    as_text,
-    binary_array,
-    bytes_of,
-    list_array,
-    run_starts,
-    struct_array,
-    value_slices,
-    with_results,
-)
+from panelcast.llm.batches import as_text, binary_array, bytes_of, run_starts, struct_array, value_slices, with_results
 from panelcast.llm.tables import TEXT
-from panelcast.llm.words import GOLDEN, SPACE, Words
+from panelcast.llm.words import GOLDEN, SPACE
 
 
 class Context(NamedTuple):
@@ -178,9 +169,8 @@ def _table_starts(contexts: Sequence[Context]) -> list[int]:
 
 def _normalised(texts: pa.Array) -> pa.Array:
     """The texts as they are modelled, after the spaces that are the context of the first byte."""
-    parts = (Words.of(pc.ascii_lower(texts[part])) for part in value_slices(texts))
-    joined = [pc.binary_join(list_array(words.strings(), words.offsets), " ") for words in parts]
-    return pc.binary_join_element_wise(b" " * _HISTORY, pa.concat_arrays(joined).cast(pa.binary()), END_BYTE, b"")
+    joined = pc.replace_substring_regex(pc.ascii_trim_whitespace(pc.ascii_lower(texts)), r"[\t-\r ]{2,}|[\t-\r]", " ")
+    return pc.binary_join_element_wise(b" " * _HISTORY, joined.cast(pa.binary()), END_BYTE, b"")
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
