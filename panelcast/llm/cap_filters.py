@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# So many directions per vector keep chance meetings rare, however many vectors there are.
-_DIRECTIONS_PER_VECTOR = 200
+# So many directions per vector and code keep chance meetings rare, however many vectors there are.
+_DIRECTIONS_PER_VECTOR = 20
 _FEWEST_DIRECTIONS = 2**16
 _LARGEST_CODEBOOK = 256
 _FEWEST_COORDINATES = 64
-# The height is set so that one code passes this share of all vectors through some filter.
-_PASSING_SHARE = 0.35
-_TRIAL_PAIRS = 4096
+# The height is set so that one code passes this share of all vectors through some filter. A code's directions
+# share words, so they pass a vector in clumps. Many codes with high caps reach the same recall with fewer filters.
+_PASSING_SHARE = 0.1
+_TRIAL_CODES = 16
+_TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
@@ -37,21 +39,22 @@ class ProductCode:
         return cls(random.permutation(blocks * width).reshape(blocks, width), codebooks.transpose(0, 2, 1).copy())
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """By block, vector and word, the inner product of the word with that block of the vector."""
-        return np.stack([vectors[:, block] @ codebook for block, codebook in zip(self.blocks, self.codebooks)])
+        """By block, word and vector, the inner product of the word with that block of the vector."""
+        return self.codebooks.transpose(0, 2, 1) @ vectors.T[self.blocks]
 
     def decode(self, vectors: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a vector and a direction that it exceeds. A prefix is kept only if it can be completed."""
         scores = self.scores(vectors)
-        best = scores.max(axis=2)
+        best = scores.max(axis=1)
         slack = best.sum(axis=0) - height
-        rows = np.flatnonzero(slack >= 0)
-        slack, directions = slack[rows], np.zeros(len(rows), np.int64)
-        for own, own_best in zip(scores, best):
-            left = own[rows] + (slack - own_best[rows])[:, None]
+        passing = np.flatnonzero(slack >= 0)
+        shortfalls = (best[:, None, passing] - scores.take(passing, axis=2)).transpose(0, 2, 1).copy()
+        rows, slack, directions = np.arange(len(passing)), slack[passing], np.zeros(len(passing), np.int64)
+        for own in shortfalls:
+            left = slack[:, None] - own[rows]
             kept, words = np.divmod(np.flatnonzero(left >= 0), own.shape[1])
             rows, slack, directions = rows[kept], left[kept, words], directions[kept] * own.shape[1] + words
-        return rows, directions
+        return passing[rows], directions
 
 
 @dataclass(frozen=True)
@@ -77,16 +80,16 @@ class CapFilters:
         one, aside = _unit(random.standard_normal((2, _TRIAL_PAIRS, blocks * width)))
         aside = _unit(aside - one * np.sum(one * aside, axis=1, keepdims=True))
         other = cosine * one + math.sqrt(1 - cosine**2) * aside
-        trial = ProductCode.draw(random, blocks, width, words)
-        height = float(np.quantile(trial.scores(one).max(axis=2).sum(axis=0), 1 - _PASSING_SHARE))
-        shared = set(zip(*trial.decode(one, height))) & set(zip(*trial.decode(other, height)))
-        meeting = max(len({row for row, _ in shared}), 1) / _TRIAL_PAIRS
+        trials = [ProductCode.draw(random, blocks, width, words) for _ in range(_TRIAL_CODES)]
+        height = float(np.quantile([code.scores(one).max(axis=1).sum(axis=0) for code in trials], 1 - _PASSING_SHARE))
+        shared = (set(zip(*code.decode(one, height))) & set(zip(*code.decode(other, height))) for code in trials)
+        meeting = max(sum(len({row for row, _ in own}) for own in shared), 1) / (_TRIAL_CODES * _TRIAL_PAIRS)
         codes = range(math.ceil(math.log(miss_rate) / math.log1p(-meeting)))
         return cls(rotation, tuple(ProductCode.draw(random, blocks, width, words) for _ in codes), height)
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a unit vector's row and the number of a filter that passes it, ordered by row."""
-        rotated = vectors.astype(np.float32) @ self.rotation
+        rotated = np.asfortranarray(vectors.astype(np.float32) @ self.rotation)
         decoded = [code.decode(rotated, self.height) for code in self.codes]
         rows = np.concatenate([rows for rows, _ in decoded])
         filters = np.concatenate([found * len(self.codes) + number for number, (_, found) in enumerate(decoded)])

@@ -84,7 +84,7 @@ def embedding_classes(
 
 
 def _decode(filters: CapFilters, parts: Iterator[list[pa.Array]]) -> Iterator[pa.StructArray]:
-    """Each vector scaled to length 1, and the filters that pass it."""
+    """Each vector scaled to length 1, and the filters that pass it. Their last bits are its number of components."""
 
     def results(vectors: pa.ListArray) -> pa.StructArray:
         lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(np.float64)
@@ -94,6 +94,7 @@ def _decode(filters: CapFilters, parts: Iterator[list[pa.Array]]) -> Iterator[pa
         padded, fits = np.zeros((len(vectors), dimension)), lengths <= dimension
         padded[np.arange(dimension) < (lengths * fits)[:, None]] = values[np.repeat(fits, lengths)]
         rows, passed = filters.passed(padded)
+        passed = passed << dimension.bit_length() | lengths[rows]
         lists = list_array(passed, offsets_of(np.bincount(rows, minlength=len(vectors))))
         return struct_array(unit=list_array(values, offsets), filters=lists)
 
@@ -106,9 +107,9 @@ def _in_groups_and_balls(decoded: DataFrame, cosine: float) -> DataFrame:
     Each vector is first compared with its groups' first vectors. If it is far from one and met it only in filters
     that pass no third vector, the meeting was chance and is settled without a tile.
     """
-    postings = decoded.selectExpr("id", "explode(filters) AS filter", "size(unit) AS length")
-    lists = postings.groupBy("filter", "length").agg(F.min("id").alias("group"), F.count("*").alias("count"))
-    shared = postings.join(finish_step(lists.where("count > 1")), ["filter", "length"])
+    postings = decoded.selectExpr("id", "explode(filters) AS filter")
+    lists = postings.groupBy("filter").agg(F.min("id").alias("group"), F.count("*").alias("count"))
+    shared = postings.join(finish_step(lists.where("count > 1")), "filter")
     meetings = finish_step(shared.groupBy("id", "group").agg(F.expr("max(count) > 2 AS has_company")))
 
     whole_angle, half_angle = double(cosine - _ROUNDING_MARGIN), double(math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN)

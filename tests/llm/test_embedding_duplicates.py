@@ -41,6 +41,14 @@ def test_pairs_at_the_threshold_share_a_filter_at_every_size(dimension, vectors)
     assert len({row for row, _ in shared}) >= 297
 
 
+def test_the_miss_rate_is_met_with_few_filters_per_vector():
+    generator, filters = np.random.default_rng(3), CapFilters.design(64, 50_000, 0.95, miss_rate=1e-4)
+    one = unit(generator.standard_normal((5000, 64)))
+    passed = set(zip(*filters.passed(one)))
+    shared = passed & set(zip(*filters.passed(turned(one, 0.95, generator))))
+    assert len({row for row, _ in shared}) >= 4997 and len(passed) < 80 * 5000
+
+
 def test_links_and_classes_equal_brute_force(spark):
     generator = np.random.default_rng(2)
     loose = unit(generator.standard_normal((120, 32)))
