@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.sql import quoted
 from panelcast.llm.tables import CONV_ID, ROLE, TEXT, TURN
 
-SIDES = ("chosen", "rejected")
+SIDE, SIDES = "side", ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,16 @@ def format_preferences(
     page_turns: int = 1024,
     id_column: str = CONV_ID,
 ) -> DataFrame:
-    """Pair two tables of turns (id, ``turn``, ``role``, ``text``) by id, and render each pair.
+    """Like ``format_sided_turns``, for sides that come as two tables of turns (id, ``turn``, ``role``, ``text``)."""
+    columns = quoted(id_column), F.col(TURN).cast("long"), F.col(ROLE).cast("string"), F.col(TEXT).cast("string")
+    one, other = (frame.select(*columns, F.lit(side).alias(SIDE)) for side, frame in zip(SIDES, (chosen, rejected)))
+    return format_sided_turns(one.union(other), template, page_turns, id_column)
+
+
+def format_sided_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = 1024, id_column: str = CONV_ID
+) -> DataFrame:
+    """Render the pairs in a table of turns (id, ``side``, ``turn``, ``role``, ``text``). A side is one of ``SIDES``.
 
     The longest run of leading turns that agree in number, role and text is the ``prompt``, and
     ``prompt_turns`` counts them. What follows is ``chosen`` and ``rejected``, each with its ``_mask``.
@@ -70,26 +79,22 @@ def format_preferences(
 
     Repeated rows count once. Turns with one number are ordered by role and text, and turns without a
     number come first. A null text is empty, and null is an id like any other. Texts are never shortened.
-    A conversation that one table lacks has an empty prompt and an empty completion on that side. Other
-    columns are ignored, and empty tables give an empty result.
+    A pair that lacks a side has an empty prompt and an empty completion there. Turns of a null or unknown
+    side and other columns are ignored, and an empty table gives an empty result.
     """
-
-    def turns_of(side: str, frame: DataFrame) -> DataFrame:
-        number = F.col(TURN).cast("long").alias(TURN)
-        role = F.coalesce(F.col(ROLE).cast("string"), F.lit(template.default_role)).alias(ROLE)
-        return frame.select(
-            F.col(quoted(id_column)).alias("id"),
-            F.expr(f"greatest(bigint({TURN}) DIV {page_turns}, 0) AS page"),
-            F.lit(side).alias("side"),
-            F.struct(number, role, F.coalesce(F.col(TEXT).cast("string"), F.lit("")).alias(TEXT)).alias("content"),
-        )
-
+    role = F.coalesce(F.col(ROLE).cast("string"), F.lit(template.default_role)).alias(ROLE)
+    text = F.coalesce(F.col(TEXT).cast("string"), F.lit("")).alias(TEXT)
     # As a struct, a null id joins like any other, and the pages keep the partitioning of their grouping.
-    turns = turns_of("chosen", chosen).union(turns_of("rejected", rejected)).withColumn("id", F.struct("id"))
+    paged = turns.where(F.col(SIDE).isin(*SIDES)).select(
+        F.struct(F.col(quoted(id_column)).alias("id")).alias("id"),
+        F.expr(f"greatest(bigint({TURN}) DIV {page_turns}, 0) AS page"),
+        SIDE,
+        F.struct(F.col(TURN).cast("long").alias(TURN), role, text).alias("content"),
+    )
 
     def pages_of(content: Column) -> DataFrame:
-        sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, content))).alias(side) for side in SIDES)
-        return turns.groupBy("id", "page").agg(*sides)
+        sides = (F.sort_array(F.collect_set(F.when(F.col(SIDE) == side, content))).alias(side) for side in SIDES)
+        return paged.groupBy("id", "page").agg(*sides)
 
     earlier_pages = Window.partitionBy("id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     has_parted = F.bool_or(F.col("chosen") != F.col("rejected")).over(earlier_pages)

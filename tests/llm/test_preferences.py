@@ -1,6 +1,6 @@
 """Every chat turn here is made up for the tests."""
 
-from panelcast.llm.preferences import ChatTemplate, format_preferences
+from panelcast.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 from panelcast.sources.tables import summary_frame
 from tests.llm.made_up_corpus import rows_of, with_clashing_columns
 
@@ -48,6 +48,14 @@ def test_odd_pairs(spark):
     assert pairs(spark, [], []) == []
 
 
+def test_one_table_with_both_sides_gives_the_same_pairs(spark):
+    sides = {"chosen": chat(1, *"abcd"), "rejected": chat(1, *"abcX"), "draft": chat(1, "z"), None: chat(2, "z")}
+    rows = [(*turn, side) for side, own in sides.items() for turn in own]
+    sided = summary_frame(spark, rows, "conv_id long, turn long, role string, text string, side string")
+    formatted = rows_of(format_sided_turns(with_clashing_columns(sided), PLAIN))
+    assert formatted == pairs(spark, sides["chosen"], sides["rejected"]) and formatted[0]["prompt_turns"] == 3
+
+
 def test_the_pages_of_a_long_conversation_add_up_to_the_whole(spark):
     chosen, rejected = chat(1, *"abcdefghijklmn"), chat(1, *"abcdeXghijklm")
     (whole,), pages = pairs(spark, chosen, rejected), pairs(spark, chosen, rejected, page_turns=4)
