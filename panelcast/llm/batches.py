@@ -100,13 +100,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return changes
 
 
-def equal_ranges(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of an index into ``wanted`` and an index into ``ordered``, which ascends, with equal values."""
-    firsts = np.searchsorted(ordered, wanted)
-    counts = np.searchsorted(ordered, wanted, "right") - firsts
-    return owners(counts), ranges(firsts, counts)
-
-
 def bytes_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets of the texts in it."""
     texts = texts.cast(pa.large_binary())

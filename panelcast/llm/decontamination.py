@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import quoted
-from panelcast.llm.batches import as_text, ranges, struct_array, with_streamed_results
+from panelcast.llm.batches import as_text, ranges, struct_array, with_results, with_streamed_results
 from panelcast.llm.simhash import HEAVIEST_WORD, HammingIndex, window_fingerprints, window_size
 from panelcast.llm.tables import DOC_ID, ITEM_ID, TEXT
 from panelcast.llm.words import SPACE, Words
@@ -30,6 +30,8 @@ from panelcast.operators.staging import checkpoint, stage
 
 _MATCHES = f"matches array<struct<{ITEM_ID}: long, start: long, end: long, similarity: double>>"
 _MATCH = pa.struct({ITEM_ID: pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
+# A byte of an item takes about as much memory in a task as this many index entries.
+_KEYS_PER_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,10 @@ class Matching:
     radius: int = 8
     index_keys: int = 2**25
 
+    def window_sizes(self, items: Words) -> np.ndarray:
+        """The size of each item's windows, and 0 for an item that is too short to match."""
+        return np.array([window_size(count) * (count >= self.shingle_words) for count in items.counts.tolist()], int)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -89,15 +95,21 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, id_column: str = DOC_ID
 
 
 def _portions(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, str]]]:
-    """The items in one or more portions. An item has at most one indexed window for every four characters."""
-    most_characters = 4 * matching.index_keys // HammingIndex.keys_per_fingerprint(matching.radius)
-    portion, characters = [], 0
-    for item_id, text in benchmark.select(F.col(ITEM_ID).cast("long"), as_text(TEXT)).toLocalIterator():
-        if characters >= most_characters:
+    """The items in one or more portions, each filled by the measured room that its items take in the index."""
+
+    def room(texts: pa.Array) -> pa.StructArray:
+        sizes = matching.window_sizes(words := _plain_words(texts))
+        keys = np.where(sizes > 0, words.counts - sizes + 1, 0) * HammingIndex.keys_per_fingerprint(matching.radius)
+        return struct_array(keys=keys + _KEYS_PER_BYTE * (pc.binary_length(texts).to_numpy().astype(np.int64) + 1))
+
+    items = benchmark.select(F.col(ITEM_ID).cast("long"), as_text(TEXT).alias(TEXT))
+    portion, filled = [], 0
+    for item_id, text, keys in with_results(items, room, "keys long", F.col(TEXT)).toLocalIterator():
+        if filled >= matching.index_keys:
             yield portion
-            portion, characters = [], 0
+            portion, filled = [], 0
         portion.append((item_id, text))
-        characters += len(text) + 1
+        filled += keys
     yield portion
 
 
@@ -113,8 +125,7 @@ class _ItemIndex:
     def __init__(self, items: list[tuple], matching: Matching) -> None:
         self._matching, self._ids = matching, [item_id for item_id, _ in items]
         self._words = words = _plain_words(pa.array([text for _, text in items], pa.string()))
-        sizes = np.array([window_size(count) * (count >= matching.shingle_words) for count in words.counts.tolist()])
-        every_byte = np.arange(256, dtype=np.uint8)
+        sizes, every_byte = matching.window_sizes(words), np.arange(256, dtype=np.uint8)
         self._blanks = np.where(_is_not_ascii_punctuation(every_byte), every_byte, SPACE).tobytes()
         self._starts, self._indexes = {}, {}
         for size, prints in _fingerprints(words, set(sizes.tolist()) - {0}).items():

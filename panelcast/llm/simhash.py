@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from panelcast.llm.batches import equal_ranges
+from panelcast.llm.batches import owners, ranges, run_starts
 
 HEAVIEST_WORD = 3
 
@@ -54,7 +54,8 @@ class HammingIndex:
     """Finds every indexed fingerprint within a radius of a query.
 
     Two fingerprints within the radius differ by at most a third of it in one of their three blocks, so
-    each block is indexed under all values that close to it.
+    each block is indexed under all values that close to it. A value addresses its list directly, so a
+    lookup takes the same few steps however many fingerprints there are.
     """
 
     def __init__(self, prints: np.ndarray, radius: int) -> None:
@@ -62,9 +63,11 @@ class HammingIndex:
         for shift, width in _BLOCKS:
             flips = _flips(width, radius)
             keys = (_block(prints, shift, width)[:, None] ^ flips).ravel().astype(np.int32)
-            order, is_key = np.argsort(keys), np.zeros(2**width, bool)
-            is_key[keys] = True
-            self._tables.append((is_key, keys[order], (order // len(flips)).astype(np.int32)))
+            order, is_key, list_of = np.argsort(keys), np.zeros(2**width, bool), np.zeros(2**width, np.int32)
+            firsts = np.flatnonzero(run_starts(keys := keys[order]))
+            is_key[keys], list_of[keys[firsts]] = True, np.arange(len(firsts))
+            bounds = np.append(firsts, len(keys)).astype(np.int32)
+            self._tables.append((is_key, list_of, bounds, (order // len(flips)).astype(np.int32)))
 
     @staticmethod
     def keys_per_fingerprint(radius: int) -> int:
@@ -74,11 +77,13 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the query and of the indexed fingerprint, for each pair within the radius."""
         found = []
-        for (shift, width), (is_key, keys, entries) in zip(_BLOCKS, self._tables):
+        for (shift, width), (is_key, list_of, bounds, entries) in zip(_BLOCKS, self._tables):
             blocks = _block(queries, shift, width)
             present = np.flatnonzero(is_key.take(blocks))
-            asked, places = equal_ranges(keys, blocks[present].astype(np.int32))
-            query, entry = present[asked], entries[places]
+            lists = list_of.take(blocks[present])
+            firsts = bounds.take(lists)
+            counts = bounds.take(lists + 1) - firsts
+            query, entry = present[owners(counts)], entries.take(ranges(firsts, counts))
             is_close = np.bitwise_count(queries[query] ^ self._prints[entry]) <= self._radius
             found.append(query[is_close] * len(self._prints) + entry[is_close])
         return np.divmod(np.unique(np.concatenate(found)), len(self._prints))

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from panelcast.llm import decontamination
 from panelcast.llm.decontamination import Matching, drop_contaminated, find_leaks, leak_report
 from panelcast.llm.simhash import HammingIndex, window_fingerprints
 from panelcast.sources.tables import summary_frame
@@ -32,7 +33,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     np.testing.assert_array_equal(HammingIndex(prints, radius).search(queries), expected)
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(index_keys=400_000)], ids=["one portion", "several"])
+@pytest.mark.parametrize("matching", [Matching(), Matching(index_keys=30_000)], ids=["one portion", "several"])
 def test_copies_of_every_length_are_located_and_clean_texts_pass(spark, matching):
     items = {size: prose(size, size) for size in (5, 7, 12, 13, 20, 33, 54, 59, 300, 90)}
     leaked = [f"{prose(900 + size, size % 9)} “{item.upper()}”, {prose(800, 9)}" for size, item in items.items()]
@@ -45,6 +46,15 @@ def test_copies_of_every_length_are_located_and_clean_texts_pass(spark, matching
     assert [tuple(row.values()) for row in rows_of(found)] == [*expected, (len(texts) - 1, 20, 200_000, 200_020, 1.0)]
 
 
+@pytest.mark.parametrize("matching, scans", [(Matching(), 1), (Matching(index_keys=2**23), 3)])
+def test_thousands_of_items_share_a_scan_of_the_corpus(spark, monkeypatch, matching, scans):
+    searches = []
+    monkeypatch.setattr(decontamination, "checkpoint", lambda frame: searches.append(frame) or frame)
+    items = [prose(seed, 15 + seed % 45) for seed in range(3000)]
+    found = find_leaks(documents(spark, items[::100]), benchmark(spark, enumerate(items)), matching)
+    assert [row["item_id"] for row in rows_of(found)] == list(range(0, 3000, 100)) and len(searches) == scans
+
+
 def test_most_copies_with_a_changed_word_are_found(spark):
     items = [prose(seed, 36 + seed % 24) for seed in range(100)]
     texts = [f"{prose(500 + seed, 30)} {edited(item, seed, 1)} {prose(700, 30)}" for seed, item in enumerate(items)]
