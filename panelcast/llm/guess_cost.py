@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
+from array import array
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
+from itertools import groupby, pairwise
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 # Widely used passwords and the words that placeholders are made of, likeliest first.
@@ -60,23 +63,30 @@ def guess_bits(segments: list[Segment]) -> float:
 
 def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """The segmentation of least cost, in time linear in the value. ``ranks`` numbers the known words from 1."""
-    ending_at = defaultdict(list)
-    for segment in pattern_segments(value, ranks):
-        ending_at[segment.end].append(segment)
+    # For the first i characters: their least cost, and the start and kind of the segment that ends them.
+    size = len(value) + 1
+    costs, starts, kinds = array("d", [inf]) * size, array("i", [0]) * size, [""] * size
+    costs[0] = 0.0
 
-    # costs[i] is the least cost of the first i characters, and ``brute`` the best brute force span up to there.
-    costs, lasts, brute = [0.0], [None], Segment("brute", 0, 0, inf)
+    def offer(kind: str, start: int, end: int, bits: float) -> None:
+        if (cost := costs[start] + bits + SEGMENT_BITS) < costs[end]:
+            costs[end], starts[end], kinds[end] = cost, start, kind
+
+    patterns = pattern_segments(value, ranks)
+    pattern, brute_start, brute_bits = next(patterns, None), 0, 0.0
     for at, character in enumerate(value):
-        start, bits = (brute.start, brute.bits) if costs[brute.start] + brute.bits <= costs[at] else (at, 0.0)
-        brute = Segment("brute", start, at + 1, bits + character_bits(character))
-        last = min([brute, *ending_at.pop(at + 1, ())], key=lambda segment: costs[segment.start] + segment.bits)
-        costs.append(costs[last.start] + last.bits + SEGMENT_BITS)
-        lasts.append(last)
+        while pattern and pattern.start == at:
+            offer(*pattern)
+            pattern = next(patterns, None)
+        if costs[at] < costs[brute_start] + brute_bits:
+            brute_start, brute_bits = at, 0.0
+        brute_bits += character_bits(character)
+        offer("brute", brute_start, at + 1, brute_bits)
 
     segments, end = [], len(value)
     while end:
-        segments.append(lasts[end])
-        end = lasts[end].start
+        segments.append(Segment(kinds[end], starts[end], end, costs[end] - costs[starts[end]] - SEGMENT_BITS))
+        end = starts[end]
     return segments[::-1]
 
 
@@ -86,8 +96,16 @@ def character_bits(character: str) -> float:
 
 
 def pattern_segments(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every word and date in the value, and every longest repeat and keyboard walk."""
-    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
+    """Every word and date in the value, and every longest repeat and keyboard walk, one by one in order of start."""
+
+    @lru_cache(maxsize=4096)
+    def unit_bits(unit: str) -> float:
+        return guess_bits(cheapest_segments(unit, ranks))
+
+    periods = range(1, min(LONGEST_REPEATED_UNIT, len(value) // 2) + 1)
+    repeats = (_repeats(value, period, unit_bits) for period in periods)
+    dates = (_dates(value, pattern, guesses) for pattern, guesses in _DATE_GUESSES.items())
+    return heapq.merge(_words(value, ranks), *dates, *repeats, _walks(value), key=attrgetter("start"))
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
@@ -99,25 +117,26 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
                 yield Segment("word", start, end, log2(rank) + min(next(changes), next(changes) + 1))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, guesses in _DATE_GUESSES.items():
-        yield from (Segment("date", *match.span(1), log2(guesses)) for match in pattern.finditer(value))
+def _dates(value: str, pattern: re.Pattern, guesses: int) -> Iterator[Segment]:
+    return (Segment("date", *match.span(1), log2(guesses)) for match in pattern.finditer(value))
+
+
+def _repeats(value: str, period: int, unit_bits: Callable[[str], float]) -> Iterator[Segment]:
+    for start, length in _true_runs(map(str.__eq__, value, value[period:])):
+        if (times := length // period + 1) > 1:
+            bits = unit_bits(value[start : start + period]) + log2(times)
+            yield Segment("repeat", start, start + times * period, bits)
 
 
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    for period in range(1, min(LONGEST_REPEATED_UNIT, len(value) // 2) + 1):
-        for start, length in _true_runs(map(str.__eq__, value, value[period:])):
-            if (times := length // period + 1) > 1:
-                unit = guess_bits(cheapest_segments(value[start : start + period], ranks))
-                yield Segment("repeat", start, start + times * period, unit + log2(times))
+def _key_steps(keys: str) -> Iterator[tuple[float, float]]:
+    places = (_KEYS.get(key, (inf, inf)) for key in keys)
+    return ((to[0] - at[0], to[1] - at[1]) for at, to in pairwise(places))
 
 
 def _walks(value: str) -> Iterator[Segment]:
-    places = [_KEYS.get(character, (inf, inf)) for character in value]
-    steps = [(to[0] - at[0], to[1] - at[1]) for at, to in pairwise(places)]
-    for start, length in _true_runs(step in _KEY_STEPS for step in steps):
+    for start, length in _true_runs(step in _KEY_STEPS for step in _key_steps(value)):
         if length > 1:
-            directions = len(list(groupby(steps[start : start + length])))
+            directions = sum(1 for _ in groupby(_key_steps(value[start : start + length + 1])))
             shifts = sum(any(key in row for row in SHIFTED_KEY_ROWS) for key in value[start : start + length + 1])
             bits = log2(len(_KEYS) / 2 * length) + directions * log2(len(_KEY_STEPS)) + min(shifts, length + 2 - shifts)
             yield Segment("walk", start, start + length + 1, bits)

@@ -1,5 +1,7 @@
 """Every password, token and key here is made up for the tests."""
 
+import random
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -46,6 +48,17 @@ def test_no_segmentation_is_cheaper(parts):
     assert guess_bits(segments) == pytest.approx(least(0))
 
 
+@pytest.mark.parametrize("value", [random.Random(0).randbytes(10_000).hex(), "a" * 20_000], ids=["dump", "one letter"])
+def test_a_long_value_takes_little_memory_per_character(value):
+    tracemalloc.start()
+    try:
+        segments = cheapest_segments(value, RANKS)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert segments[-1].end == len(value) and peak < 80 * len(value)
+
+
 def test_findings(spark):
     long = prose(1, 200_000)
     cases = {
