@@ -4,6 +4,9 @@ Equal vectors go on as one, with a weight. Filters are named by the smallest id
 filters that hold the same few vectors become one group. Vectors within half the linking angle of a group's
 first vector form a *ball*: by the triangle inequality all its members are linked, and its links are counted
 without being listed. Only members of different balls are compared, in tiles of bounded size.
+
+Vectors are the bulk of the data. They travel in their stored precision, and only to where a cosine is taken.
+All other steps work on ids and 128-bit digests.
 """
 
 from __future__ import annotations
@@ -19,15 +22,18 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import held_back
 from panelcast.functions.sql import double, quoted
-from panelcast.llm.batches import list_array, offsets_of, struct_array, with_streamed_results
+from panelcast.llm.batches import list_array, offsets_of, struct_array, with_results, with_streamed_results
 from panelcast.llm.cap_filters import CapFilters
 from panelcast.llm.components import LINKS, connected_components, spanning_links
 from panelcast.llm.lineage import finish_step
 from panelcast.llm.tables import EMBEDDING, VEC_ID
 from panelcast.llm.tiles import Tile, compare_in_tiles, intersection_sizes, probing_outside_largest_class
+from panelcast.operators.staging import stage
 
 _COMPONENTS_AT_ONCE = 2**15
 _ROUNDING_MARGIN = 1e-12
+_DIGEST = "struct(size(vector) AS length, xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)"
+_IS_USABLE = "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
 
 
 def embedding_classes(
@@ -47,34 +53,37 @@ def embedding_classes(
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links with
     nothing, and vectors of different lengths never link. Rows that repeat an id are one vector, the
-    greatest usable one. Other columns are ignored, and an empty table gives an empty result.
+    usable one with the greatest digest. Other columns are ignored, and an empty table gives an empty result.
     """
     given = embeddings.selectExpr(f"bigint({quoted(id_column)}) AS id", f"{quoted(vector_column)} AS vector")
-    is_usable = "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
-    vectors = finish_step(given.groupBy("id").agg(F.expr(f"max(IF({is_usable}, vector, NULL)) AS vector")))
-    usable = vectors.where("vector IS NOT NULL")
-    distinct = finish_step(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
+    digests = finish_step(given.groupBy("id").agg(F.expr(f"max(IF({_IS_USABLE}, {_DIGEST}, NULL)) AS digest")))
+    usable = digests.where("digest IS NOT NULL")
+    distinct = finish_step(usable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("weight")))
 
     # A vector whose length no other has cannot link, and does not widen the filters.
-    lengths = distinct.groupBy(F.size("vector").alias("length")).count()
+    lengths = distinct.groupBy(F.col("digest.length").alias("length")).count()
     dimension, count = lengths.selectExpr("max(IF(count > 1, length, 1))", "sum(count)").first()
-    filters = CapFilters.design(dimension or 1, count or 0, cosine, miss_rate, seed)
-    decode, fields = partial(_decode, filters), "unit array<double>, filters array<long>"
-    decoded = with_streamed_results(distinct, decode, fields, F.col("vector"), size=_COMPONENTS_AT_ONCE)
-    nodes = _in_groups_and_balls(finish_step(decoded.drop("vector")), cosine)
-
-    members = nodes.selectExpr("*", "explode(groups) AS group", f"1 / {block_vectors} AS load")
-    tiles = compare_in_tiles(probing_outside_largest_class(members), partial(_link, cosine), f"{LINKS}, found long")
-    between_balls = finish_step(tiles)
+    decode = partial(_decode, CapFilters.design(dimension or 1, count or 0, cosine, miss_rate, seed))
+    vectors = given.groupBy(F.expr(f"{_DIGEST} AS digest")).agg(F.first("vector").alias("vector"))
+    vectors = vectors.join(distinct, "digest").drop("digest")
+    decoded = with_streamed_results(vectors, decode, "filters array<long>", F.col("vector"), size=_COMPONENTS_AT_ONCE)
+    candidates = _sharing_a_filter(finish_step(decoded))
+    nodes = _in_groups_and_balls(candidates, cosine)
+
+    between_balls = _links_between_balls(nodes, candidates.select("id", "vector"), cosine, block_vectors)
     components = connected_components(between_balls.drop("found").union(nodes.select("id", "label")))
     balls = finish_step(nodes.groupBy("label").agg(F.sum("weight").alias("in_ball")))
     classes = finish_step(
-        distinct.join(nodes.select("id", "label").join(balls, "label"), "id")
+        distinct.join(nodes.select("id", "label").join(balls, "label"), "id", "left")
         .join(between_balls.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")
         .join(components, "id", "left")
-        .selectExpr("vector", "in_ball - 1 + coalesce(found, 0) AS links", "coalesce(component, id) AS component")
+        .selectExpr(
+            "digest",
+            "coalesce(in_ball, weight) - 1 + coalesce(found, 0) AS links",
+            "coalesce(component, id) AS component",
+        )
     )
-    rows = usable.join(classes, "vector").unionByName(vectors.where("vector IS NULL"), allowMissingColumns=True)
+    rows = usable.join(classes, "digest").unionByName(digests.where("digest IS NULL"), allowMissingColumns=True)
     return rows.selectExpr(
         f"id AS {quoted(id_column)}",
         "coalesce(links, 0) AS n_links",
@@ -83,55 +92,81 @@ def embedding_classes(
     )
 
 
+def _unit_values(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of all vectors, each scaled to length 1 in double precision, and how many each has."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(np.float64)
+    starts = offsets_of(lengths)[:-1]
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+    return values, lengths
+
+
 def _decode(filters: CapFilters, parts: Iterator[list[pa.Array]]) -> Iterator[pa.StructArray]:
-    """Each vector scaled to length 1, and the filters that pass it. Their last bits are its number of components."""
+    """The filters that pass each vector. Their last bits are its number of components."""
 
     def results(vectors: pa.ListArray) -> pa.StructArray:
-        lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(np.float64)
-        offsets, dimension = offsets_of(lengths), len(filters.rotation)
-        values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), lengths)
-        values /= np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), lengths)
+        (values, lengths), dimension = _unit_values(vectors), len(filters.rotation)
         padded, fits = np.zeros((len(vectors), dimension)), lengths <= dimension
         padded[np.arange(dimension) < (lengths * fits)[:, None]] = values[np.repeat(fits, lengths)]
         rows, passed = filters.passed(padded)
         passed = passed << dimension.bit_length() | lengths[rows]
-        lists = list_array(passed, offsets_of(np.bincount(rows, minlength=len(vectors))))
-        return struct_array(unit=list_array(values, offsets), filters=lists)
+        return struct_array(filters=list_array(passed, offsets_of(np.bincount(rows, minlength=len(vectors)))))
 
     return held_back(results(vectors) for (vectors,) in parts)
 
 
-def _in_groups_and_balls(decoded: DataFrame, cosine: float) -> DataFrame:
-    """The vectors with the ``groups`` in which they may have links, and with their ball as ``label``.
+def _sharing_a_filter(decoded: DataFrame) -> DataFrame:
+    """The vectors that share a filter, with the groups that they ``met``, and those met in ``crowded`` filters.
+
+    A filter is crowded if it passes more than two vectors. Any other is known by its smallest and greatest id.
+    """
+    postings = decoded.selectExpr("id", "explode(filters) AS filter")
+    lists = postings.groupBy("filter").agg(*map(F.expr, ("min(id) AS group", "max(id) AS last", "count(1) AS count")))
+    shared = finish_step(lists.where("count > 1"))
+    crowded = stage(shared.where("count > 2").select("filter", "group"))
+    in_crowds = postings.join(crowded.for_join(), "filter").selectExpr("id", "group", "group AS crowd")
+    in_twos = shared.where("count = 2").selectExpr("explode(array(group, last)) AS id", "group", "NULL AS crowd")
+    meetings = in_crowds.union(in_twos).groupBy("id")
+    meetings = stage(meetings.agg(F.collect_set("group").alias("met"), F.collect_set("crowd").alias("crowded")))
+    return finish_step(decoded.drop("filters").join(meetings.for_join(), "id"))
+
+
+def _in_groups_and_balls(candidates: DataFrame, cosine: float) -> DataFrame:
+    """The ids and weights, with the ``groups`` in which they may have links, and with their ball as ``label``.
 
     Each vector is first compared with its groups' first vectors. If it is far from one and met it only in filters
     that pass no third vector, the meeting was chance and is settled without a tile.
     """
-    postings = decoded.selectExpr("id", "explode(filters) AS filter")
-    lists = postings.groupBy("filter").agg(F.min("id").alias("group"), F.count("*").alias("count"))
-    shared = postings.join(finish_step(lists.where("count > 1")), "filter")
-    meetings = finish_step(shared.groupBy("id", "group").agg(F.expr("max(count) > 2 AS has_company")))
+    centres = candidates.where("array_contains(met, id)").selectExpr("id AS group", "vector AS centre")
+    pairs = candidates.selectExpr("id", "vector", "explode(array_remove(met, id)) AS group").join(centres, "group")
+    pairs = with_results(pairs, _cosines, "cosine double", F.col("vector"), F.col("centre"), size=_COMPONENTS_AT_ONCE)
 
     whole_angle, half_angle = double(cosine - _ROUNDING_MARGIN), double(math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN)
-    placed = (
-        meetings.join(decoded.select("id", "unit"), "id")
-        .join(decoded.selectExpr("id AS group", "unit AS centre"), "group")
-        .selectExpr("*", "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, term) -> sum + term) AS cosine")
-        .groupBy("id")
-        .agg(
-            F.expr(f"collect_list(IF(has_company OR cosine >= {whole_angle}, group, NULL)) AS groups"),
-            F.expr(f"min(IF(cosine >= {half_angle}, group, NULL)) AS label"),
-        )
-    )
-    nodes = decoded.drop("filters").join(placed, "id", "left")
-    return finish_step(nodes.withColumn("label", F.coalesce("label", "id")))
+    label = F.expr(f"min(IF(cosine >= {half_angle}, group, NULL)) AS label")
+    placed = pairs.where(f"cosine >= {whole_angle}").groupBy("id").agg(F.collect_list("group").alias("close"), label)
+    nodes = candidates.drop("vector").join(placed, "id", "left")
+    groups = "filter(met, one -> one = id OR array_contains(crowded, one) OR array_contains(close, one)) AS groups"
+    return finish_step(nodes.selectExpr("id", "weight", groups, "coalesce(label, id) AS label"))
+
+
+def _cosines(vectors: pa.ListArray, others: pa.ListArray) -> pa.StructArray:
+    (values, lengths), (other_values, _) = _unit_values(vectors), _unit_values(others)
+    return struct_array(cosine=np.add.reduceat(values * other_values, offsets_of(lengths)[:-1]))
+
+
+def _links_between_balls(nodes: DataFrame, vectors: DataFrame, cosine: float, block_vectors: int) -> DataFrame:
+    """What ``_link`` finds in the groups that hold several balls. Only their members are given their vectors."""
+    members = nodes.selectExpr("*", "explode(groups) AS group", f"1 / {block_vectors} AS load")
+    unsettled = stage(probing_outside_largest_class(members))
+    with_vectors = finish_step(vectors.join(unsettled.for_join(), "id"))
+    return finish_step(compare_in_tiles(with_vectors, partial(_link, cosine), f"{LINKS}, found long"))
 
 
 def _link(cosine: float, tile: Tile) -> pa.Table:
     """Links that span a tile's close pairs, and each vector's count of them. A pair counts in its first group only."""
     members = tile.members.combine_chunks()
     ids, weights, group = members["id"].to_numpy(), members["weight"].to_numpy(), members["group"][0].as_py()
-    units = members["unit"].chunk(0).flatten().to_numpy().reshape(len(ids), -1)
+    units = _unit_values(members["vector"].chunk(0))[0].reshape(len(ids), -1)
     rows, columns = np.nonzero(tile.wanted & (units[tile.left] @ units[tile.right].T >= cosine))
     pairs = np.stack([tile.left[rows], tile.right[columns]])
 

@@ -49,7 +49,9 @@ def test_the_miss_rate_is_met_with_few_filters_per_vector():
     assert len({row for row, _ in shared}) >= 4997 and len(passed) < 80 * 5000
 
 
-def test_links_and_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("limits", ["spark", "as_if_huge"], ids=["broadcast", "shuffled"])
+def test_links_and_classes_equal_brute_force(spark, limits, request):
+    request.getfixturevalue(limits)
     generator = np.random.default_rng(2)
     loose = unit(generator.standard_normal((120, 32)))
     around = [turned(loose[:1].repeat(25, axis=0), cosine, generator) for cosine in (0.999, 0.985, 0.97, 0.94)]
@@ -68,3 +70,9 @@ def test_odd_vectors(spark):
         *((node, 0, node, True) for node in range(len(unusable))),
         *[(20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True), (23, 0, 23, True), (None, 0, None, True)],
     ]
+
+
+def test_a_null_component_does_not_make_a_copy_of_the_vector_without_it(spark):
+    rows = enumerate([[None, 1.0, 2.0], [1.0, 2.0], [1.0, None, 2.0], [1.0, 2.0], [-0.0, 3.0], [0.0, 3.0]])
+    expected = [(0, 0, 0), (1, 1, 1), (2, 0, 2), (3, 1, 1), (4, 1, 4), (5, 1, 4)]
+    assert [row[:3] for row in classes(spark, rows)] == expected
