@@ -19,6 +19,8 @@ from panelcast.session import broadcast_limit, group_limit, shared_folder
 # A table of up to this many times the group limit in rows is small enough for a single task.
 GROUPS_PER_TASK = 2
 
+_ARRAYS_OF_NUMBERS = ("array<int>", "array<bigint>", "array<float>", "array<double>")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -107,6 +109,8 @@ def _variable_bytes(frame: DataFrame) -> list[str]:
     for name, kind in frame.dtypes:
         if kind.startswith(("string", "binary")):
             terms.append(f"coalesce(octet_length({quoted(name)}) + 8, 0)")
+        elif kind in _ARRAYS_OF_NUMBERS:
+            terms.append(f"coalesce(9L * size({quoted(name)}) + 16, 0)")
         elif kind.startswith(("array", "map", "struct")):
             terms.append(f"coalesce(8 * octet_length(string({quoted(name)})), 0)")
     return terms

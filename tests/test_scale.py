@@ -119,3 +119,8 @@ def test_a_batch_names_few_narrow_ranges_of_ids_and_they_reach_the_scan(spark, t
     scattered = spark.range(10 * MOST_RANGES).selectExpr("xxhash64(id) AS id")
     assert scattered.where(in_ranges_of(scattered, "id")).count() == 10 * MOST_RANGES
     assert nearby.where(in_ranges_of(spark.range(0), "id")).isEmpty()
+
+
+def test_an_array_of_numbers_is_measured_by_its_length(spark):
+    vectors = spark.range(10).selectExpr("id", "IF(id > 0, array_repeat(1 / 3, 1000), NULL) AS vector")
+    assert 9 * 8000 < stage(vectors).size < 9 * 10_000
