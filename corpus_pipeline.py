@@ -6,6 +6,9 @@ the last return the columns that they were given, extra ones included. An empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from panelcast.llm.language_id import LanguageModel, keep_identified
 from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.secret_scan import SecretScanner, corpus_ranks
 from panelcast.llm.tables import N_CHARS, TEXT, on_all_cores, read_table
-from panelcast.session import run_folder
-from panelcast.sources.store import VersionedTable
+from panelcast.session import build_session, run_folder
+from panelcast.sources.store import VersionedTable, read_json, write_json
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +60,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's table.
 
     Each stage's result is stored as Parquet under ``output_dir``, by default a new folder within the
-    shared one, and read from there by the next.
+    shared one, and read from there by the next. With ``resume``, the latest run in that folder goes on
+    after the stages that it has stored. Its input must not have changed since.
     """
     output_dir, docs = output_dir or run_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    number = _run_number(VersionedTable(spark, f"{output_dir}/runs"), sf_dir, resume)
     for name, stage in STAGES:
-        docs = VersionedTable(spark, f"{output_dir}/{name}").write(stage(spark, docs, sf_dir))
+        table = VersionedTable(spark, f"{output_dir}/{name}")
+        docs = table.latest() if table.has(number) else table.write(stage(spark, docs, sf_dir), number)
     return docs
+
+
+def _run_number(runs: VersionedTable, data_dir: str, resume: bool) -> int:
+    """The version under which all stages of a run are stored, so that no run continues from another's results."""
+    if not (resume and runs.versions()):
+        runs.commit(lambda folder: write_json(runs.spark, f"{folder}/data_dir.json", data_dir))
+    elif (earlier := read_json(runs.spark, f"{runs.latest_folder()}/data_dir.json")) != data_dir:
+        raise ValueError(f"The run to resume read {earlier}, not {data_dir}")
+    return runs.versions()[-1][0]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("--output", required=True, metavar="DIR", help="where each stage's result is stored")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that the latest run has stored")
+    parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    options = parser.parse_args(arguments)
+    run(build_session(options.master), options.data_dir, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()
