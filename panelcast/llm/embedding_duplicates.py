@@ -28,6 +28,7 @@ from panelcast.llm.components import LINKS, connected_components, spanning_links
 from panelcast.llm.lineage import finish_step
 from panelcast.llm.tables import EMBEDDING, VEC_ID
 from panelcast.llm.tiles import Tile, compare_in_tiles, intersection_sizes, probing_outside_largest_class
+from panelcast.operators.joins import join_staged
 from panelcast.operators.staging import stage
 
 _COMPONENTS_AT_ONCE = 2**15
@@ -135,10 +136,12 @@ def _in_groups_and_balls(candidates: DataFrame, cosine: float) -> DataFrame:
     """The ids and weights, with the ``groups`` in which they may have links, and with their ball as ``label``.
 
     Each vector is first compared with its groups' first vectors. If it is far from one and met it only in filters
-    that pass no third vector, the meeting was chance and is settled without a tile.
+    that pass no third vector, the meeting was chance and is settled without a tile. A large group's comparisons
+    are spread over several tasks.
     """
-    centres = candidates.where("array_contains(met, id)").selectExpr("id AS group", "vector AS centre")
-    pairs = candidates.selectExpr("id", "vector", "explode(array_remove(met, id)) AS group").join(centres, "group")
+    centres = stage(candidates.where("array_contains(met, id)").selectExpr("id AS group", "vector AS centre"))
+    others = candidates.selectExpr("id", "vector", "explode(array_remove(met, id)) AS group")
+    pairs = join_staged(others, centres, ["group"], "inner")
     pairs = with_results(pairs, _cosines, "cosine double", F.col("vector"), F.col("centre"), size=_COMPONENTS_AT_ONCE)
 
     whole_angle, half_angle = double(cosine - _ROUNDING_MARGIN), double(math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN)
