@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import Batches
+from panelcast.operators.joins import join_staged
 from panelcast.operators.staging import checkpoint, stage
 
 LINKS = "id long, other long"
@@ -20,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor. Once the remaining links are measured to fit a task, one task finishes them.
     """
     labelled = _labels(links, step=0)
-    smallest = checkpoint(labelled.groupBy("label").agg(F.min("id").alias("component")))
-    return labelled.join(smallest, "label").select("id", "component")
+    smallest = stage(labelled.groupBy("label").agg(F.min("id").alias("component")))
+    return join_staged(labelled, smallest, ["label"], "inner").select("id", "component")
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:

@@ -73,9 +73,9 @@ def embedding_classes(
 
     between_balls = _links_between_balls(nodes, candidates.select("id", "vector"), cosine, block_vectors)
     components = connected_components(between_balls.drop("found").union(nodes.select("id", "label")))
-    balls = finish_step(nodes.groupBy("label").agg(F.sum("weight").alias("in_ball")))
-    classes = finish_step(
-        distinct.join(nodes.select("id", "label").join(balls, "label"), "id", "left")
+    balls = stage(nodes.groupBy("label").agg(F.sum("weight").alias("in_ball")).where("in_ball > 1"))
+    linked = stage(
+        distinct.join(join_staged(nodes.select("id", "label"), balls, ["label"], "inner"), "id", "left")
         .join(between_balls.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")
         .join(components, "id", "left")
         .selectExpr(
@@ -83,9 +83,9 @@ def embedding_classes(
             "coalesce(in_ball, weight) - 1 + coalesce(found, 0) AS links",
             "coalesce(component, id) AS component",
         )
+        .where("links > 0")
     )
-    rows = usable.join(classes, "digest").unionByName(digests.where("digest IS NULL"), allowMissingColumns=True)
-    return rows.selectExpr(
+    return join_staged(digests, linked, ["digest"]).selectExpr(
         f"id AS {quoted(id_column)}",
         "coalesce(links, 0) AS n_links",
         "coalesce(component, id) AS component_id",
