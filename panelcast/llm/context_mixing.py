@@ -1,21 +1,25 @@
 """A bitwise language model by online logistic context mixing (Mahoney 2005).
 
-Several predictors each hash the last few bytes and the bits so far, and give the odds of the next bit
+Several predictors each see the last few bytes and the bits so far, and give the odds of the next bit
 from what followed that context in the whole training corpus. A mixer sums their log odds with weights
 that a gate selects, by the bit's place in its byte and by whether the byte opens a word. An adaptive
 probability map then refines the mixed odds. Weights and map start afresh with every text and learn from
 it while it is scored, always after a block has been paid for, so the result is a true probability and
 depends on no other text.
 
+Counts are keyed by the context's own bytes, so no two contexts share any, and the model grows with the
+corpus. A context has one *node* for the first half of the next byte, and one for the second half after
+each first half that occurred. A node holds the log odds of a 1 at the 15 forks that lead to a half byte.
+
 Texts are read as their words, with A to Z in lower case, joined by one space and followed by an end byte.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,21 +27,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from panelcast.functions.arrays import Batches
-from panelcast.llm.batches import as_text, binary_array, bytes_of, run_starts, struct_array, value_slices, with_results
+from pyspark.sql import functions as F
+
+from panelcast.functions.arrays import Batches, held_back, map_batches
+from panelcast.llm.batches import (
+    as_text,
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    run_starts,
+    struct_array,
+    unused_name,
+    value_slices,
+    with_results,
+    with_streamed_results,
+)
+from panelcast.llm.lineage import finish_step
 from panelcast.llm.tables import TEXT
-from panelcast.llm.words import GOLDEN, SPACE
-
-
-class Context(NamedTuple):
-    """What one predictor sees: the last ``order`` bytes, from 1 to 7, hashed to a slot number of so many ``bits``."""
+from panelcast.llm.words import SPACE, scramble
+from panelcast.session import broadcast_limit
 
-    order: int
-    bits: int
-
-
-CONTEXTS = (Context(2, 14), Context(3, 16), Context(5, 17))
+# How many of the last bytes each predictor sees, from 1 to 7.
+ORDERS = (2, 3, 5)
 
 # Never part of UTF-8.
 END_BYTE = b"\xff"
@@ -53,85 +65,154 @@ _TEXTS_AT_ONCE = 40
 _COUNTED_BYTES = 2 * 2**20
 _SORTED_BYTES = 16 * 2**20
 _PRIOR_COUNT = 0.4
-_SHARD_CELLS = 2**12
-_CELL_COUNT = np.dtype([("cell", "<u2"), ("count", "<i8")])
+# The counts that a task gathers before it sums them.
+_HELD_COUNTS = 2**22
+_GRAM_COUNT = np.dtype([("gram", "<u8"), ("count", "<i8")])
+
+_FORKS = 15
+_NODE_BYTES = 8 + _FORKS
+# For each half byte, the forks on the way to it, and the sign of the bit that it takes at each.
+_PATHS = (16 + np.arange(16)[:, None] >> np.arange(4, 0, -1)) - 1
+_SIGNS = (2 * (np.arange(16)[:, None] >> np.arange(3, -1, -1) & 1) - 1).astype(np.int8)
+
+_Counts = tuple[np.ndarray, np.ndarray]
+
+
+class Nodes(NamedTuple):
+    """Some nodes of a model, in the order of their keys."""
+
+    keys: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def of(cls, keys: pa.Array | pa.ChunkedArray, odds: pa.Array | pa.ChunkedArray) -> Nodes:
+        keys, firsts = np.unique(keys.to_numpy(), return_index=True)
+        return cls(keys, bytes_of(odds)[0].view(np.int8).reshape(-1, _FORKS)[firsts])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the keys that are here, and of their nodes."""
+        places = np.searchsorted(self.keys, keys)
+        found = np.flatnonzero(self.keys.take(places, mode="clip") == keys) if len(self.keys) else places[:0]
+        return found, places[found]
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. Its size is fixed by the contexts' bits, whatever the corpus.
+    """A trained model, with room for every context of its corpus.
 
     Attributes:
-        odds: For each context slot and half byte, the log odds of that half byte's four bits, a byte each.
+        table: The ``key``, ``count`` and ``odds`` of every node. It stays distributed.
+        nodes: The number of its rows.
+        frequent: The part of the table that is sent to every task: all of it, if that fits a broadcast.
         start_weight: The sum of the predictors' weights at the start of a text, shared out by their order.
         mixer_rate: The step size of the weights.
         map_rate: The step size of the probability map.
     """
 
-    contexts: Sequence[Context]
-    odds: np.ndarray
+    orders: Sequence[int]
+    table: DataFrame
+    nodes: int
+    frequent: Nodes
     start_weight: float = 1.1
     mixer_rate: float = 0.002
     map_rate: float = 0.0002
 
     @classmethod
-    def fit(cls, docs: DataFrame, contexts: Sequence[Context] = CONTEXTS, text_column: str = TEXT) -> ContextMixer:
+    def fit(cls, docs: DataFrame, orders: Sequence[int] = ORDERS, text_column: str = TEXT) -> ContextMixer:
         """Count what follows each context in all texts; a null text is empty. Without texts all odds are even.
 
-        Every task counts its own texts, and the counts are summed in many shards of the table.
+        Every task counts its own texts, and the counts are summed in many shards of the table. The broadcast
+        limit decides where a node is looked up, and never changes a score.
         """
-        shards = -(-_table_starts(contexts)[-1] // _SHARD_CELLS)
-
-        def count(batches: Batches) -> Batches:
-            counts = np.zeros(shards * _SHARD_CELLS, np.int64)
-            for texts in (batch[0][part] for batch in batches for part in value_slices(batch[0], _COUNTED_BYTES)):
-                grams, times = _distinct_grams(_normalised(texts), max(context.order for context in contexts))
-                for cells in _cells(grams, contexts):
-                    np.add.at(counts, cells, times)
-            cells = np.flatnonzero(counts)
-            records = np.empty(len(cells), _CELL_COUNT)
-            records["cell"], records["count"] = cells % _SHARD_CELLS, counts[cells]
-            firsts = np.flatnonzero(run_starts(cells // _SHARD_CELLS))
-            packed = binary_array(records, np.append(firsts, len(cells)))
-            yield pa.record_batch({"shard": cells[firsts] // _SHARD_CELLS, "counts": packed})
-
-        counted = docs.select(as_text(text_column)).mapInArrow(count, "shard long, counts binary")
-        summed = counted.groupBy("shard").applyInArrow(_shard_odds, "shard long, odds binary").toArrow()
-        odds = np.zeros((shards, _SHARD_CELLS), np.uint32)
-        odds[summed["shard"].to_numpy()] = bytes_of(summed["odds"])[0].view(np.uint32).reshape(-1, _SHARD_CELLS)
-        return cls(contexts, odds.ravel())
+        if not orders or not all(1 <= order <= _HISTORY for order in orders):
+            raise ValueError(f"A model needs predictors that each see 1 to {_HISTORY} bytes")
+        shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = partial(_count, sorted(set(orders), reverse=True), shards)
+        counted = map_batches(docs.select(as_text(text_column)), count, "order long, shard long, counts binary")
+        summed = counted.groupBy("order", "shard").applyInArrow(_shard_nodes, "key long, count long, odds binary")
+        table = finish_step(summed)
+        # Nodes with about the same count are sent together or not at all.
+        level = F.floor(8 * F.log2("count"))
+        levels = sorted(table.groupBy(level).count().collect(), reverse=True)
+        nodes = offsets_of([size for _, size in levels])
+        fitting = np.count_nonzero(nodes[1:] * _NODE_BYTES <= broadcast_limit(docs.sparkSession))
+        frequent = table if fitting == len(levels) else table.where(level > levels[fitting][0])
+        return cls(orders, table, int(nodes[-1]), Nodes.of(*frequent.select("key", "odds").toArrow().columns))
 
     def score(self, docs: DataFrame, text_column: str = TEXT) -> DataFrame:
         """The rows with ``score``, the log10 probability of the whole text, and its ``bits_per_byte``.
 
+        Frequent nodes are looked up in place. If there are others, each text is joined to those that it needs.
         A null text is empty, and an empty one is scored on its end byte. Repeated rows get equal results.
         Other columns stay, unless they are named like a new one. An empty table gives an empty result.
         """
-        fields = "score double, bits_per_byte double"
-        return with_results(docs, self._score, fields, as_text(text_column), size=_SORTED_BYTES)
-
-    def _score(self, texts: pa.Array) -> pa.StructArray:
-        texts = _normalised(texts)
-        nats = np.empty(len(texts))
-        for chosen, blocks in _in_lockstep(texts):
-            nats[chosen] = self._code_lengths(len(chosen), blocks)
-        sizes = pc.binary_length(texts).to_numpy() - _HISTORY
+        scorer = _Scorer(self.orders, self.frequent, self.start_weight, self.mixer_rate, self.map_rate)
+        fields, text = "score double, bits_per_byte double", as_text(text_column)
+        if len(self.frequent.keys) == self.nodes:
+            return with_results(docs, scorer.score, fields, text, size=_SORTED_BYTES)
+
+        row, rare = unused_name(docs, "row"), unused_name(docs, "rare")
+        rows = finish_step(docs.withColumn(row, F.monotonically_increasing_id()))
+        texts = rows.select(F.col(row).alias("row"), text.alias("text"))
+        wanted = with_streamed_results(texts, scorer.missing_keys, "keys array<long>", F.col("text"))
+        found = wanted.select(F.col("row").alias(row), F.explode("keys").alias("key")).join(self.table, "key")
+        found = found.groupBy(row).agg(F.collect_list(F.struct("key", "odds")).alias(rare))
+        joined = rows.join(found, row, "left")
+        return with_results(joined, scorer.score, fields, text, F.col(rare), size=_SORTED_BYTES).drop(row, rare)
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that travels to the tasks."""
+
+    orders: Sequence[int]
+    frequent: Nodes
+    start_weight: float
+    mixer_rate: float
+    map_rate: float
+
+    def missing_keys(self, parts: Iterator[list[pa.Array]]) -> Iterator[pa.StructArray]:
+        """For each text, the keys of the nodes that it needs beyond the frequent ones."""
+
+        def missing(texts: pa.Array) -> pa.StructArray:
+            grams, numbers, offsets = _numbered_grams(_normalised(texts), max(self.orders))
+            keys = np.column_stack([keys for keys, _ in _steps(grams, self.orders)])
+            is_missing = np.ones(keys.shape, bool)
+            for step in range(keys.shape[1]):
+                is_missing[self.frequent.find(keys[:, step])[0], step] = False
+            lacks_any, wanted = is_missing.any(axis=1), []
+            for start, end in zip(offsets, offsets[1:] - _HISTORY):
+                own = np.unique(numbers[start:end][lacks_any[numbers[start:end]]])
+                wanted.append(np.unique(keys[own][is_missing[own]]))
+            return struct_array(keys=list_array(np.concatenate(wanted), offsets_of(list(map(len, wanted)))))
+
+        return held_back(missing(texts) for (texts,) in parts)
+
+    def score(self, texts: pa.Array, rare: pa.ListArray | None = None) -> pa.StructArray:
+        known = [self.frequent] if rare is None else [self.frequent, Nodes.of(*rare.flatten().flatten())]
+        grams, numbers, offsets = _numbered_grams(_normalised(texts), max(self.orders))
+        odds, nats = _odds_of(grams, self.orders, known), np.empty(len(texts))
+        opens_word = grams.view(np.uint8)[_HISTORY - 1 :: 8] == SPACE
+        for chosen, blocks in _in_lockstep(numbers, offsets):
+            nats[chosen] = self._code_lengths(len(chosen), blocks, odds, opens_word)
+        sizes = np.diff(offsets) - _HISTORY
         return struct_array(score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / sizes)
 
-    def _code_lengths(self, texts: int, blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def _code_lengths(
+        self, texts: int, blocks: Iterator[tuple[np.ndarray, np.ndarray]], odds: np.ndarray, opens_word: np.ndarray
+    ) -> np.ndarray:
         """Each text's cost in nats. All log odds are those in favour of the bit that occurs.
 
         A text's weights are one matrix from (context, bit) to (gate, bit), which connects equal bits only.
         """
-        orders = np.float32([context.order for context in self.contexts])
+        orders = np.float32(self.orders)
         connected = np.tile(np.eye(8, dtype=np.float32), (len(orders), 2))
         weights = np.tile(connected * np.repeat(self.start_weight * orders / orders.sum(), 8)[:, None], (texts, 1, 1))
         slopes, nats = np.tile(np.eye(len(KNOTS), dtype=np.float32)[-1], (texts, 1, 1)), np.zeros(texts)
-        for grams, left in blocks:
+        for numbers, left in blocks:
             active = len(left)
-            stored = np.column_stack([self.odds.take(cells) for cells in _cells(grams, self.contexts)])
-            inputs = stored.view(np.int8).reshape(active, BLOCK, -1).astype(np.float32)
-            gates = np.arange(0, 2 * len(grams), 2) + (grams.view(np.uint8)[_HISTORY - 1 :: 8] == SPACE)
+            inputs = odds.take(numbers, axis=0).reshape(active, BLOCK, -1).astype(np.float32)
+            gates = np.arange(0, 2 * len(numbers), 2) + opens_word.take(numbers)
             mixed = (inputs @ (ODDS_UNIT * weights[:active])).reshape(-1, 8).take(gates, axis=0).reshape(active, -1)
             ramps = np.empty((active, len(KNOTS), 8 * BLOCK), np.float32)
             for number, knot in enumerate(np.float32(KNOTS)):
@@ -151,20 +232,27 @@ class ContextMixer:
         return nats
 
 
-def _cells(grams: np.ndarray, contexts: Sequence[Context]) -> Iterator[np.ndarray]:
-    """For each context and half of a byte, the table cell of each gram: seven bytes, and the byte that follows them.
+def _steps(grams: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor and half of a byte, the key of each gram's node and the half byte that follows there.
 
-    A context's slot has 16 cells for the first half of the byte, and the 16 slots after it serve the second half.
+    A key is the context's bytes, and one more that tells the order and the first half, if that is known.
     """
-    before, byte = grams << 8, (grams >> 56).view(np.int64)
-    first_half, second_half = byte >> 4, byte + 16
-    for (order, bits), start in zip(contexts, _table_starts(contexts)):
-        slots = start + 16 * ((before >> 64 - 8 * order) * GOLDEN >> 64 - bits).view(np.int64)
-        yield from (slots + first_half, slots + second_half)
+    byte = grams >> 56
+    for order in orders:
+        context = _shortened(grams, order) << 8 | 17 * order
+        yield context.view(np.int64), (byte >> 4).view(np.int64)
+        yield (context + 1 + (byte >> 4)).view(np.int64), (byte & 15).view(np.int64)
 
 
-def _table_starts(contexts: Sequence[Context]) -> list[int]:
-    return list(accumulate((16 * (2**context.bits + 16) for context in contexts), initial=0))
+def _odds_of(grams: np.ndarray, orders: Sequence[int], known: Sequence[Nodes]) -> np.ndarray:
+    """For each gram, every predictor's log odds of the eight bits that occur. An unseen context gives even odds."""
+    odds = np.zeros((len(grams), 2 * len(orders)), np.uint32)
+    for step, (keys, halves) in enumerate(_steps(grams, orders)):
+        for nodes in known:
+            found, places = nodes.find(keys)
+            forks = _FORKS * places[:, None] + _PATHS.take(halves[found], axis=0)
+            odds[found, step] = (nodes.odds.take(forks) * _SIGNS.take(halves[found], axis=0)).view(np.uint32).ravel()
+    return odds.view(np.int8)
 
 
 def _normalised(texts: pa.Array) -> pa.Array:
@@ -174,26 +262,43 @@ def _normalised(texts: pa.Array) -> pa.Array:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
+    """Every seven bytes with the byte that follows them, as one number in which that byte is the highest."""
     return np.ndarray(len(data) - _HISTORY, "<u8", data, strides=(1,))
 
 
-def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different grams of the texts, without the bytes that no context sees, and how often each occurs."""
+def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
+    """The grams without the bytes that a context of this order does not see."""
+    return grams & 2**64 - 256 ** (_HISTORY - order)
+
+
+def _distinct_grams(texts: pa.Array, order: int) -> _Counts:
+    """The different shortened grams of the texts, and how often each occurs."""
     data, offsets = bytes_of(texts)
-    grams = np.delete(_grams(data) & 2**64 - 256 ** (_HISTORY - order), offsets[1:-1, None] - 1 - np.arange(_HISTORY))
+    grams = np.delete(_shortened(_grams(data), order), offsets[1:-1, None] - 1 - np.arange(_HISTORY))
     grams.sort()
     firsts = np.flatnonzero(run_starts(grams))
     return grams[firsts], np.diff(firsts, append=len(grams))
 
 
-def _in_lockstep(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator]]:
-    """Groups of texts of similar length, longest first, each with its blocks.
+def _numbered_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different shortened grams, the number of the one at each byte and in a spare block, and the texts' offsets.
 
-    A block is the next ``BLOCK`` grams of every text that has not ended, and the bytes that each has left.
+    The grams are sorted by context, so that their nodes are looked up in the order in which they are stored.
     """
     data, offsets = bytes_of(texts)
-    windows = sliding_window_view(_grams(np.append(data, np.zeros(BLOCK, np.uint8))), BLOCK)
-    sizes = np.diff(offsets) - _HISTORY
+    encoded = pc.dictionary_encode(_shortened(_grams(np.append(data, np.zeros(BLOCK, np.uint8))), order))
+    grams = encoded.dictionary.to_numpy()
+    by_context, numbers = np.argsort(grams << 8), np.empty(len(grams), np.int32)
+    numbers[by_context] = np.arange(len(grams))
+    return grams[by_context], numbers[encoded.indices.to_numpy()], offsets
+
+
+def _in_lockstep(numbers: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, Iterator]]:
+    """Groups of texts of similar length, longest first, each with its blocks.
+
+    A block is the numbers of the next ``BLOCK`` grams of every text that has not ended, and the bytes each has left.
+    """
+    windows, sizes = sliding_window_view(numbers, BLOCK), np.diff(offsets) - _HISTORY
 
     def blocks(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for done in range(0, sizes[chosen[0]], BLOCK):
@@ -204,14 +309,51 @@ def _in_lockstep(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator]]:
         yield chosen, blocks(chosen)
 
 
-def _shard_odds(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a shard's counts, and turn them into the log odds of each bit on the way to each half byte."""
-    counts = np.zeros(_SHARD_CELLS)
+def _summed(parts: Sequence[_Counts]) -> _Counts:
+    grams, counts = map(np.concatenate, zip(*parts))
+    by_gram = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(run_starts(grams := grams[by_gram]))
+    return grams[firsts], np.add.reduceat(counts[by_gram], firsts)
+
+
+def _partial_sums(parts: Iterable[_Counts]) -> Iterator[_Counts]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= _HELD_COUNTS:
+            yield _summed(held)
+            held, size = [], 0
+    if held:
+        yield _summed(held)
+
+
+def _count(orders: Sequence[int], shards: int, batches: Batches) -> Batches:
+    """The counts of each order's grams, packed by the shard of their context. The longest order comes first."""
+    slices = (batch[0][part] for batch in batches for part in value_slices(batch[0], _COUNTED_BYTES))
+    for grams, counts in _partial_sums(_distinct_grams(_normalised(texts), orders[0]) for texts in slices):
+        for order in orders:
+            grams, counts = _summed([(_shortened(grams, order), counts)])
+            shard = (scramble(grams << 8) % shards).astype(np.min_scalar_type(shards))
+            by_shard, records = np.argsort(shard, kind="stable"), np.empty(len(grams), _GRAM_COUNT)
+            records["gram"], records["count"] = grams[by_shard], counts[by_shard]
+            firsts = np.flatnonzero(run_starts(shard := shard[by_shard].astype(np.int64)))
+            packed = binary_array(records, np.append(firsts, len(grams)))
+            yield pa.record_batch({"order": np.full(len(firsts), order), "shard": shard[firsts], "counts": packed})
+
+
+def _shard_nodes(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a shard's counts, and turn them into the log odds at the forks of each node."""
+    total = []
     for batch in batches:
-        records = bytes_of(batch["counts"])[0].view(_CELL_COUNT)
-        counts += np.bincount(records["cell"], records["count"], _SHARD_CELLS)
-    odds = np.empty((_SHARD_CELLS, 4), np.int8)
-    for bit, leaves in enumerate((8, 4, 2, 1)):
-        branches = np.log(counts.reshape(-1, 2, leaves).sum(axis=2) + _PRIOR_COUNT)
-        odds[:, bit] = np.repeat(np.rint((branches - branches[:, ::-1]) / ODDS_UNIT).clip(-127, 127), leaves)
-    yield pa.record_batch({"shard": [key[0].as_py()], "odds": [odds.tobytes()]})
+        records = bytes_of(batch["counts"])[0].view(_GRAM_COUNT)
+        total = [_summed([*total, (records["gram"], records["count"])])]
+    ((grams, times),) = total
+    for keys, halves in _steps(grams, [key[0].as_py()]):
+        keys, nodes = np.unique(keys, return_inverse=True)
+        counts, forks = np.bincount(16 * nodes + halves, times, 16 * len(keys)).reshape(-1, 16), []
+        for leaves in (8, 4, 2, 1):
+            branches = np.log(counts.reshape(len(keys), -1, 2, leaves).sum(axis=3) + _PRIOR_COUNT)
+            forks.append(np.rint((branches[..., 1] - branches[..., 0]) / ODDS_UNIT).clip(-127, 127).astype(np.int8))
+        odds = binary_array(np.hstack(forks).ravel(), _FORKS * np.arange(len(keys) + 1))
+        yield pa.record_batch({"key": keys, "count": counts.sum(axis=1).astype(np.int64), "odds": odds})

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from panelcast.llm import context_mixing as mixing
-from panelcast.llm.context_mixing import Context, ContextMixer
+from panelcast.llm.context_mixing import ContextMixer
 from panelcast.llm.unigram import WordCounts
+from panelcast.session import BROADCAST_BYTES
+from tests.conftest import configured
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose, rows_of, split, words
 
 
@@ -27,7 +29,7 @@ def coded_bits(text, orders):
 
 
 def bit_by_bit(model, training, text):
-    orders = np.array([context.order for context in model.contexts])
+    orders = np.array(model.orders)
     counts = Counter((key, bit) for own in training for _, _, keys, bit in coded_bits(own, orders) for key in keys)
     weights = {(opens, place): model.start_weight * orders / orders.sum() for opens in (0, 1) for place in range(8)}
     slopes, score, block, lessons = np.eye(len(mixing.KNOTS))[-1], 0.0, 0, []
@@ -53,7 +55,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return ContextMixer.fit(documents(spark, training), [Context(1, 16), Context(3, 19)])
+    return ContextMixer.fit(documents(spark, training), [1, 3])
 
 
 def test_scores_equal_a_plain_mixer_that_codes_bit_by_bit(spark, model, training):
@@ -62,6 +64,31 @@ def test_scores_equal_a_plain_mixer_that_codes_bit_by_bit(spark, model, training
     assert scores == pytest.approx([bit_by_bit(model, training, text) for text in texts], rel=1e-4)
 
 
+def test_unrelated_contexts_share_no_counts_however_many_there_are(spark):
+    # Made up for the test: random words, and a text of digits that shares only its opening spaces with them.
+    few = ["a"] * 20
+    many = [f"a{prose(seed, 2000)}" for seed in range(20)]
+    digits = documents(spark, ["".join(words(0, 100, "0123456789"))])
+    small, large = (ContextMixer.fit(documents(spark, texts)) for texts in (few, many))
+    assert rows_of(large.score(digits)) == rows_of(small.score(digits))
+    assert small.nodes < 20 and large.nodes == large.table.count() > 2**18
+
+
+@pytest.mark.parametrize("limit", [0, 20_000], ids=["all joined", "rare nodes joined"])
+def test_nodes_beyond_the_broadcast_limit_are_joined_with_equal_scores(spark, training, tiny_batches, limit):
+    learned = [*training, *ODD_TEXTS, prose(1, 300)]
+    texts = [*ODD_TEXTS, prose(1, 80), prose(2, 40), sentence(51, 70)]
+    docs = documents(spark, texts * 3).coalesce(1)
+    with configured(spark, {BROADCAST_BYTES: str(limit)}):
+        model = ContextMixer.fit(documents(spark, learned))
+    assert limit / 4 <= sum(part.nbytes for part in model.frequent) <= limit and len(model.frequent.keys) < model.nodes
+    scored = model.score(docs)
+    assert scored.columns == [*docs.columns, "score", "bits_per_byte"]
+    expected = [bit_by_bit(model, learned, text) for text in texts] * 3
+    assert [row["score"] for row in rows_of(scored)] == pytest.approx(expected, rel=1e-4)
+    assert model.score(documents(spark, [])).isEmpty()
+
+
 def test_familiar_text_is_cheap_and_the_mixer_adapts_to_strange_text(spark, model):
     docs = documents(spark, [sentence(60, 30_000), prose(1, 500, "abcdé"), *ODD_TEXTS])
     familiar, strange, *odd = (row["bits_per_byte"] for row in rows_of(model.score(docs)))
