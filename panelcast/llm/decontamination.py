@@ -1,18 +1,22 @@
-"""Benchmark items that have leaked into a corpus, found by the SimHash of item-sized windows.
+"""Benchmark items that have leaked into a corpus, found by the SimHash of windows that are sized to each item.
 
-An item's window size is its number of words, rounded down to a Fibonacci number, and the item is indexed
-by all its windows of that size. Every window of those sizes in every document is fingerprinted, and the
-Hamming index returns all items within the radius. Each candidate is then laid over the document at the
-item's full length and verified on its weighted shingles.
+However a copy was cut or edited, it can only reach the threshold if it keeps a run of the item's words
+intact. The item's windows are sized and spaced so that every such run holds a whole one, so no leak is
+missed. Every window of those sizes in every document is fingerprinted, and the Hamming index returns all
+items within the radius. All spans of the item's full length around a candidate are then verified on their
+weighted shingles.
 
 The corpus is never shuffled. The benchmark travels to it in portions of a bounded size, one scan each.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.sql import quoted
-from panelcast.llm.batches import as_text, ranges, struct_array, with_results, with_streamed_results
+from panelcast.llm.batches import as_text, ranges, run_starts, struct_array, with_results, with_streamed_results
 from panelcast.llm.simhash import HEAVIEST_WORD, HammingIndex, window_fingerprints, window_size
 from panelcast.llm.tables import DOC_ID, ITEM_ID, TEXT
 from panelcast.llm.words import SPACE, Words
@@ -32,6 +36,10 @@ _MATCHES = f"matches array<struct<{ITEM_ID}: long, start: long, end: long, simil
 _MATCH = pa.struct({ITEM_ID: pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 # A byte of an item takes about as much memory in a task as this many index entries.
 _KEYS_PER_BYTE = 8
+# Windows of this size rarely match by chance. Longer ones would have to lie closer together, and fill the index.
+_SELECTIVE_WORDS = 8
+# Turns the bytes between words into spaces.
+_BLANKS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -42,8 +50,8 @@ class Matching:
         shingle_words: The words of a shingle. A shorter item cannot be told from ordinary text and never matches.
         threshold: The least share of an item's shingle weight that a window must hold. A shingle weighs
             its bytes, so a run of short, common words counts for little.
-        radius: The most bits, of 64, in which a candidate's fingerprint differs from the item's. A copy
-            differs in none, and the default also finds most copies with a changed word.
+        radius: The most bits, of 64, in which a candidate's fingerprint differs from the item's. Every leak
+            has a window that differs in none, so all radii find the same leaks.
         index_keys: The most entries in one portion's index, beyond those of its last item. A smaller
             radius fits more items into a portion.
     """
@@ -53,9 +61,29 @@ class Matching:
     radius: int = 8
     index_keys: int = 2**25
 
-    def window_sizes(self, items: Words) -> np.ndarray:
-        """The size of each item's windows, and 0 for an item that is too short to match."""
-        return np.array([window_size(count) * (count >= self.shingle_words) for count in items.counts.tolist()], int)
+    def intact_run(self, item: list[bytes]) -> int:
+        """How many consecutive words of the item every span that reaches the threshold must hold.
+
+        Such a span holds no fewer shingles than it would take of the heaviest. Its other places can only
+        pay for so many gaps between runs: a gap takes the shingles across it, less the words that two runs
+        can share, which the item must repeat. The longest run has at least its share of the held shingles.
+        """
+        size = self.shingle_words
+        sums = list(accumulate(sorted(map(len, set(_shingles(item, size))), reverse=True)))
+        held = 1 + sum(weight / sums[-1] < self.threshold for weight in sums[:-1])
+        gap = next((size - n for n in range(1, size) if len(set(_shingles(item, n))) > len(item) - n), 0)
+        runs = 1 + (len(item) - size + 1 - held) // gap if gap else held
+        return -(-held // runs) + size - 1
+
+    def windows(self, items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The size, spacing and number of each item's indexed windows. An item that is too short has none."""
+        sizes, steps, counts = np.zeros((3, len(items.counts)), int)
+        for item in np.flatnonzero(items.counts >= self.shingle_words):
+            run = self.intact_run(spelled := _spelled(items, *items.offsets[item : item + 2]))
+            sizes[item] = size = window_size(min(run, _SELECTIVE_WORDS))
+            steps[item] = step = run - size + 1
+            counts[item] = (len(spelled) - size + 1) // step
+        return sizes, steps, counts
 
 
 def find_leaks(
@@ -98,8 +126,7 @@ def _portions(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[i
     """The items in one or more portions, each filled by the measured room that its items take in the index."""
 
     def room(texts: pa.Array) -> pa.StructArray:
-        sizes = matching.window_sizes(words := _plain_words(texts))
-        keys = np.where(sizes > 0, words.counts - sizes + 1, 0) * HammingIndex.keys_per_fingerprint(matching.radius)
+        keys = matching.windows(_plain_words(texts))[-1] * HammingIndex.keys_per_fingerprint(matching.radius)
         return struct_array(keys=keys + _KEYS_PER_BYTE * (pc.binary_length(texts).to_numpy().astype(np.int64) + 1))
 
     items = benchmark.select(F.col(ITEM_ID).cast("long"), as_text(TEXT).alias(TEXT))
@@ -125,40 +152,68 @@ class _ItemIndex:
     def __init__(self, items: list[tuple], matching: Matching) -> None:
         self._matching, self._ids = matching, [item_id for item_id, _ in items]
         self._words = words = _plain_words(pa.array([text for _, text in items], pa.string()))
-        sizes, every_byte = matching.window_sizes(words), np.arange(256, dtype=np.uint8)
-        self._blanks = np.where(_is_not_ascii_punctuation(every_byte), every_byte, SPACE).tobytes()
-        self._starts, self._indexes = {}, {}
+        sizes, steps, counts = matching.windows(words)
+        self._items, self._indexes = {}, {}
         for size, prints in _fingerprints(words, set(sizes.tolist()) - {0}).items():
-            self._starts[size] = ranges(words.offsets[:-1][sizes == size], words.counts[sizes == size] - size + 1)
-            self._indexes[size] = HammingIndex(prints[self._starts[size]], matching.radius)
+            items = np.repeat(np.flatnonzero(sizes == size), counts[sizes == size])
+            prints = prints[words.offsets[items] + steps[items] * ranges(1, counts[sizes == size]) - 1]
+            order = np.lexsort([prints, items])
+            distinct = order[run_starts(items[order], prints[order])]
+            self._items[size], self._indexes[size] = items[distinct], HammingIndex(prints[distinct], matching.radius)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the best verified window of every item in it."""
-        words, best = _plain_words(texts), [{} for _ in range(len(texts))]
-        for text, item, start in sorted(set(self._candidates(words))):
-            first, last = words.offsets[text : text + 2]
-            item_start, item_end = self._words.offsets[item : item + 2]
-            start, end = max(start, first), min(start + item_end - item_start, last)
-            wanted = self._shingles(self._words, item_start, item_end)
-            similarity = sum(map(len, wanted & self._shingles(words, start, end))) / sum(map(len, wanted))
-            item_id = self._ids[item]
-            if similarity >= self._matching.threshold and similarity > best[text].get(item_id, (0,))[-1]:
-                best[text][item_id] = item_id, start - first, end - first, similarity
+        """For each text, the best verified span of every item in it."""
+        words, best, size = _plain_words(texts), [{} for _ in range(len(texts))], self._matching.shingle_words
+        for item, stretches in groupby(sorted(self._candidates(words)), itemgetter(0)):
+            spelled, item_id = _spelled(self._words, *self._words.offsets[item : item + 2]), self._ids[item]
+            wanted = set(_shingles(spelled, size))
+            total = sum(map(len, wanted))
+            for _, text, start, end in stretches:
+                shingles = _shingles(_spelled(words, start, end), size)
+                if sum(map(len, wanted.intersection(shingles))) / total < self._matching.threshold:
+                    continue
+                length = min(len(spelled), end - start)
+                shift, weight = _heaviest_span(shingles, wanted, length - size + 1)
+                start, similarity = start + shift - words.offsets[text], weight / total
+                _, best_start, _, best_similarity = best[text].get(item_id, (None, 0, 0, 0))
+                if similarity >= self._matching.threshold and (similarity, -start) > (best_similarity, -best_start):
+                    best[text][item_id] = item_id, start, start + length, similarity
         return [list(found.values()) for found in best]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the word at which the item would start, for each window near one of an item's."""
+    def _candidates(self, words: Words) -> Iterator[list[int]]:
+        """The item, text, start and end of each stretch of item-long spans that hold a window near the item's."""
         for size, prints in _fingerprints(words, self._indexes.keys()).items():
             windows, entries = self._indexes[size].search(prints)
-            texts = np.searchsorted(words.offsets, windows, "right") - 1
-            items = np.searchsorted(self._words.offsets, self._starts[size][entries], "right") - 1
-            starts = windows - (self._starts[size][entries] - self._words.offsets[items])
-            in_one_text = windows + size <= words.offsets[texts + 1]
-            yield from map(tuple, np.column_stack([texts, items, starts])[in_one_text].tolist())
-
-    def _shingles(self, words: Words, start: int, end: int) -> set[bytes]:
-        spelled = words.data[words.starts[start] : words.ends[end - 1]].tobytes().translate(self._blanks).split()
-        return set(map(b" ".join, zip(*(spelled[shift:] for shift in range(self._matching.shingle_words)))))
+            items, texts = self._items[size][entries], np.searchsorted(words.offsets, windows, "right") - 1
+            found = np.column_stack([items, texts, windows])[windows + size <= words.offsets[texts + 1]]
+            items, texts, windows = found[np.argsort(found[:, 0], kind="stable")].T
+            starts = np.maximum(windows + size - self._words.counts[items], words.offsets[texts])
+            ends = np.minimum(windows + self._words.counts[items], words.offsets[texts + 1])
+            opens = run_starts(items, texts) | (starts >= np.roll(ends, 1))
+            yield from np.column_stack([items[opens], texts[opens], starts[opens], ends[np.roll(opens, -1)]]).tolist()
+
+
+def _heaviest_span(shingles: list[bytes], wanted: set[bytes], size: int) -> tuple[int, int]:
+    """The start and weight of the first ``size`` consecutive shingles that hold the most wanted weight."""
+    held, weight, best = Counter(), 0, (0, 0)
+    for at, entering in enumerate(shingles):
+        if at >= size and (leaving := shingles[at - size]) in wanted:
+            held[leaving] -= 1
+            weight -= len(leaving) * (held[leaving] == 0)
+        if entering in wanted:
+            held[entering] += 1
+            weight += len(entering) * (held[entering] == 1)
+        if weight > best[1]:
+            best = max(at - size + 1, 0), weight
+    return best
+
+
+def _shingles(spelled: list[bytes], size: int) -> list[bytes]:
+    return list(map(b" ".join, zip(*(spelled[shift:] for shift in range(size)))))
+
+
+def _spelled(words: Words, start: int, end: int) -> list[bytes]:
+    return words.data[words.starts[start] : words.ends[end - 1]].tobytes().translate(_BLANKS).split()
 
 
 def _plain_words(texts: pa.Array) -> Words:

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,7 @@ from panelcast.llm import decontamination
 from panelcast.llm.decontamination import Matching, drop_contaminated, find_leaks, leak_report
 from panelcast.llm.simhash import HammingIndex, window_fingerprints
 from panelcast.sources.tables import summary_frame
-from tests.llm.made_up_corpus import ODD_TEXTS, documents, edited, prose, rows_of
+from tests.llm.made_up_corpus import ODD_TEXTS, documents, edited, prose, rows_of, words
 
 
 def benchmark(spark, items):
@@ -62,6 +64,40 @@ def test_most_copies_with_a_changed_word_are_found(spark):
     assert len(rows) >= 90 and all(row["doc_id"] == row["item_id"] and 0.75 <= row["similarity"] < 1 for row in rows)
 
 
+def altered_copies(item, seed):
+    # Made up for the test: deliberately cut, edited and reordered copies of the item.
+    generator, kept = random.Random(seed), -(-4 * len(item) // 5)
+    at, start = generator.randrange(len(item)), generator.randint(0, len(item) - kept)
+    yield from (item[:kept], item[-kept:], item[start : start + kept], item[:-1], item[at:] + item[:at])
+    yield from (item[:at] + item[at + 1 :], [*item[:at], "extra", *item[at:]], item[: at + 3] + item[at:])
+    yield from (edited(" ".join(item), seed, changes).split() for changes in (1, 2, 1 + len(item) // 22))
+
+
+def most_similar_span(text, item, size):
+    def shingles(run):
+        return {" ".join(run[at : at + size]) for at in range(len(run) - size + 1)}
+
+    wanted, length = shingles(item), min(len(item), len(text))
+    weights = [sum(map(len, wanted & shingles(text[at : at + length]))) for at in range(len(text) - length + 1)]
+    start = weights.index(max(weights))
+    return start, start + length, max(weights) / sum(map(len, wanted))
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0), Matching(shingle_words=4, threshold=0.5)])
+def test_cut_and_edited_copies_of_every_length_equal_brute_force(spark, matching):
+    items = [words(size, size) for size in [*range(5, 61), 89, 90, 144]]
+    repetitive = [random.Random(size).choices([f"{w}{size}" for w in words(size, 4)], k=size) for size in range(5, 61)]
+    items, texts, expected = items + repetitive, [], []
+    for number, item in enumerate(items):
+        for copy in altered_copies(item, number):
+            text = words(1000 + number, len(texts) % 3 * 9) + copy + words(2000 + number, len(texts) % 2 * 15)
+            if (span := most_similar_span(text, item, matching.shingle_words))[-1] >= matching.threshold:
+                expected.append((len(texts), number, *span))
+            texts.append(" ".join(text))
+    found = find_leaks(documents(spark, texts), benchmark(spark, enumerate(map(" ".join, items))), matching)
+    assert [tuple(row.values()) for row in rows_of(found)] == expected and len(expected) > 900
+
+
 def test_report_and_filter_with_odd_ids(spark):
     item = "Die Straße ist heute nass"
     docs = documents(spark, [item.upper(), item, item, None, "clean"], ids=[None, 1, 1, 2, 3])
