@@ -107,6 +107,14 @@ def test_overlapping_trees_take_exact_steps_in_one_pass_each(spark, skewed, as_i
         predicted *= np.exp(np.take(steps, leaves))
 
 
+def test_a_small_training_set_is_summed_over_the_cluster_too(spark, skewed, monkeypatch):
+    settings, passes, sums = TweedieBoosting(trees=2, max_leaves=4), [], boosting._sums_over_cluster
+    monkeypatch.setattr(boosting, "_sums_over_cluster", lambda *arguments: passes.append(1) or sums(*arguments))
+    with training_set(spark, *skewed) as data:
+        settings.fit(data)
+    assert len(passes) == settings.trees * settings.levels
+
+
 def test_deep_trees_equal_a_plain_sequential_fit(spark, skewed):
     inputs, labels = skewed
     predicted = np.full(len(labels), labels.mean())
@@ -131,7 +139,7 @@ def test_deep_trees_equal_a_plain_sequential_fit(spark, skewed):
 
 def test_a_stopped_fit_resumes_to_the_same_trees_and_only_from_its_own(spark, skewed, tmp_path, monkeypatch):
     inputs, labels = skewed
-    batches, grow, settings = [], Blocks.in_one_task, TweedieBoosting(trees=50, max_leaves=4)
+    batches, grow, settings = [], boosting.grow, TweedieBoosting(trees=50, max_leaves=4)
 
     def grow_until_stopped(*arguments):
         batches.append(1)
@@ -144,8 +152,7 @@ def test_a_stopped_fit_resumes_to_the_same_trees_and_only_from_its_own(spark, sk
             return settings.fit(data).trees
 
     unbroken = fit(settings, labels, progress_dir=None)
-    monkeypatch.setattr(boosting, "TREES_PER_TASK", 20)
-    monkeypatch.setattr(Blocks, "in_one_task", grow_until_stopped)
+    monkeypatch.setattr(boosting, "grow", grow_until_stopped)
     with pytest.raises(RuntimeError, match="stopped"):
         fit(settings, labels)
     assert fit(settings, labels) == unbroken and len(batches) == 4
