@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression
+from pyspark.sql import functions as F
 
 from panelcast.ml import blocks, boosting
 from panelcast.ml.binning import bin_edges
@@ -31,6 +32,13 @@ def training_set(spark, inputs, labels, partitions=2, progress_dir=None):
     return TrainingSet(matrix, "label", progress_dir=progress_dir)
 
 
+def counted_training_set(spark, rows, width, partitions):
+    """Rows whose label is their number, and whose inputs are remainders of it."""
+    inputs = {f"x{index}": F.expr(f"double(id % {300 + index})") for index in range(width)}
+    frame = spark.range(0, rows, 1, partitions).withColumns(inputs | {"label": F.expr("double(id)")})
+    return TrainingSet(DesignMatrix(frame, list(inputs)), "label", "id")
+
+
 def predictions(model, data):
     return model.transform(data.matrix.rows).toArrow().sort_by("row_id")["prediction"].to_numpy()
 
@@ -174,6 +182,17 @@ def test_new_scores_survive_a_lost_cache_and_are_checkpointed_alone(spark):
             spark.catalog.clearCache()
 
 
+def test_new_scores_meet_their_blocks_when_a_task_holds_many_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    with counted_training_set(spark, 4 * blocks.BLOCK_ROWS, width=8, partitions=1) as data:
+        rescored = data.derived(Blocks.of).rescored(lambda block: block.labels)
+        data.callback(rescored.release)
+        matches = rescored.total(lambda block: np.sum(block.scores == block.labels, keepdims=True))
+        assert matches == [4 * blocks.BLOCK_ROWS]
+        first, second = replace(STUMPS, trees=2).fit(data).trees
+    assert first != second
+
+
 def test_a_tweedie_linear_model_that_has_not_converged_is_refused(spark, skewed):
     with training_set(spark, *skewed) as data, pytest.raises(NotConverged):
         TweedieLinear(max_steps=2).fit(data)
