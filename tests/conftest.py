@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
+from pyspark import RDD, cloudpickle
 from pyspark.sql import SparkSession
 
 from panelcast.session import BROADCAST_BYTES, GROUP_ROWS, build_session
@@ -70,6 +71,24 @@ def tiny_batches(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def collected_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each result that is collected from an RDD or as Arrow."""
+    sizes = []
+
+    def measured(collect):
+        def collect_and_measure(rows):
+            result = collect(rows)
+            sizes.append(len(cloudpickle.dumps(result)))
+            return result
+
+        return collect_and_measure
+
+    for kind, name in ((RDD, "collect"), (type(spark.range(0)), "toArrow")):
+        monkeypatch.setattr(kind, name, measured(getattr(kind, name)))
+    return sizes
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     for key, value in settings.items():

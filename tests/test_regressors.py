@@ -123,6 +123,17 @@ def test_a_small_training_set_is_summed_over_the_cluster_too(spark, skewed, monk
     assert len(passes) == settings.trees * settings.levels
 
 
+def test_boosting_collects_splits_and_not_sums_however_many_tasks_there_are(spark, collected_bytes):
+    trees = []
+    for partitions in (1, 6):
+        with counted_training_set(spark, 3000, width=4, partitions=partitions) as data:
+            TweedieBoosting(trees=0).fit(data)
+            collected_bytes.clear()
+            trees.append(TweedieBoosting(trees=1).fit(data).trees)
+        assert 0 < sum(collected_bytes) < 50_000
+    assert trees[0] == trees[1]
+
+
 def test_deep_trees_equal_a_plain_sequential_fit(spark, skewed):
     inputs, labels = skewed
     predicted = np.full(len(labels), labels.mean())
