@@ -20,6 +20,7 @@ ONE_TREE = {"boosting": TweedieBoosting(trees=1)}
 ONE_CANDIDATE = {"grid": [Candidate(TweedieBoosting(trees=1))]}
 BOOSTED_JOBS = {
     "contract_value_forecast": (DEFAULTS, ONE_CANDIDATE),
+    "audit_trained_model": (DEFAULTS, ONE_CANDIDATE),
 }
 
 
