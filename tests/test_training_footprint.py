@@ -21,6 +21,7 @@ ONE_CANDIDATE = {"grid": [Candidate(TweedieBoosting(trees=1))]}
 BOOSTED_JOBS = {
     "contract_value_forecast": (DEFAULTS, ONE_CANDIDATE),
     "audit_trained_model": (DEFAULTS, ONE_CANDIDATE),
+    "train_forecast_model": (DEFAULTS, ONE_CANDIDATE),
 }
 
 
