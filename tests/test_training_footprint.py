@@ -22,6 +22,7 @@ BOOSTED_JOBS = {
     "contract_value_forecast": (DEFAULTS, ONE_CANDIDATE),
     "audit_trained_model": (DEFAULTS, ONE_CANDIDATE),
     "train_forecast_model": (DEFAULTS, ONE_CANDIDATE),
+    "model_family_search": (DEFAULTS, ONE_TREE),
 }
 
 
