@@ -23,6 +23,7 @@ BOOSTED_JOBS = {
     "audit_trained_model": (DEFAULTS, ONE_CANDIDATE),
     "train_forecast_model": (DEFAULTS, ONE_CANDIDATE),
     "model_family_search": (DEFAULTS, ONE_TREE),
+    "custom_series_forecast": (INTEREST_SETTINGS, ONE_TREE),
 }
 
 
