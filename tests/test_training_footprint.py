@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.cli import jobs
+from panelcast.functions.arrays import spooled
 from panelcast.functions.rolling import RollingFeatures
 from panelcast.ml import blocks
 from panelcast.ml.boosting import TweedieBoosting
@@ -57,3 +58,15 @@ def rows_made_in_little_memory(spark, build):
 
 def test_a_worker_that_changes_blocks_holds_only_a_few(spark):
     assert rows_made_in_little_memory(spark, lambda data, measure: blocks.Blocks.of(data).updated(measure)) == 1
+
+
+def test_spooled_results_wait_for_the_last_one_outside_memory():
+    numbers = iter(range(40))
+    tracemalloc.start()
+    try:
+        results = spooled(np.full(2**17, number) for number in numbers)
+        assert next(results)[0] == 0 and next(numbers, None) is None
+        assert [result[-1] for result in results] == list(range(1, 40))
+        assert tracemalloc.get_traced_memory()[1] < 8 * 2**20
+    finally:
+        tracemalloc.stop()
