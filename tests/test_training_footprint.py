@@ -25,6 +25,7 @@ BOOSTED_JOBS = {
     "train_forecast_model": (DEFAULTS, ONE_CANDIDATE),
     "model_family_search": (DEFAULTS, ONE_TREE),
     "custom_series_forecast": (INTEREST_SETTINGS, ONE_TREE),
+    "boosting_deviance_curve": (DEFAULTS, ONE_TREE),
 }
 
 
