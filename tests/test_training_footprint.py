@@ -26,6 +26,7 @@ BOOSTED_JOBS = {
     "model_family_search": (DEFAULTS, ONE_TREE),
     "custom_series_forecast": (INTEREST_SETTINGS, ONE_TREE),
     "boosting_deviance_curve": (DEFAULTS, ONE_TREE),
+    "score_proposals": (DEFAULTS, ONE_TREE),
 }
 
 
