@@ -27,6 +27,7 @@ BOOSTED_JOBS = {
     "custom_series_forecast": (INTEREST_SETTINGS, ONE_TREE),
     "boosting_deviance_curve": (DEFAULTS, ONE_TREE),
     "score_proposals": (DEFAULTS, ONE_TREE),
+    "tweedie_boosting": (DEFAULTS, ONE_TREE),
 }
 
 
