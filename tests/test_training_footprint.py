@@ -28,6 +28,7 @@ BOOSTED_JOBS = {
     "boosting_deviance_curve": (DEFAULTS, ONE_TREE),
     "score_proposals": (DEFAULTS, ONE_TREE),
     "tweedie_boosting": (DEFAULTS, ONE_TREE),
+    "boosting_feature_importance": (DEFAULTS, ONE_TREE),
 }
 
 
