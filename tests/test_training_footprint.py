@@ -74,3 +74,11 @@ def test_spooled_results_wait_for_the_last_one_outside_memory():
         assert tracemalloc.get_traced_memory()[1] < 8 * 2**20
     finally:
         tracemalloc.stop()
+
+
+def test_a_worker_that_packs_rows_holds_only_a_few_blocks(spark, monkeypatch):
+    def pack(data, measure, to_block=blocks._to_block):
+        monkeypatch.setattr(blocks, "_to_block", lambda *arguments: measure(to_block(*arguments)))
+        return blocks.Blocks.of(data)
+
+    assert rows_made_in_little_memory(spark, pack) == 1
